@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +54,9 @@ def _assign(zones: DataFrame, clusters: int) -> DataFrame:
     """Iterate until no zone changes sides; start anew if a cluster ends up empty."""
     if clusters < 2:
         return zones.withColumn("cluster_no", F.lit(0))
+    zones = zones.withColumn("features", array_to_vector("profile"))
     search = KMeans(
         k=clusters,
-        featuresCol="profile",
         predictionCol="cluster_no",
         initSteps=clusters - 1,
         maxIter=_MAX_ITERATIONS,

@@ -44,9 +44,9 @@ def sum_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def sum_by_pickup_month(trips: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def sum_by_pickup_month(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """The named aggregates per `keys` and `pickup_month`, which comes as 'YYYY-MM'."""
-    groups = trips.groupBy(*keys, month_start("pu_timestamp").alias("pickup_month"))
+    groups = rows.groupBy(*keys, month_start("pu_timestamp").alias("pickup_month"))
     sums = groups.agg(*(total.alias(name) for name, total in totals.items()))
     return sums.withColumn("pickup_month", month_text("pickup_month"))
 
@@ -91,7 +91,7 @@ def star_reports(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     pickups = _fact_tallies(star, "pickup_location_key", "location_key")
     return {
         "monthly_revenue": monthly_revenue(star_day_tallies(star)),
-        "peak_hours": peak_hours(hours),
+        "peak_hours": peak_hours(hours.withColumnRenamed("hour", "hour_of_day")),
         **{
             name: top_zones(pickups, star[LOCATION_TABLE], taxi_type)
             for name, taxi_type in ZONE_REPORTS.items()
