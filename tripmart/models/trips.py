@@ -61,6 +61,11 @@ def in_known_zones(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return rows
 
 
+def fact_rows(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows that pass all rules and lie in known zones, repeats included."""
+    return in_known_zones(valid_rows(rows), locations)
+
+
 def is_known(location_id: str, locations: DataFrame) -> Column:
     """Whether the id is one of the locations; false for null."""
     return F.col(location_id).isin(locations.select("location_key")).eqNullSafe(True)

@@ -11,7 +11,7 @@ from tripmart.models import trips
 from tripmart.models.dimensions import location_dimension
 from tripmart.models.staging import stage_all
 from tripmart.sources.feeds import FEEDS, Feed
-from tripmart.sources.published import Publication
+from tripmart.sources.published import open_source
 
 
 class TripViews:
@@ -21,7 +21,7 @@ class TripViews:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, feeds: Sequence[Feed] = FEEDS):
-        self.source = Publication(spark, source_dir)
+        self.source = open_source(spark, source_dir)
         self.feeds = feeds
 
     @cached_property
@@ -38,7 +38,7 @@ class TripViews:
 
     @cached_property
     def fact_rows(self) -> DataFrame:
-        return trips.in_known_zones(self.valid_rows, self.locations)
+        return trips.fact_rows(self.staged_rows, self.locations)
 
     @cached_property
     def distinct_trips(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.dimensions import (
@@ -22,12 +22,9 @@ from tripmart.operators.upserts import upsert_rows
 from tripmart.plans.star import VALID_TRIPS_TABLE, keep_fixed_dimensions, write_fact
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import in_parallel
-from tripmart.sources.feeds import TAXI_TYPES
 from tripmart.sources.zones import zone_edition
 from tripmart.storage.warehouse import Table, Warehouse
 
-MERGED_TRIPS_TABLE = "merged_trips"
-
 
 class MonthlyLoad(NamedTuple):
     """The staged rows of one month's files, and the feeds that have a file in it."""
@@ -37,45 +34,15 @@ class MonthlyLoad(NamedTuple):
     rows: DataFrame
 
 
-class MergeCounts(NamedTuple):
-    """What became of the distinct valid trips of one feed in a merge."""
-
-    inserted: int
-    already_present: int
-
-
 def monthly_loads(staged_rows: DataFrame) -> Iterator[MonthlyLoad]:
     """The rows month by month, ascending. Without rows, one empty load creates the tables."""
-    months = staged_rows.groupBy("file_month").agg(F.collect_set("taxi_type")).collect()
+    files = staged_rows.select("file_month", "taxi_type").distinct()
+    months = files.groupBy("file_month").agg(F.collect_list("taxi_type")).collect()
     for file_month, taxi_types in sorted(months) or [(None, [])]:
         rows = staged_rows.where(F.col("file_month") == file_month)
         yield MonthlyLoad(file_month, taxi_types, rows)
 
 
-def merge_trips(warehouse: Warehouse, staged_rows: DataFrame) -> dict[str, MergeCounts]:
-    """Insert the valid trips that the table `merged_trips` lacks; return the counts by feed.
-
-    Trips are recognised by their content, so merging the same file again inserts nothing.
-    """
-    store = TripStore(warehouse, MERGED_TRIPS_TABLE)
-    stored = warehouse.release().tables.get(store.name)
-    present = F.col("already_present")
-    counters = [
-        F.array(F.count_if(own & ~present), F.count_if(own & present)).alias(taxi_type)
-        for taxi_type, own in ((name, F.col("taxi_type") == name) for name in TAXI_TYPES)
-    ]
-    counts = Observation()
-    added = store.write(store.compare(valid_rows(staged_rows), stored).observe(counts, *counters))
-    warehouse.publish([added.appended_to(stored)])
-    return {taxi_type: MergeCounts(*pair) for taxi_type, pair in counts.get.items()}
-
-
-def merged_trip_counts(warehouse: Warehouse) -> dict[str, int]:
-    """How many trips of each feed have been merged so far."""
-    stored = warehouse.release().tables.get(MERGED_TRIPS_TABLE)
-    return dict(warehouse.load(stored).groupBy("taxi_type").count().collect()) if stored else {}
-
-
 def append_to_star(warehouse: Warehouse, load: MonthlyLoad, locations: DataFrame) -> None:
     """Add a month to a star whose keys never change, so that no stored row is rewritten.
 
@@ -85,8 +52,9 @@ def append_to_star(warehouse: Warehouse, load: MonthlyLoad, locations: DataFrame
     """
     stored = warehouse.release().tables
     fixed = keep_fixed_dimensions(warehouse, stored, locations)
-    store = TripStore(warehouse, VALID_TRIPS_TABLE, warehouse.load_all(fixed)[LOCATION_TABLE])
-    added = store.write_unseen(valid_rows(load.rows), stored.get(store.name))
+    stored_locations = warehouse.load_all(fixed)[LOCATION_TABLE]
+    store = TripStore(warehouse, VALID_TRIPS_TABLE, valid_rows, stored_locations)
+    added = store.write_unseen(load.rows, stored.get(store.name))
     if FACT_TABLE in stored and not added.folders:
         return
     new_trips = warehouse.load(added)

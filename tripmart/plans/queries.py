@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from contextlib import suppress
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,33 +11,35 @@ from tripmart.models.dimensions import LOCATION_TABLE
 from tripmart.models.fact import FACT_TABLE
 from tripmart.models.reports import REPORT_TABLES, star_day_tallies
 from tripmart.models.staging import stage
-from tripmart.models.trips import in_known_zones, valid_rows
+from tripmart.models.trips import fact_rows
 from tripmart.models.views import TripViews
-from tripmart.plans import deliveries, incremental, refresh
+from tripmart.plans import deliveries, incremental, merging, refresh
 from tripmart.plans.listings import audit_keys, stack_reports
 from tripmart.plans.rekeying import key_remap
 from tripmart.plans.star import STAR_TABLES, build_star, refresh_reports
 from tripmart.plans.steps import Run, RunStopped
-from tripmart.session import small_frame
 from tripmart.sources.feeds import GREEN, YELLOW
 from tripmart.sources.landing import LandingArea
-from tripmart.sources.published import Publication
-from tripmart.storage.files import unique_name
+from tripmart.sources.published import open_source
 from tripmart.storage.scratch import output_folder
 from tripmart.storage.warehouse import Warehouse
 
+# The names under which runs are recorded.
+FULL_RUN = "full_run"
+STAR_BUILD = "star_build"
+
 
 def elt_full_run(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
     """Land both feeds, build the star schema and the reports, and list all 19 models.
 
     A failed step is tried once more, then the run fails and the published tables stay as they
-    were. Calling again with the same `run_id` does only the steps that are left.
+    were. With `resume`, a run that stopped in `out_dir` does only the steps that are left.
     """
-    out_dir, source = output_folder(spark, out_dir), Publication(spark, source_dir)
+    out_dir, source = output_folder(spark, out_dir), open_source(spark, source_dir)
     landing, warehouse = LandingArea.below(spark, out_dir), Warehouse.below(spark, out_dir)
-    run = Run(warehouse, run_id or unique_name())
+    run = Run.resume(warehouse, FULL_RUN) if resume else Run(warehouse, FULL_RUN)
     refresh.land_feeds(run, source, landing)
     staged_rows = refresh.landed_rows(landing)
     refresh.rebuild(run, staged_rows, source.zone_lookup())
@@ -70,14 +70,15 @@ def resume_stopped_run(
 ) -> DataFrame:
     """A recovery drill: stop a star build before its fact, restart it, and sum the fact by day.
 
-    The restart finds the trips and dimensions in the run's record and writes only the fact.
-    Readers see nothing of the run until it is complete.
+    The restart knows only the folder. It finds the trips and dimensions in the record of the
+    stopped run and writes only the fact. Readers see nothing of the run until it is complete.
     """
     views, warehouse = TripViews(spark, source_dir), Warehouse.below(spark, out_dir)
-    run = Run(warehouse)
+    stopped = Run(warehouse, STAR_BUILD, stop_before="fact")
     with suppress(RunStopped):
-        build_star(replace(run, stop_before="fact"), views.valid_trips, views.locations)
-    run.publish(build_star(run, views.valid_trips, views.locations))
+        build_star(stopped, views.valid_trips, views.locations)
+    restarted = Run.resume(warehouse, STAR_BUILD)
+    restarted.publish(build_star(restarted, views.valid_trips, views.locations))
     days = star_day_tallies(warehouse.read_together(STAR_TABLES))
     return days.selectExpr(
         "taxi_type", "date AS pickup_date", "date_key AS pickup_date_key", "trips", "revenue"
@@ -88,8 +89,8 @@ def replace_landed_months(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Land the green feed, apply its republished files, and count what is in force per month."""
-    source, landing = Publication(spark, source_dir), LandingArea.below(spark, out_dir)
-    landing.land({GREEN: source.raw(GREEN)})
+    source, landing = open_source(spark, source_dir), LandingArea.below(spark, out_dir)
+    landing.land(source.originals([GREEN]))
     landing.redeliver(GREEN, source.redeliveries(GREEN))
     return deliveries.delivery_counts(stage(landing.scan(GREEN), GREEN, deliveries.DELIVERY))
 
@@ -98,14 +99,14 @@ def refresh_after_redelivery(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Refresh the mart before and after green months are republished, and show the restatement."""
-    out_dir, source = output_folder(spark, out_dir), Publication(spark, source_dir)
+    out_dir, source = output_folder(spark, out_dir), open_source(spark, source_dir)
     landing, warehouse = LandingArea.below(spark, out_dir), Warehouse.below(spark, out_dir)
 
     def refreshed_star(run: Run) -> dict[str, DataFrame]:
         refresh.rebuild(run, refresh.landed_rows(landing), source.zone_lookup())
         return warehouse.read_together(STAR_TABLES)
 
-    first, second = Run(warehouse), Run(warehouse)
+    first, second = Run(warehouse, FULL_RUN), Run(warehouse, "redelivery")
     refresh.land_feeds(first, source, landing)
     before = refreshed_star(first)
     second.step("redeliver", lambda: landing.redeliver(GREEN, source.redeliveries(GREEN)))
@@ -128,10 +129,10 @@ def backfill_archive_months(
     is in both counts once, and not as added.
     """
     views, landing = TripViews(spark, source_dir), LandingArea.below(spark, out_dir)
-    landing.land({YELLOW: views.source.raw(YELLOW)})
+    landing.land(views.source.originals([YELLOW]))
     landing.backfill(YELLOW, views.source.archive(YELLOW))
-    rows = valid_rows(stage(landing.scan(YELLOW), YELLOW, ["delivery_no"]))
-    return deliveries.archive_contribution(in_known_zones(rows, views.locations))
+    rows = stage(landing.scan(YELLOW), YELLOW, ["delivery_no"])
+    return deliveries.archive_contribution(fact_rows(rows, views.locations))
 
 
 def incremental_month_merge(
@@ -139,25 +140,19 @@ def incremental_month_merge(
 ) -> DataFrame:
     """Merge the monthly files one by one into a table of valid trips, and log each merge."""
     warehouse = Warehouse.below(spark, out_dir)
-    stored, log = Counter(incremental.merged_trip_counts(warehouse)), []
-    for load in incremental.monthly_loads(TripViews(spark, source_dir).staged_rows):
-        counts = incremental.merge_trips(warehouse, load.rows)
-        for taxi_type in load.taxi_types:
-            merged = counts[taxi_type]
-            stored[taxi_type] += merged.inserted
-            log.append((taxi_type, load.file_month, sum(merged), *merged, stored[taxi_type]))
-    columns = (
-        "taxi_type string, file_month string, valid_trips bigint, inserted bigint,"
-        " already_present bigint, stored_after bigint"
-    )
-    return warehouse.replace("merge_log", small_frame(spark, log, columns))
+    merging.merge_files(warehouse, TripViews(spark, source_dir).staged_rows)
+    return warehouse.read(merging.MERGE_LOG_TABLE)
 
 
 def incremental_star_append(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the star month by month with keys that never change, and list its dates and times."""
-    views, warehouse = TripViews(spark, source_dir), Warehouse.below(spark, out_dir)
+    """Load the star month by month with keys that never change, and list its dates and times.
+
+    Its keys differ from those of a full build, so it has a warehouse of its own.
+    """
+    views = TripViews(spark, source_dir)
+    warehouse = Warehouse.below(spark, out_dir, "appended_star")
     for load in incremental.monthly_loads(views.staged_rows):
         incremental.append_to_star(warehouse, load, views.locations)
     return incremental.member_usage(warehouse)
@@ -183,6 +178,6 @@ def upsert_zone_lookup(
 
 
 def _publish_star(spark: SparkSession, source_dir: str, out_dir: str | None) -> Warehouse:
-    views, run = TripViews(spark, source_dir), Run(Warehouse.below(spark, out_dir))
+    views, run = TripViews(spark, source_dir), Run(Warehouse.below(spark, out_dir), STAR_BUILD)
     run.publish(build_star(run, views.valid_trips, views.locations))
     return run.warehouse

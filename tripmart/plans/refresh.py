@@ -26,7 +26,7 @@ Layers = dict[str, dict[str, DataFrame]]
 
 def land_feeds(run: Run, source: Publication, landing: LandingArea) -> None:
     """Land all feeds as a step of the run, replacing the months that are there already."""
-    run.step("land", lambda: landing.land({feed: source.raw(feed) for feed in FEEDS}))
+    run.step("land", lambda: landing.land(source.originals()))
 
 
 def landed_rows(landing: LandingArea) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Steps that are tried again when they fail and are not done twice when a run is restarted."""
+"""Steps that are tried again when they fail and are not done twice when a run is resumed."""
 
 from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -15,6 +16,8 @@ _log = logging.getLogger(__name__)
 
 Action = Callable[[], Sequence[Table] | None]
 
+_LAST_STEP = "publish"
+
 
 class RunStopped(Exception):
     """The run has reached the step before which it was told to stop."""
@@ -22,41 +25,50 @@ class RunStopped(Exception):
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a job. Starting a job again with the same `run_id` resumes it.
+    """One run of a job.
 
-    Each finished step leaves `<warehouse>/_runs/<run_id>/<step>.json`, which names the tables that
-    the step wrote. `stop_before` ends the run early, for instance to inspect those tables.
+    Each finished step leaves `<warehouse>/_runs/<job>/<run_id>/<step>.json`, which names the tables
+    that the step wrote. `stop_before` ends the run early, for instance to inspect those tables.
     """
 
     warehouse: Warehouse
+    job: str
     run_id: str = field(default_factory=unique_name)
     retries: int = 1
     retry_delay_seconds: float = 10.0
     stop_before: str | None = None
 
+    @classmethod
+    def resume(cls, warehouse: Warehouse, job: str) -> Run:
+        """The job's newest run if that never got to publish, else a new run."""
+        runs = warehouse.files.glob(f"{warehouse.root}/_runs/{job}/*")
+        if runs and not warehouse.files.exists(f"{runs[-1]}/{_LAST_STEP}.json"):
+            return cls(warehouse, job, posixpath.basename(runs[-1]))
+        return cls(warehouse, job)
+
     def step(self, name: str, action: Action) -> list[Table]:
         """Do a step unless this run has finished it before; return the tables that it wrote."""
         files = self.warehouse.files
-        record = f"{self.warehouse.root}/_runs/{self.run_id}/{name}.json"
+        record = f"{self.warehouse.root}/_runs/{self.job}/{self.run_id}/{name}.json"
         if files.exists(record):
-            _log.info("run %s: %s is finished already", self.run_id, name)
+            _log.info("%s: %s is finished already", self.job, name)
             return [Table(**table) for table in json.loads(files.read_text(record))]
         if name == self.stop_before:
-            raise RunStopped(f"run {self.run_id} stopped before {name}")
+            raise RunStopped(f"{self.job} stopped before {name}")
         tables = list(self._attempt(name, action) or ())
         files.create_text(record, json.dumps([asdict(table) for table in tables]))
-        _log.info("run %s: finished %s", self.run_id, name)
+        _log.info("%s: finished %s", self.job, name)
         return tables
 
     def publish(self, tables: Sequence[Table]) -> None:
         """The last step of a run: show readers all of its tables at once."""
-        self.step("publish", lambda: self.warehouse.publish(tables))
+        self.step(_LAST_STEP, lambda: self.warehouse.publish(tables))
 
     def _attempt(self, name: str, action: Action) -> Sequence[Table] | None:
         for _ in range(self.retries):
             try:
                 return action()
             except Exception:
-                _log.warning("run %s: %s failed, trying again", self.run_id, name, exc_info=True)
+                _log.warning("%s: %s failed, trying again", self.job, name, exc_info=True)
                 time.sleep(self.retry_delay_seconds)
         return action()

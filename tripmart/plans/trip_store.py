@@ -10,6 +10,7 @@ pick-up month. All others share one shelf of strays, which every comparison incl
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,17 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start, month_text, months_apart
 from tripmart.models.trips import KNOWN_ZONES, TRIP_IDENTITY, flag_known_zones, with_duration
+from tripmart.storage.scratch import materialize
 from tripmart.storage.warehouse import Partition, Table, Warehouse
 
 SHELF = "shelf"
 STRAYS = "strays"
 
+# One long per row: some 130 MB as a hash table.
+MAX_BROADCAST_ROWS = 4_000_000
+
+Shelf = tuple[str, str]
+
 
 def arrives_in_time(file_month: Column) -> Column:
     """Whether the pick-up lies in the month of this date or in the month before; never null."""
@@ -33,55 +40,75 @@ def shelf(file_month: Column) -> Column:
     return F.when(arrives_in_time(file_month), month_text("pu_timestamp")).otherwise(STRAYS)
 
 
+def shelf_of(partition: Partition) -> Shelf:
+    """The feed and shelf of a stored partition."""
+    return partition["taxi_type"], partition[SHELF]
+
+
+def rows_per_pickup_month(rows: DataFrame) -> dict[Shelf, int]:
+    """How many rows each feed has in each pick-up month. The calendar bounds the result."""
+    counts = rows.groupBy("taxi_type", month_start("pu_timestamp").alias("month")).count()
+    named = counts.select("taxi_type", month_text("month"), "count")
+    return {(taxi_type, month): count for taxi_type, month, count in named.collect()}
+
+
 @dataclass(frozen=True)
 class TripStore:
     """Writes the table `name`: the trip columns, and `first_file_month` as a date.
 
-    With `locations`, trips are also partitioned by `known_zones`, as the fact needs them.
+    `admit` picks the staged rows that belong in the table. With `locations`, trips are also
+    partitioned by `known_zones`, as the fact needs them.
     """
 
     warehouse: Warehouse
     name: str
+    admit: Callable[[DataFrame], DataFrame]
     locations: DataFrame | None = None
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     def write_unseen(self, rows: DataFrame, stored: Table | None) -> Table:
-        """Write the trips among the staged rows that `stored` lacks, each once."""
-        return self.write(self.compare(rows, stored))
-
-    def compare(self, rows: DataFrame, stored: Table | None) -> DataFrame:
-        """The distinct trips among the staged rows, and whether each is `already_present`.
-
-        One aggregation both removes repeats and finds what is stored. Unlike a join it treats
-        nulls as equal and merges copies before the shuffle, however many there are.
-        """
-        sightings = rows.select(*TRIP_IDENTITY, month_start("file_month").alias("file_month"))
-        if stored and stored.folders:
-            nearby = self.warehouse.load(shelves_for(rows, stored))
-            sightings = sightings.union(nearby.select(*TRIP_IDENTITY, F.lit(None)))
+        """Write the admitted trips that `stored` lacks, each once. The caller publishes them."""
+        unseen = self._compare(rows, stored).where("NOT already_present")
+        return self._write(unseen.drop("already_present"))
+
+    def write_compared(self, rows: DataFrame, stored: Table | None) -> Table:
+        """Write all admitted trips, each once, partitioned by being `already_present` or not."""
+        return self._write(self._compare(rows, stored), "already_present")
+
+    def _compare(self, rows: DataFrame, stored: Table | None) -> DataFrame:
+        # One aggregation both removes repeats and finds what is stored. Unlike a join it treats
+        # nulls as equal and merges copies before the shuffle, however many there are.
+        file_month = month_start("file_month").alias("file_month")
+        sightings = self.admit(rows).select(*TRIP_IDENTITY, file_month)
+        for candidates in self._possible_originals(rows, stored) if stored else ():
+            sightings = sightings.union(candidates.select(*TRIP_IDENTITY, F.lit(None)))
         trips = sightings.groupBy(*TRIP_IDENTITY).agg(
             F.min("file_month").alias("first_file_month"),
             F.bool_or(F.col("file_month").isNull()).alias("already_present"),
         )
         return trips.where(F.col("first_file_month").isNotNull())
 
-    def write(self, compared: DataFrame) -> Table:
-        """Write those of the compared trips that are not present yet. The caller publishes them."""
-        new = with_duration(compared.where("NOT already_present").drop("already_present"))
-        new = new.withColumn(SHELF, shelf(F.col("first_file_month")))
-        if self.locations is None:
-            return self.warehouse.write(self.name, new, ["taxi_type", SHELF])
-        flagged = flag_known_zones(new, self.locations)
-        return self.warehouse.write(self.name, flagged, ["taxi_type", SHELF, KNOWN_ZONES])
-
+    def _possible_originals(self, rows: DataFrame, stored: Table) -> list[DataFrame]:
+        """Parts of the stored table that hold every trip of which the rows have a copy.
 
-def shelves_for(rows: DataFrame, stored: Table) -> Table:
-    """The part of a table, partitioned by feed and shelf, with the rows' pick-up months."""
-    # At most one row per feed and calendar month is collected.
-    pickup_months = rows.select("taxi_type", month_start("pu_timestamp").alias("month")).distinct()
-    months = set(map(tuple, pickup_months.select("taxi_type", month_text("month")).collect()))
-    shelves = months | {(taxi_type, STRAYS) for taxi_type, _ in months}
-
-    def is_needed(partition: Partition) -> bool:
-        return (partition["taxi_type"], partition[SHELF]) in shelves
-
-    return stored.only(is_needed)
+        Mostly a few late rows fall into a whole month of stored trips. As long as they are few,
+        their timestamps are broadcast, and only stored trips that share them enter the shuffle.
+        """
+        months = {month for _, month in map(shelf_of, stored.partitions())} - {STRAYS}
+        is_late = month_start("pu_timestamp").isin([month_start(F.lit(m)) for m in sorted(months)])
+        late = materialize(rows.where(is_late).select("taxi_type", "pu_timestamp", "do_timestamp"))
+        late_counts = rows_per_pickup_month(late)
+
+        shelved = self.warehouse.load(stored.only(lambda part: shelf_of(part) in late_counts))
+        if sum(late_counts.values()) <= self.max_broadcast_rows:
+            clock = F.xxhash64("pu_timestamp", "do_timestamp")
+            late_clocks = F.broadcast(late.select(clock.alias("late_clock")))
+            shelved = shelved.join(late_clocks, clock == F.col("late_clock"), "left_semi")
+        return [shelved, self.warehouse.load(stored.only(lambda part: part[SHELF] == STRAYS))]
+
+    def _write(self, trips: DataFrame, *partition_by: str) -> Table:
+        rows = with_duration(trips).withColumn(SHELF, shelf(F.col("first_file_month")))
+        columns = ["taxi_type", SHELF, *partition_by]
+        if self.locations is not None:
+            rows, columns = flag_known_zones(rows, self.locations), [*columns, KNOWN_ZONES]
+        return self.warehouse.write(self.name, rows, columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,15 +17,23 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# No result depends on these. Sizing (memory, shuffle partitions) is left to the cluster.
+# No result depends on these.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates a few hundred classes, and each month or batch needs the same ones again.
+    # Keep them compiled, and share them with the session that every stream clones for itself.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# A trip takes some 20 bytes in Parquet and ten times that while its repeats are removed.
+INPUT_BYTES_PER_PARTITION = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one; `settings` override the defaults."""
@@ -32,6 +41,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tripmart").config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(input_bytes: int, cores: int) -> int:
+    """Enough partitions for every core, and for each to hold its trips in under a gigabyte.
+
+    Beyond some 12 TB, tracking more partitions would cost more than letting them spill.
+    """
+    needed = math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION)
+    return max(cores, min(needed, MAX_SHUFFLE_PARTITIONS))
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.reading import read_value
+from tripmart.session import in_parallel
 
 
 @dataclass(frozen=True)
@@ -23,11 +25,6 @@ class Field:
     def column(self) -> str:
         return self.spelling.lower()
 
-    @property
-    def file_type(self) -> str:
-        """The type in files of the current layout, which hold flags as text."""
-        return "string" if self.type == "boolean" else self.type
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,8 +39,26 @@ class Feed:
 
     @property
     def file_schema(self) -> str:
-        """The declared columns as files of the current layout store them."""
-        return ", ".join(f"{field.column} {field.file_type}" for field in self.fields)
+        """The declared columns as files of the current layout store them: flags are text."""
+        return self._schema(boolean="string")
+
+    @property
+    def widest_schema(self) -> str:
+        """Like `file_schema`, but able to read whole numbers of any width."""
+        return self._schema(boolean="string", int="bigint")
+
+    def read(self, spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+        """The rows of Parquet files or folders as they are stored: one scan per layout.
+
+        Column types drift over the years and Parquet can't be read with types other than its own.
+        So the paths are grouped by their schemas, at the cost of one footer each.
+        """
+        schemas = in_parallel(spark, lambda path: spark.read.parquet(path).schema, paths)
+        layouts = defaultdict(list)
+        for path, schema in zip(paths, schemas):
+            layouts[schema].append(path)
+        groups = layouts or {self.file_schema: []}
+        return [spark.read.schema(schema).parquet(*group) for schema, group in groups.items()]
 
     def conform(self, rows: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
         """The declared columns of `rows` in their declared types, followed by `keep`.
@@ -61,6 +76,14 @@ class Feed:
 
         return rows.select(*(declared(field).alias(field.column) for field in self.fields), *keep)
 
+    def _schema(self, **stored_as: str) -> str:
+        types = {field.column: stored_as.get(field.type, field.type) for field in self.fields}
+        return ", ".join(f"{column} {kind}" for column, kind in types.items())
+
+
+# Rows of a feed in any layout, with the `file_month` of each.
+FeedRows = tuple[Feed, DataFrame]
+
 
 def _meter_fields(prefix: str) -> tuple[Field, ...]:
     """The fields that both feeds publish; they differ in the prefix of the timestamps."""

@@ -1,6 +1,6 @@
 """The landing area: raw rows, unchanged, as one object per feed and month.
 
-    <root>/raw/<feed>/<YYYY>/<MM>/<delivery>/<Parquet files without extension>
+    <root>/raw/<feed>/<YYYY>/<MM>/<delivery>/<Parquet files of any name>
 
 An object is a folder, so a month of any size is written and read by many tasks. A delivery is
 written out of sight and moved in whole. What it replaces is kept below `<root>/superseded`.
@@ -10,8 +10,7 @@ Objects that other tools put there, as one file `<YYYY>/<MM>` or a flat folder,
 from __future__ import annotations
 
 import posixpath
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.session import in_parallel, small_frame
-from tripmart.sources.feeds import Feed
+from tripmart.sources.feeds import Feed, FeedRows
 from tripmart.storage.files import Files
 from tripmart.storage.scratch import output_folder
 
@@ -65,9 +64,14 @@ class LandingArea:
         """The landing area of an output folder, or of a scratch folder if none is given."""
         return cls(spark, f"{output_folder(spark, out_dir)}/landing")
 
-    def land(self, rows_by_feed: Mapping[Feed, DataFrame]) -> None:
-        """Land rows by `file_month`. Each month replaces its own object and touches no other."""
-        with self.prepared(rows_by_feed.items()) as deliveries:
+    def land(self, sources: Iterable[FeedRows], bare_names: bool = False) -> None:
+        """Land rows by `file_month`. Each month replaces its own object and touches no other.
+
+        With `bare_names` the files get no extension, at the price of one rename each.
+        """
+        with self.prepared(sources) as deliveries:
+            if bare_names:
+                in_parallel(self.spark, self._drop_extensions, deliveries)
             for delivery in deliveries:
                 self.replace(delivery)
 
@@ -86,7 +90,7 @@ class LandingArea:
                 self.add(delivery)
 
     @contextmanager
-    def prepared(self, sources: Iterable[tuple[Feed, DataFrame]]) -> Iterator[list[Delivery]]:
+    def prepared(self, sources: Iterable[FeedRows]) -> Iterator[list[Delivery]]:
         """Write rows out of sight and offer them as deliveries, by number and then month.
 
         Rows without a `delivery_no` are first deliveries. If any source can't be read or written,
@@ -111,33 +115,24 @@ class LandingArea:
         self.add(delivery)
 
     def scan(self, feed: Feed) -> DataFrame:
-        """All files below the feed's folder: declared columns, `file_month` and `delivery_no`.
-
-        Column types drift over the years and Parquet can't be read with types other than its
-        own. So deliveries are grouped by layout, at the cost of one footer each, and every
-        layout is one scan.
-        """
-        paths = self._delivery_paths(feed)
-        schemas = in_parallel(self.spark, lambda path: self.spark.read.parquet(path).schema, paths)
-        layouts = defaultdict(list)
-        for path, schema in zip(paths, schemas):
-            layouts[schema].append(path)
-        scans = [
-            feed.conform(self.spark.read.schema(schema).parquet(*group), _origin(feed))
-            for schema, group in (layouts or {feed.file_schema: []}).items()
-        ]
-        return reduce(DataFrame.union, scans)
+        """All files below the feed's folder: declared columns, `file_month` and `delivery_no`."""
+        layouts = feed.read(self.spark, self._delivery_paths(feed))
+        return reduce(DataFrame.union, (feed.conform(rows, _origin(feed)) for rows in layouts))
 
     def follow(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """The columns of `scan` as a stream of arriving files, which have the current layout."""
+        """The columns of `scan` as a stream of arriving files.
+
+        A stream has one schema, so the files must have the current layout, though their whole
+        numbers may be of any width.
+        """
         folder = f"{self.root}/raw/{feed.name}"
         self._files.make_folder(folder)
         # By default Spark skips a file that is a week older than the newest one it has seen.
         options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
         if files_per_batch:
             options["maxFilesPerTrigger"] = str(files_per_batch)
-        arrivals = self.spark.readStream.schema(feed.file_schema).options(**options).parquet(folder)
-        return feed.conform(arrivals, _origin(feed))
+        reader = self.spark.readStream.schema(feed.widest_schema).options(**options)
+        return feed.conform(reader.parquet(folder), _origin(feed))
 
     def inventory(
         self, feeds: Sequence[Feed], years: Iterable[int], months: Iterable[int]
@@ -162,17 +157,16 @@ class LandingArea:
         if "delivery_no" not in rows.columns:
             rows = rows.withColumn("delivery_no", F.lit(FIRST_DELIVERY))
         rows.write.partitionBy("file_month", "delivery_no").parquet(folder)
-        leaves = f"{folder}/file_month=*/delivery_no=*"
-        in_parallel(self.spark, self._drop_extension, self._files.glob(f"{leaves}/*.parquet"))
         deliveries = []
-        for leaf in self._files.glob(leaves):
+        for leaf in self._files.glob(f"{folder}/file_month=*/delivery_no=*"):
             file_month, number = (part.split("=")[1] for part in leaf.split("/")[-2:])
             deliveries.append(Delivery(feed, file_month, int(number), leaf))
         return deliveries
 
-    def _drop_extension(self, path: str) -> None:
-        folder, name = posixpath.split(path)
-        self._files.move(path, f"{folder}/{name.removesuffix('.parquet').replace('.', '-')}")
+    def _drop_extensions(self, delivery: Delivery) -> None:
+        for path in self._files.glob(f"{delivery.folder}/*.parquet"):
+            name = posixpath.basename(path).removesuffix(".parquet").replace(".", "-")
+            self._files.move(path, f"{delivery.folder}/{name}")
 
     def _numbers(self, key: str) -> list[int]:
         paths = self._files.glob(f"{self.root}/{key}/{_DELIVERY_PREFIX}*")

@@ -1,24 +1,42 @@
-"""The publisher's tables: one Parquet file or folder per table, in one source folder."""
+"""A source folder: what the publisher has put out, before it is landed.
+
+It takes one of two forms. `Publication` reads collected tables, such as `yellow_tripdata.parquet`,
+in which `file_month` tells the monthly file that held a row. `Downloads` reads those monthly files
+themselves, such as `yellow_tripdata_2024-01.parquet`, and the lookup as `taxi_zone_lookup.csv`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmart.sources.feeds import FEEDS, Feed, FeedRows
+from tripmart.sources.zones import read_zone_file, zone_edition
+from tripmart.storage.files import Files
+
+_MONTHLY_FILE = "_[0-9][0-9][0-9][0-9]-[0-9][0-9].parquet"
+
 
-from tripmart.sources.feeds import Feed
+def open_source(spark: SparkSession, folder: str) -> Publication:
+    """The source in a folder, in whichever form it lies there."""
+    monthly_files = Files(spark, folder).glob(f"{folder}/*_tripdata{_MONTHLY_FILE}")
+    return Downloads(spark, folder) if monthly_files else Publication(spark, folder)
 
 
 @dataclass(frozen=True)
 class Publication:
-    """A source folder. Every trip table says in `file_month` which monthly file held a row."""
+    """A folder with one Parquet file, or folder of files, per table."""
 
     spark: SparkSession
     folder: str
 
-    def raw(self, feed: Feed) -> DataFrame:
-        """A feed exactly as published, undeclared columns included."""
-        return self._read(feed.name)
+    def originals(self, feeds: Iterable[Feed] = FEEDS) -> list[FeedRows]:
+        """The feeds exactly as they were first published, undeclared columns included."""
+        return [(feed, self._read(feed.name)) for feed in feeds]
 
     def declared(self, feed: Feed) -> DataFrame:
         """A feed's declared columns and `file_month`."""
@@ -37,7 +55,7 @@ class Publication:
         return self._read("landed_records", "record_id bigint, object_key string, payload string")
 
     def zone_lookup(self) -> DataFrame:
-        """The zone lookup as loaded, its text still in quotes."""
+        """The zone lookup as loaded, one row per id; its text may still be in quotes."""
         columns = "locationid bigint, borough string, zone string, service_zone string"
         return self._read("taxi_zone_lookup", columns)
 
@@ -48,3 +66,25 @@ class Publication:
     def _read(self, table: str, schema: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(f"{self.folder}/{table}.parquet")
+
+
+class Downloads(Publication):
+    """A folder with a file per feed and month, each in the column types of its time."""
+
+    def originals(self, feeds: Iterable[Feed] = FEEDS) -> list[FeedRows]:
+        return [(feed, rows) for feed in feeds for rows in self._layouts(feed)]
+
+    def declared(self, feed: Feed) -> DataFrame:
+        layouts = (feed.conform(rows, ["file_month"]) for rows in self._layouts(feed))
+        return reduce(DataFrame.union, layouts)
+
+    def zone_lookup(self) -> DataFrame:
+        return zone_edition(self.zone_lines())
+
+    def zone_lines(self) -> DataFrame:
+        return read_zone_file(self.spark, f"{self.folder}/taxi_zone_lookup.csv")
+
+    def _layouts(self, feed: Feed) -> list[DataFrame]:
+        paths = Files(self.spark, self.folder).glob(f"{self.folder}/{feed.name}{_MONTHLY_FILE}")
+        month = F.substring(F.substring_index("_metadata.file_path", f"/{feed.name}_", -1), 1, 7)
+        return [rows.withColumn("file_month", month) for rows in feed.read(self.spark, paths)]

@@ -12,7 +12,7 @@ from tripmart.functions.reading import read_flag, read_timestamp
 from tripmart.sources import records, zones
 from tripmart.sources.feeds import FEEDS, GREEN, YELLOW, Feed
 from tripmart.sources.landing import LandingArea
-from tripmart.sources.published import Publication
+from tripmart.sources.published import Publication, open_source
 from tripmart.storage.warehouse import Warehouse
 
 EXPECTED_YEARS = (2024,)
@@ -32,19 +32,19 @@ def land_monthly_files(
     Every row lands unchanged in the object of its `file_month`, expected or not. The result has
     the rows read back from each object, and 0 for an expected object that didn't come.
     """
-    source, landing = Publication(spark, source_dir), LandingArea.below(spark, out_dir)
-    landing.land({feed: source.raw(feed) for feed in feeds})
+    source, landing = open_source(spark, source_dir), LandingArea.below(spark, out_dir)
+    landing.land(source.originals(feeds))
     return landing.inventory(feeds, years, months)
 
 
 def scan_yellow(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the yellow feed and expose all its files as one table of the declared schema."""
-    return _land_and_scan(Publication(spark, source_dir), LandingArea.below(spark, out_dir), YELLOW)
+    return _land_and_scan(open_source(spark, source_dir), LandingArea.below(spark, out_dir), YELLOW)
 
 
 def scan_green(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the green feed and expose all its files as one table, without undeclared columns."""
-    return _land_and_scan(Publication(spark, source_dir), LandingArea.below(spark, out_dir), GREEN)
+    return _land_and_scan(open_source(spark, source_dir), LandingArea.below(spark, out_dir), GREEN)
 
 
 def load_zone_lookup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,13 +53,13 @@ def load_zone_lookup(spark: SparkSession, source_dir: str, out_dir: str | None =
     A line's status is 'loaded', or the first reason to refuse it: 'bad_field_count', 'bad_id' or
     'too_long'. The loaded lines, quotes stripped, become the table `taxi_zone_lookup`.
     """
-    lines = Publication(spark, source_dir).zone_lines()
+    lines = open_source(spark, source_dir).zone_lines()
     return zones.load_zone_lines(Warehouse.below(spark, out_dir), lines)
 
 
 def typed_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type the JSON records of both feeds by their declared fields; unreadable values are null."""
-    return records.type_records(Publication(spark, source_dir).records())
+    return records.type_records(open_source(spark, source_dir).records())
 
 
 def cast_failures(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def cast_failures(spark: SparkSession, source_dir: str, out_dir: str | None = No
     The failing records go to the table `quarantined_records` with their payloads intact, so that
     they can be repaired and landed again.
     """
-    failing = records.failing_records(Publication(spark, source_dir).records())
+    failing = records.failing_records(open_source(spark, source_dir).records())
     quarantined = Warehouse.below(spark, out_dir).replace("quarantined_records", failing)
     failures = quarantined.select("record_id", "object_key", F.inline("failures"))
     return failures.select("record_id", "field_name", "object_key", "target", "raw_value")
@@ -76,12 +76,12 @@ def cast_failures(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catch renamed, missing, new and retyped fields in each object of JSON records."""
-    return records.field_drift(Publication(spark, source_dir).records())
+    return records.field_drift(open_source(spark, source_dir).records())
 
 
 def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read each distinct timestamp text of the yellow archive; `parsed` is null if unreadable."""
-    archive = Publication(spark, source_dir).archive(YELLOW)
+    archive = open_source(spark, source_dir).archive(YELLOW)
     both_ends = F.array(*(field.column for field in YELLOW.fields if field.type == "timestamp_ntz"))
     texts = archive.select(F.explode(both_ends).alias("raw_text")).dropna()
     counted = texts.groupBy("raw_text").agg(F.count("*").alias("occurrences"))
@@ -91,13 +91,11 @@ def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each spelling of the store-and-forward flag per table, and show how it is read."""
-    source = Publication(spark, source_dir)
-    tables = {feed.name: source.declared(feed) for feed in FEEDS}
-    tables["yellow_archive"] = source.archive(YELLOW)
+    source = open_source(spark, source_dir)
+    tables = [(feed.name, rows) for feed, rows in source.originals()]
+    tables.append(("yellow_archive", source.archive(YELLOW)))
     spelling = F.col("store_and_fwd_flag").alias("raw_text")
-    flags = [
-        rows.select(F.lit(name).alias("source_table"), spelling) for name, rows in tables.items()
-    ]
+    flags = [rows.select(F.lit(name).alias("source_table"), spelling) for name, rows in tables]
     counted = (
         reduce(DataFrame.union, flags)
         .groupBy("source_table", "raw_text")
@@ -108,5 +106,5 @@ def parse_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _land_and_scan(source: Publication, landing: LandingArea, feed: Feed) -> DataFrame:
-    landing.land({feed: source.raw(feed)})
+    landing.land(source.originals([feed]), bare_names=True)
     return landing.scan(feed).drop("delivery_no")

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 def unique_name() -> str:
     """A name that no other run uses and that sorts by its time of creation."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 class Files:
@@ -35,6 +35,10 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")

@@ -72,9 +72,9 @@ class Warehouse:
         self.files = Files(spark, root)
 
     @classmethod
-    def below(cls, spark: SparkSession, out_dir: str | None) -> Warehouse:
-        """The warehouse of an output folder, or of a scratch folder if none is given."""
-        return cls(spark, f"{output_folder(spark, out_dir)}/warehouse")
+    def below(cls, spark: SparkSession, out_dir: str | None, name: str = "warehouse") -> Warehouse:
+        """A warehouse of an output folder, or of a scratch folder if none is given."""
+        return cls(spark, f"{output_folder(spark, out_dir)}/{name}")
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Write rows to a new folder. Nobody sees them until the result is published."""

@@ -22,8 +22,9 @@ class Dedup(StreamJob):
     name = "distinct_trips"
 
     def update(self, rows: DataFrame, stored: Tables) -> list[Table]:
+        store = TripStore(self.warehouse, self.name, admit=lambda every_row: every_row)
         earlier = stored.get(self.name)
-        return [TripStore(self.warehouse, self.name).write_unseen(rows, earlier).appended_to(earlier)]
+        return [store.write_unseen(rows, earlier).appended_to(earlier)]
 
     def trips(self) -> DataFrame:
         """The trips written so far."""
@@ -47,7 +48,8 @@ class BoundedDedup(StreamJob):
 
         in_time = arrives_in_time(month_start("file_month"))
         memory = stored.get("remembered_trips")
-        emitted = TripStore(warehouse, self.name).write_unseen(rows.where(in_time), memory)
+        store = TripStore(warehouse, self.name, admit=lambda batch: batch.where(in_time))
+        emitted = store.write_unseen(rows, memory)
         set_aside = warehouse.write("set_aside_rows", rows.where(~in_time))
 
         # The memory is no copy. It names the shelves of emitted trips that can still repeat.
@@ -83,7 +85,7 @@ def _newest_months(earlier: Table | None, arrived: Table) -> dict[str, int]:
     newest = dict(before)
     for taxi_type, month in now:
         if month < newest.get(taxi_type, month):
-            raise ValueError(f"a {taxi_type} file came after a later month's; its copies are forgotten")
+            raise ValueError(f"a {taxi_type} file came after that of a later month")
     return newest | dict(now)
 
 

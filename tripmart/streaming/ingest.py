@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from tripmart.models.staging import stage_all
-from tripmart.sources.feeds import FEEDS, Feed
+from tripmart.sources.feeds import FEEDS, FeedRows
 from tripmart.sources.landing import LandingArea
 
 
@@ -32,7 +32,7 @@ def appended_rows(arrivals: DataFrame, folder: str) -> DataFrame:
 
 def replay(
     landing: LandingArea,
-    sources: Iterable[tuple[Feed, DataFrame]],
+    sources: Iterable[FeedRows],
     catch_up: Callable[[], None],
     waves: int = 2,
 ) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from tripmart.session import small_frame
 from tripmart.storage.warehouse import Table, Warehouse
 
 Tables = Mapping[str, Table]
+Job = TypeVar("Job", bound="StreamJob")
 
 _NO_BATCH = -1
 
@@ -31,10 +33,13 @@ class StreamJob(ABC):
     arrivals: DataFrame
     warehouse: Warehouse
 
-    @property
-    @abstractmethod
-    def name(self) -> str:
-        """Names the job's checkpoint and its progress in the warehouse."""
+    name: ClassVar[str]
+
+    @classmethod
+    def below(cls: type[Job], out_dir: str, arrivals: DataFrame, *inputs: DataFrame) -> Job:
+        """The job with its own warehouse in an output folder."""
+        warehouse = Warehouse.below(arrivals.sparkSession, out_dir, f"streams/{cls.name}")
+        return cls(arrivals, warehouse, *inputs)
 
     @abstractmethod
     def update(self, rows: DataFrame, stored: Tables) -> list[Table]:
@@ -42,7 +47,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with a trigger, such as `processingTime="10 minutes"`."""
-        checkpoint = f"{self.warehouse.root}/_streams/{self.name}"
+        checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
         writer = self.arrivals.writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()
 

@@ -2,40 +2,35 @@
 
 The folder's monthly files are landed in two waves, and the stream is run to the end of each and
 restarted. With an `out_dir` that was used before, only the files that are new to it are read.
+Each stream has a warehouse of its own, `<out_dir>/streams/<name>`, so they can run side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.fact import FACT_TABLE
 from tripmart.models.staging import stage
 from tripmart.models.views import TripViews
 from tripmart.plans.deliveries import DELIVERY
-from tripmart.sources.feeds import FEEDS, GREEN
+from tripmart.sources.feeds import GREEN
 from tripmart.sources.landing import LandingArea
-from tripmart.sources.published import Publication
+from tripmart.sources.published import open_source
 from tripmart.storage.scratch import output_folder
-from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.dedup import BoundedDedup, Dedup
 from tripmart.streaming.ingest import append_arrivals, appended_rows, arriving_rows, replay
-from tripmart.streaming.job import StreamJob
+from tripmart.streaming.job import Job
 from tripmart.streaming.replacements import DailyTotalsInForce
 from tripmart.streaming.star import StarRefresh
 from tripmart.streaming.totals import MonthlyRevenue, PeakHours, ZoneHourlyDemand
 
-Job = TypeVar("Job", bound=StreamJob)
-
 
 def stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the staged rows of each arriving file to a table, exactly once, and return it."""
     out_dir = output_folder(spark, out_dir)
-    landing, table = LandingArea.below(spark, out_dir), f"{out_dir}/staged_trips"
-    arrivals = arriving_rows(landing)
-    _replay_feeds(Publication(spark, source_dir), landing, lambda: append_arrivals(arrivals, table))
+    landing, table = LandingArea.below(spark, out_dir), f"{out_dir}/streams/staged_trips"
+    history, arrivals = open_source(spark, source_dir).originals(), arriving_rows(landing)
+    replay(landing, history, lambda: append_arrivals(arrivals, table))
     return appended_rows(arrivals, table)
 
 
@@ -91,8 +86,8 @@ def stream_replaced_months(
     # All deliveries of a month lie side by side here, so this is not the landing area of the mart.
     inbox = LandingArea(spark, f"{out_dir}/inbox")
     arrivals = stage(inbox.follow(GREEN), GREEN, DELIVERY)
-    job = DailyTotalsInForce(arrivals, Warehouse.below(spark, out_dir), views.locations)
-    deliveries = [(GREEN, views.source.raw(GREEN)), (GREEN, views.source.redeliveries(GREEN))]
+    job = DailyTotalsInForce.below(out_dir, arrivals, views.locations)
+    deliveries = [*views.source.originals([GREEN]), (GREEN, views.source.redeliveries(GREEN))]
     replay(inbox, deliveries, job.catch_up)
     return job.warehouse.read(job.name)
 
@@ -102,10 +97,6 @@ def _caught_up(
 ) -> Job:
     out_dir = output_folder(spark, out_dir)
     landing = LandingArea.below(spark, out_dir)
-    job = kind(arriving_rows(landing), Warehouse.below(spark, out_dir), *inputs)
-    _replay_feeds(Publication(spark, source_dir), landing, job.catch_up)
+    job = kind.below(out_dir, arriving_rows(landing), *inputs)
+    replay(landing, open_source(spark, source_dir).originals(), job.catch_up)
     return job
-
-
-def _replay_feeds(source: Publication, landing: LandingArea, catch_up: Callable[[], None]) -> None:
-    replay(landing, [(feed, source.raw(feed)) for feed in FEEDS], catch_up)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start
-from tripmart.models.trips import distinct_trips, in_known_zones, valid_rows
+from tripmart.models.trips import distinct_trips, fact_rows
 from tripmart.plans.deliveries import DELIVERY
-from tripmart.plans.trip_store import SHELF, shelf, shelves_for
+from tripmart.plans.trip_store import SHELF, STRAYS, rows_per_pickup_month, shelf, shelf_of
 from tripmart.storage.warehouse import Partition, Table
 from tripmart.streaming.job import StreamJob, Tables
 
@@ -43,8 +43,8 @@ class DailyTotalsInForce(StreamJob):
             file, number = _file_and_number(partition)
             return number == highest[file]
 
-        fact_rows = in_known_zones(valid_rows(rows), self.locations)
-        shelved = fact_rows.withColumn(SHELF, shelf(month_start("file_month")))
+        admitted = fact_rows(rows, self.locations)
+        shelved = admitted.withColumn(SHELF, shelf(month_start("file_month")))
         added = warehouse.write("rows_in_force", shelved, [*_FEED_DELIVERY, SHELF]).only(in_force)
         earlier = stored.get(added.name)
         if earlier is None:
@@ -59,14 +59,17 @@ class DailyTotalsInForce(StreamJob):
     def _recount(self, totals: DataFrame, changed_rows: DataFrame, current: Table) -> DataFrame:
         # The calendar bounds the days.
         days = F.broadcast(changed_rows.select(F.to_date("pu_timestamp").alias("day")).distinct())
-        nearby = self.warehouse.load(shelves_for(changed_rows, current))
+        months = rows_per_pickup_month(changed_rows)
+        nearby = self.warehouse.load(
+            current.only(lambda part: shelf_of(part) in months or part[SHELF] == STRAYS)
+        )
         touched = nearby.join(days, F.to_date("pu_timestamp") == F.col("day"), "left_semi")
         untouched = totals.join(days, F.col("pickup_date") == F.col("day"), "left_anti")
         return untouched.union(_daily_totals(touched))
 
 
-def _daily_totals(fact_rows: DataFrame) -> DataFrame:
-    days = distinct_trips(fact_rows).groupBy(F.to_date("pu_timestamp").alias("pickup_date"))
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    days = distinct_trips(rows).groupBy(F.to_date("pu_timestamp").alias("pickup_date"))
     return days.agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
 
 

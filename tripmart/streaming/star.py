@@ -31,8 +31,8 @@ class StarRefresh(StreamJob):
         warehouse, earlier = self.warehouse, stored.get(star.VALID_TRIPS_TABLE)
         fixed = star.keep_fixed_dimensions(warehouse, stored, self.locations)
         locations = warehouse.load_all(fixed)[LOCATION_TABLE]
-        store = TripStore(warehouse, star.VALID_TRIPS_TABLE, locations)
-        added = store.write_unseen(valid_rows(rows), earlier)
+        store = TripStore(warehouse, star.VALID_TRIPS_TABLE, valid_rows, locations)
+        added = store.write_unseen(rows, earlier)
         if earlier and not added.folders:
             return []
         valid_trips = added.appended_to(earlier)

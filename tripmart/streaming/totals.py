@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import hour_start, month_text
 from tripmart.models import reports
-from tripmart.models.trips import in_known_zones, valid_rows
+from tripmart.models.trips import fact_rows
 from tripmart.operators.upserts import add_totals
-from tripmart.plans.trip_store import TripStore
+from tripmart.plans.trip_store import TripStore, rows_per_pickup_month
 from tripmart.storage.warehouse import Table
 from tripmart.streaming.job import StreamJob, Tables
 
@@ -36,9 +37,10 @@ class RunningReport(StreamJob):
         """The report for these trips alone."""
 
     def update(self, rows: DataFrame, stored: Tables) -> list[Table]:
-        store = TripStore(self.warehouse, f"{self.name}_trips")
+        admit = partial(fact_rows, locations=self.locations)
+        store = TripStore(self.warehouse, "counted_trips", admit)
         counted = stored.get(store.name)
-        added = store.write_unseen(in_known_zones(valid_rows(rows), self.locations), counted)
+        added = store.write_unseen(rows, counted)
         report = self.upsert(self.warehouse.load(added), stored.get(self.name))
         return [added.appended_to(counted), report]
 
@@ -60,7 +62,7 @@ class RunningReport(StreamJob):
 class PeakHours(RunningReport):
     """Trips per hour of the day and feed."""
 
-    name = "running_peak_hours"
+    name = "peak_hours"
     keys = ("hour_of_day",)
 
     def summarize(self, trips: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ class PeakHours(RunningReport):
 class MonthlyRevenue(RunningReport):
     """Revenue per pick-up month and feed."""
 
-    name = "running_monthly_revenue"
+    name = "monthly_revenue"
     keys = reports.REVENUE_MONTH
 
     def summarize(self, trips: DataFrame) -> DataFrame:
@@ -96,8 +98,7 @@ class ZoneHourlyDemand(RunningReport):
         """Write only the months in which the new trips start."""
         touched = None
         if report:
-            pickup_months = new_trips.select(month_text("pu_timestamp")).distinct()
-            months = {month for (month,) in pickup_months.collect()}
+            months = {month for _, month in rows_per_pickup_month(new_trips)}
             touched = report.only(lambda partition: partition["pickup_month"] in months)
         totals = self._added_to(touched, new_trips)
         return self.warehouse.write(self.name, totals, ["pickup_month"]).laid_over(report)
