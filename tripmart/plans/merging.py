@@ -25,7 +25,8 @@ def merge_files(warehouse: Warehouse, staged_rows: DataFrame) -> None:
     for load in monthly_loads(staged_rows):
         stored = warehouse.release().tables.get(store.name)
         compared = store.write_compared(load.rows, stored)
-        merged = compared.only(lambda part: part["already_present"] == "false").appended_to(stored)
+        unseen = compared.only(lambda partition: partition["already_present"] == "false")
+        merged = unseen.without("already_present").appended_to(stored)
         lines = _log_lines(warehouse, load, compared, merged)
         log = warehouse.write(MERGE_LOG_TABLE, lines).appended_to(log)
         warehouse.publish([merged, log])

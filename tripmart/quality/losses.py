@@ -56,17 +56,31 @@ def reconcile_files(staged_rows: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def repeated_trips(staged_rows: DataFrame) -> DataFrame:
-    """The trips that stand for several rows, with their copies and the files that hold them."""
-    # The set has one entry per month, however many copies there are, and saves a second shuffle.
-    sightings = staged_rows.groupBy(*TRIP_IDENTITY).agg(
-        F.count("*").alias("copies"), F.collect_set("file_month").alias("months")
+    """The trips that stand for several rows, with their copies and the files that hold them.
+
+    A distinct count would shuffle all trips twice, and a set per trip would sort them. So a trip's
+    files are bits, in one long for every block of 64 months in which there is a file.
+    """
+    month = month_start("file_month")
+    number = F.year(month) * 12 + F.month(month)
+    rows = staged_rows.withColumns(
+        {"month": month, "block": F.floor(number / 64), "bit": F.pmod(number, F.lit(64))}
+    )
+    months = staged_rows.select("file_month").distinct()
+    blocks = sorted({block for (block,) in months.select(F.floor(number / 64)).collect()})
+    files = [f"bit_count(bit_or(if(block = {block}, shiftleft(1L, bit), 0)))" for block in blocks]
+    sightings = rows.groupBy(*TRIP_IDENTITY).agg(
+        F.count("*").alias("copies"),
+        F.expr(" + ".join(["0L", *files])).alias("files"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
     )
     return with_duration(sightings.where(F.col("copies") > 1)).select(
         *TRIP_COLUMNS,
         "copies",
-        F.size("months").cast("bigint").alias("files"),
-        F.array_min("months").alias("first_file_month"),
-        F.array_max("months").alias("last_file_month"),
+        "files",
+        month_text("first_month").alias("first_file_month"),
+        month_text("last_month").alias("last_file_month"),
     )
 
 

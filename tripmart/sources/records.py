@@ -1,19 +1,19 @@
 """Trips that were landed as JSON text: typing them, and finding what doesn't fit.
 
-A record has a `record_id`, the `object_key` that tells its feed, and a `payload`. Field names
-match in exact case. Each job parses a payload once, in the JVM, as a variant.
+A record has a `record_id`, the `object_key` that tells its feed and month, and a `payload`. Field
+names match in exact case. Each job parses a payload once, in the JVM, as a variant.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.reading import read_text
+from tripmart.functions.reading import WHOLE_TYPES, read_text
 from tripmart.sources.feeds import FEEDS, Feed, Field
 
 VALUE_KINDS = ("number", "string", "null", "other")
@@ -21,65 +21,58 @@ VALUE_KINDS = ("number", "string", "null", "other")
 # Typed records keep the feeds' column names, except for the timestamps, which the feeds share.
 _SHARED_NAMES = {"pu_timestamp": "pickup_datetime", "do_timestamp": "dropoff_datetime"}
 
-# How failure reports call each declared type.
-_TARGETS = {
-    "int": "int",
-    "bigint": "bigint",
-    "double": "double",
-    "boolean": "boolean",
-    "timestamp_ntz": "timestamp",
-}
+_NUMBER_TYPES = (*WHOLE_TYPES, "double")
 
+# The field behind a typed column, by the taxi type of each feed that declares one.
+Declarations = Mapping[str, Field]
 
-def type_records(records: DataFrame) -> DataFrame:
+
+def type_records(records: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per record with the declared fields of both feeds in their declared types.
 
     A field that is missing, unreadable or not declared by the record's feed is null and spares
     the rest of the row. A broken payload gives null throughout.
     """
-    types = {_typed_name(field): field.type for feed in FEEDS for field in feed.fields}
-
-    def declared_texts(feed: Feed) -> Column:
-        texts = {_typed_name(field): f"texts['{field.spelling}']" for field in feed.fields}
-        return F.struct(*(F.expr(f"{texts.get(name, 'NULL')} AS {name}") for name in types))
-
-    parsed = _with_fields(records).withColumn("texts", _texts())
-    declared = parsed.select("record_id", "taxi_type", _by_feed(declared_texts).alias("text"))
-    return declared.select(
-        "record_id",
-        "taxi_type",
-        *(read_text(F.col(f"text.{name}"), kind).alias(name) for name, kind in types.items()),
-    )
+
+    # The fields of a type are read as one array. Twenty separate conversions would make the
+    # generated method too long for the JVM to compile.
+    def read_all(kind: str, columns: Mapping[str, Declarations]) -> Column:
+        texts = F.array(*(_by_feed(fields, _text) for fields in columns.values()))
+        return F.transform(texts, lambda text: read_text(text, kind))
+
+    by_type = _columns_by_type()
+    values = {f"{kind}_values": read_all(kind, columns) for kind, columns in by_type.items()}
+    typed = {
+        name: F.expr(f"{kind}_values[{position}] AS {name}")
+        for kind, columns in by_type.items()
+        for position, name in enumerate(columns)
+    }
+    in_order = dict.fromkeys(typed_name(field) for feed in FEEDS for field in feed.fields)
+    rows = _parsed(records, _declared_struct()).withColumns(values)
+    return rows.select("record_id", "taxi_type", *(typed[name] for name in in_order), *keep)
 
 
 def failing_records(records: DataFrame) -> DataFrame:
     """The records that don't type cleanly, payload intact, each with an array of `failures`.
 
     A failure is a declared field whose value is present, not null and unreadable, or the payload
-    itself if it isn't one complete JSON object. Only failing records are shuffled.
+    itself if it isn't one complete JSON object. Nothing is shuffled.
     """
 
-    def targets(feed: Feed) -> Column:
-        pairs = ((field.spelling, _TARGETS[field.type]) for field in feed.fields)
-        return F.create_map(*map(F.lit, chain.from_iterable(pairs)))
-
-    broken = F.col("fields").isNull()
-    values = F.when(broken, F.create_map(F.lit("payload"), "payload")).otherwise(_texts())
-    target = F.when(broken, "object").otherwise(F.try_element_at(_by_feed(targets), "field_name"))
-    text = F.col("raw_value")
-    failed = F.when(broken, True)
-    for kind, name in _TARGETS.items():
-        unreadable = text.isNotNull() & read_text(text, kind).isNull()
-        failed = failed.when(F.col("target") == name, unreadable)
-    failure = F.struct("field_name", "target", "raw_value")
-    return (
-        _with_fields(records)
-        .select("*", F.explode(values).alias("field_name", "raw_value"))
-        .withColumn("target", target)
-        .where(failed)
-        .groupBy("record_id", "object_key", "payload")
-        .agg(F.array_sort(F.collect_set(failure)).alias("failures"))
-    )
+    def entry(field: Field) -> str:
+        return _failure(field.spelling, field.type.removesuffix("_ntz"), _text(field))
+
+    def unreadable(kind: str, columns: Mapping[str, Declarations]) -> Column:
+        entries = F.array(*(_by_feed(fields, entry) for fields in columns.values()))
+        present = F.filter(entries, lambda each: each["raw_value"].isNotNull())
+        return F.filter(present, lambda each: read_text(each["raw_value"], kind).isNull())
+
+    of_fields = F.concat(*(unreadable(*group) for group in _columns_by_type().items()))
+    of_payload = F.array(F.expr(_failure("payload", "object", "payload")))
+    failures = F.when(F.isnull("fields"), of_payload).otherwise(of_fields)
+    # A `where` would be pushed below the parse, and repeat it for every field that it mentions.
+    if_any = F.explode(F.filter(F.array(failures), lambda found: F.size(found) > 0))
+    return _parsed(records, _declared_struct()).select(*records.columns, if_any.alias("failures"))
 
 
 def field_drift(records: DataFrame) -> DataFrame:
@@ -88,36 +81,39 @@ def field_drift(records: DataFrame) -> DataFrame:
     The status is 'declared', 'missing' (declared but never there), 'miscased' (a declared name in
     another ASCII case) or 'undeclared'. Broken payloads are ignored.
     """
-    declared = _by_feed(lambda feed: F.lit([field.spelling for field in feed.fields]))
-    declared_lower = _by_feed(lambda feed: F.lit([field.column for field in feed.fields]))
     keys = ("object_key", "taxi_type")
+    declared = _by_feed({feed.taxi_type: feed for feed in FEEDS}, _spellings)
     seen = (
-        _with_fields(records)
+        _parsed(records, "map<string, variant>")
         .select(*keys, F.explode_outer("fields").alias("field_name", "value"))
         .select(*keys, "field_name", _kind(F.col("value")).alias("kind"))
     )
     objects = records.select("object_key").distinct().withColumn("taxi_type", _taxi_type())
     expected = objects.select(*keys, F.explode(declared).alias("field_name"))
-    kind_counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}_values") for kind in VALUE_KINDS]
+    counts = {f"{kind}_values": F.count_if(F.col("kind") == kind) for kind in VALUE_KINDS}
     counted = (
         seen.unionByName(expected, allowMissingColumns=True)
         .groupBy(*keys, "field_name")
-        .agg(F.count("kind").alias("occurrences"), *kind_counts)
+        .agg(F.count("kind").alias("occurrences"), *(n.alias(name) for name, n in counts.items()))
         .where(F.col("field_name").isNotNull())
     )
-    ascii_lower = F.translate("field_name", string.ascii_uppercase, string.ascii_lowercase)
+    name = F.col("field_name")
     status = (
         F.when(F.col("occurrences") == 0, "missing")
-        .when(F.array_contains(declared, F.col("field_name")), "declared")
-        .when(F.array_contains(declared_lower, ascii_lower), "miscased")
+        .when(F.array_contains(declared, name), "declared")
+        .when(F.array_contains(F.transform(declared, _ascii_lower), _ascii_lower(name)), "miscased")
         .otherwise("undeclared")
     )
-    counts = (f"{kind}_values" for kind in VALUE_KINDS)
     return counted.select("object_key", "field_name", status.alias("status"), *counts)
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    """Add `taxi_type` and `fields`: the payload's top-level values by name, null if it's broken.
+def typed_name(field: Field) -> str:
+    """The column of typed records that holds a declared field."""
+    return _SHARED_NAMES.get(field.staged_name, field.column)
+
+
+def _parsed(records: DataFrame, shape: str) -> DataFrame:
+    """Add `taxi_type` and `fields`: the payload's top level as a struct or map, null if broken.
 
     Spark's JSON parsers stop after the first value and overlook what trails it. So the payload is
     parsed as the first element of an array whose second is the payload's hash: the hash comes
@@ -125,26 +121,54 @@ def _with_fields(records: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("payload")
     sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_object = F.col("payload").rlike(r"\A\s*\{")
     is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    fields = F.try_variant_get("sealed", "$[0]", "map<string, variant>")
     return records.withColumn("sealed", F.try_parse_json(sealed)).select(
         *records.columns,
         _taxi_type().alias("taxi_type"),
-        F.when(is_object & is_whole, fields).alias("fields"),
+        F.when(is_whole, F.try_variant_get("sealed", "$[0]", shape)).alias("fields"),
     )
 
 
-def _texts() -> Column:
-    """`fields` with every value as text; a JSON null is null."""
+def _columns_by_type() -> dict[str, dict[str, Declarations]]:
+    columns = defaultdict(lambda: defaultdict(dict))
+    for feed in FEEDS:
+        for field in feed.fields:
+            columns[field.type][typed_name(field)][feed.taxi_type] = field
+    return columns
+
+
+def _declared_struct() -> str:
+    """Every feed's declared fields: numbers as their text, the others still as variants."""
+    types = {
+        field.spelling: "string" if field.type in _NUMBER_TYPES else "variant"
+        for feed in FEEDS
+        for field in feed.fields
+    }
+    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+
 
-    def text(_name: Column, value: Column) -> Column:
-        # A variant prints 1.0 as 1, which would pass for a flag or for epoch microseconds.
-        printed = value.cast("string")
-        lost_fraction = ~printed.contains(".") & F.schema_of_variant(value).startswith("DECIMAL")
-        return F.when(lost_fraction, F.concat(printed, F.lit(".0"))).otherwise(printed)
+def _text(field: Field) -> str:
+    """SQL for a declared field's value as text; a JSON null is null."""
+    value = f"fields.{field.spelling}"
+    if field.type in _NUMBER_TYPES:
+        return value
+    # A variant prints 1.0 as 1, which would pass for a flag or for epoch microseconds.
+    lost_fraction = f"string({value}) NOT LIKE '%.%' AND schema_of_variant({value}) LIKE 'DECIMAL%'"
+    return f"string({value}) || if({lost_fraction}, '.0', '')"
 
-    return F.transform_values("fields", text)
+
+def _failure(field_name: str, target: str, value: str) -> str:
+    return f"struct('{field_name}' AS field_name, '{target}' AS target, {value} AS raw_value)"
+
+
+def _spellings(feed: Feed) -> str:
+    return f"array{tuple(field.spelling for field in feed.fields)}"
+
+
+def _by_feed(choices: Mapping[str, Feed | Field], sql: Callable[..., str]) -> Column:
+    """The SQL for the choice that belongs to each row's taxi type; null if there is none."""
+    cases = (f"WHEN '{taxi_type}' THEN {sql(choice)}" for taxi_type, choice in choices.items())
+    return F.expr(f"CASE taxi_type {' '.join(cases)} END")
 
 
 def _kind(value: Column) -> Column:
@@ -157,16 +181,9 @@ def _kind(value: Column) -> Column:
     )
 
 
-def _taxi_type() -> Column:
-    return F.regexp_extract("object_key", r"\Araw/(\w+)_tripdata/", 1)
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _by_feed(value_for: Callable[[Feed], Column]) -> Column:
-    """The value that belongs to each row's feed."""
-    return F.coalesce(
-        *(F.when(F.col("taxi_type") == feed.taxi_type, value_for(feed)) for feed in FEEDS)
-    )
-
-
-def _typed_name(field: Field) -> str:
-    return _SHARED_NAMES.get(field.staged_name, field.column)
+def _taxi_type() -> Column:
+    return F.regexp_extract("object_key", r"\Araw/(\w+)_tripdata/", 1)

@@ -44,6 +44,10 @@ class Table:
         pairs = zip(self.folders, self.partitions())
         return replace(self, folders=[folder for folder, values in pairs if wanted(values)])
 
+    def without(self, column: str) -> Table:
+        """The same rows with a column hidden."""
+        return replace(self, columns={k: v for k, v in self.columns.items() if k != column})
+
     def appended_to(self, earlier: Table | None) -> Table:
         """These rows together with those of an earlier state."""
         return replace(self, folders=earlier.folders + self.folders) if earlier else self
