@@ -12,8 +12,8 @@ MAX_MILES = 100
 MAX_SECONDS = 10_800
 MAX_FARE = 1_000
 
-# Miles and minutes can't be told apart when 1 - correlation^2 is as small as rounding noise.
-_COLLINEAR = 1e-12
+# What is left of a variance after subtracting nearly all of it is rounding noise below this share.
+_NOISE = 1e-12
 
 
 def is_plausible_ride() -> Column:
@@ -41,17 +41,18 @@ def fit_tariffs(fact_trips: DataFrame) -> DataFrame:
 
     determinant = miles_spread * minutes_spread - shared * shared
     both_vary = (F.min("miles") < F.max("miles")) & (F.min("minutes") < F.max("minutes"))
-    is_unique = both_vary & (determinant > _COLLINEAR * miles_spread * minutes_spread)
+    is_unique = both_vary & (determinant > _NOISE * miles_spread * minutes_spread)
     divisor = F.when(is_unique, determinant)
 
     per_mile = (miles_fare * minutes_spread - minutes_fare * shared) / divisor
     per_minute = (minutes_fare * miles_spread - miles_fare * shared) / divisor
     base_fare = F.avg("fare") - per_mile * F.avg("miles") - per_minute * F.avg("minutes")
     unexplained = F.var_pop("fare") - per_mile * miles_fare - per_minute * minutes_fare
+    rmse = F.when(unexplained > _NOISE * F.var_pop("fare"), F.sqrt(unexplained)).otherwise(0.0)
     return rides.groupBy("taxi_type").agg(
         F.count("*").alias("trips"),
         base_fare.alias("base_fare"),
         per_mile.alias("per_mile"),
         per_minute.alias("per_minute"),
-        F.when(is_unique, F.sqrt(F.greatest(unexplained, F.lit(0.0)))).alias("rmse"),
+        F.when(is_unique, rmse).alias("rmse"),
     )

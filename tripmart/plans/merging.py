@@ -42,6 +42,7 @@ def _log_lines(
         small_frame(warehouse.spark, files, "taxi_type string, counts_as string")
         .union(warehouse.load(compared).select("taxi_type", outcome))
         .union(warehouse.load(merged).select("taxi_type", F.lit("stored_after")))
+        .where(F.col("taxi_type").isin(load.taxi_types))
     )
     inserted, present, stored = (
         F.count_if(F.col("counts_as") == name).alias(name)

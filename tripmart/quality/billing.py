@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from functools import reduce
 
@@ -77,21 +78,24 @@ def twice_billed_revenue(fact_trips: DataFrame) -> DataFrame:
     Which is right can't be told, so the surplus is a range: the lower bound keeps each run's
     highest total, and the upper bound its lowest.
     """
+    total = F.col("total_amount")
+    # NaN and infinity are the highest totals but can't be subtracted again once they are summed.
+    is_finite = total < math.inf
+    but_highest = F.when(F.count_if(~is_finite) == 1, _sum_if(is_finite, total))
     runs = fact_trips.groupBy(*METER_RUN).agg(
         F.count("*").alias("versions"),
-        F.sum("total_amount").alias("billed"),
-        F.min("total_amount").alias("lowest"),
-        F.max("total_amount").alias("highest"),
+        but_highest.otherwise(F.sum(total) - F.max(total)).alias("but_highest"),
+        (F.sum(total) - F.min(total)).alias("but_lowest"),
     )
-    versions, billed = F.col("versions"), F.col("billed")
+    versions = F.col("versions")
     return sum_by_pickup_month(
         runs,
         ["taxi_type"],
         trips=F.sum(versions),
         conflicting_runs=F.count_if(versions > 1),
         surplus_trips=F.sum(versions - 1),
-        min_surplus_revenue=_sum_if(versions > 1, billed - F.col("highest")),
-        max_surplus_revenue=_sum_if(versions > 1, billed - F.col("lowest")),
+        min_surplus_revenue=_sum_if(versions > 1, F.col("but_highest")),
+        max_surplus_revenue=_sum_if(versions > 1, F.col("but_lowest")),
     )
 
 

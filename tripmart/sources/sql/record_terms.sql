@@ -1,7 +1,10 @@
 -- Fragment: JSON records, their declared fields, and each top-level value read as every type.
 records AS (
     SELECT *, if(object_key LIKE 'raw/yellow%', 'yellow', 'green') AS taxi_type,
-        CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS is_object
+        -- DuckDB also takes trailing commas, NaN and Infinity, which JSON doesn't.
+        regexp_replace(payload, '"(\\.|[^"\\])*"', '""', 'g') AS outside_strings,
+        CASE WHEN json_valid(payload) AND NOT regexp_matches(outside_strings, '(?i),\s*[]}]|nan|inf')
+            THEN json_type(payload) = 'OBJECT' ELSE false END AS is_object
     FROM landed_records
 ),
 field_groups (feeds, target, names) AS (
