@@ -19,9 +19,8 @@ from tripmart.learning.anomalies import SCORED_COLUMNS
 
 
 def plausible_rides(source_dir: str) -> pd.DataFrame:
-    return fact_trips(source_dir).query("trip_distance_in_miles <= 100").query(
-        "trip_duration_seconds <= 10800"
-    )
+    limits = "trip_distance_in_miles <= 100 and trip_duration_seconds <= 10800"
+    return fact_trips(source_dir).query(limits)
 
 
 def daily_trips(first_day: str, days: int, **changes: object) -> list[dict]:
@@ -74,9 +73,9 @@ def test_durations_beat_a_straight_line_on_held_out_trips(spark, sample):
 
 def test_no_model_learns_from_the_trips_that_it_predicts(spark, tmp_path):
     history = daily_trips("2024-03-01 08:00:00", 30)
-    later = trip("2024-04-25 08:00:00")
+    few = [trip("2024-04-25 08:00:00")]
     slow = [trip("2024-04-25 08:00:00", seconds=9000 + n, total_amount=99.0) for n in range(40)]
-    sources = [write_source(tmp_path / "a", [*history, later]), write_source(tmp_path, history + slow)]
+    sources = [write_source(tmp_path / "a", history + few), write_source(tmp_path, history + slow)]
     durations = (queries.trip_duration_model(spark, folder) for folder in sources)
     assert_same_rows(*(rows.select("predicted_seconds").distinct() for rows in durations))
     forecasts = (queries.zone_demand_forecast(spark, folder) for folder in sources)
@@ -110,7 +109,7 @@ def assert_settled_clusters(spark, source: str) -> None:
     profiles = np.array([hours / hours.sum() for hours in counts.values()])
     clusters = np.array([row[3] for row in rows])
     assert set(clusters) == set(range(min(4, len(np.unique(profiles, axis=0)))))
-    centres = np.array([profiles[clusters == number].mean(axis=0) for number in np.unique(clusters)])
+    centres = np.array([profiles[clusters == each].mean(axis=0) for each in np.unique(clusters)])
     for profile, (*_, cluster, distance) in zip(profiles, rows):
         distances = np.linalg.norm(centres - profile, axis=1)
         assert distance == pytest.approx(distances[cluster], abs=1e-9)

@@ -62,7 +62,7 @@ def test_null_is_the_last_trip_type_but_never_a_key_of_the_fact(spark, tmp_path,
 def test_the_fact_is_the_same_when_the_times_are_too_many_to_broadcast(spark, odd, out, warehouse):
     fct_trips(spark, odd, out)
     star = warehouse.read_together([VALID_TRIPS_TABLE, *STAR_TABLES])
-    split = build_fact(star[VALID_TRIPS_TABLE], star, max_broadcast_times=0)
+    split = build_fact(star[VALID_TRIPS_TABLE], star, max_time_bytes=0)
     assert_same_rows(split, star[FACT_TABLE])
 
 
@@ -70,7 +70,7 @@ def test_zone_ties_go_to_the_first_name_and_null_comes_last(spark, tmp_path):
     names = [None, '"b"', '"B"', '""', '"z"', "z"]
     zones = [(number, None, name, None) for number, name in enumerate(names)]
     source = write_source(tmp_path, green=[trip(pulocationid=n) for n in range(6)], zones=zones)
-    report = [(row.zone, row.total_trips) for row in queries.top_green_zones(spark, source).collect()]
+    report = queries.top_green_zones(spark, source).drop("taxi_type").collect()
     assert report == [("z", 2), ("", 1), ("B", 1), ("b", 1), (None, 1)]
 
 

@@ -57,14 +57,15 @@ def test_sketched_quantiles_put_nan_above_infinity(spark):
     values = [1.0] * 60 + [math.inf] * 20 + [math.nan] * 20
     random.Random(3).shuffle(values)
     rows = spark.createDataFrame(pa.table({"value": values}))
-    low, high, top = rows.select(sketched_quantiles(F.col("value"), [0.5, 0.7, 0.9], 1000)).first()[0]
+    quantiles = sketched_quantiles(F.col("value"), [0.5, 0.7, 0.9], 1000)
+    low, high, top = rows.select(quantiles).first()[0]
     assert (low, high) == (1.0, math.inf) and math.isnan(top)
 
 
 def test_peak_overlap_equals_counting_at_every_instant(spark):
     pick, day = random.Random(4), datetime(2024, 3, 10)
     starts = [day + timedelta(seconds=450 * pick.randrange(200)) for _ in range(150)]
-    spans = [(start, start + timedelta(seconds=pick.choice([0.5, 450, 40_050]))) for start in starts]
+    spans = [(at, at + timedelta(seconds=pick.choice([0.5, 450, 40_050]))) for at in starts]
     hours = {}
     for start in starts:
         hours.setdefault(start.replace(minute=0, second=0), []).append(start)

@@ -113,7 +113,8 @@ def test_an_earlier_date_shifts_the_keys_of_stored_trips(spark, landing, out):
 def test_bounded_memory_holds_two_months_whatever_the_clocks_say(spark, landing, out):
     job = BoundedDedup.below(out, arriving_rows(landing))
     future = trip("2098-01-01 00:00:00", file_month="2024-01")
-    batches = [[JANUARY, future, future], [FEBRUARY], [MARCH], [FEBRUARY | {"file_month": "2024-03"}]]
+    repeat = FEBRUARY | {"file_month": "2024-03"}
+    batches = [[JANUARY, future, future], [FEBRUARY], [MARCH], [repeat]]
     for number, rows in enumerate(batches):
         job.apply_batch(staged(spark, rows), number)
     memory = job.warehouse.read("remembered_trips")

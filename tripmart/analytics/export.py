@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.analytics.places import name_both_ends
-from tripmart.functions.clock import day_period, month_text
+from tripmart.functions.clock import day_period, month_start, month_text
 from tripmart.models import codes
 from tripmart.storage.files import Files
 
@@ -36,20 +36,22 @@ def wide_trips(fact_trips: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def write_export(wide: DataFrame, root: str) -> DataFrame:
+def write_export(fact_trips: DataFrame, locations: DataFrame, root: str) -> DataFrame:
     """Replace `<root>/trips_wide`, in folders by feed and pick-up month, and return its rows.
 
     Outside tools need a fixed path, so the export is written aside and moved there when complete.
     The one that it replaces is kept below `<root>/superseded`.
     """
-    spark, target = wide.sparkSession, f"{root}/trips_wide"
-    files = Files(spark, root)
-    rows = wide.withColumn("pickup_month", month_text("pickup_date"))
     # Rebalancing splits the big months and gathers the stray ones, which every task would
-    # otherwise write as a tiny file of its own.
-    writer = rows.hint("rebalance", *EXPORT_FOLDERS).write.partitionBy(*EXPORT_FOLDERS)
+    # otherwise write as a tiny file of its own. The long labels are added after that shuffle.
+    monthly = fact_trips.withColumn("pickup_month", month_start("pu_timestamp"))
+    wide = wide_trips(monthly.hint("rebalance", *EXPORT_FOLDERS), locations)
+    rows = wide.withColumn("pickup_month", month_text("pickup_date"))
+
+    spark, target = rows.sparkSession, f"{root}/trips_wide"
+    files = Files(spark, root)
     with files.temporary_folder(f"{root}/incoming/") as incoming:
-        writer.parquet(f"{incoming}/rows")
+        rows.write.partitionBy(*EXPORT_FOLDERS).parquet(f"{incoming}/rows")
         files.set_aside(target, f"{root}/superseded")
         files.move(f"{incoming}/rows", target)
     return spark.read.schema(rows.schema).parquet(target).select(*wide.columns)

@@ -115,7 +115,7 @@ def revenue_trend(fact_trips: DataFrame) -> DataFrame:
 
 
 def fleet_in_use(fact_trips: DataFrame) -> DataFrame:
-    """Per feed and clock hour with a pick-up: the pick-ups, and the most trips under way at once."""
+    """Per feed and clock hour with a pick-up: pick-ups, and the most trips under way at once."""
     peaks = hourly_peak_overlap(fact_trips, ["taxi_type"], "pu_timestamp", "do_timestamp")
     return peaks.withColumnsRenamed({"starts": "pickups", "peak": "peak_in_progress"})
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import month_start
 from tripmart.models.reports import REVENUE_MONTH, sum_by_pickup_month, sum_tallies, trip_tallies
 from tripmart.models.trips import ROUTE
+from tripmart.operators.joins import broadcast_if_small
 
 DRILL_ORDER = ("taxi_type", *REVENUE_MONTH, "pickup_borough")
 
@@ -19,7 +20,7 @@ DRILL_ORDER = ("taxi_type", *REVENUE_MONTH, "pickup_borough")
 def name_both_ends(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the borough and zone of each end, as `pickup_borough`, `dropoff_zone` and so on."""
     for role, location_id in zip(("pickup", "dropoff"), ROUTE):
-        names = locations.selectExpr(
+        names = broadcast_if_small(locations).selectExpr(
             f"location_key AS {location_id}", f"borough AS {role}_borough", f"zone AS {role}_zone"
         )
         rows = rows.join(names, location_id)

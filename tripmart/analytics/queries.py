@@ -13,9 +13,8 @@ def trips_wide_export(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export the fact with its labels as one flat table, in folders by feed and pick-up month."""
-    views = TripViews(spark, source_dir)
-    wide = export.wide_trips(views.fact_trips, views.locations)
-    return export.write_export(wide, f"{output_folder(spark, out_dir)}/export")
+    views, root = TripViews(spark, source_dir), f"{output_folder(spark, out_dir)}/export"
+    return export.write_export(views.fact_trips, views.locations, root)
 
 
 def role_playing_dates(spark: SparkSession, source_dir: str) -> DataFrame:

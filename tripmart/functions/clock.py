@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # The four six-hour periods of a day, from midnight.
 DAY_PERIODS = ("night", "morning", "afternoon", "evening")
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def whole_seconds(timestamp: Column) -> Column:
     """Seconds since the start of the calendar, the fraction cut off."""
@@ -32,8 +36,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def from_epoch_micros(micros: Column) -> Column:
     """The wall-clock time that lies `micros` after 1970-01-01 00:00:00."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return epoch + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def midnight(timestamp: Column) -> Column:
@@ -72,8 +75,8 @@ def months_apart(earlier: Column, later: Column) -> Column:
 
 def micros_of_day(timestamp: Column) -> Column:
     """The time of day, in microseconds since midnight."""
-    # An interval casts to whole seconds, so it is stretched first to keep the fraction.
-    return ((timestamp - midnight(timestamp)) * MICROS_PER_SECOND).cast("bigint")
+    since_epoch = F.call_function("div", timestamp - F.expr(_EPOCH), F.expr(_MICROSECOND))
+    return F.pmod(since_epoch, F.lit(MICROS_PER_DAY))
 
 
 def time_parts(micros: Column) -> tuple[Column, Column, Column]:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.trips import ROUTE, in_known_zones
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.storage.scratch import materialize
 
 ANOMALY_THRESHOLD = 6.0
@@ -38,6 +39,12 @@ SCORED_COLUMNS = (
     "total_amount",
 )
 
+_MEASURED_COLUMNS = {
+    "distance": "trip_distance_in_miles",
+    "duration": "trip_duration_seconds",
+    "fare": "fare_amount",
+    "total": "total_amount",
+}
 _PEERS = [*ROUTE, "ratecode_id"]
 _SKETCH_ACCURACY = 200
 _QUARTILE_GAP_OF_A_NORMAL = 1.349
@@ -53,9 +60,10 @@ def score_trips(valid_trips: DataFrame, locations: DataFrame) -> DataFrame:
     trips = materialize(valid_trips.select(*SCORED_COLUMNS)).withColumns(measures)
 
     medians = [_quantiles(name, 0.5).alias(f"usual_{name}") for name in measures]
-    routes = in_known_zones(trips, locations).groupBy(_PEERS).agg(F.count("*").alias("peers"), *medians)
+    peers = in_known_zones(trips, locations).groupBy(_PEERS)
+    routes = peers.agg(F.count("*").alias("peers"), *medians)
     route_norms = materialize(routes.where(F.col("peers") >= MIN_ROUTE_TRIPS))
-    residuals = trips.join(route_norms, _PEERS, "left").select(
+    residuals = trips.join(broadcast_if_small(route_norms), _PEERS, "left").select(
         *SCORED_COLUMNS,
         F.col("peers").isNotNull().alias("has_route_norm"),
         F.hour("pu_timestamp").alias("hour"),
@@ -80,12 +88,9 @@ def score_trips(valid_trips: DataFrame, locations: DataFrame) -> DataFrame:
 
 def _log_measures() -> dict[str, Column]:
     # The rules have made all four positive. NaN and infinity count as the largest number.
-    distance, duration, fare, total = (
-        F.log(F.least(name, F.lit(sys.float_info.max)))
-        for name in ("trip_distance_in_miles", "trip_duration_seconds", "fare_amount", "total_amount")
-    )
-    speed = distance - duration
-    return {"distance": distance, "duration": duration, "speed": speed, "fare": fare, "total": total}
+    largest = F.lit(sys.float_info.max)
+    logs = {name: F.log(F.least(column, largest)) for name, column in _MEASURED_COLUMNS.items()}
+    return {**logs, "speed": logs["distance"] - logs["duration"]}
 
 
 def _quantiles(name: str, shares: float | list[float]) -> Column:

@@ -4,6 +4,8 @@ Most zones see a few pick-ups an hour, so last week's count is mostly noise. The
 spreads the expected volume of the whole city by shares that rest on many more trips:
 
     volume * share of the zone * share of the hour in that zone * share of the day in that hour
+
+The last two shares start as the city's and move to the zone's own as its trips add up.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ WEEK_HOURS = 7 * 24
 VOLUME_HALF_LIFE_WEEKS = 2
 HABIT_HALF_LIFE_WEEKS = 12
 
-# A zone's daily rhythm starts as the city's, with the weight of this many trips.
-PRIOR_TRIPS = 24.0
+# How many of a zone's trips the city's shares weigh. Zones differ far more by hour than by day.
+HOUR_PRIOR_TRIPS = 24.0
+DAY_PRIOR_TRIPS = 700.0
 
 
 def forecast_week(fact_trips: DataFrame, locations: DataFrame, first_day: date) -> DataFrame:
@@ -49,8 +52,9 @@ def forecast_week(fact_trips: DataFrame, locations: DataFrame, first_day: date)
     in_zone = F.sum("habit").over(Window.partitionBy("location_key"))
     in_zone_hour = F.sum("habit").over(Window.partitionBy("location_key", day_hour))
     zone_share = F.try_divide(in_zone, history.select(F.sum(_habit())).scalar())
-    zone_hour_share = (in_zone_hour + PRIOR_TRIPS * hour_share) / (in_zone + PRIOR_TRIPS)
-    forecast = _weekly_volume(history) * zone_share * zone_hour_share * day_share
+    zone_hour_share = _blended_share(in_zone_hour, in_zone, hour_share, HOUR_PRIOR_TRIPS)
+    zone_day_share = _blended_share(F.col("habit"), in_zone_hour, day_share, DAY_PRIOR_TRIPS)
+    forecast = _weekly_volume(history) * zone_share * zone_hour_share * zone_day_share
     return _zone_hours(counts, locations).select(
         "location_key",
         add_hours(midnight(F.lit(first_day)), F.col("week_hour")).alias("hour_start"),
@@ -97,6 +101,10 @@ def _city_rhythm(history: DataFrame) -> tuple[Column, Column]:
     return F.get(F.lit(hour_shares), week_hour % 24), F.get(F.lit(day_shares), week_hour)
 
 
+def _blended_share(part: Column, whole: Column, prior_share: Column, prior_trips: float) -> Column:
+    return (part + prior_trips * prior_share) / (whole + prior_trips)
+
+
 def _habit() -> Column:
     return _faded(HABIT_HALF_LIFE_WEEKS)
 

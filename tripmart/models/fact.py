@@ -20,6 +20,7 @@ from tripmart.models.dimensions import (
     Dimension,
 )
 from tripmart.models.trips import KNOWN_ZONES
+from tripmart.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, is_small
 from tripmart.operators.numbering import number_stored_rows
 
 FACT_TABLE = "fct_trips"
@@ -56,15 +57,12 @@ MEASURES = (
 
 ROUTE_KEYS = {"pu_location_id": "pickup_location_key", "do_location_id": "dropoff_location_key"}
 
-# Pairs of longs: some 100 MB as a hash table.
-MAX_BROADCAST_TIMES = 2_000_000
-
 
 def build_fact(
     stored_trips: DataFrame,
     dimensions: Mapping[str, DataFrame],
     first_trip_key: int = 1,
-    max_broadcast_times: int = MAX_BROADCAST_TIMES,
+    max_time_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The fact rows for valid trips that are stored as Parquet, partitioned by `known_zones`.
 
@@ -73,12 +71,10 @@ def build_fact(
     trip type matches no member, not even the dimension's null, and gives a null key.
     """
     rows = number_stored_rows(stored_trips.where(KNOWN_ZONES), "trip_key", first_trip_key)
-    rows = rows.join(F.broadcast(dimensions[TAXI_TYPE_TABLE]), "taxi_type", "left")
-    # The rules and the calendar bound these four. Trip types are left to Spark's own size check.
-    for dimension in (VENDOR, RATECODE, PAYMENT, DATE):
-        rows = look_up_keys(rows, dimension, F.broadcast(dimensions[dimension.table]))
-    rows = look_up_keys(rows, TRIP_TYPE, dimensions[TRIP_TYPE.table])
-    rows = _look_up_times(rows, dimensions[TIME.table], max_broadcast_times)
+    rows = rows.join(broadcast_if_small(dimensions[TAXI_TYPE_TABLE]), "taxi_type", "left")
+    for dimension in (VENDOR, RATECODE, PAYMENT, TRIP_TYPE, DATE):
+        rows = look_up_keys(rows, dimension, broadcast_if_small(dimensions[dimension.table]))
+    rows = _look_up_times(rows, dimensions[TIME.table], max_time_bytes)
     return rows.withColumnsRenamed(ROUTE_KEYS).select("trip_key", *FOREIGN_KEYS, *MEASURES)
 
 
@@ -90,14 +86,14 @@ def look_up_keys(rows: DataFrame, dimension: Dimension, table: DataFrame) -> Dat
     return rows
 
 
-def _look_up_times(rows: DataFrame, times: DataFrame, max_broadcast_times: int) -> DataFrame:
+def _look_up_times(rows: DataFrame, times: DataFrame, max_time_bytes: int) -> DataFrame:
     """Add both time keys without shuffling the bulk of the trips, however large `times` is.
 
     Only fractions of seconds make the table large, and few meters record them. So trips on whole
     seconds meet their 86,400 possible members by broadcast, and only the others take a shuffled
     join, in which adaptive execution splits any hot time.
     """
-    if times.count() <= max_broadcast_times:
+    if is_small(times, max_time_bytes):
         return look_up_keys(rows, TIME, F.broadcast(times))
 
     def is_whole(time: Column) -> Column:

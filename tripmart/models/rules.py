@@ -17,16 +17,19 @@ ACCEPTED_CODES = {
     "payment_type": tuple(PAYMENT_TYPES),
 }
 
-_POSITIVE_COUNTS = ("trip_duration_seconds", "passenger_count")
 _POSITIVE_AMOUNTS = ("trip_distance_in_miles", "fare_amount", "total_amount")
 _CHARGES = ("misc_charges", "mta_tax", "improvement_surcharge", "tip_amount", "tolls_amount")
 _OPTIONAL_CHARGES = ("congestion_surcharge", "airport_fee")
 
+# Implies a positive duration, and settles that for nearly every row at a fifth of the cost.
+_LASTS_A_SECOND = "do_timestamp - pu_timestamp >= INTERVAL '1' SECOND"
+
 # NaN exceeds every number, so `isnan` admits nothing new. It keeps the comparisons of doubles away
 # from Parquet's statistics, which overlook NaN, put -0 below 0, and would skip valid rows.
 RULES = {
     **{name: f"{name} IN {codes}" for name, codes in ACCEPTED_CODES.items()},
-    **{name: f"{name} > 0" for name in _POSITIVE_COUNTS},
+    "passenger_count": "passenger_count > 0",
+    "trip_duration_seconds": f"{_LASTS_A_SECOND} OR trip_duration_seconds > 0",
     **{name: f"{name} > 0 OR isnan({name})" for name in _POSITIVE_AMOUNTS},
     **{name: f"{name} >= 0 OR isnan({name})" for name in _CHARGES},
     **{name: f"{name} >= 0 OR isnan({name}) OR {name} IS NULL" for name in _OPTIONAL_CHARGES},

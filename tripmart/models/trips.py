@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import seconds_between
 from tripmart.models import rules
 from tripmart.models.staging import STAGED_COLUMNS
+from tripmart.operators.joins import broadcast_if_small
 
 # What makes a trip the same trip. The duration follows from it and stays out of shuffles.
 TRIP_IDENTITY = ("taxi_type", *STAGED_COLUMNS)
@@ -56,8 +57,9 @@ def invalid_rows(rows: DataFrame) -> DataFrame:
 
 def in_known_zones(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows, batch or streaming, that both start and end at one of the locations."""
+    known = broadcast_if_small(locations)
     for end in ROUTE:
-        rows = rows.join(locations, F.col(end) == F.col("location_key"), "left_semi")
+        rows = rows.join(known, F.col(end) == F.col("location_key"), "left_semi")
     return rows
 
 
@@ -68,7 +70,8 @@ def fact_rows(rows: DataFrame, locations: DataFrame) -> DataFrame:
 
 def is_known(location_id: str, locations: DataFrame) -> Column:
     """Whether the id is one of the locations; false for null."""
-    return F.col(location_id).isin(locations.select("location_key")).eqNullSafe(True)
+    known = broadcast_if_small(locations).select("location_key")
+    return F.col(location_id).isin(known).eqNullSafe(True)
 
 
 def flag_known_zones(rows: DataFrame, locations: DataFrame) -> DataFrame:

@@ -119,7 +119,8 @@ def _shortest_paths_in_arrays(edges: DataFrame) -> DataFrame:
                 improved = best < before
                 hops[improved] = hop
             reached = np.flatnonzero(hops)
-            columns = [np.full(len(reached), ids[origin]), ids[reached], best[reached], hops[reached]]
+            origins = np.full(len(reached), ids[origin])
+            columns = [origins, ids[reached], best[reached], hops[reached]]
             yield pa.record_batch(columns, names=["source", "target", "weight", "hops"])
 
     schema = "source bigint, target bigint, weight bigint, hops int"

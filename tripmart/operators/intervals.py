@@ -59,5 +59,6 @@ def _fold(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _level_before(keys: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy("instant").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy("instant")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum("net").over(earlier), F.lit(0))

@@ -26,7 +26,7 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def per_feed(name: str, order: list[str], label: Column, measure: str) -> DataFrame:
-        amounts = [F.col(f"{feed}_taxi_{measure}").cast("double").alias(feed) for feed in TAXI_TYPES]
+        amounts = [F.expr(f"double({feed}_taxi_{measure}) AS {feed}") for feed in TAXI_TYPES]
         wide = reports[name].select(*_heading(name, order), label.alias("label"), *amounts)
         return wide.unpivot(["report", "row_no", "label"], list(TAXI_TYPES), "taxi_type", "amount")
 

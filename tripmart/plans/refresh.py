@@ -51,9 +51,11 @@ def expose_models(warehouse: Warehouse, staged_rows: DataFrame) -> Layers:
     """
     stored = warehouse.read_together([VALID_TRIPS_TABLE, *STAR_TABLES, *REPORT_TABLES])
     valid_trips = stored[VALID_TRIPS_TABLE].select(*trips.TRIP_COLUMNS)
-    feed_rows = {name: staged_rows.where(F.col("taxi_type") == name) for name in TAXI_TYPES}
     layers = {
-        "staging": {f"stg_{name}": rows.select(*STAGED_COLUMNS) for name, rows in feed_rows.items()},
+        "staging": {
+            f"stg_{name}": staged_rows.where(F.col("taxi_type") == name).select(*STAGED_COLUMNS)
+            for name in TAXI_TYPES
+        },
         "intermediate": {
             "all_trips": valid_trips.union(trips.distinct_trips(trips.invalid_rows(staged_rows))),
             "filtered_trips": valid_trips,

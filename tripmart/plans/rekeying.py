@@ -6,17 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.dimensions import DATE, TIME, Dimension
+from tripmart.storage.scratch import materialize
 
 
 def key_remap(valid_rows: DataFrame, is_old: Column) -> DataFrame:
     """Every date and time with its `new_key`, and its `old_key` among the rows that are old.
 
-    Both numberings come from one sort: the old key is a running count of the old members only.
+    The rows are read once for both dimensions, and both numberings come from one sort: the old key
+    is a running count of the old members only.
     """
+    instant = F.col("instant")
+    ends = valid_rows.select(
+        F.explode(F.array(*DATE.roles.values())).alias("instant"), is_old.alias("is_old")
+    ).withColumns({"date": DATE.member(instant), "time": TIME.member(instant)})
+    dates_and_times = ends.groupingSets([["date"], ["time"]], "date", "time")
+    in_use = materialize(dates_and_times.agg(F.bool_or("is_old").alias("is_old")))
 
     def remap(name: str, dimension: Dimension) -> DataFrame:
-        occurrences = dimension.occurrences(valid_rows, is_old.alias("is_old"))
-        members = occurrences.groupBy("member").agg(F.bool_or("is_old").alias("is_old"))
+        members = in_use.select(F.col(name).alias("member"), "is_old").dropna()
         weights = {"old_key": F.col("is_old").cast("int"), "new_key": F.lit(1)}
         return dimension.count_up(members, weights).select(
             F.lit(name).alias("dim_name"),

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task writes a few months or shelves at most, so it need not sort its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates a few hundred classes, and each month or batch needs the same ones again.
