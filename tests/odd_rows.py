@@ -48,6 +48,7 @@ ZONE_LINES = [
     '003,"north","harbour",',
     '4,"",""""," Boro "',
     "9,,,",
+    '77,"West","Found At Last",',
     '50,"Süd","Neu","ÅÅÅÅÅÅÅÅÅÅÅÅÅ"',
     '51,"Fourteen chars","Too Long","Boro Zone"',
     f"52,B,{'z' * 50},S",

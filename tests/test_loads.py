@@ -12,7 +12,7 @@ from tripmart.catalog import specification
 from tripmart.models.dimensions import DATE, LOCATION_TABLE
 from tripmart.models.fact import FACT_TABLE
 from tripmart.models.trips import TRIP_COLUMNS, valid_rows
-from tripmart.plans import incremental, queries, refresh, steps
+from tripmart.plans import incremental, queries, refresh, steps, zone_editions
 from tripmart.plans.listings import audit_keys
 from tripmart.plans.merging import MERGED_TRIPS_TABLE
 from tripmart.plans.star import STAR_TABLES
@@ -93,6 +93,6 @@ def test_appending_a_month_leaves_stored_rows_and_keys_alone(spark, warehouse):
 
 def test_applying_a_zone_edition_again_changes_nothing(spark, odd, out, warehouse):
     first = queries.upsert_zone_lookup(spark, odd, out)
-    again = incremental.apply_zone_edition(warehouse, open_source(spark, odd).zone_lines())
+    again = zone_editions.apply_edition(warehouse, open_source(spark, odd).zone_lines())
     assert set(tuples(again, "change_type")) == {("kept",), ("unchanged",)}
     assert_same_rows(warehouse.read(LOCATION_TABLE), first.drop("change_type"))

@@ -8,21 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.dimensions import (
-    DATE,
-    LOCATION_TABLE,
-    TIME,
-    TRIP_DIMENSIONS,
-    Dimension,
-    location_dimension,
-)
+from tripmart.models.dimensions import DATE, LOCATION_TABLE, TIME, TRIP_DIMENSIONS, Dimension
 from tripmart.models.fact import FACT_TABLE
 from tripmart.models.trips import valid_rows
-from tripmart.operators.upserts import upsert_rows
 from tripmart.plans.star import VALID_TRIPS_TABLE, keep_fixed_dimensions, write_fact
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import in_parallel
-from tripmart.sources.zones import zone_edition
 from tripmart.storage.warehouse import Table, Warehouse
 
 
@@ -91,13 +82,3 @@ def member_usage(warehouse: Warehouse) -> DataFrame:
         )
 
     return usage("date", DATE).union(usage("time", TIME))
-
-
-def apply_zone_edition(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Upsert an edition of the lookup into the stored location dimension; return what changed."""
-    edition = location_dimension(zone_edition(lines))
-    upserted = upsert_rows(warehouse.read(LOCATION_TABLE), edition, "location_key")
-    log = warehouse.write("location_changes", upserted)
-    changes = warehouse.load(log)
-    warehouse.publish([log, warehouse.write(LOCATION_TABLE, changes.drop("change_type"))])
-    return changes

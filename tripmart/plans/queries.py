@@ -13,14 +13,16 @@ from tripmart.models.reports import REPORT_TABLES, star_day_tallies
 from tripmart.models.staging import stage
 from tripmart.models.trips import fact_rows
 from tripmart.models.views import TripViews
-from tripmart.plans import deliveries, incremental, merging, refresh
+from tripmart.plans import deliveries, incremental, merging, refresh, zone_editions
 from tripmart.plans.listings import audit_keys, stack_reports
 from tripmart.plans.rekeying import key_remap
 from tripmart.plans.star import STAR_TABLES, build_star, refresh_reports
 from tripmart.plans.steps import Run, RunStopped
+from tripmart.quality.losses import reconcile_files
 from tripmart.sources.feeds import GREEN, YELLOW
 from tripmart.sources.landing import LandingArea
 from tripmart.sources.published import open_source
+from tripmart.sources.records import as_feed_rows
 from tripmart.storage.scratch import output_folder
 from tripmart.storage.warehouse import Warehouse
 
@@ -135,6 +137,19 @@ def backfill_archive_months(
     return deliveries.archive_contribution(fact_rows(rows, views.locations))
 
 
+def land_typed_records(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Land the months that came as JSON beside the others, and account for every landed file.
+
+    The next refresh or stream then takes them in like any month. Unreadable values land as null,
+    so a broken payload counts as an invalid trip or as a repeat of one.
+    """
+    views, landing = TripViews(spark, source_dir), LandingArea.below(spark, out_dir)
+    landing.land(as_feed_rows(views.source.records()))
+    return reconcile_files(refresh.landed_rows(landing), views.locations)
+
+
 def incremental_month_merge(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -174,7 +189,14 @@ def upsert_zone_lookup(
     """Store the location dimension, upsert a later CSV edition into it, and show each change."""
     views, warehouse = TripViews(spark, source_dir), Warehouse.below(spark, out_dir)
     warehouse.replace(LOCATION_TABLE, views.locations)
-    return incremental.apply_zone_edition(warehouse, views.source.zone_lines())
+    return zone_editions.apply_edition(warehouse, views.source.zone_lines())
+
+
+def zone_edition_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Preview a later edition of the zone lookup: the trips that it would relabel or let in."""
+    views = TripViews(spark, source_dir)
+    lines = views.source.zone_lines()
+    return zone_editions.edition_impact(views.valid_rows, views.locations, lines)
 
 
 def _publish_star(spark: SparkSession, source_dir: str, out_dir: str | None) -> Warehouse:

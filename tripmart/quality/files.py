@@ -16,6 +16,10 @@ from tripmart.sources.feeds import TAXI_TYPES
 
 REQUIRED_COLUMNS = ("vendor_id", "pu_timestamp", "do_timestamp", *ROUTE, "total_amount")
 
+# A day is thin or heavy beyond these multiples of its weekday's usual rows.
+THIN_DAY = 0.5
+HEAVY_DAY = 1.5
+
 # A sketch of 2^k registers has a standard error of 1.04 / sqrt(2^k): 0.8% and 0.2% here.
 COLUMN_SKETCH_BITS = 14
 TRIP_SKETCH_BITS = 18
@@ -32,6 +36,29 @@ def month_offsets(staged_rows: DataFrame) -> DataFrame:
     return months.select(*FILE, offset, "row_count", "first_pickup", "last_pickup")
 
 
+def day_coverage(staged_rows: DataFrame) -> DataFrame:
+    """Per file and day of its month: the rows picked up then, and whether that is usual.
+
+    What is usual is the median of the file's days that have the same weekday and any rows at all,
+    so a file that breaks off early still knows what its later days should have held.
+    """
+    counts = staged_rows.groupBy(*FILE, F.to_date("pu_timestamp").alias("day")).count()
+    first = month_start("file_month")
+    own_day = F.when(month_start("day") == first, F.struct("day", "count"))
+    files = counts.groupBy(*FILE).agg(F.collect_list(own_day).alias("days"))
+    calendar = files.withColumn("pickup_date", F.explode(F.sequence(first, F.last_day(first))))
+    rows = F.try_element_at(F.map_from_entries("days"), "pickup_date")
+    usual = F.median(rows).over(Window.partitionBy(*FILE, F.weekday("pickup_date")))
+    status = (
+        F.when(rows.isNull(), "missing")
+        .when(rows < THIN_DAY * usual, "thin")
+        .when(rows > HEAVY_DAY * usual, "heavy")
+        .otherwise("usual")
+    )
+    columns = {"row_count": F.zeroifnull(rows), "usual_rows": usual, "status": status}
+    return calendar.withColumns(columns).drop("days")
+
+
 def run_data_tests(staged_rows: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per feed and data test with its failing rows, all from one pass over each feed.
 

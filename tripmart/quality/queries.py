@@ -42,6 +42,11 @@ def out_of_month_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.month_offsets(TripViews(spark, source_dir).staged_rows)
 
 
+def file_day_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the days that a monthly file lacks, or holds too few or too many rows for."""
+    return files.day_coverage(TripViews(spark, source_dir).staged_rows)
+
+
 def source_quality_tests(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:

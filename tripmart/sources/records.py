@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.reading import WHOLE_TYPES, read_text
-from tripmart.sources.feeds import FEEDS, Feed, Field
+from tripmart.sources.feeds import FEEDS, Feed, FeedRows, Field
 
 VALUE_KINDS = ("number", "string", "null", "other")
 
@@ -47,11 +47,26 @@ def type_records(records: DataFrame, *keep: Column | str) -> DataFrame:
         for kind, columns in by_type.items()
         for position, name in enumerate(columns)
     }
-    in_order = dict.fromkeys(typed_name(field) for feed in FEEDS for field in feed.fields)
+    in_order = dict.fromkeys(_typed_name(field) for feed in FEEDS for field in feed.fields)
     rows = _parsed(records, _declared_struct()).withColumns(values)
     return rows.select("record_id", "taxi_type", *(typed[name] for name in in_order), *keep)
 
 
+def as_feed_rows(records: DataFrame) -> list[FeedRows]:
+    """The typed records of each feed in the layout of its Parquet files, ready to be landed."""
+
+    def stored(field: Field) -> Column:
+        value = F.col(_typed_name(field))
+        return F.when(value, "Y").when(~value, "N") if field.type == "boolean" else value
+
+    def rows_of(feed: Feed) -> DataFrame:
+        typed = type_records(records.where(_taxi_type() == feed.taxi_type), "object_key")
+        file_month = F.translate(F.substring("object_key", -7, 7), "/", "-").alias("file_month")
+        return typed.select(*(stored(each).alias(each.column) for each in feed.fields), file_month)
+
+    return [(feed, rows_of(feed)) for feed in FEEDS]
+
+
 def failing_records(records: DataFrame) -> DataFrame:
     """The records that don't type cleanly, payload intact, each with an array of `failures`.
 
@@ -107,8 +122,7 @@ def field_drift(records: DataFrame) -> DataFrame:
     return counted.select("object_key", "field_name", status.alias("status"), *counts)
 
 
-def typed_name(field: Field) -> str:
-    """The column of typed records that holds a declared field."""
+def _typed_name(field: Field) -> str:
     return _SHARED_NAMES.get(field.staged_name, field.column)
 
 
@@ -133,7 +147,7 @@ def _columns_by_type() -> dict[str, dict[str, Declarations]]:
     columns = defaultdict(lambda: defaultdict(dict))
     for feed in FEEDS:
         for field in feed.fields:
-            columns[field.type][typed_name(field)][feed.taxi_type] = field
+            columns[field.type][_typed_name(field)][feed.taxi_type] = field
     return columns
 
 
