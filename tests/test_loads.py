@@ -18,6 +18,7 @@ from tripmart.plans.merging import MERGED_TRIPS_TABLE
 from tripmart.plans.star import STAR_TABLES
 from tripmart.plans.trip_store import MAX_BROADCAST_ROWS, TripStore
 from tripmart.sources.published import open_source
+from tripmart.storage.files import Files
 
 
 def test_a_full_run_replaces_an_earlier_one_and_exposes_every_model(spark, odd, tmp_path, out):
@@ -62,6 +63,17 @@ def test_merging_the_files_again_inserts_nothing(spark, odd, out, warehouse):
     assert_same_rows(merged, specified("filtered_trips", odd))
 
 
+def test_a_long_history_is_split_by_month_once_and_leaves_no_scratch(spark):
+    months = [f"2023-{month:02d}" for month in range(1, 13)]
+    rows = staged(spark, [trip(f"{month}-01 00:00:00") for month in reversed(months)])
+    seen = []
+    for load in incremental.monthly_loads(rows):
+        seen += tuples(load.rows, "file_month")
+        copy = load.rows.inputFiles()[0]
+    assert seen == [(month,) for month in months]
+    assert "file_month=" in copy and not Files(spark, copy).exists(copy)
+
+
 @pytest.mark.parametrize("limit", [MAX_BROADCAST_ROWS, 0])
 def test_copies_are_found_on_whichever_shelf_the_first_one_lies(spark, warehouse, limit):
     store = TripStore(warehouse, "trips", valid_rows, max_broadcast_rows=limit)

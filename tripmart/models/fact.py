@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import MICROS_PER_SECOND
@@ -95,11 +95,8 @@ def _look_up_times(rows: DataFrame, times: DataFrame, max_time_bytes: int) -> Da
     """
     if is_small(times, max_time_bytes):
         return look_up_keys(rows, TIME, F.broadcast(times))
-
-    def is_whole(time: Column) -> Column:
-        return time % MICROS_PER_SECOND == 0
-
-    pickup, dropoff = (is_whole(TIME.member(F.col(column))) for column in TIME.roles.values())
-    whole_times = F.broadcast(times.where(is_whole(TIME.stored_member())))
+    ends = (TIME.member(F.col(column)) for column in TIME.roles.values())
+    pickup, dropoff = (time % MICROS_PER_SECOND == 0 for time in ends)
+    whole_times = F.broadcast(times.where(F.col("time").endswith(".000000")))
     on_whole_seconds = look_up_keys(rows.where(pickup & dropoff), TIME, whole_times)
     return on_whole_seconds.union(look_up_keys(rows.where(~(pickup & dropoff)), TIME, times))

@@ -37,12 +37,12 @@ def with_duration(rows: DataFrame) -> DataFrame:
     """Staged rows as the trip columns, followed by whatever other columns they have."""
     duration = seconds_between(F.col("pu_timestamp"), F.col("do_timestamp"))
     others = [column for column in rows.columns if column not in TRIP_COLUMNS]
-    return rows.withColumn("trip_duration_seconds", duration).select(*TRIP_COLUMNS, *others)
+    return rows.withColumn("trip_duration_seconds", duration).selectExpr(*TRIP_COLUMNS, *others)
 
 
 def distinct_trips(rows: DataFrame) -> DataFrame:
     """Each trip among the rows once; null equals null."""
-    return with_duration(rows.select(*TRIP_IDENTITY).distinct())
+    return with_duration(rows.selectExpr(*TRIP_IDENTITY).distinct())
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,13 @@ from tripmart.models.trips import valid_rows
 from tripmart.plans.star import VALID_TRIPS_TABLE, keep_fixed_dimensions, write_fact
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import in_parallel
+from tripmart.storage.scratch import materialize
 from tripmart.storage.warehouse import Table, Warehouse
 
+# A month's filter skips other months' row groups only if the source keeps them apart. Where it
+# doesn't, writing the rows out by month once costs about as much as this many scans.
+MAX_SOURCE_SCANS = 6
+
 
 class MonthlyLoad(NamedTuple):
     """The staged rows of one month's files, and the feeds that have a file in it."""
@@ -29,9 +35,12 @@ def monthly_loads(staged_rows: DataFrame) -> Iterator[MonthlyLoad]:
     """The rows month by month, ascending. Without rows, one empty load creates the tables."""
     files = staged_rows.select("file_month", "taxi_type").distinct()
     months = files.groupBy("file_month").agg(F.collect_list("taxi_type")).collect()
-    for file_month, taxi_types in sorted(months) or [(None, [])]:
-        rows = staged_rows.where(F.col("file_month") == file_month)
-        yield MonthlyLoad(file_month, taxi_types, rows)
+    with ExitStack() as scope:
+        if len(months) > MAX_SOURCE_SCANS:
+            staged_rows = materialize(staged_rows, ["file_month"], scope)
+        for file_month, taxi_types in sorted(months) or [(None, [])]:
+            rows = staged_rows.where(F.col("file_month") == file_month)
+            yield MonthlyLoad(file_month, taxi_types, rows)
 
 
 def append_to_star(warehouse: Warehouse, load: MonthlyLoad, locations: DataFrame) -> None:

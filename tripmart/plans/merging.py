@@ -2,52 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.clock import month_text
 from tripmart.models.trips import valid_rows
-from tripmart.plans.incremental import MonthlyLoad, monthly_loads
+from tripmart.plans.incremental import monthly_loads
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import small_frame
-from tripmart.storage.warehouse import Table, Warehouse
+from tripmart.storage.warehouse import Warehouse
 
 MERGED_TRIPS_TABLE = "merged_trips"
-MERGE_LOG_TABLE = "merge_log"
 
 
-def merge_files(warehouse: Warehouse, staged_rows: DataFrame) -> None:
-    """Insert the valid trips that `merged_trips` lacks, month by month, and log each file.
+def merge_files(warehouse: Warehouse, staged_rows: DataFrame) -> DataFrame:
+    """Insert the valid trips that `merged_trips` lacks, month by month; account for each file.
 
-    Trips are recognised by their content, so merging the same file again inserts nothing. Every
-    month is published together with its lines in `merge_log`, which each call starts afresh.
+    Every month is published before the next is read. Trips are recognised by their content, so
+    merging the same file again inserts nothing.
     """
-    store, log = TripStore(warehouse, MERGED_TRIPS_TABLE, valid_rows), None
+    store = TripStore(warehouse, MERGED_TRIPS_TABLE, valid_rows)
+    files, offered = [], None
     for load in monthly_loads(staged_rows):
         stored = warehouse.release().tables.get(store.name)
         compared = store.write_compared(load.rows, stored)
         unseen = compared.only(lambda partition: partition["already_present"] == "false")
-        merged = unseen.without("already_present").appended_to(stored)
-        lines = _log_lines(warehouse, load, compared, merged)
-        log = warehouse.write(MERGE_LOG_TABLE, lines).appended_to(log)
-        warehouse.publish([merged, log])
-
-
-def _log_lines(
-    warehouse: Warehouse, load: MonthlyLoad, compared: Table, merged: Table
-) -> DataFrame:
-    """One line per file of the load. It counts by partition values and reads no column data."""
-    files = [(taxi_type, None) for taxi_type in load.taxi_types]
-    outcome = F.when(F.col("already_present"), "already_present").otherwise("inserted")
-    counted = (
-        small_frame(warehouse.spark, files, "taxi_type string, counts_as string")
-        .union(warehouse.load(compared).select("taxi_type", outcome))
-        .union(warehouse.load(merged).select("taxi_type", F.lit("stored_after")))
-        .where(F.col("taxi_type").isin(load.taxi_types))
+        warehouse.publish([unseen.without("already_present").appended_to(stored)])
+        files += [(taxi_type, load.file_month) for taxi_type in load.taxi_types]
+        offered = compared.appended_to(offered)
+    merged_files = small_frame(warehouse.spark, files, "taxi_type string, file_month string")
+    return _account(merged_files, warehouse.load(offered), warehouse.read(store.name))
+
+
+def _account(files: DataFrame, offered: DataFrame, merged: DataFrame) -> DataFrame:
+    """What each file offered, and the size of its feed's table after it, counted back from now."""
+    present = F.col("already_present")
+    counts = offered.groupBy("taxi_type", F.col("first_file_month").alias("file_month")).agg(
+        F.count("*").alias("valid_trips"),
+        F.count_if(~present).alias("inserted"),
+        F.count_if(present).alias("already_present"),
     )
-    inserted, present, stored = (
-        F.count_if(F.col("counts_as") == name).alias(name)
-        for name in ("inserted", "already_present", "stored_after")
+    lines = (
+        files.join(counts.withColumn("file_month", month_text("file_month")), files.columns, "left")
+        .join(merged.groupBy("taxi_type").count(), "taxi_type", "left")
+        .fillna(0)
     )
-    file_month = F.lit(load.file_month).cast("string").alias("file_month")
-    valid = (inserted + present).alias("valid_trips")
-    return counted.groupBy("taxi_type").agg(file_month, valid, inserted, present, stored)
+    in_order = Window.partitionBy("taxi_type").orderBy("file_month")
+    since = F.sum("inserted").over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    return lines.withColumn("stored_after", F.col("count") - F.zeroifnull(since)).drop("count")

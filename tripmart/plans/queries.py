@@ -153,10 +153,9 @@ def land_typed_records(
 def incremental_month_merge(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the monthly files one by one into a table of valid trips, and log each merge."""
+    """Merge the monthly files one by one into a table of valid trips, and account for each."""
     warehouse = Warehouse.below(spark, out_dir)
-    merging.merge_files(warehouse, TripViews(spark, source_dir).staged_rows)
-    return warehouse.read(merging.MERGE_LOG_TABLE)
+    return merging.merge_files(warehouse, TripViews(spark, source_dir).staged_rows)
 
 
 def incremental_star_append(

@@ -10,7 +10,8 @@ pick-up month. All others share one shelf of strays, which every comparison incl
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,27 +69,32 @@ class TripStore:
 
     def write_unseen(self, rows: DataFrame, stored: Table | None) -> Table:
         """Write the admitted trips that `stored` lacks, each once. The caller publishes them."""
-        unseen = self._compare(rows, stored).where("NOT already_present")
-        return self._write(unseen.drop("already_present"))
+        with self._compared(rows, stored) as trips:
+            return self._write(trips.where("NOT already_present").drop("already_present"))
 
     def write_compared(self, rows: DataFrame, stored: Table | None) -> Table:
         """Write all admitted trips, each once, partitioned by being `already_present` or not."""
-        return self._write(self._compare(rows, stored), "already_present")
+        with self._compared(rows, stored) as trips:
+            return self._write(trips, "already_present")
 
-    def _compare(self, rows: DataFrame, stored: Table | None) -> DataFrame:
+    @contextmanager
+    def _compared(self, rows: DataFrame, stored: Table | None) -> Iterator[DataFrame]:
         # One aggregation both removes repeats and finds what is stored. Unlike a join it treats
         # nulls as equal and merges copies before the shuffle, however many there are.
         file_month = month_start("file_month").alias("file_month")
         sightings = self.admit(rows).select(*TRIP_IDENTITY, file_month)
-        for candidates in self._possible_originals(rows, stored) if stored else ():
-            sightings = sightings.union(candidates.select(*TRIP_IDENTITY, F.lit(None)))
-        trips = sightings.groupBy(*TRIP_IDENTITY).agg(
-            F.min("file_month").alias("first_file_month"),
-            F.bool_or(F.col("file_month").isNull()).alias("already_present"),
-        )
-        return trips.where(F.col("first_file_month").isNotNull())
-
-    def _possible_originals(self, rows: DataFrame, stored: Table) -> list[DataFrame]:
+        with ExitStack() as scope:
+            for part in self._possible_originals(rows, stored, scope) if stored else ():
+                sightings = sightings.union(part.selectExpr(*TRIP_IDENTITY, "NULL"))
+            trips = sightings.groupBy(*TRIP_IDENTITY).agg(
+                F.min("file_month").alias("first_file_month"),
+                F.bool_or(F.col("file_month").isNull()).alias("already_present"),
+            )
+            yield trips.where(F.col("first_file_month").isNotNull())
+
+    def _possible_originals(
+        self, rows: DataFrame, stored: Table, scope: ExitStack
+    ) -> list[DataFrame]:
         """Parts of the stored table that hold every trip of which the rows have a copy.
 
         Mostly a few late rows fall into a whole month of stored trips. As long as they are few,
@@ -96,12 +102,13 @@ class TripStore:
         """
         months = {month for _, month in map(shelf_of, stored.partitions())} - {STRAYS}
         is_late = month_start("pu_timestamp").isin([month_start(F.lit(m)) for m in sorted(months)])
-        late = materialize(rows.where(is_late).select("taxi_type", "pu_timestamp", "do_timestamp"))
+        timestamps = ("pu_timestamp", "do_timestamp")
+        late = materialize(rows.where(is_late).select("taxi_type", *timestamps), scope=scope)
         late_counts = rows_per_pickup_month(late)
 
         shelved = self.warehouse.load(stored.only(lambda part: shelf_of(part) in late_counts))
         if sum(late_counts.values()) <= self.max_broadcast_rows:
-            clock = F.xxhash64("pu_timestamp", "do_timestamp")
+            clock = F.xxhash64(*timestamps)
             late_clocks = F.broadcast(late.select(clock.alias("late_clock")))
             shelved = shelved.join(late_clocks, clock == F.col("late_clock"), "left_semi")
         return [shelved, self.warehouse.load(stored.only(lambda part: part[SHELF] == STRAYS))]

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Trips compress tenfold, so even a file of a few megabytes is worth splitting between cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # A task writes a few months or shelves at most, so it need not sort its rows by folder first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column makes wide plans slow to build.

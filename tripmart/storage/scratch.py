@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+from collections.abc import Sequence
 from contextlib import ExitStack, suppress
 
 from py4j.protocol import Py4JError
@@ -14,7 +15,7 @@ from tripmart.storage.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results are read lazily from their folders, which therefore last until the process ends.
-_open_folders = ExitStack()
+_whole_process = ExitStack()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,10 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that is removed when the process ends."""
+def scratch_folder(spark: SparkSession, scope: ExitStack = _whole_process) -> str:
+    """A new, empty folder that is removed when `scope` closes: by default, with the process."""
     shared = shared_folder(spark)
-    return _open_folders.enter_context(Files(spark, shared).temporary_folder(f"{shared}/tripmart-"))
+    return scope.enter_context(Files(spark, shared).temporary_folder(f"{shared}/tripmart-"))
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -40,15 +41,17 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else scratch_folder(spark)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage.
+def materialize(
+    frame: DataFrame, partition_by: Sequence[str] = (), scope: ExitStack = _whole_process
+) -> DataFrame:
+    """Compute a frame once and cut its lineage. The copy can be read until `scope` closes.
 
     Unlike a cache, the Parquet copy survives lost executors. Unlike a checkpoint, it can be read
-    by column and tells the optimizer its true size, on which broadcast decisions rest.
+    by column and has a true size, on which broadcast decisions rest.
     """
     spark = frame.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(folder)
+    folder = f"{scratch_folder(spark, scope)}/rows"
+    frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -56,4 +59,4 @@ def materialize(frame: DataFrame) -> DataFrame:
 def _close_folders() -> None:
     # The JVM may be gone already, and with it the means to reach the folders.
     with suppress(Py4JError, OSError):
-        _open_folders.close()
+        _whole_process.close()

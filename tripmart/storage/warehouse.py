@@ -94,12 +94,12 @@ class Warehouse:
 
     def load(self, table: Table) -> DataFrame:
         """The rows of a table state, published or not."""
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in table.columns.items())
-        reader = self.spark.read.schema(schema)
+        columns = {f"`{name}`": kind for name, kind in table.columns.items()}
+        reader = self.spark.read.schema(", ".join(map(" ".join, columns.items())))
         if table.folders:
             reader = reader.option("basePath", f"{self.root}/{table.folders[0].split('/')[0]}")
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in table.folders))
-        return rows.select(*table.columns)
+        return rows.selectExpr(*columns)
 
     def load_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         """The rows of several table states, by name."""
