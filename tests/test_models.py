@@ -62,7 +62,7 @@ def test_null_is_the_last_trip_type_but_never_a_key_of_the_fact(spark, tmp_path,
 def test_the_fact_is_the_same_when_the_times_are_too_many_to_broadcast(spark, odd, out, warehouse):
     fct_trips(spark, odd, out)
     star = warehouse.read_together([VALID_TRIPS_TABLE, *STAR_TABLES])
-    split = build_fact(star[VALID_TRIPS_TABLE], star, max_time_bytes=0)
+    split = build_fact(star[VALID_TRIPS_TABLE], star, max_time_bytes=0, max_busy_times=10)
     assert_same_rows(split, star[FACT_TABLE])
 
 

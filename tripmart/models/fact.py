@@ -22,6 +22,7 @@ from tripmart.models.dimensions import (
 from tripmart.models.trips import KNOWN_ZONES
 from tripmart.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, is_small
 from tripmart.operators.numbering import number_stored_rows
+from tripmart.storage.scratch import materialize
 
 FACT_TABLE = "fct_trips"
 
@@ -57,12 +58,16 @@ MEASURES = (
 
 ROUTE_KEYS = {"pu_location_id": "pickup_location_key", "do_location_id": "dropoff_location_key"}
 
+# Pairs of longs: some 25 MB as a hash table.
+MAX_BUSY_TIMES = 500_000
+
 
 def build_fact(
     stored_trips: DataFrame,
     dimensions: Mapping[str, DataFrame],
     first_trip_key: int = 1,
     max_time_bytes: int = MAX_BROADCAST_BYTES,
+    max_busy_times: int = MAX_BUSY_TIMES,
 ) -> DataFrame:
     """The fact rows for valid trips that are stored as Parquet, partitioned by `known_zones`.
 
@@ -74,7 +79,14 @@ def build_fact(
     rows = rows.join(broadcast_if_small(dimensions[TAXI_TYPE_TABLE]), "taxi_type", "left")
     for dimension in (VENDOR, RATECODE, PAYMENT, TRIP_TYPE, DATE):
         rows = look_up_keys(rows, dimension, broadcast_if_small(dimensions[dimension.table]))
-    rows = _look_up_times(rows, dimensions[TIME.table], max_time_bytes)
+
+    # Only fractions of seconds make this table large, and few meters record them.
+    times = dimensions[TIME.table]
+    if is_small(times, max_time_bytes):
+        rows = look_up_keys(rows, TIME, F.broadcast(times))
+    else:
+        common = F.broadcast(_common_times(stored_trips, times, max_busy_times))
+        rows = _look_up_rare_times(look_up_keys(rows, TIME, common), times)
     return rows.withColumnsRenamed(ROUTE_KEYS).select("trip_key", *FOREIGN_KEYS, *MEASURES)
 
 
@@ -86,17 +98,28 @@ def look_up_keys(rows: DataFrame, dimension: Dimension, table: DataFrame) -> Dat
     return rows
 
 
-def _look_up_times(rows: DataFrame, times: DataFrame, max_time_bytes: int) -> DataFrame:
-    """Add both time keys without shuffling the bulk of the trips, however large `times` is.
+def _common_times(trips: DataFrame, times: DataFrame, max_busy_times: int) -> DataFrame:
+    """The rows of `times` that most trips need: the 86,400 whole seconds, and the busiest others.
 
-    Only fractions of seconds make the table large, and few meters record them. So trips on whole
-    seconds meet their 86,400 possible members by broadcast, and only the others take a shuffled
-    join, in which adaptive execution splits any hot time.
+    A time is busy if more than one in `max_busy_times` of all trip ends fall on it, so there can't
+    be more than that many.
     """
-    if is_small(times, max_time_bytes):
-        return look_up_keys(rows, TIME, F.broadcast(times))
-    ends = (TIME.member(F.col(column)) for column in TIME.roles.values())
-    pickup, dropoff = (time % MICROS_PER_SECOND == 0 for time in ends)
-    whole_times = F.broadcast(times.where(F.col("time").endswith(".000000")))
-    on_whole_seconds = look_up_keys(rows.where(pickup & dropoff), TIME, whole_times)
-    return on_whole_seconds.union(look_up_keys(rows.where(~(pickup & dropoff)), TIME, times))
+    ends = len(TIME.roles) * trips.count()
+    fractions = TIME.occurrences(trips).where(F.col("member") % MICROS_PER_SECOND != 0)
+    busy = fractions.groupBy("member").count().where(F.col("count") > ends / max_busy_times)
+    busy_times = times.join(F.broadcast(busy), TIME.stored_member() == F.col("member"), "left_semi")
+    return materialize(times.where(F.col("time").endswith(".000000")).union(busy_times))
+
+
+def _look_up_rare_times(rows: DataFrame, times: DataFrame) -> DataFrame:
+    """Fill in the time keys that are still null. Only rows that lack one are shuffled."""
+    pickup_known, dropoff_known = map(F.isnotnull, TIME.roles)
+    complete = pickup_known & dropoff_known
+    keys = times.select(TIME.stored_member(), TIME.key).toDF("rare_time", "rare_key")
+    rest = rows.where(~complete)
+    for role, column in TIME.roles.items():
+        # An end that has its key may be hot. It is salted with a value that no time has.
+        wanted = F.when(F.isnull(role), TIME.member(F.col(column))).otherwise(-F.col("trip_key"))
+        found = rest.join(keys, wanted == F.col("rare_time"), "left")
+        rest = found.withColumn(role, F.coalesce(role, "rare_key")).drop(*keys.columns)
+    return rows.where(complete).union(rest)
