@@ -33,6 +33,15 @@ def test_the_stages_run_one_by_one(spark, tmp_path, out, capsys):
     assert tuples(spark.read.parquet(f"{out}/answer")) == [(10, 1, 0)]
 
 
+def test_published_tables_can_be_named_in_the_catalog(spark, warehouse, out):
+    first = warehouse.write("numbers", spark.range(1))
+    warehouse.write("numbers", spark.range(5, 9))
+    warehouse.publish([warehouse.write("numbers", spark.range(1, 2)).appended_to(first)])
+    spark.sql(f"CREATE DATABASE dashboards LOCATION '{out}/database'")
+    main(["register", "--warehouse", warehouse.root, "dashboards"])
+    assert tuples(spark.newSession().table("dashboards.numbers")) == [(0,), (1,)]
+
+
 def test_a_stream_follows_what_was_landed(spark, tmp_path, out, capsys):
     folders = ["--source", write_source(tmp_path, [trip(total_amount=12.75)]), "--out", out]
     main(["run", "land_monthly_files", *folders, "--years", "2023", "--months", "12"])

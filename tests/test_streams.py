@@ -91,6 +91,13 @@ def test_a_crash_around_publishing_loses_and_doubles_nothing(
     assert job.warehouse.release().number == 2
 
 
+def test_a_checkpoint_that_went_back_stops_the_stream(spark, landing, out):
+    job = Dedup.below(out, arriving_rows(landing))
+    job.apply_batch(staged(spark, [JANUARY]), 5)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        job.apply_batch(staged(spark, [MARCH]), 0)
+
+
 def test_only_the_changed_months_of_the_demand_table_are_written(spark, landing, out):
     job = ZoneHourlyDemand.below(out, arriving_rows(landing), locations(spark))
     job.apply_batch(staged(spark, [JANUARY, FEBRUARY]), 0)

@@ -71,6 +71,12 @@ def _sql(arguments: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 
+def _register(arguments: argparse.Namespace) -> None:
+    """name the published tables in a database of the catalog"""
+    for name in Warehouse(build_session(), arguments.warehouse).register(arguments.database):
+        print(f"{arguments.database}.{name}")
+
+
 def _retired(arguments: argparse.Namespace) -> None:
     """list the folders that the published tables no longer use"""
     for folder in Warehouse(build_session(), arguments.warehouse).retired_folders():
@@ -110,13 +116,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
     parsers = {}
-    for command in (_list, _run, _reports, _sql, _retired, _follow):
+    for command in (_list, _run, _reports, _sql, _register, _retired, _follow):
         parsers[command] = commands.add_parser(command.__name__[1:], help=command.__doc__)
         parsers[command].set_defaults(command=command)
 
     for command in (_run, _follow):
         parsers[command].add_argument("--source", required=True, help="folder of published files")
-    for command in (_reports, _sql, _retired):
+    for command in (_reports, _sql, _register, _retired):
         parsers[command].add_argument("--warehouse", required=True, help="such as OUT/warehouse")
     for command in (_run, _sql):
         parsers[command].add_argument("--show", type=int, default=30, help="rows to print")
@@ -126,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (flag, settings) in QUERY_OPTIONS.items():
         parsers[_run].add_argument(flag, dest=name, **settings)
     parsers[_sql].add_argument("statement")
+    parsers[_register].add_argument("database")
     parsers[_follow].add_argument("stream", choices=STREAMS)
     parsers[_follow].add_argument("--out", required=True, help="folder with the landing area")
     parsers[_follow].add_argument("--every", help='such as "10 minutes"; else catch up and stop')

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import hour_start
+from tripmart.functions.clock import MICROS_PER_SECOND, hour_start, micros_of_day
+
+_SLICE_MICROS = 10 * MICROS_PER_SECOND
 
 
 def hourly_peak_overlap(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -16,8 +18,8 @@ def hourly_peak_overlap(rows: DataFrame, keys: Sequence[str], start: str, end: s
     An interval includes its start and excludes its end, and counts in every hour that it spans.
 
     This is a sweep over +1 and -1 events, so the work is linear however long intervals are. Events
-    are netted per instant, then folded into minutes and the minutes into hours. No task sees more
-    than the distinct instants of one minute, or one row per hour of a group.
+    are netted per instant, then folded into slices of ten seconds and those into hours. No window
+    holds more than the distinct instants of one slice, or one row per hour of a group.
     """
     events = F.array(
         F.struct(F.col(start).alias("instant"), F.lit(1).alias("change")),
@@ -31,11 +33,11 @@ def hourly_peak_overlap(rows: DataFrame, keys: Sequence[str], start: str, end: s
             {
                 "peak": F.col("net"),
                 "hour_start": hour_start(F.col("instant")),
-                "minute": F.minute("instant"),
+                "slice": F.floor(micros_of_day(F.col("instant")) / _SLICE_MICROS),
             }
         )
     )
-    hours = _fold(_fold(instants, [*keys, "hour_start", "minute"]), [*keys, "hour_start"])
+    hours = _fold(_fold(instants, [*keys, "hour_start", "slice"]), [*keys, "hour_start"])
 
     # What was carried into the hour counts by itself, unless the hour opens with an event.
     opens_quietly = F.col("instant") > F.col("hour_start")

@@ -27,6 +27,10 @@ class Files:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
 
+    def full_path(self, path: str) -> str:
+        """The path with its file system, so that it means the same to any other process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -143,6 +143,22 @@ class Warehouse:
         self.publish([table])
         return self.load(table)
 
+    def register(self, database: str) -> list[str]:
+        """Name the current tables in a database of the catalog, for dashboards; return the names.
+
+        They become views over this release. Partitioned tables are left out.
+        """
+        plain = [
+            table
+            for table in self.release().tables.values()
+            if table.folders and not any(table.partitions())
+        ]
+        for table in plain:
+            path = self.files.full_path(self.root) + "/{" + ",".join(table.folders) + "}"
+            view = f"`{database}`.`{table.name}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+        return [table.name for table in plain]
+
     def retired_folders(self) -> list[str]:
         """Version folders that the current release doesn't use: superseded or never published."""
         tables = self.release().tables.values()

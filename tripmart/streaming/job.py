@@ -61,5 +61,9 @@ class StreamJob(ABC):
     def apply_batch(self, rows: DataFrame, number: int) -> None:
         """Apply a batch unless the warehouse includes it already."""
         release = self.warehouse.release()
-        if self.name not in release.batches or number > release.batches[self.name]:
+        last = release.batches.get(self.name)
+        if last is None or number > last:
             self.warehouse.publish(self.update(rows, release.tables), {self.name: number})
+        elif number < last:
+            # Spark repeats only the last batch. Skipping this one would silently lose its rows.
+            raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
