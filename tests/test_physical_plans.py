@@ -56,7 +56,8 @@ def test_rules_reach_the_scan_and_the_flag_is_never_read(spark, sample):
 )
 def test_trips_are_shuffled_once_and_never_sorted(spark, sample, name):
     result = all_queries()[name](spark, sample)
-    assert len(trip_shuffles(result)) == 1
+    [shuffle] = trip_shuffles(result)
+    assert "hashpartitioning(pu_timestamp" in shuffle
     for kind in ("Sort", "ObjectHashAggregate", "Window", "BroadcastExchange"):
         assert not any("mta_tax" in node for node in plan_nodes(result, kind))
     assert not plan_nodes(result, "CartesianProduct") + plan_nodes(result, "BroadcastNestedLoop")

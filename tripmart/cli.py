@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.catalog import all_queries
 from tripmart.models.views import TripViews, expose
 from tripmart.plans.star import refresh_reports
-from tripmart.session import build_session, shuffle_partitions
+from tripmart.session import build_session, shuffle_partitions, suggest
 from tripmart.sources.landing import LandingArea
 from tripmart.storage.files import Files
 from tripmart.storage.warehouse import Warehouse
@@ -32,8 +32,6 @@ QUERY_OPTIONS = {
     "first_day": ("--first-day", {"type": date.fromisoformat, "help": "first day to predict"}),
 }
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -98,10 +96,8 @@ def _follow(arguments: argparse.Namespace) -> None:
 def _session_for(folder: str) -> SparkSession:
     """A session whose shuffles suit the size of the folder, unless the cluster has sized them."""
     spark = build_session()
-    context = spark.sparkContext
-    if not context.getConf().contains(_PARTITIONS_SETTING):
-        size = Files(spark, folder).size(folder)
-        spark.conf.set(_PARTITIONS_SETTING, shuffle_partitions(size, context.defaultParallelism))
+    size, cores = Files(spark, folder).size(folder), spark.sparkContext.defaultParallelism
+    suggest(spark, {"spark.sql.shuffle.partitions": shuffle_partitions(size, cores)})
     return spark
 
 

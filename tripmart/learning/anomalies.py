@@ -12,12 +12,14 @@ trips of its hour, which vary far more, so it takes a gross error for it to stan
 from __future__ import annotations
 
 import sys
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.trips import ROUTE, in_known_zones
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.quantiles import histogram_with_percentiles
 from tripmart.storage.scratch import materialize
 
 ANOMALY_THRESHOLD = 6.0
@@ -45,40 +47,38 @@ _MEASURED_COLUMNS = {
     "fare": "fare_amount",
     "total": "total_amount",
 }
-_PEERS = [*ROUTE, "ratecode_id"]
-_SKETCH_ACCURACY = 200
+_MEASURES = (*_MEASURED_COLUMNS, "speed")
+_ROUTE_PEERS = [*ROUTE, "ratecode_id"]
+_HOUR_PEERS = ["has_route_norm", "hour"]
+
+# Logarithms are counted in bins of 4%, of which all doubles together fill fewer than 40,000.
+_BIN_WIDTH = 0.04
 _QUARTILE_GAP_OF_A_NORMAL = 1.349
 
 
 def score_trips(valid_trips: DataFrame, locations: DataFrame) -> DataFrame:
     """Every trip with a signed score per measure, the largest as `anomaly_score`, and its cause.
 
-    The norms have a row per route and tariff, which the lookup bounds, and per hour. The trips are
-    stored once and only scanned after that.
+    The norms have a row per route and tariff, which the lookup bounds, and two per hour. The trips
+    are stored once and only scanned after that.
     """
-    measures = _log_measures()
-    trips = materialize(valid_trips.select(*SCORED_COLUMNS)).withColumns(measures)
+    trips = materialize(valid_trips.select(*SCORED_COLUMNS)).withColumns(_log_measures())
 
-    medians = [_quantiles(name, 0.5).alias(f"usual_{name}") for name in measures]
-    peers = in_known_zones(trips, locations).groupBy(_PEERS)
-    routes = peers.agg(F.count("*").alias("peers"), *medians)
+    routes = _norms(in_known_zones(trips, locations), _ROUTE_PEERS, {"usual": 50})
     route_norms = materialize(routes.where(F.col("peers") >= MIN_ROUTE_TRIPS))
-    residuals = trips.join(broadcast_if_small(route_norms), _PEERS, "left").select(
+    residuals = trips.join(broadcast_if_small(route_norms), _ROUTE_PEERS, "left").select(
         *SCORED_COLUMNS,
         F.col("peers").isNotNull().alias("has_route_norm"),
         F.hour("pu_timestamp").alias("hour"),
-        *((F.col(name) - F.zeroifnull(f"usual_{name}")).alias(name) for name in measures),
+        *((F.col(name) - F.zeroifnull(f"usual_{name}")).alias(name) for name in _MEASURES),
     )
 
-    quartiles = [_quantiles(name, [0.25, 0.5, 0.75]).alias(f"hourly_{name}") for name in measures]
-    hour_norms = residuals.groupBy("has_route_norm", "hour").agg(*quartiles)
-    scored = residuals.join(F.broadcast(hour_norms), ["has_route_norm", "hour"]).select(
-        *SCORED_COLUMNS,
-        "has_route_norm",
-        *(_score(F.col(name), F.col(f"hourly_{name}")).alias(f"{name}_score") for name in measures),
+    hour_norms = _norms(residuals, _HOUR_PEERS, {"low": 25, "middle": 50, "high": 75})
+    scored = residuals.join(F.broadcast(hour_norms), _HOUR_PEERS).select(
+        *SCORED_COLUMNS, "has_route_norm", *map(_score, _MEASURES)
     )
 
-    sizes = {name: F.abs(f"{name}_score") for name in measures}
+    sizes = {name: F.abs(f"{name}_score") for name in _MEASURES}
     largest = F.greatest(*sizes.values())
     cause = F.coalesce(*(F.when(size == largest, name) for name, size in sizes.items()))
     return scored.withColumns(
@@ -93,10 +93,26 @@ def _log_measures() -> dict[str, Column]:
     return {**logs, "speed": logs["distance"] - logs["duration"]}
 
 
-def _quantiles(name: str, shares: float | list[float]) -> Column:
-    return F.percentile_approx(name, shares, _SKETCH_ACCURACY)
+def _norms(rows: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+    """Per group: its number of `peers`, and each measure's percentiles, such as `usual_fare`.
+
+    Counting bins is several times faster than a sketch, and doesn't depend on the order of rows.
+    """
+    bins = F.array(*(F.rint(F.col(name) / _BIN_WIDTH).cast("int") for name in _MEASURES))
+    binned = rows.select(*keys, F.posexplode(bins).alias("measure", "bin"))
+    histogram = histogram_with_percentiles(binned, [*keys, "measure"], "bin", percents)
+    values = {
+        f"{percentile}_{name}": F.when(F.col("measure") == place, F.col(percentile) * _BIN_WIDTH)
+        for place, name in enumerate(_MEASURES)
+        for percentile in percents
+    }
+    return histogram.groupBy(*keys).agg(
+        (F.sum("frequency") / len(_MEASURES)).alias("peers"),
+        *(F.max(value).alias(name) for name, value in values.items()),
+    )
 
 
-def _score(value: Column, quartiles: Column) -> Column:
-    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_GAP_OF_A_NORMAL
-    return (value - quartiles[1]) / F.greatest(spread, F.lit(MIN_SPREAD))
+def _score(name: str) -> Column:
+    low, middle, high = (F.col(f"{quartile}_{name}") for quartile in ("low", "middle", "high"))
+    spread = F.greatest((high - low) / _QUARTILE_GAP_OF_A_NORMAL, F.lit(MIN_SPREAD))
+    return ((F.col(name) - middle) / spread).alias(f"{name}_score")

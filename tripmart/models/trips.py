@@ -19,14 +19,19 @@ from tripmart.models import rules
 from tripmart.models.staging import STAGED_COLUMNS
 from tripmart.operators.joins import broadcast_if_small
 
-# What makes a trip the same trip. The duration follows from it and stays out of shuffles.
-TRIP_IDENTITY = ("taxi_type", *STAGED_COLUMNS)
-
-_AFTER_TIMESTAMPS = TRIP_IDENTITY.index("do_timestamp") + 1
+_DURATION_PLACE = STAGED_COLUMNS.index("do_timestamp") + 1
 TRIP_COLUMNS = (
-    *TRIP_IDENTITY[:_AFTER_TIMESTAMPS],
+    "taxi_type",
+    *STAGED_COLUMNS[:_DURATION_PLACE],
     "trip_duration_seconds",
-    *TRIP_IDENTITY[_AFTER_TIMESTAMPS:],
+    *STAGED_COLUMNS[_DURATION_PLACE:],
+)
+
+# What makes a trip the same trip. The duration follows from it and stays out of shuffles. The
+# pick-up comes first because an aggregation that spills sorts by a prefix of its first key.
+TRIP_IDENTITY = (
+    "pu_timestamp",
+    *(name for name in TRIP_COLUMNS if name not in ("pu_timestamp", "trip_duration_seconds")),
 )
 
 ROUTE = ("pu_location_id", "do_location_id")
@@ -42,7 +47,8 @@ def with_duration(rows: DataFrame) -> DataFrame:
 
 def distinct_trips(rows: DataFrame) -> DataFrame:
     """Each trip among the rows once; null equals null."""
-    return with_duration(rows.selectExpr(*TRIP_IDENTITY).distinct())
+    # `distinct` would put the keys in an order of its own.
+    return with_duration(rows.groupBy(*TRIP_IDENTITY).count().drop("count"))
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def hourly_peak_overlap(rows: DataFrame, keys: Sequence[str], start: str, end: s
     )
     instants = (
         rows.select(*keys, F.inline(events))
-        .groupBy(*keys, "instant")
+        .groupBy("instant", *keys)
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
         .withColumns(
             {

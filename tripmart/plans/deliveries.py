@@ -22,7 +22,7 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
 
 def delivery_counts(staged_rows: DataFrame) -> DataFrame:
     """Per delivery: all its rows, and the valid trips among them, each once."""
-    copies = with_duration(staged_rows.groupBy(*DELIVERY, *TRIP_IDENTITY).count())
+    copies = with_duration(staged_rows.groupBy(*TRIP_IDENTITY, *DELIVERY).count())
     return copies.groupBy(*DELIVERY).agg(
         F.sum("count").alias("row_count"), F.count_if(rules.passes_all()).alias("valid_trips")
     )
@@ -35,7 +35,7 @@ def changed_trips(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """
     months = F.broadcast(new_rows.select("file_month").distinct())
     old = old_rows.join(months, "file_month", "left_semi")
-    trip = ("file_month", *TRIP_IDENTITY)
+    trip = (*TRIP_IDENTITY, "file_month")
     sightings = old.select(*trip, F.lit(False).alias("is_new")).union(
         new_rows.select(*trip, F.lit(True))
     )

@@ -27,7 +27,7 @@ CHARGES = (
 GAP_TOLERANCE = 0.005
 
 # One run of one vendor's meter, whatever was charged for it.
-METER_RUN = ("taxi_type", "vendor_id", "pu_timestamp", "do_timestamp", *ROUTE)
+METER_RUN = ("pu_timestamp", "do_timestamp", *ROUTE, "taxi_type", "vendor_id")
 
 
 def billing_gaps(fact_trips: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tripmart.models.trips import (
     ROUTE,
     TRIP_COLUMNS,
     TRIP_IDENTITY,
+    distinct_trips,
     flag_known_zones,
     is_known,
     with_duration,
@@ -117,15 +118,12 @@ def unknown_locations(valid_rows: DataFrame, locations: DataFrame) -> DataFrame:
     A trip with two different unknown ids counts for both. Only the lost trips are shuffled.
     """
     pickup, dropoff = ROUTE
-    lost = (
-        valid_rows.select(
-            *TRIP_IDENTITY,
-            (~is_known(pickup, locations)).alias("bad_pickup"),
-            (~is_known(dropoff, locations)).alias("bad_dropoff"),
-        )
-        .where("bad_pickup OR bad_dropoff")
-        .distinct()
-    )
+    unknown = {
+        "bad_pickup": ~is_known(pickup, locations),
+        "bad_dropoff": ~is_known(dropoff, locations),
+    }
+    lost_rows = valid_rows.withColumns(unknown).where("bad_pickup OR bad_dropoff")
+    lost = distinct_trips(lost_rows).withColumns(unknown)
     another_id = F.col("bad_dropoff") & ~F.equal_null(pickup, dropoff)
     ends = F.array(
         F.struct(F.col(pickup).alias("location_id"), F.col("bad_pickup").alias("to_blame")),

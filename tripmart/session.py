@@ -17,15 +17,13 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# No result depends on these.
-DEFAULT_SETTINGS = {
+# A trip takes some 20 bytes in Parquet and ten times that while its repeats are removed.
+INPUT_BYTES_PER_PARTITION = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+# No result depends on any of these settings. The first can only be made before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Trips compress tenfold, so even a file of a few megabytes is worth splitting between cores.
-    "spark.sql.files.openCostInBytes": "1m",
-    # A task writes a few months or shelves at most, so it need not sort its rows by folder first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates a few hundred classes, and each month or batch needs the same ones again.
@@ -33,16 +31,29 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
-
-# A trip takes some 20 bytes in Parquet and ten times that while its repeats are removed.
-INPUT_BYTES_PER_PARTITION = 64 << 20
-MAX_SHUFFLE_PARTITIONS = 200_000
+TUNING = {
+    # Trips compress tenfold, so splits are kept small and even small files are shared out.
+    "spark.sql.files.maxPartitionBytes": str(INPUT_BYTES_PER_PARTITION),
+    "spark.sql.files.openCostInBytes": "1m",
+    # A task writes a few months or shelves at most, so it need not sort its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one; `settings` override the defaults."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("tripmart").config(map=merged).getOrCreate()
+    """Start a tuned session, or join the running one; `settings` override ours."""
+    builder = SparkSession.builder.appName("tripmart")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    suggest(spark, TUNING)
+    return spark
+
+
+def suggest(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
+    """Make those of the settings that Spark wasn't started with a value for."""
+    given = spark.sparkContext.getConf()
+    for name, value in settings.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
 
 
 def shuffle_partitions(input_bytes: int, cores: int) -> int:
