@@ -74,15 +74,15 @@ def test_a_long_history_is_split_by_month_once_and_leaves_no_scratch(spark):
     assert "file_month=" in copy and not Files(spark, copy).exists(copy)
 
 
-@pytest.mark.parametrize("limit", [MAX_BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_ROWS, 2, 0])
 def test_copies_are_found_on_whichever_shelf_the_first_one_lies(spark, warehouse, limit):
     store = TripStore(warehouse, "trips", valid_rows, max_broadcast_rows=limit)
-    days = ("2019-05-05", "2024-01-10", "2024-03-10")
+    days = ("2019-05-05", "2023-12-31", "2024-01-10", "2024-03-10")
     first = [trip(f"{day} 10:00:00", file_month="2024-01") for day in days]
     stored = store.write_unseen(staged(spark, first), None)
     second = [row | {"file_month": "2024-03", "tip_amount": tip} for row in first for tip in (0, 1)]
     added = warehouse.load(store.write_unseen(staged(spark, second), stored))
-    assert tuples(added, "shelf", "tip_amount") == [("2024-03", 1), ("strays", 1), ("strays", 1)]
+    assert tuples(added, "shelf", "tip_amount") == [("2024-03", 1), *[("strays", 1)] * 3]
 
 
 def test_appending_a_month_leaves_stored_rows_and_keys_alone(spark, warehouse):

@@ -12,68 +12,78 @@ from tripmart.storage.scratch import output_folder
 def trips_wide_export(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the fact with its labels as one flat table, in folders by feed and pick-up month."""
+    """Write every fact trip with labels in place of keys, for tools that can't join.
+
+    The export lies at a fixed path, in folders by feed and pick-up month, and is fully replaced.
+    """
     views, root = TripViews(spark, source_dir), f"{output_folder(spark, out_dir)}/export"
     return export.write_export(views.fact_trips, views.locations, root)
 
 
 def role_playing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count trips by pick-up date and drop-off date, to see overnight and multi-day trips."""
+    """Sum the fact trips per pair of start and end date, which shows those that pass midnight."""
     views = TripViews(spark, source_dir)
     return periods.date_pairs(views.valid_trips, views.locations)
 
 
 def role_playing_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show demand and trip length by weekday and by the periods in which trips start and end."""
+    """Give trips and mean duration per feed, weekday and period of the day at each end."""
     return periods.weekday_periods(TripViews(spark, source_dir).fact_trips)
 
 
 def role_playing_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the borough-to-borough flow matrix of trips, passengers and revenue."""
+    """Show where each borough's trips go: trips, riders and revenue per feed and borough pair."""
     views = TripViews(spark, source_dir)
     return places.borough_flows(views.fact_trips, views.locations)
 
 
 def trip_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split each month's trips into street hails, dispatches and others, losing none."""
+    """Give trips and revenue per feed, month and way of booking; trips without one have no key."""
     views = TripViews(spark, source_dir)
     return periods.trip_types_by_month(views.valid_trips, views.locations)
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give trips and revenue with subtotals, from the grand total down to the pick-up borough."""
+    """Precompute a drill-down of trips and revenue: total, feed, year, month, pick-up borough."""
     views = TripViews(spark, source_dir)
     return places.revenue_subtotals(views.fact_trips, views.locations)
 
 
 def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track each feed's daily revenue with its trailing week and month to date."""
+    """Give each feed's revenue per day, with running sums that smooth out the weekdays.
+
+    One sum covers the last seven calendar days, and one the month so far.
+    """
     return periods.revenue_trend(TripViews(spark, source_dir).fact_trips)
 
 
 def payment_tip_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how riders pay and tip, by feed, month and payment type."""
+    """Give each payment type's share of a feed's month, and its tips as a share of its fares."""
     return periods.payments_by_month(TripViews(spark, source_dir).fact_trips)
 
 
 def zone_month_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank all pick-up zones in each month and compare them with the month before."""
+    """Show which zones rise and fall: their place by pick-ups this month and the month before."""
     views = TripViews(spark, source_dir)
     return places.monthly_zone_ranks(views.fact_trips, views.locations)
 
 
 def trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find for each clock hour the most trips under way at once: the size of the fleet in use."""
+    """Show how many cabs each feed needs: its most trips running at once in every clock hour."""
     return periods.fleet_in_use(TripViews(spark, source_dir).fact_trips)
 
 
 def route_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give exact typical and slow travel times for every zone-to-zone route."""
+    """Give each route's exact median and 90th percentile duration, and count its slow trips."""
     return routes.route_durations(TripViews(spark, source_dir).fact_trips)
 
 
 def approx_trip_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate typical and extreme duration, distance and bill for each feed and hour of day."""
+    """Estimate the median, 90th and 99th percentile of duration, distance and total.
+
+    There is a row per feed, hour of pick-up and measure. Unlike means, they withstand the meter
+    errors that the rules let through. Each is a real value within 0.2% of its rank.
+    """
     return periods.hourly_quantiles(TripViews(spark, source_dir).fact_trips)
 
 
@@ -83,11 +93,17 @@ def approx_heavy_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank zones by where a cab that keeps following passenger flows ends up."""
+    """Score each zone by how often a cab that takes any fare comes there in the long run.
+
+    Unlike a count of arrivals, this favours the zones that are fed by other busy zones.
+    """
     views = TripViews(spark, source_dir)
     return routes.flow_ranks(views.fact_trips, views.locations)
 
 
 def zone_fastest_paths(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Complete the zone-to-zone travel times by chaining the typical times of driven routes."""
+    """Estimate the travel time between any two zones, also where hardly anyone rides directly.
+
+    There is a row per connected pair, with the fastest chain of routes at their median times.
+    """
     return routes.fastest_paths(TripViews(spark, source_dir).fact_trips)

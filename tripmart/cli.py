@@ -51,8 +51,10 @@ def _run(arguments: argparse.Namespace) -> None:
     """run a query on a source folder"""
     query = all_queries()[arguments.query]
     options = {name: value for name in QUERY_OPTIONS if (value := getattr(arguments, name))}
-    for name in options.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{arguments.query} takes no {QUERY_OPTIONS[name][0]}")
+    accepted = inspect.signature(query).parameters
+    refused = [QUERY_OPTIONS[name][0] for name in options if name not in accepted]
+    if refused:
+        raise SystemExit(f"{arguments.query} takes no {' or '.join(refused)}")
     _deliver(query(_session_for(arguments.source), arguments.source, **options), arguments)
 
 

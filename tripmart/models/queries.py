@@ -18,95 +18,101 @@ from tripmart.storage.warehouse import Warehouse
 
 
 def stg_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bring every row of the yellow feed to the common trip schema."""
+    """Expose every yellow row, sound or not, under the column names that the feeds share."""
     rows = TripViews(spark, source_dir, [YELLOW]).staged_rows
     return expose("stg_yellow", rows.select(*STAGED_COLUMNS))
 
 
 def stg_green(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bring every row of the green feed to the common trip schema."""
+    """Expose every green row, sound or not, under the column names that the feeds share."""
     rows = TripViews(spark, source_dir, [GREEN]).staged_rows
     return expose("stg_green", rows.select(*STAGED_COLUMNS))
 
 
 def all_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Combine both feeds into distinct trips, valid or not, with their feed and duration."""
+    """Expose each trip of either feed once, valid or not, with its feed and duration.
+
+    Publishers repeat rows within a file and in the next one, which would otherwise count twice.
+    """
     return expose("all_trips", TripViews(spark, source_dir).distinct_trips)
 
 
 def filtered_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep the distinct trips that pass all validity rules."""
+    """Expose the valid trips, from which all dimensions and the fact are built."""
     return expose("filtered_trips", TripViews(spark, source_dir).valid_trips)
 
 
 def combined_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every calendar date on which a valid trip starts or ends."""
+    """Expose the members of the date dimension: the days at either end of a valid trip."""
     dates = dimensions.DATE.members(TripViews(spark, source_dir).valid_rows)
     return expose("combined_dates", dates.toDF("date_ts"))
 
 
 def combined_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every time of day, fraction included, at which a valid trip starts or ends."""
+    """Expose the members of the time dimension: the clock times at either end of a valid trip."""
     times = dimensions.TIME.members(TripViews(spark, source_dir).valid_rows)
     return expose("combined_times", times.select(time_text(F.col("member")).alias("time_ts")))
 
 
 def dim_date(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the date dimension: the dates in use, with dense keys and calendar attributes."""
+    """Publish the dates in use, keyed in order, with their month, quarter, week and weekday."""
     return _publish_dimension(spark, source_dir, out_dir, dimensions.DATE).orderBy("date")
 
 
 def dim_time(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the time dimension: the times of day in use, with dense keys and their period."""
+    """Publish the times of day in use, fractions included, keyed in order and with their period."""
     return _publish_dimension(spark, source_dir, out_dir, dimensions.TIME)
 
 
 def dim_payment(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the payment dimension from the payment codes of valid trips."""
+    """Publish the ways in which valid trips were paid, keyed in order and labelled."""
     return _publish_dimension(spark, source_dir, out_dir, dimensions.PAYMENT)
 
 
 def dim_ratecode(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the rate code dimension from the tariff codes of valid trips."""
+    """Publish the tariffs at which valid trips were charged, keyed in order and labelled."""
     return _publish_dimension(spark, source_dir, out_dir, dimensions.RATECODE)
 
 
 def dim_trip_type(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the trip type dimension; its last member is null, for trips without a type."""
+    """Publish how valid trips were booked; the last member is null, for those that don't say."""
     return _publish_dimension(spark, source_dir, out_dir, dimensions.TRIP_TYPE)
 
 
 def dim_vendors(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the vendor dimension from the meter vendor codes of valid trips."""
+    """Publish the makers of the meters that recorded valid trips, keyed in order and named."""
     return _publish_dimension(spark, source_dir, out_dir, dimensions.VENDOR)
 
 
 def dim_location(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Strip the quotes from the zone lookup and publish it as the location dimension."""
+    """Publish every zone of the lookup, used or not, keyed by its id and freed of quotes."""
     locations = TripViews(spark, source_dir).locations
     return Warehouse.below(spark, out_dir).replace(dimensions.LOCATION_TABLE, locations)
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report the revenue of fact trips per pick-up month, with one column for each feed."""
+    """Publish the dashboard's revenue table: a row per pick-up month, the feeds side by side.
+
+    Late rows count in their own month, and a feed without fact trips in a month shows 0.
+    """
     report = reports.monthly_revenue(reports.trip_tallies(TripViews(spark, source_dir).fact_trips))
     stored = Warehouse.below(spark, out_dir).replace("monthly_revenue", report)
     return stored.orderBy(*reports.REVENUE_MONTH)
 
 
 def peak_hours(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report fact trips per hour of pick-up, with one column for each feed."""
+    """Publish the dashboard's demand table: fact trips per pick-up hour, the feeds side by side."""
     report = reports.peak_hours(reports.trip_tallies(TripViews(spark, source_dir).fact_trips))
     return Warehouse.below(spark, out_dir).replace("peak_hours", report).orderBy("hour_of_day")
 
 
 def top_green_zones(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report the ten zone names with the most green pick-ups."""
+    """Publish the ten zone names where most green fact trips start, the busiest first."""
     return _publish_top_zones(spark, source_dir, out_dir, GREEN)
 
 
 def top_yellow_zones(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report the ten zone names with the most yellow pick-ups."""
+    """Publish the ten zone names where most yellow fact trips start, the busiest first."""
     return _publish_top_zones(spark, source_dir, out_dir, YELLOW)
 
 

@@ -49,19 +49,29 @@ def elt_full_run(
 
 
 def fct_trips(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the trip fact, with the dimensions that its keys refer to, and return it."""
+    """Publish the star and return its fact: the keys and measures of every fact trip.
+
+    The dimensions are replaced with it, since its keys mean nothing beside older ones.
+    """
     return _publish_star(spark, source_dir, out_dir).read(FACT_TABLE)
 
 
 def build_star_schema(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace the eight dimensions and the fact, then check the stored keys against each other."""
+    """Publish the star and audit it, so that a broken join is seen before a dashboard shows it.
+
+    There is a row per key column of the stored fact: its range, its nulls, and the rows whose key
+    the dimension lacks.
+    """
     return audit_keys(_publish_star(spark, source_dir, out_dir).read_together(STAR_TABLES))
 
 
 def build_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the star, run the reporting stage on it, and return the four reports stacked."""
+    """Publish the star, then the four reports from its stored tables alone.
+
+    The result stacks them as numbered rows with a label and an amount per feed, for a quick look.
+    """
     warehouse = _publish_star(spark, source_dir, out_dir)
     refresh_reports(warehouse)
     return stack_reports(warehouse.read_together(REPORT_TABLES))
@@ -90,7 +100,10 @@ def resume_stopped_run(
 def replace_landed_months(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the green feed, apply its republished files, and count what is in force per month."""
+    """Land the green feed, then let its republished files take the place of their months.
+
+    There is a row per month with the delivery that is now in force, its rows and its valid trips.
+    """
     source, landing = open_source(spark, source_dir), LandingArea.below(spark, out_dir)
     landing.land(source.originals([GREEN]))
     landing.redeliver(GREEN, source.redeliveries(GREEN))
@@ -100,7 +113,11 @@ def replace_landed_months(
 def refresh_after_redelivery(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the mart before and after green months are republished, and show the restatement."""
+    """Rebuild the mart before and after green months are republished, and compare the two.
+
+    There is a row per pick-up month with its trips and revenue in each state, so that whoever
+    quoted the old figures learns how they changed.
+    """
     out_dir, source = output_folder(spark, out_dir), open_source(spark, source_dir)
     landing, warehouse = LandingArea.below(spark, out_dir), Warehouse.below(spark, out_dir)
 
@@ -116,7 +133,10 @@ def refresh_after_redelivery(
 
 
 def redelivery_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the trips that the latest delivery of each republished month adds or withdraws."""
+    """Show, trip by trip, how the latest delivery of each green month differs from the first.
+
+    A trip is 'added' or 'removed'; one that was corrected shows as both.
+    """
     views = TripViews(spark, source_dir, [GREEN])
     latest = deliveries.latest_deliveries(views.source.redeliveries(GREEN))
     return deliveries.changed_trips(views.staged_rows, stage(latest, GREEN))
@@ -153,7 +173,11 @@ def land_typed_records(
 def incremental_month_merge(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the monthly files one by one into a table of valid trips, and account for each."""
+    """Grow a table of valid trips file by file, instead of cleaning all history on every load.
+
+    There is a row per file: its valid trips, those of them that were new or already stored, and the
+    size of its feed's table afterwards.
+    """
     warehouse = Warehouse.below(spark, out_dir)
     return merging.merge_files(warehouse, TripViews(spark, source_dir).staged_rows)
 
@@ -161,9 +185,10 @@ def incremental_month_merge(
 def incremental_star_append(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the star month by month with keys that never change, and list its dates and times.
+    """Grow a star month by month without ever rewriting a row, by giving out keys for good.
 
-    Its keys differ from those of a full build, so it has a warehouse of its own.
+    The result lists its dates and times: each one's key, the load that added it and its pick-ups.
+    These keys differ from those of a full build, so the star has a warehouse of its own.
     """
     views = TripViews(spark, source_dir)
     warehouse = Warehouse.below(spark, out_dir, "appended_star")
@@ -173,9 +198,10 @@ def incremental_star_append(
 
 
 def surrogate_key_remap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Map the date and time keys from before the newest month to those after it.
+    """Show how the newest month shifts the date and time keys of a full build.
 
-    Whoever keeps facts with the old keys can rekey them with this instead of loading them again.
+    There is a row per member with its old and its new key. Whoever keeps facts with the old keys
+    can rekey them with this instead of loading them again.
     """
     views = TripViews(spark, source_dir)
     newest = views.staged_rows.select("file_month").distinct().select(F.max("file_month")).scalar()
@@ -185,7 +211,11 @@ def surrogate_key_remap(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_zone_lookup(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the location dimension, upsert a later CSV edition into it, and show each change."""
+    """Store the location dimension and bring it up to a later CSV edition of the lookup.
+
+    There is a row per location with what happened to it. One that the edition omits is kept, since
+    stored facts may refer to it.
+    """
     views, warehouse = TripViews(spark, source_dir), Warehouse.below(spark, out_dir)
     warehouse.replace(LOCATION_TABLE, views.locations)
     return zone_editions.apply_edition(warehouse, views.source.zone_lines())

@@ -1,7 +1,7 @@
 """A stored table of distinct trips that only grows: the memory of incremental loads and streams.
 
 A copy of a trip has the same pick-up, so arriving rows are compared only with the stored trips of
-their own feeds and pick-up months, and the cost of a load doesn't grow with the years stored.
+their own feeds and pick-up months. The other months are not read.
 
 Wrong clocks scatter a few trips over hundreds of months, which would make every task write
 hundreds of tiny files. So only trips that arrive in time lie on the *shelf* (partition) of their
@@ -13,12 +13,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start, month_text, months_apart
 from tripmart.models.trips import KNOWN_ZONES, TRIP_IDENTITY, flag_known_zones, with_duration
+from tripmart.sources.feeds import TAXI_TYPES
 from tripmart.storage.scratch import materialize
 from tripmart.storage.warehouse import Partition, Table, Warehouse
 
@@ -30,6 +32,8 @@ MAX_BROADCAST_ROWS = 4_000_000
 
 Shelf = tuple[str, str]
 
+_TIMESTAMPS = ("pu_timestamp", "do_timestamp")
+
 
 def arrives_in_time(file_month: Column) -> Column:
     """Whether the pick-up lies in the month of this date or in the month before; never null."""
@@ -97,21 +101,24 @@ class TripStore:
     ) -> list[DataFrame]:
         """Parts of the stored table that hold every trip of which the rows have a copy.
 
-        Mostly a few late rows fall into a whole month of stored trips. As long as they are few,
-        their timestamps are broadcast, and only stored trips that share them enter the shuffle.
+        Mostly a few late rows fall into a whole month of stored trips. Their timestamps are
+        broadcast, for as many shelves as fit the limit, and of those shelves only the trips that
+        share them enter the shuffle.
         """
         months = {month for _, month in map(shelf_of, stored.partitions())} - {STRAYS}
         is_late = month_start("pu_timestamp").isin([month_start(F.lit(m)) for m in sorted(months)])
-        timestamps = ("pu_timestamp", "do_timestamp")
-        late = materialize(rows.where(is_late).select("taxi_type", *timestamps), scope=scope)
-        late_counts = rows_per_pickup_month(late)
+        late = materialize(rows.where(is_late).select("taxi_type", *_TIMESTAMPS), scope=scope)
+
+        counts = rows_per_pickup_month(late)
+        by_count = sorted(counts, key=counts.get)
+        totals = zip(by_count, accumulate(map(counts.get, by_count)))
+        sifted = {each for each, total in totals if total <= self.max_broadcast_rows}
+        whole = (counts.keys() - sifted) | {(taxi_type, STRAYS) for taxi_type in TAXI_TYPES}
+
+        def load(shelves: set[Shelf]) -> DataFrame:
+            return self.warehouse.load(stored.only(lambda part: shelf_of(part) in shelves))
 
-        shelved = self.warehouse.load(stored.only(lambda part: shelf_of(part) in late_counts))
-        if sum(late_counts.values()) <= self.max_broadcast_rows:
-            clock = F.xxhash64(*timestamps)
-            late_clocks = F.broadcast(late.select(clock.alias("late_clock")))
-            shelved = shelved.join(late_clocks, clock == F.col("late_clock"), "left_semi")
-        return [shelved, self.warehouse.load(stored.only(lambda part: part[SHELF] == STRAYS))]
+        return [_sharing_timestamps(load(sifted), late, sifted), load(whole)]
 
     def _write(self, trips: DataFrame, *partition_by: str) -> Table:
         rows = with_duration(trips).withColumn(SHELF, shelf(F.col("first_file_month")))
@@ -119,3 +126,11 @@ class TripStore:
         if self.locations is not None:
             rows, columns = flag_known_zones(rows, self.locations), [*columns, KNOWN_ZONES]
         return self.warehouse.write(self.name, rows, columns)
+
+
+def _sharing_timestamps(trips: DataFrame, late: DataFrame, shelves: set[Shelf]) -> DataFrame:
+    """The trips that may have the timestamps of a late row of those shelves."""
+    own_shelf = F.concat_ws("/", "taxi_type", month_text("pu_timestamp"))
+    clock = F.xxhash64(*_TIMESTAMPS)
+    clocks = late.where(own_shelf.isin(sorted(map("/".join, shelves)))).select(clock.alias("clock"))
+    return trips.join(F.broadcast(clocks), clock == F.col("clock"), "left_semi")

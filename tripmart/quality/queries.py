@@ -10,35 +10,52 @@ from tripmart.storage.warehouse import Warehouse
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account for every raw row of each file: repeated, invalid, in an unknown zone, or a fact."""
+    """Explain the gap between the rows of each file and the trips that it gave the fact.
+
+    A file's raw rows are the sum of its repeats, invalid trips, trips in unknown zones and facts.
+    """
     views = TripViews(spark, source_dir)
     return losses.reconcile_files(views.staged_rows, views.locations)
 
 
 def duplicate_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the trips that were delivered more than once, with their copies and their files."""
+    """Show what removing repeats takes away, as evidence for the publisher.
+
+    There is a row per trip that came more than once, with its copies and the files they were in.
+    """
     return losses.repeated_trips(TripViews(spark, source_dir).staged_rows)
 
 
 def filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the trips that fail each validity rule, and those that dropping the rule would save."""
+    """Show what each validity rule costs, to judge whether it is too strict.
+
+    There is a row per feed and rule: the trips that fail it, that fail it by a null, and that
+    dropping the rule would save.
+    """
     return losses.rule_failures(TripViews(spark, source_dir).invalid_trips)
 
 
 def rejected_trips(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the trips that validation drops, each with all the rules that it fails."""
+    """Keep the invalid trips in a table of their own, each with the rules that it breaks."""
     rejected = losses.with_failed_rules(TripViews(spark, source_dir).invalid_trips)
     return Warehouse.below(spark, out_dir).replace("rejected_trips", rejected)
 
 
 def unmatched_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show which unknown location ids keep valid trips out of the fact, and their revenue."""
+    """Find the ids that the zone lookup lacks, for which the fact silently loses valid trips.
+
+    There is a row per feed and id, with the trips and the revenue that are lost there.
+    """
     views = TripViews(spark, source_dir)
     return losses.unknown_locations(views.valid_rows, views.locations)
 
 
 def out_of_month_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how far each file's pick-ups stray from its month: late rows and wrong clocks."""
+    """Count each file's rows by how many months their pick-up lies from the file's own.
+
+    An offset of -1 is a late row and one of years a wrong clock. The spread tells how long a month
+    should be kept open.
+    """
     return files.month_offsets(TripViews(spark, source_dir).staged_rows)
 
 
@@ -50,19 +67,29 @@ def file_day_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_quality_tests(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the data tests on the staged feeds and store the results; a failure is only a warning."""
+    """Test the staged feeds for nulls, unknown codes and unknown zones, and store the outcome.
+
+    There is a row per feed and test. Some rows always fail, so a failure warns and stops nothing.
+    """
     views = TripViews(spark, source_dir)
     results = files.run_data_tests(views.staged_rows, views.locations)
     return Warehouse.below(spark, out_dir).replace("source_test_results", results)
 
 
 def total_amount_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure, by vendor and month, how often the billed total differs from a trip's charges."""
+    """Find the meters whose totals don't add up to their charges.
+
+    There is a row per feed, vendor and month, with the fact trips billed too high or too low.
+    """
     return billing.billing_gaps(TripViews(spark, source_dir).fact_trips)
 
 
 def reversed_charges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure revenue that stays in the fact because validation drops the reversal of it."""
+    """Show how much of the reported revenue was refunded.
+
+    A refund is a copy of the trip with a negative total. The rules drop the copy and keep the trip.
+    There is a row per feed and month, with the revenue that was taken back and the rest.
+    """
     views = TripViews(spark, source_dir)
     return billing.reversed_revenue(views.fact_trips, views.staged_rows)
 
@@ -73,13 +100,19 @@ def conflicting_trip_versions(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile every column of every file: exact null counts, and distinct values to within 5%."""
+    """Count the nulls and estimate the distinct values, to within 5%, of each file's columns.
+
+    A column that suddenly empties, or gains many values, gives away a change at the publisher.
+    """
     return files.profile_columns(TripViews(spark, source_dir).staged_rows)
 
 
 def approx_distinct_trips(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct trips per file and so far, to within 1%, from stored sketches."""
+    """Estimate, to within 1%, the distinct trips of each file and of its feed up to that file.
+
+    A small sketch per file is stored and the sketches are merged, so no trip is shuffled.
+    """
     summaries = files.sketch_trips(TripViews(spark, source_dir).staged_rows)
     return files.estimate_trips(Warehouse.below(spark, out_dir).replace("file_sketches", summaries))

@@ -21,7 +21,7 @@ CONCURRENT_JOBS = 8
 INPUT_BYTES_PER_PARTITION = 64 << 20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
-# No result depends on any of these settings. The first can only be made before Spark starts.
+# Settings that can only be made before Spark starts. No result depends on them or on `TUNING`.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes wide plans slow to build.

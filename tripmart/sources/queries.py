@@ -27,10 +27,10 @@ def land_monthly_files(
     years: Sequence[int] = EXPECTED_YEARS,
     months: Sequence[int] = EXPECTED_MONTHS,
 ) -> DataFrame:
-    """Land the feeds as one object per month and show which expected months are missing.
+    """Copy the feeds into the landing area, an object per month, and take stock of it.
 
-    Every row lands unchanged in the object of its `file_month`, expected or not. The result has
-    the rows read back from each object, and 0 for an expected object that didn't come.
+    Every row lands unchanged in the object of its `file_month`, expected or not. The result has the
+    rows read back from each object, so a month that is expected but never came shows as 0.
     """
     source, landing = open_source(spark, source_dir), LandingArea.below(spark, out_dir)
     landing.land(source.originals(feeds))
@@ -38,32 +38,43 @@ def land_monthly_files(
 
 
 def scan_yellow(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the yellow feed and expose all its files as one table of the declared schema."""
+    """Land the yellow feed and read it back as one typed table, knowing only its folder.
+
+    No row is lost or merged. The flag becomes a boolean, and `file_month` comes from the path.
+    """
     return _land_and_scan(open_source(spark, source_dir), LandingArea.below(spark, out_dir), YELLOW)
 
 
 def scan_green(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the green feed and expose all its files as one table, without undeclared columns."""
+    """Land the green feed and read it back as one typed table, knowing only its folder.
+
+    Like `scan_yellow`. Green files carry a congestion surcharge that the feed doesn't declare, and
+    it is left out.
+    """
     return _land_and_scan(open_source(spark, source_dir), LandingArea.below(spark, out_dir), GREEN)
 
 
 def load_zone_lookup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the zone lookup from CSV text and account for every line.
+    """Turn the CSV lines of the zone lookup into a table, and say what became of each line.
 
     A line's status is 'loaded', or the first reason to refuse it: 'bad_field_count', 'bad_id' or
-    'too_long'. The loaded lines, quotes stripped, become the table `taxi_zone_lookup`.
+    'too_long'. The loaded lines, quotes stripped, are stored as `taxi_zone_lookup`.
     """
     lines = open_source(spark, source_dir).zone_lines()
     return zones.load_zone_lines(Warehouse.below(spark, out_dir), lines)
 
 
 def typed_projection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type the JSON records of both feeds by their declared fields; unreadable values are null."""
+    """Give each JSON record typed columns, so that it can be used like a row of a feed.
+
+    What is missing or unreadable becomes null and spares the rest of the record; `cast_failures`
+    tells which nulls those are.
+    """
     return records.type_records(open_source(spark, source_dir).records())
 
 
 def cast_failures(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the JSON values that can't be read as their declared type, and the broken payloads.
+    """List every JSON value that typing turns into null, and every broken payload.
 
     The failing records go to the table `quarantined_records` with their payloads intact, so that
     they can be repaired and landed again.
@@ -75,12 +86,19 @@ def cast_failures(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catch renamed, missing, new and retyped fields in each object of JSON records."""
+    """Show where the publisher's JSON has moved away from what its feed declares.
+
+    A renamed field would otherwise just be null from then on. There is a row per landed object and
+    field name, with its status and how many of its values are numbers, text, null or other.
+    """
     return records.field_drift(open_source(spark, source_dir).records())
 
 
 def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Read each distinct timestamp text of the yellow archive; `parsed` is null if unreadable."""
+    """Show how each timestamp text of the yellow archive is read, before it is backfilled.
+
+    There is a row per distinct text, with its occurrences; `parsed` is null if it is unreadable.
+    """
     archive = open_source(spark, source_dir).archive(YELLOW)
     both_ends = F.array(*(field.column for field in YELLOW.fields if field.type == "timestamp_ntz"))
     texts = archive.select(F.explode(both_ends).alias("raw_text")).dropna()
@@ -90,7 +108,10 @@ def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_flag(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each spelling of the store-and-forward flag per table, and show how it is read."""
+    """Show how each spelling of the store-and-forward flag is read, and how common it is.
+
+    There is a row per source table and spelling; `parsed` is null for one that isn't accepted.
+    """
     source = open_source(spark, source_dir)
     tables = [(feed.name, rows) for feed, rows in source.originals()]
     tables.append(("yellow_archive", source.archive(YELLOW)))

@@ -35,21 +35,25 @@ def stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
 
 def stream_dedup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Remove repeated trips from the arriving feeds, however far apart the copies come."""
+    """Store each trip of the arriving files once, even if its copy comes years later."""
     return _caught_up(spark, source_dir, out_dir, Dedup).trips()
 
 
 def stream_dedup_bounded(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Remove repeats with two months of memory, and account for the rows of each file."""
+    """Store each arriving trip once at a fixed cost, by remembering just two months of them.
+
+    Rows dated outside that span are set aside. There is a row per file: the trips emitted for it,
+    the repeats dropped and the rows set aside.
+    """
     return _caught_up(spark, source_dir, out_dir, BoundedDedup).account()
 
 
 def stream_star_refresh(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the star schema current as files arrive, and return the fact after the last batch."""
+    """Publish a consistent star after every batch of files, and return the last fact."""
     locations = TripViews(spark, source_dir).locations
     return _caught_up(spark, source_dir, out_dir, StarRefresh, locations).warehouse.read(FACT_TABLE)
 
@@ -57,7 +61,7 @@ def stream_star_refresh(
 def stream_peak_hours(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the report of trips per hour of the day current as files arrive."""
+    """Add each batch's new fact trips to a stored `peak_hours` report, and return the report."""
     locations = TripViews(spark, source_dir).locations
     return _caught_up(spark, source_dir, out_dir, PeakHours, locations).report()
 
@@ -65,7 +69,10 @@ def stream_peak_hours(
 def stream_monthly_revenue(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Upsert monthly revenue as files arrive, so that late trips correct earlier months."""
+    """Add each batch's new fact trips to a stored `monthly_revenue` report, and return the report.
+
+    No month is ever closed, so a late trip corrects the row of its own pick-up.
+    """
     locations = TripViews(spark, source_dir).locations
     return _caught_up(spark, source_dir, out_dir, MonthlyRevenue, locations).report()
 
@@ -73,7 +80,7 @@ def stream_monthly_revenue(
 def stream_zone_hourly_demand(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Maintain pick-ups and revenue per zone and clock hour from the arriving feeds."""
+    """Add each batch's new fact trips to stored totals per zone and clock hour."""
     locations = TripViews(spark, source_dir).locations
     return _caught_up(spark, source_dir, out_dir, ZoneHourlyDemand, locations).report()
 
@@ -81,7 +88,10 @@ def stream_zone_hourly_demand(
 def stream_replaced_months(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily green totals while republished files take back what the old ones contributed."""
+    """Keep daily green totals right while whole monthly files are republished, in any order.
+
+    Only the highest delivery of each month counts, so a day's totals can shrink or disappear.
+    """
     out_dir, views = output_folder(spark, out_dir), TripViews(spark, source_dir)
     # All deliveries of a month lie side by side here, so this is not the landing area of the mart.
     inbox = LandingArea(spark, f"{out_dir}/inbox")
