@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.compare import assert_same_rows, specified, tuples
-from tests.rows import locations, staged, trip, write_source
+from tests.rows import locations, payload, staged, trip, write_source
 from tripmart.catalog import specification
 from tripmart.models.dimensions import DATE, LOCATION_TABLE
 from tripmart.models.fact import FACT_TABLE
@@ -17,6 +17,7 @@ from tripmart.plans.listings import audit_keys
 from tripmart.plans.merging import MERGED_TRIPS_TABLE
 from tripmart.plans.star import STAR_TABLES
 from tripmart.plans.trip_store import MAX_BROADCAST_ROWS, TripStore
+from tripmart.sources.feeds import YELLOW
 from tripmart.sources.published import open_source
 from tripmart.storage.files import Files
 
@@ -103,6 +104,26 @@ def test_appending_a_month_leaves_stored_rows_and_keys_alone(spark, warehouse):
     assert warehouse.release() == after
 
 
+def test_json_months_join_the_landed_ones(spark, tmp_path, out, landing):
+    june = [payload(YELLOW, row) for row in (trip("2024-06-01 12:00:00"), trip())]
+    records = [("raw/yellow_tripdata/2024/06", text) for text in (*june, None)]
+    source = write_source(tmp_path, [trip()], records=records)
+    landing.land(open_source(spark, source).originals())
+    account = queries.land_typed_records(spark, source, out)
+    columns = ("file_month", "raw_rows", "repeated_rows", "invalid_trips", "fact_trips")
+    assert tuples(account, *columns) == [("2024-01", 1, 0, 0, 1), ("2024-06", 3, 1, 1, 1)]
+
+
+def test_a_new_zone_admits_only_trips_whose_other_end_is_known(spark, tmp_path):
+    rows = [trip(), trip(dolocationid=77), trip(pulocationid=78, dolocationid=77)]
+    lines = ["header", "1,North,Renamed,Boro Zone", "77,North,New,Boro Zone"]
+    impact = queries.zone_edition_impact(spark, write_source(tmp_path, rows, zone_lines=lines))
+    assert tuples(impact) == [
+        (1, "updated", "Zone 1", "Renamed", 2, 1, 10.0),
+        (77, "inserted", None, "New", 1, 1, 10.0),
+    ]
+
+
 def test_applying_a_zone_edition_again_changes_nothing(spark, odd, out, warehouse):
     first = queries.upsert_zone_lookup(spark, odd, out)
     again = zone_editions.apply_edition(warehouse, open_source(spark, odd).zone_lines())

@@ -15,7 +15,7 @@ from tripmart.models.dimensions import TIME
 from tripmart.models.fact import build_fact
 from tripmart.models.views import TripViews
 from tripmart.plans.star import STAR_TABLES, VALID_TRIPS_TABLE
-from tripmart.session import MAX_SHUFFLE_PARTITIONS, shuffle_partitions
+from tripmart.session import MAX_SHUFFLE_PARTITIONS, shuffle_partitions, suggest
 from tripmart.sources import records
 
 
@@ -87,6 +87,12 @@ def test_payloads_are_parsed_once_and_not_shuffled(spark, sample, job):
     assert not plan_nodes(result, "Exchange")
 
 
+def test_tuning_yields_to_what_the_cluster_has_set(spark):
+    session, hint = spark.newSession(), "spark.sql.files.minPartitionNum"
+    suggest(session, {"spark.sql.shuffle.partitions": 999, hint: 3})
+    assert (session.conf.get("spark.sql.shuffle.partitions"), session.conf.get(hint)) == ("8", "3")
+
+
 def test_shuffles_are_sized_by_the_input():
     assert shuffle_partitions(10**6, cores=8) == 8
     assert shuffle_partitions(1 << 40, cores=4000) == 16_384

@@ -166,9 +166,12 @@ def _text(field: Field) -> str:
     value = f"fields.{field.spelling}"
     if field.type in _NUMBER_TYPES:
         return value
-    # A variant prints 1.0 as 1, which would pass for a flag or for epoch microseconds.
-    lost_fraction = f"string({value}) NOT LIKE '%.%' AND schema_of_variant({value}) LIKE 'DECIMAL%'"
-    return f"string({value}) || if({lost_fraction}, '.0', '')"
+    # A variant prints 1.0 as 1 and -0 as 0, which would pass for a flag or for epoch microseconds.
+    text, kind = f"string({value})", f"schema_of_variant({value})"
+    return rf"""CASE
+        WHEN {text} NOT LIKE '%.%' AND {kind} LIKE 'DECIMAL%' THEN {text} || '.0'
+        WHEN {text} = '0' AND payload RLIKE r'"{field.spelling}"\s*:\s*-0' THEN '-0'
+        ELSE {text} END"""
 
 
 def _failure(field_name: str, target: str, value: str) -> str:
