@@ -87,11 +87,13 @@ def test_copies_are_found_on_whichever_shelf_the_first_one_lies(spark, warehouse
 
 
 def test_appending_a_month_leaves_stored_rows_and_keys_alone(spark, warehouse):
-    rows = [trip(), trip(file_month="2024-02"), trip("2024-01-05 09:00:00", file_month="2024-02")]
-    january, february = incremental.monthly_loads(staged(spark, rows))
+    rows = [trip(), trip(file_month="2024-02", dolocationid=77)]
+    rows += [trip(file_month="2024-03"), trip("2024-01-05 09:00:00", file_month="2024-03")]
+    january, *later = incremental.monthly_loads(staged(spark, rows))
     incremental.append_to_star(warehouse, january, locations(spark))
     before = warehouse.release()
-    incremental.append_to_star(warehouse, february, locations(spark))
+    for load in later:
+        incremental.append_to_star(warehouse, load, locations(spark))
     after = warehouse.release()
 
     for name, table in before.tables.items():

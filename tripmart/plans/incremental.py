@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -69,8 +70,8 @@ def append_to_star(warehouse: Warehouse, load: MonthlyLoad, locations: DataFrame
         return warehouse.write(dimension.table, rows).appended_to(earlier)
 
     dimensions = fixed + in_parallel(warehouse.spark, extend, TRIP_DIMENSIONS)
-    keys_taken = warehouse.load(stored[FACT_TABLE]).count() if FACT_TABLE in stored else 0
-    new_facts = write_fact(warehouse, new_trips, dimensions, keys_taken + 1)
+    first_key = _last_trip_key(warehouse, stored.get(FACT_TABLE)) + 1
+    new_facts = write_fact(warehouse, new_trips, dimensions, first_key)
     grown = [table.appended_to(stored.get(table.name)) for table in (added, new_facts)]
     warehouse.publish(dimensions + grown)
 
@@ -91,3 +92,12 @@ def member_usage(warehouse: Warehouse) -> DataFrame:
         )
 
     return usage("date", DATE).union(usage("time", TIME))
+
+
+def _last_trip_key(warehouse: Warehouse, fact: Table | None) -> int:
+    """The highest key so far, which lies in the newest load that had a fact trip."""
+    for folder in reversed(fact.folders if fact else []):
+        rows = warehouse.load(replace(fact, folders=[folder]))
+        if last := rows.select(F.max("trip_key")).first()[0]:
+            return last
+    return 0

@@ -78,15 +78,17 @@ class BoundedDedup(StreamJob):
 
 def _newest_months(earlier: Table | None, arrived: Table) -> dict[str, int]:
     """The month of each feed's newest file, once it is sure that no file came out of order."""
-    before, now = (
-        sorted((file["taxi_type"], _month_number(file["file_month"])) for file in files)
-        for files in (earlier.partitions() if earlier else [], arrived.partitions())
-    )
-    newest = dict(before)
-    for taxi_type, month in now:
+    newest = dict(_files_in_order(earlier)) if earlier else {}
+    files = _files_in_order(arrived)
+    for taxi_type, month in files:
         if month < newest.get(taxi_type, month):
             raise ValueError(f"a {taxi_type} file came after that of a later month")
-    return newest | dict(now)
+    return newest | dict(files)
+
+
+def _files_in_order(table: Table) -> list[tuple[str, int]]:
+    files = table.partitions()
+    return sorted((file["taxi_type"], _month_number(file["file_month"])) for file in files)
 
 
 def _month_number(month: str) -> int:
