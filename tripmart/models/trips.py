@@ -27,14 +27,23 @@ TRIP_COLUMNS = (
     *STAGED_COLUMNS[_DURATION_PLACE:],
 )
 
-# What makes a trip the same trip. The duration follows from it and stays out of shuffles. The
-# pick-up comes first because an aggregation that spills sorts by a prefix of its first key.
-TRIP_IDENTITY = (
+ROUTE = ("pu_location_id", "do_location_id")
+
+# The pick-up comes first because an aggregation that spills sorts by a prefix of its first key.
+# The columns that hardly vary then lie side by side, where shuffle compression finds them.
+_VARIED_COLUMNS = (
     "pu_timestamp",
-    *(name for name in TRIP_COLUMNS if name not in ("pu_timestamp", "trip_duration_seconds")),
+    "do_timestamp",
+    "trip_distance_in_miles",
+    *ROUTE,
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
 )
 
-ROUTE = ("pu_location_id", "do_location_id")
+# What makes a trip the same trip. The duration follows from it and stays out of shuffles.
+TRIP_IDENTITY = tuple(dict.fromkeys([*_VARIED_COLUMNS, "taxi_type", *STAGED_COLUMNS]))
+
 KNOWN_ZONES = "known_zones"
 
 
