@@ -24,6 +24,9 @@ from tripmart.llm.buffers import slices, text_bytes
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+# `normalizer_spec { add_dummy_prefix: false }`. Appended to a protobuf, a field overrides its own.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
+
 _LINE_BYTES = 256
 _TEXTS_PER_CALL = 32
 _ID_LISTS = pa.list_(pa.int32())
@@ -135,7 +138,7 @@ def _from_model(content: bytes) -> Encoder:
     can_cut = only_marks_spaces and not any("▁" in piece.lstrip("▁") for piece in pieces)
     if can_cut:
         # The space that the model puts before a text must not come before each of its parts.
-        model.override_normalizer_spec(add_dummy_prefix=False)
+        model = SentencePieceProcessor(model_proto=content + _NO_DUMMY_PREFIX)
 
     def encode(parts: pa.Array) -> pa.ListArray:
         texts = parts.cast(pa.large_string()).to_pylist()
