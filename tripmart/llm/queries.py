@@ -30,6 +30,23 @@ QUERY_EVERY = 50
 NEIGHBOURS = 5
 REJECTED_CATEGORIES = ("toxic",)
 
+# What `page_archive` must list, in DuckDB's dialect.
+PAGE_ARCHIVE_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+),
+judged AS (
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS original,
+        payload_bytes >= 100 AND page_id > original AS is_revisit
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, original, NULL) AS refers_to
+FROM judged
+"""
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
