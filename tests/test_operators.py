@@ -1,4 +1,4 @@
-"""The general operators against brute force, on each of their paths."""
+"""The general operators against brute force."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from tripmart.operators import graphs
 from tripmart.operators.intervals import hourly_peak_overlap
 from tripmart.operators.numbering import MAX_BROADCAST_FILES, number_stored_rows, running_totals
 from tripmart.operators.quantiles import histogram_with_percentiles, sketched_quantiles
+from tripmart.operators.sifting import sift
 from tripmart.operators.upserts import add_totals, upsert_rows
 from tripmart.session import small_frame
 from tripmart.storage.scratch import materialize
@@ -41,6 +42,12 @@ def test_stored_rows_get_the_same_gapless_numbers_every_time(spark, limit):
     assert numbered == tuples(number_stored_rows(stored, "number", 11).repartition(3))
 
 
+def test_sifting_keeps_every_partner_and_the_exempt_rows(spark):
+    wanted, exempt = spark.range(0, 20_000, 7), F.col("id") < 10
+    kept = sift(spark.range(20_000), wanted, F.xxhash64("id"), unless=exempt)
+    assert tuples(kept) == [(at,) for at in range(20_000) if at % 7 == 0 or at < 10]
+
+
 def test_percentiles_are_exact_also_in_a_hot_group(spark):
     pick = random.Random(2)
     groups = {size: sorted(pick.choices(range(20), k=size)) for size in (1, 2, 9, 10, 11, 900)}
@@ -94,20 +101,18 @@ def test_totals_are_added_also_under_a_null_key(spark):
     assert tuples(add_totals(totals, increments, ["key"])) == [("a", 1), ("b", 4), (None, 10)]
 
 
-@pytest.mark.parametrize("limit", [graphs.MAX_ARRAY_LENGTH, 0])
-def test_visit_shares_solve_the_walk_with_dead_ends_and_loops(spark, limit):
+def test_visit_shares_solve_the_walk_with_dead_ends_and_loops(spark):
     nodes, edges = [-1, 2, 3, 4, 50], [(-1, 2, 3), (-1, 3, 1), (2, 2, 5), (2, -1, 1), (3, 4, 2)]
     frames = (
         small_frame(spark, [(node,) for node in nodes], "node bigint"),
         small_frame(spark, edges, EDGE_COLUMNS),
     )
-    shares = graphs.visit_shares(*frames, damping=0.4, tolerance=1e-4, max_array_length=limit)
-    assert dict(tuples(shares)) == pytest.approx(exact_visit_shares(nodes, edges, 0.4), abs=1e-4)
+    shares = graphs.visit_shares(*frames)
+    assert dict(tuples(shares)) == pytest.approx(exact_visit_shares(nodes, edges, 0.85), abs=1e-11)
 
 
-@pytest.mark.parametrize("limit", [graphs.MAX_ARRAY_LENGTH, 0])
-def test_shortest_paths_take_the_fewest_hops_among_the_fastest(spark, limit):
-    chain = [(node, node + 1, 1) for node in range(5)]
+def test_shortest_paths_take_the_fewest_hops_among_the_fastest(spark):
+    chain = [(node, node + 1, 1) for node in range(3 * graphs.PASSES_PER_ROUND)]
     edges = [*chain, (0, 2, 2), (0, 5, 9), (5, 0, 1), (3, 3, 1), (70, -80, 4)]
-    paths = graphs.shortest_paths(small_frame(spark, edges, EDGE_COLUMNS), limit)
+    paths = graphs.shortest_paths(small_frame(spark, edges, EDGE_COLUMNS))
     assert tuples(paths) == exact_paths(edges)

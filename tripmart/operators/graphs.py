@@ -1,34 +1,22 @@
 """Random-walk shares and shortest paths over edges given as `source`, `target` and `weight`.
 
-A graph that was aggregated from a large table is often tiny, and dozens of distributed passes over
-it would be all overhead. So both operators count the edges first. Up to a limit they iterate over
-arrays; beyond it they iterate with joins, writing each pass to the shared folder.
+Both iterate with joins, at any size. A pass is one join with the edges and one aggregation. Several
+passes make a round, after which the state is written to the shared folder and tested.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.storage.scratch import materialize
 
-# Three 8-byte arrays of this length take 12 MB.
-MAX_ARRAY_LENGTH = 500_000
-
-_EDGE_COLUMNS = ("source", "target", "weight")
+PASSES_PER_ROUND = 6
 
 
 def visit_shares(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_array_length: int = MAX_ARRAY_LENGTH,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """Each `node` with its long-run `share` of the visits of a random walk (PageRank).
 
@@ -36,111 +24,70 @@ def visit_shares(
     at a dead end, it jumps to any node. The errors of all shares add up to less than `tolerance`.
     Every edge must connect two of the nodes.
     """
-    # Each pass shrinks the error, which starts at 2 or less, by the factor `damping`.
-    passes = math.ceil(math.log(tolerance / 2, damping))
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.select("node", F.lit(0.0).alias("share"))
-    if max(node_count, edges.count()) <= max_array_length:
-        return _visit_shares_in_arrays(nodes, edges, damping, passes)
-    settled = tolerance * (1 - damping) / damping
-    return _visit_shares_by_joins(nodes, node_count, edges, damping, passes, settled)
-
-
-def shortest_paths(edges: DataFrame, max_array_length: int = MAX_ARRAY_LENGTH) -> DataFrame:
+    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
+    followed = edges.join(outflow, F.expr("source = node")).select(
+        "node", "target", (damping * F.col("weight") / F.col("outflow")).alias("chance")
+    )
+    # A node's move to itself carries nothing. It keeps the node in the state, with its dead end.
+    stays = nodes.join(outflow, "node", "left").selectExpr(
+        "node", "node AS target", "0D AS chance", "outflow IS NULL AS dead_end"
+    )
+    stored = materialize(followed.unionByName(stays, allowMissingColumns=True))
+    moves = broadcast_if_small(stored)
+
+    # Whatever amount jumps to each node, the passes converge to a multiple of the shares, and each
+    # shrinks the error by `damping`. So a round's change bounds the error that is left.
+    shrinkage = damping**PASSES_PER_ROUND
+    settled = tolerance * (1 - shrinkage) / (2 * shrinkage)
+    state = stored.dropna(subset="dead_end").selectExpr(
+        "node", "dead_end", "1D AS visits", "0D AS earlier"
+    )
+    while True:
+        total, jump, change = state.select(
+            F.sum("visits"),
+            F.avg(F.col("visits") * F.when(F.col("dead_end"), 1).otherwise(1 - damping)),
+            F.sum(F.abs(F.col("visits") - F.col("earlier"))),
+        ).first()
+        if total is None or change <= settled * total:
+            return state.select("node", (F.col("visits") / total).alias("share"))
+        state = state.withColumn("earlier", F.col("visits"))
+        for _ in range(PASSES_PER_ROUND):
+            state = _walked(state, moves, jump)
+        state = materialize(state)
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """For all connected pairs of different nodes: the least `weight`, and the fewest `hops` for it.
 
-    Nodes and weights are bigints, the weights positive, with one edge per pair at most.
+    Nodes and weights are bigints, the weights positive, with one edge per pair at most. A round
+    extends only the paths that the last pass of the round before has improved.
     """
-    if edges.count() <= max_array_length:
-        return _shortest_paths_in_arrays(edges)
-    return _shortest_paths_by_joins(edges)
+    best = edges.where("source != target").selectExpr("source", "target", "weight", "1 AS hops")
+    stays = best.selectExpr("target AS source", "target", "0L", "0").distinct()
+    steps = materialize(best.union(stays).toDF("target", "next", "next_weight", "next_hops"))
+    frontier, hops = best, 1
+    while not frontier.isEmpty():
+        for _ in range(PASSES_PER_ROUND):
+            frontier = _best_per_pair(
+                frontier.join(broadcast_if_small(steps), "target")
+                .where("source != next")
+                .selectExpr("source", "next", "weight + next_weight", "hops + next_hops")
+                .toDF(*best.columns)
+            )
+        best, hops = materialize(_best_per_pair(best.union(frontier))), hops + PASSES_PER_ROUND
+        frontier = best.where(F.col("hops") == hops)
+    return best
 
 
-def _edge_arrays(edges: DataFrame) -> list[np.ndarray]:
-    table = edges.select(*_EDGE_COLUMNS).toArrow()
-    ordered = table.sort_by([("source", "ascending"), ("target", "ascending")])
-    return [column.to_numpy() for column in ordered.columns]
+def _walked(state: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    moved = state.drop("dead_end").join(moves, "node")
+    return moved.groupBy(F.col("target").alias("node")).agg(
+        F.max("dead_end").alias("dead_end"),
+        (F.expr("sum(visits * chance)") + jump).alias("visits"),
+        F.expr("max(earlier) FILTER (WHERE dead_end IS NOT NULL)").alias("earlier"),
+    )
 
 
-def _visit_shares_in_arrays(
-    nodes: DataFrame, edges: DataFrame, damping: float, passes: int
-) -> DataFrame:
-    ids = np.sort(nodes.select("node").toArrow().column(0).to_numpy())
-    source_ids, target_ids, weight = _edge_arrays(edges)
-    source, target = np.searchsorted(ids, source_ids), np.searchsorted(ids, target_ids)
-    chance = damping * weight / np.bincount(source, weight, len(ids))[source]
-    shares = np.full(len(ids), 1 / len(ids))
-    for _ in range(passes):
-        inflow = np.bincount(target, shares[source] * chance, len(ids))
-        shares = inflow + (1 - inflow.sum()) / len(ids)
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "share": shares}))
-
-
-def _visit_shares_by_joins(
-    nodes: DataFrame, node_count: int, edges: DataFrame, damping: float, passes: int, settled: float
-) -> DataFrame:
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    chance = damping * F.col("weight") / F.col("outflow")
-    moves = materialize(edges.join(outflow, "source").withColumn("chance", chance))
-    shares = nodes.select("node", F.lit(1 / node_count).alias("share"))
-    for _ in range(passes):
-        inflows = (
-            moves.join(shares.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("chance")).alias("inflow"))
-        )
-        step = materialize(shares.join(inflows, "node", "left").fillna(0.0, ["inflow"]))
-        share = F.col("inflow") + (1 - step.select(F.sum("inflow")).first()[0]) / node_count
-        shares = step.select("node", share.alias("share"))
-        if step.select(F.sum(F.abs(share - F.col("share")))).first()[0] < settled:
-            break
-    return shares
-
-
-def _shortest_paths_in_arrays(edges: DataFrame) -> DataFrame:
-    """Broadcast the edges and spread the origins over the tasks, which run Bellman-Ford."""
-    spark = edges.sparkSession
-    source_ids, target_ids, weights = _edge_arrays(edges)
-    node_ids = np.union1d(source_ids, target_ids)
-    ends = np.searchsorted(node_ids, source_ids), np.searchsorted(node_ids, target_ids)
-    graph = spark.sparkContext.broadcast((node_ids, *ends, weights))
-
-    # Nested, so that it is shipped whole and executors need not have this package installed.
-    def paths_from(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, source, target, weight = graph.value
-        for origin in (index for batch in batches for index in batch.column(0).to_pylist()):
-            best, hops = np.full(len(ids), np.iinfo(np.int64).max), np.zeros(len(ids), np.int32)
-            best[origin] = 0
-            improved, hop = best == 0, 0
-            while improved.any():
-                live, before, hop = improved[source], best.copy(), hop + 1
-                np.minimum.at(best, target[live], before[source[live]] + weight[live])
-                improved = best < before
-                hops[improved] = hop
-            reached = np.flatnonzero(hops)
-            origins = np.full(len(reached), ids[origin])
-            columns = [origins, ids[reached], best[reached], hops[reached]]
-            yield pa.record_batch(columns, names=["source", "target", "weight", "hops"])
-
-    schema = "source bigint, target bigint, weight bigint, hops int"
-    return spark.range(len(node_ids)).mapInArrow(paths_from, schema)
-
-
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend, by one edge at a time, only the paths that the last pass improved."""
-    onward = edges.selectExpr("source AS target", "target AS next", "weight AS next_weight")
-    best = frontier = edges.where("source != target").select(*_EDGE_COLUMNS, F.lit(1).alias("hops"))
-    hops = 1
-    while not frontier.isEmpty():
-        hops += 1
-        longer = (
-            frontier.join(onward, "target")
-            .where("source != next")
-            .selectExpr("source", "next", "weight + next_weight", "hops + 1")
-        )
-        shortest = F.min(F.struct("weight", "hops")).alias("path")
-        paths = best.union(longer).groupBy("source", "target").agg(shortest)
-        best = materialize(paths.select("source", "target", "path.*"))
-        frontier = best.where(F.col("hops") == hops)
-    return best
+def _best_per_pair(paths: DataFrame) -> DataFrame:
+    shortest = F.min(F.struct("weight", "hops")).alias("path")
+    return paths.groupBy("source", "target").agg(shortest).select("source", "target", "path.*")
