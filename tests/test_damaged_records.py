@@ -16,7 +16,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from tests.compare import tuples
 from tests.odd_rows import FLAG_TEXTS, JSON_VALUES, TIMESTAMP_TEXTS
 from tests.rows import write_source
-from tripmart.sources.queries import typed_projection
+from tripmart.sources.queries import cast_failures, schema_drift_report, typed_projection
 
 NUMBER = re.compile(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", re.ASCII)
 CLOCK = re.compile(r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?", re.ASCII)
@@ -84,3 +84,43 @@ def test_typing_agrees_with_a_strict_reading(spark, tmp_path):
     rows = tuples(typed_projection(spark, source), "record_id", *columns)
     wrong = {p: (row[1:], typed(p)) for p, row in zip(payloads, rows) if row[1:] != typed(p)}
     assert len(rows) == len(payloads) and not wrong
+
+
+def test_damage_inside_nested_values_breaks_exactly_the_invalid_payloads(spark, tmp_path):
+    pick, payloads = random.Random(9), []
+    for _ in range(5000):
+        tokens = '[ 1 , { "a" : [ ] , "]" : { } } , null , [ -2.5e3 , "\\"" ] ]'.split()
+        for _ in range(pick.randrange(3)):
+            tokens[pick.randrange(len(tokens))] = pick.choice(["", "01", "tru", *tokens])
+        payloads.append(f'{{"other": {"".join(tokens)}, "Vendor\\u0049D": 2}}{pick.choice("  }")}')
+    source = write_source(tmp_path, records=[("raw/green_tripdata/2024/06", p) for p in payloads])
+    rows = tuples(typed_projection(spark, source), "record_id", "vendorid")
+    assert [vendor for _, vendor in rows] == [typed(payload)[0] for payload in payloads]
+
+
+def test_no_value_is_too_long_or_too_deep_for_the_rest_of_its_record(spark, tmp_path):
+    rare_fields = [
+        '"passenger_count":' + "7" * 1001,
+        '"deep":' + "[" * 5000 + "]" * 5000,
+        '"twice":{"a":1,"a":2}',
+        '"PULocationID":9007199254740993e0',
+    ]
+    payloads = ['{"VendorID":1,"fare_amount":9.5,' + field + "}" for field in rare_fields]
+    source = write_source(tmp_path, records=[("raw/green_tripdata/2024/06", p) for p in payloads])
+    columns = ("vendorid", "fare_amount", "passenger_count", "pulocationid")
+    assert tuples(typed_projection(spark, source), *columns) == [
+        (1, 9.5, None, 9007199254740993),
+        *[(1, 9.5, None, None)] * 3,
+    ]
+    failures = tuples(cast_failures(spark, source), "record_id", "field_name", "target")
+    assert failures == [(0, "passenger_count", "int")]
+    drift = schema_drift_report(spark, source).drop("object_key")
+    assert tuples(drift.where("status != 'missing' OR field_name = 'extra'")) == [
+        ("PULocationID", "declared", 1, 0, 0, 0),
+        ("VendorID", "declared", 4, 0, 0, 0),
+        ("deep", "undeclared", 0, 0, 0, 1),
+        ("extra", "missing", 0, 0, 0, 0),
+        ("fare_amount", "declared", 4, 0, 0, 0),
+        ("passenger_count", "declared", 1, 0, 0, 0),
+        ("twice", "undeclared", 0, 0, 0, 1),
+    ]

@@ -1,7 +1,7 @@
 """Trips that were landed as JSON text: typing them, and finding what doesn't fit.
 
 A record has a `record_id`, the `object_key` that tells its feed and month, and a `payload`. Field
-names match in exact case. Each job parses a payload once, in the JVM, as a variant.
+names match in exact case. Each job splits a payload once, in the JVM, and reads values by their text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.reading import WHOLE_TYPES, read_text
+from tripmart.functions.json_text import kind_of, scalar_text, top_level
+from tripmart.functions.reading import read_text
 from tripmart.sources.feeds import FEEDS, Feed, FeedRows, Field
 
 VALUE_KINDS = ("number", "string", "null", "other")
@@ -21,8 +22,6 @@ VALUE_KINDS = ("number", "string", "null", "other")
 # Typed records keep the feeds' column names, except for the timestamps, which the feeds share.
 _SHARED_NAMES = {"pu_timestamp": "pickup_datetime", "do_timestamp": "dropoff_datetime"}
 
-_NUMBER_TYPES = (*WHOLE_TYPES, "double")
-
 # The field behind a typed column, by the taxi type of each feed that declares one.
 Declarations = Mapping[str, Field]
 
@@ -37,8 +36,7 @@ def type_records(records: DataFrame, *keep: Column | str) -> DataFrame:
     # The fields of a type are read as one array. Twenty separate conversions would make the
     # generated method too long for the JVM to compile.
     def read_all(kind: str, columns: Mapping[str, Declarations]) -> Column:
-        texts = F.array(*(_by_feed(fields, _text) for fields in columns.values()))
-        return F.transform(texts, lambda text: read_text(text, kind))
+        return F.transform(_texts(columns), lambda text: read_text(text, kind))
 
     by_type = _columns_by_type()
     values = {f"{kind}_values": read_all(kind, columns) for kind, columns in by_type.items()}
@@ -48,7 +46,7 @@ def type_records(records: DataFrame, *keep: Column | str) -> DataFrame:
         for position, name in enumerate(columns)
     }
     in_order = dict.fromkeys(_typed_name(field) for feed in FEEDS for field in feed.fields)
-    rows = _parsed(records, _declared_struct()).withColumns(values)
+    rows = _parsed(records).withColumns(values)
     return rows.select("record_id", "taxi_type", *(typed[name] for name in in_order), *keep)
 
 
@@ -74,20 +72,19 @@ def failing_records(records: DataFrame) -> DataFrame:
     itself if it isn't one complete JSON object. Nothing is shuffled.
     """
 
-    def entry(field: Field) -> str:
-        return _failure(field.spelling, field.type.removesuffix("_ntz"), _text(field))
-
     def unreadable(kind: str, columns: Mapping[str, Declarations]) -> Column:
-        entries = F.array(*(_by_feed(fields, entry) for fields in columns.values()))
+        spellings = F.array(*(_by_feed(fields, _spelling) for fields in columns.values()))
+        target = kind.removesuffix("_ntz")
+        entries = F.zip_with(spellings, _texts(columns), lambda name, text: _failure(name, target, text))
         present = F.filter(entries, lambda each: each["raw_value"].isNotNull())
         return F.filter(present, lambda each: read_text(each["raw_value"], kind).isNull())
 
     of_fields = F.concat(*(unreadable(*group) for group in _columns_by_type().items()))
-    of_payload = F.array(F.expr(_failure("payload", "object", "payload")))
-    failures = F.when(F.isnull("fields"), of_payload).otherwise(of_fields)
+    of_payload = F.array(_failure(F.lit("payload"), "object", F.col("payload")))
+    failures = F.when(F.isnull("members"), of_payload).otherwise(of_fields)
     # A `where` would be pushed below the parse, and repeat it for every field that it mentions.
     if_any = F.explode(F.filter(F.array(failures), lambda found: F.size(found) > 0))
-    return _parsed(records, _declared_struct()).select(*records.columns, if_any.alias("failures"))
+    return _parsed(records).select(*records.columns, if_any.alias("failures"))
 
 
 def field_drift(records: DataFrame) -> DataFrame:
@@ -99,9 +96,8 @@ def field_drift(records: DataFrame) -> DataFrame:
     keys = ("object_key", "taxi_type")
     declared = _by_feed({feed.taxi_type: feed for feed in FEEDS}, _spellings)
     seen = (
-        _parsed(records, "map<string, variant>")
-        .select(*keys, F.explode_outer("fields").alias("field_name", "value"))
-        .select(*keys, "field_name", _kind(F.col("value")).alias("kind"))
+        _parsed(records)
+        .select(*keys, F.inline_outer(F.transform("names", _name_and_kind)))
     )
     objects = records.select("object_key").distinct().withColumn("taxi_type", _taxi_type())
     expected = objects.select(*keys, F.explode(declared).alias("field_name"))
@@ -126,21 +122,11 @@ def _typed_name(field: Field) -> str:
     return _SHARED_NAMES.get(field.staged_name, field.column)
 
 
-def _parsed(records: DataFrame, shape: str) -> DataFrame:
-    """Add `taxi_type` and `fields`: the payload's top level as a struct or map, null if broken.
-
-    Spark's JSON parsers stop after the first value and overlook what trails it. So the payload is
-    parsed as the first element of an array whose second is the payload's hash: the hash comes
-    back in that place only if the payload is exactly one value.
-    """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    return records.withColumn("sealed", F.try_parse_json(sealed)).select(
-        *records.columns,
-        _taxi_type().alias("taxi_type"),
-        F.when(is_whole, F.try_variant_get("sealed", "$[0]", shape)).alias("fields"),
-    )
+def _parsed(records: DataFrame) -> DataFrame:
+    """Add `taxi_type`, the payload's `members` as `top_level` gives them, and their `names`."""
+    names = F.transform(F.filter("members", lambda _, place: place % 2 == 0), scalar_text)
+    split = records.withColumns({"taxi_type": _taxi_type(), "members": top_level(F.col("payload"))})
+    return split.withColumn("names", names)
 
 
 def _columns_by_type() -> dict[str, dict[str, Declarations]]:
@@ -151,31 +137,28 @@ def _columns_by_type() -> dict[str, dict[str, Declarations]]:
     return columns
 
 
-def _declared_struct() -> str:
-    """Every feed's declared fields: numbers as their text, the others still as variants."""
-    types = {
-        field.spelling: "string" if field.type in _NUMBER_TYPES else "variant"
-        for feed in FEEDS
-        for field in feed.fields
-    }
-    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+def _texts(columns: Mapping[str, Declarations]) -> Column:
+    """The text of each column's field in a parsed record; null if it is missing or a JSON null."""
+
+    def written(field: Field) -> str:
+        return f"get(members, int(2 * array_position(names, {_spelling(field)}) - 1))"
 
+    values = F.array(*(_by_feed(fields, written) for fields in columns.values()))
+    return F.transform(values, scalar_text)
 
-def _text(field: Field) -> str:
-    """SQL for a declared field's value as text; a JSON null is null."""
-    value = f"fields.{field.spelling}"
-    if field.type in _NUMBER_TYPES:
-        return value
-    # A variant prints 1.0 as 1 and -0 as 0, which would pass for a flag or for epoch microseconds.
-    text, kind = f"string({value})", f"schema_of_variant({value})"
-    return rf"""CASE
-        WHEN {text} NOT LIKE '%.%' AND {kind} LIKE 'DECIMAL%' THEN {text} || '.0'
-        WHEN {text} = '0' AND payload RLIKE r'"{field.spelling}"\s*:\s*-0' THEN '-0'
-        ELSE {text} END"""
 
+def _name_and_kind(name: Column, place: Column) -> Column:
+    return F.struct(name.alias("field_name"), kind_of(F.get("members", 2 * place + 1)).alias("kind"))
 
-def _failure(field_name: str, target: str, value: str) -> str:
-    return f"struct('{field_name}' AS field_name, '{target}' AS target, {value} AS raw_value)"
+
+def _failure(field_name: Column, target: str, value: Column) -> Column:
+    return F.struct(
+        field_name.alias("field_name"), F.lit(target).alias("target"), value.alias("raw_value")
+    )
+
+
+def _spelling(field: Field) -> str:
+    return repr(field.spelling)
 
 
 def _spellings(feed: Feed) -> str:
@@ -188,16 +171,6 @@ def _by_feed(choices: Mapping[str, Feed | Field], sql: Callable[..., str]) -> Co
     return F.expr(f"CASE taxi_type {' '.join(cases)} END")
 
 
-def _kind(value: Column) -> Column:
-    variant_type = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return (
-        F.when(variant_type.isin("BIGINT", "DECIMAL", "DOUBLE"), "number")
-        .when(variant_type == "STRING", "string")
-        .when(variant_type == "VOID", "null")
-        .otherwise("other")
-    )
-
-
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
