@@ -147,3 +147,21 @@ def test_planted_meter_errors_are_the_only_anomalies(spark, tmp_path):
     errors = [ride(2, 2, vendorid=2, fare_amount=63.0), ride(20, 3, vendorid=2, total_amount=11.0)]
     scored = queries.trip_anomaly_scores(spark, write_source(tmp_path, sound + errors))
     assert tuples(scored.where("is_anomaly"), "vendor_id", "cause") == [(2, "fare"), (2, "total")]
+
+
+def test_distance_and_duration_errors_are_found_on_a_rare_route(spark, tmp_path):
+    pick = random.Random(6)
+
+    def ride(zone: int, miles: float, odometer: float = 1, clock: float = 1) -> dict:
+        miles *= pick.uniform(0.9, 1.1)
+        measured = {"seconds": clock * 240 * miles, "trip_distance": odometer * miles}
+        charged = {"fare_amount": 3 + 3 * miles, "total_amount": 5 + 3 * miles}
+        return trip(dolocationid=zone, vendorid=1 + (odometer != clock), **measured, **charged)
+
+    sound = [ride(2, 2) for _ in range(100)] + [ride(zone, 2.4) for zone in (3, 3, 3, 4, 4, 4)]
+    errors = [ride(3, 2.4, odometer=10), ride(4, 2.4, clock=10)]
+    scored = queries.trip_anomaly_scores(spark, write_source(tmp_path, sound + errors))
+    found = scored.where("is_anomaly").selectExpr(
+        "vendor_id", "do_location_id", "route_weight", "distance_score > 6", "duration_score > 6"
+    )
+    assert tuples(found) == [(2, 3, 0.75, True, False), (2, 4, 0.75, False, True)]

@@ -1,12 +1,14 @@
 """Scoring how implausible a valid trip is, to catch meter errors that fixed rules let through.
 
 Errors are multiples, such as a lost decimal point or a meter left running, so measures are compared
-as logarithms. The median of the trip's route and tariff is taken off first. What remains is set
+as logarithms. What is usual for the trip's route and tariff is taken off first. What remains is set
 against the other trips of that hour, in robust standard deviations. Medians and quartiles keep the
 errors themselves from shifting what counts as usual.
 
-A trip on a rare route or in an unknown zone has no median to take off. It is set against all such
-trips of its hour, which vary far more, so it takes a gross error for it to stand out.
+One formula serves busy and rare routes. A trip is one of the n from which its route's median is
+taken, so that median weighs (n - 1) / n, and the median of the pick-up zone stands in for the trip
+itself. The spread widens by the same share, from that of the hour towards that of the zone. All
+unknown zones count as one, and have no routes.
 """
 
 from __future__ import annotations
@@ -17,13 +19,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.trips import ROUTE, in_known_zones
+from tripmart.models.trips import ROUTE, in_known_zones, is_known
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.quantiles import histogram_with_percentiles
+from tripmart.session import in_parallel
 from tripmart.storage.scratch import materialize
 
 ANOMALY_THRESHOLD = 6.0
-MIN_ROUTE_TRIPS = 8
 
 # Where trips hardly vary, as at a flat fare, a difference of 5% still counts as usual.
 MIN_SPREAD = 0.05
@@ -49,7 +51,7 @@ _MEASURED_COLUMNS = {
 }
 _MEASURES = (*_MEASURED_COLUMNS, "speed")
 _ROUTE_PEERS = [*ROUTE, "ratecode_id"]
-_HOUR_PEERS = ["has_route_norm", "hour"]
+_QUARTILES = {"low": 25, "middle": 50, "high": 75}
 
 # Logarithms are counted in bins of 4%, of which all doubles together fill fewer than 40,000.
 _BIN_WIDTH = 0.04
@@ -59,23 +61,29 @@ _QUARTILE_GAP_OF_A_NORMAL = 1.349
 def score_trips(valid_trips: DataFrame, locations: DataFrame) -> DataFrame:
     """Every trip with a signed score per measure, the largest as `anomaly_score`, and its cause.
 
-    The norms have a row per route and tariff, which the lookup bounds, and two per hour. The trips
-    are stored once and only scanned after that.
+    The norms have a row per route or zone and tariff, which the lookup bounds, and one per hour. The
+    trips are stored once and only scanned after that.
     """
-    trips = materialize(valid_trips.select(*SCORED_COLUMNS)).withColumns(_log_measures())
-
-    routes = _norms(in_known_zones(trips, locations), _ROUTE_PEERS, {"usual": 50})
-    route_norms = materialize(routes.where(F.col("peers") >= MIN_ROUTE_TRIPS))
-    residuals = trips.join(broadcast_if_small(route_norms), _ROUTE_PEERS, "left").select(
-        *SCORED_COLUMNS,
-        F.col("peers").isNotNull().alias("has_route_norm"),
-        F.hour("pu_timestamp").alias("hour"),
-        *((F.col(name) - F.zeroifnull(f"usual_{name}")).alias(name) for name in _MEASURES),
+    known_zone = F.when(is_known("pu_location_id", locations), F.col("pu_location_id"))
+    zone = F.struct(known_zone.alias("location_key"), "ratecode_id")
+    stored = materialize(valid_trips.select(*SCORED_COLUMNS, zone.alias("zone")))
+    trips = stored.withColumns(_log_measures())
+
+    zone_quartiles = {f"zone_{name}": percent for name, percent in _QUARTILES.items()}
+    routes = _norms(in_known_zones(trips, locations), _ROUTE_PEERS, {"route": 50})
+    zones = _norms(trips, ["zone"], zone_quartiles).drop("peers")
+    routes, zones = in_parallel(trips.sparkSession, materialize, [routes, zones])
+    residuals = (
+        trips.join(broadcast_if_small(zones), "zone")
+        .join(broadcast_if_small(routes), _ROUTE_PEERS, "left")
+        .withColumn("hour", F.hour("pu_timestamp"))
+        .withColumn("route_weight", 1 - 1 / F.coalesce("peers", F.lit(1)))
+        .withColumns({name: F.col(name) - _usual(name) for name in _MEASURES})
     )
 
-    hour_norms = _norms(residuals, _HOUR_PEERS, {"low": 25, "middle": 50, "high": 75})
-    scored = residuals.join(F.broadcast(hour_norms), _HOUR_PEERS).select(
-        *SCORED_COLUMNS, "has_route_norm", *map(_score, _MEASURES)
+    hours = _norms(residuals, ["hour"], _QUARTILES).drop("peers")
+    scored = residuals.join(F.broadcast(hours), "hour").select(
+        *SCORED_COLUMNS, "route_weight", *map(_score, _MEASURES)
     )
 
     sizes = {name: F.abs(f"{name}_score") for name in _MEASURES}
@@ -112,7 +120,17 @@ def _norms(rows: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) ->
     )
 
 
+def _usual(name: str) -> Column:
+    zone = F.col(f"zone_middle_{name}")
+    return zone + F.col("route_weight") * F.zeroifnull(F.col(f"route_{name}") - zone)
+
+
+def _variance(name: str, prefix: str = "") -> Column:
+    gap = F.col(f"{prefix}high_{name}") - F.col(f"{prefix}low_{name}")
+    return F.greatest(gap / _QUARTILE_GAP_OF_A_NORMAL, F.lit(MIN_SPREAD)) ** 2
+
+
 def _score(name: str) -> Column:
-    low, middle, high = (F.col(f"{quartile}_{name}") for quartile in ("low", "middle", "high"))
-    spread = F.greatest((high - low) / _QUARTILE_GAP_OF_A_NORMAL, F.lit(MIN_SPREAD))
-    return ((F.col(name) - middle) / spread).alias(f"{name}_score")
+    between_routes = F.greatest(_variance(name, "zone_") - _variance(name), F.lit(0))
+    spread = F.sqrt(_variance(name) + (1 - F.col("route_weight")) ** 2 * between_routes)
+    return ((F.col(name) - F.col(f"middle_{name}")) / spread).alias(f"{name}_score")

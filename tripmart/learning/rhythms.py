@@ -64,6 +64,8 @@ def _assign(zones: DataFrame, clusters: int) -> DataFrame:
     )
     for seed in range(_MAX_STARTS):
         model = search.setSeed(seed).fit(zones)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means didn't settle in {_MAX_ITERATIONS} iterations")
         if all(model.summary.clusterSizes):
             return model.transform(zones)
     raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")
