@@ -11,7 +11,7 @@ from tripmart.quality import queries
 
 def test_a_file_that_breaks_off_or_repeats_a_day_is_noticed(spark, tmp_path):
     rows_per_day = dict.fromkeys(range(1, 28), 10) | {5: 20, 28: 3}
-    rows = [trip(f"2024-02-{day:02d} 10:00") for day, n in rows_per_day.items() for _ in range(n)]
+    rows = [trip(f"2024-02-{day:02d}", at) for day, n in rows_per_day.items() for at in range(n)]
     coverage = queries.file_day_coverage(spark, write_source(tmp_path, rows))
     assert tuples(coverage.where("status != 'usual'"), "pickup_date", "usual_rows", "status") == [
         (date(2024, 2, 5), 10, "heavy"),
@@ -20,6 +20,21 @@ def test_a_file_that_breaks_off_or_repeats_a_day_is_noticed(spark, tmp_path):
     ]
 
 
+def test_a_file_that_was_sent_double_is_noticed_with_or_without_neighbours(spark, tmp_path):
+    def month(number: int, days: int) -> list[dict]:
+        return [trip(f"2024-0{number}-{1 + at % days:02d}", at) for at in range(3 * days)]
+
+    doubled = month(2, 29) * 2
+    source = write_source(tmp_path, month(1, 31) + doubled + month(3, 31), green=doubled)
+    statuses = queries.file_day_coverage(spark, source).groupBy("taxi_type", "file_month", "status")
+    assert tuples(statuses.count()) == [
+        ("green", "2024-02", "doubled", 29),
+        ("yellow", "2024-01", "usual", 31),
+        ("yellow", "2024-02", "heavy", 29),
+        ("yellow", "2024-03", "usual", 31),
+    ]
+
+
 def test_files_of_a_repeated_trip_are_counted_across_years(spark, tmp_path):
     rows = [trip(file_month=month) for month in ("2018-09", "2024-01", "2024-01", "2024-02")]
     repeated = queries.duplicate_trips(spark, write_source(tmp_path, [*rows, trip(extra=1.0)]))

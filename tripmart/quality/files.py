@@ -20,6 +20,9 @@ REQUIRED_COLUMNS = ("vendor_id", "pu_timestamp", "do_timestamp", *ROUTE, "total_
 THIN_DAY = 0.5
 HEAVY_DAY = 1.5
 
+# Files this many months apart are still of one season.
+NEIGHBOUR_MONTHS = 2
+
 # A sketch of 2^k registers has a standard error of 1.04 / sqrt(2^k): 0.8% and 0.2% here.
 COLUMN_SKETCH_BITS = 14
 TRIP_SKETCH_BITS = 18
@@ -39,24 +42,35 @@ def month_offsets(staged_rows: DataFrame) -> DataFrame:
 def day_coverage(staged_rows: DataFrame) -> DataFrame:
     """Per file and day of its month: the rows picked up then, and whether that is usual.
 
-    What is usual is the median of the file's days that have the same weekday and any rows at all,
-    so a file that breaks off early still knows what its later days should have held.
+    What is usual is the median of the days that have the same weekday and any rows at all, in the
+    file and its feed's neighbouring ones. So a file that breaks off early, or is thin or heavy as a
+    whole, is set against what it should have held. A day with far more rows than distinct trips
+    is 'doubled', even if every file is.
     """
-    counts = staged_rows.groupBy(*FILE, F.to_date("pu_timestamp").alias("day")).count()
+    day = F.to_date("pu_timestamp").alias("day")
+    tallies = F.struct(F.count("*").alias("rows"), F.count_distinct(_trip_hash()).alias("trips"))
+    counts = staged_rows.groupBy(*FILE, day).agg(tallies.alias("held"))
     first = month_start("file_month")
-    own_day = F.when(month_start("day") == first, F.struct("day", "count"))
+    own_day = F.when(month_start("day") == first, F.struct("day", "held"))
     files = counts.groupBy(*FILE).agg(F.collect_list(own_day).alias("days"))
     calendar = files.withColumn("pickup_date", F.explode(F.sequence(first, F.last_day(first))))
-    rows = F.try_element_at(F.map_from_entries("days"), "pickup_date")
-    usual = F.median(rows).over(Window.partitionBy(*FILE, F.weekday("pickup_date")))
+    held = F.try_element_at(F.map_from_entries("days"), "pickup_date")
+    rows, trips = held["rows"], held["trips"]
+    season = (
+        Window.partitionBy("taxi_type", F.weekday("pickup_date"))
+        .orderBy(12 * F.year(first) + F.month(first))
+        .rangeBetween(-NEIGHBOUR_MONTHS, NEIGHBOUR_MONTHS)
+    )
+    usual = F.percentile(rows, 0.5).over(season)
     status = (
         F.when(rows.isNull(), "missing")
         .when(rows < THIN_DAY * usual, "thin")
         .when(rows > HEAVY_DAY * usual, "heavy")
+        .when(rows > HEAVY_DAY * trips, "doubled")
         .otherwise("usual")
     )
-    columns = {"row_count": F.zeroifnull(rows), "usual_rows": usual, "status": status}
-    return calendar.withColumns(columns).drop("days")
+    sizes = {"row_count": F.zeroifnull(rows), "distinct_trips": F.zeroifnull(trips)}
+    return calendar.withColumns({**sizes, "usual_rows": usual, "status": status}).drop("days")
 
 
 def run_data_tests(staged_rows: DataFrame, locations: DataFrame) -> DataFrame:
@@ -111,11 +125,8 @@ def profile_columns(staged_rows: DataFrame) -> DataFrame:
 
 def sketch_trips(staged_rows: DataFrame) -> DataFrame:
     """One summary per file: its rows and a mergeable sketch, 256 KB at most, of its trips."""
-    # The hash skips nulls, so without the markers (1, null) and (null, 1) would be one trip.
-    trip = F.xxhash64(*STAGED_COLUMNS, *map(F.isnull, STAGED_COLUMNS))
-    return staged_rows.groupBy(*FILE).agg(
-        F.count("*").alias("raw_rows"), F.hll_sketch_agg(trip, TRIP_SKETCH_BITS).alias("sketch")
-    )
+    sketch = F.hll_sketch_agg(_trip_hash(), TRIP_SKETCH_BITS)
+    return staged_rows.groupBy(*FILE).agg(F.count("*").alias("raw_rows"), sketch.alias("sketch"))
 
 
 def estimate_trips(summaries: DataFrame) -> DataFrame:
@@ -127,3 +138,8 @@ def estimate_trips(summaries: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("approx_trips"),
         F.hll_sketch_estimate(so_far).alias("approx_trips_so_far"),
     )
+
+
+def _trip_hash() -> Column:
+    # The hash skips nulls, so without the markers (1, null) and (null, 1) would be one trip.
+    return F.xxhash64(*STAGED_COLUMNS, *map(F.isnull, STAGED_COLUMNS))
