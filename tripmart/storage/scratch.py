@@ -6,6 +6,7 @@ import atexit
 import tempfile
 from collections.abc import Sequence
 from contextlib import ExitStack, suppress
+from functools import cache
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession, scope: ExitStack = _whole_process) -> str:
@@ -55,6 +55,12 @@ def materialize(
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@cache
+def _local_folder() -> str:
+    folder = _whole_process.enter_context(tempfile.TemporaryDirectory(prefix="tripmart-"))
+    return f"file:{folder}"
+
+
 @atexit.register
 def _close_folders() -> None:
     # The JVM may be gone already, and with it the means to reach the folders.
