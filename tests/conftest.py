@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_rows import odd_tables
 from tests.rows import write_source
+from tripmart.models.views import single_models
 from tripmart.session import build_session
 from tripmart.sources.landing import LandingArea
 from tripmart.storage.warehouse import Warehouse
@@ -38,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Forty thousand generated trips with the usual dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -69,6 +72,11 @@ def warehouse(spark: SparkSession, out: str) -> Warehouse:
     return Warehouse.below(spark, out)
 
 
+@pytest.fixture
+def models(spark: SparkSession, out: str) -> Warehouse:
+    return single_models(spark, out)
+
+
 @pytest.fixture
 def landing(spark: SparkSession, out: str) -> LandingArea:
     return LandingArea.below(spark, out)

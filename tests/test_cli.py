@@ -33,6 +33,28 @@ def test_the_stages_run_one_by_one(spark, tmp_path, out, capsys):
     assert tuples(spark.read.parquet(f"{out}/answer")) == [(10, 1, 0)]
 
 
+def test_a_replaced_month_survives_a_rebuild(tmp_path, out, warehouse):
+    later = [trip(total_amount=77.0, delivery_no=1)]
+    folders = ["--source", write_source(tmp_path, green=[trip()], redeliveries=later), "--out", out]
+    main(["run", "replace_landed_months", *folders])
+    main(["rebuild", *folders])
+    assert tuples(warehouse.read("monthly_revenue")) == [(2024, 1, 0.0, 77.0)]
+
+
+def test_a_zone_edition_admits_trips_once_and_rewrites_no_stored_fact(tmp_path, out, warehouse):
+    rows = [trip(), trip(dolocationid=77), trip(pulocationid=78, dolocationid=77)]
+    main(["run", "fct_trips", "--source", write_source(tmp_path, rows), "--out", out])
+    before, edition = warehouse.release().tables, tmp_path / "zones.csv"
+    edition.write_text("header\n1,North,Renamed,Boro Zone\n77,North,New,Boro Zone\n")
+    for _ in range(2):
+        main(["rezone", "--warehouse", warehouse.root, str(edition)])
+    assert tuples(warehouse.read("top_yellow_zones")) == [("Renamed", "yellow", 2)]
+    assert tuples(warehouse.read("fct_trips"), "trip_key", "dropoff_location_key") == [(1, 2), (2, 77)]
+    after = warehouse.release().tables
+    assert set(before["fct_trips"].folders) < set(after["fct_trips"].folders)
+    assert before["dim_date"] == after["dim_date"]
+
+
 def test_published_tables_can_be_named_in_the_catalog(spark, warehouse, out):
     first = warehouse.write("numbers", spark.range(1))
     warehouse.write("numbers", spark.range(5, 9))

@@ -11,12 +11,14 @@ from tests.rows import locations, payload, staged, trip, write_source
 from tripmart.catalog import specification
 from tripmart.models.dimensions import DATE, LOCATION_TABLE
 from tripmart.models.fact import FACT_TABLE
+from tripmart.models.queries import dim_date
 from tripmart.models.trips import TRIP_COLUMNS, valid_rows
+from tripmart.operators.sifting import FILTER_CAPACITY
 from tripmart.plans import incremental, queries, refresh, steps, zone_editions
 from tripmart.plans.listings import audit_keys
 from tripmart.plans.merging import MERGED_TRIPS_TABLE
-from tripmart.plans.star import STAR_TABLES
-from tripmart.plans.trip_store import MAX_BROADCAST_ROWS, TripStore
+from tripmart.plans.star import STAR_TABLES, refresh_reports
+from tripmart.plans.trip_store import TripStore
 from tripmart.sources.feeds import YELLOW
 from tripmart.sources.published import open_source
 from tripmart.storage.files import Files
@@ -48,6 +50,14 @@ def test_a_failed_run_publishes_nothing_and_can_be_resumed(
     assert not warehouse.retired_folders()
 
 
+def test_a_dimension_built_alone_leaves_the_star_intact(spark, tmp_path, out, warehouse):
+    march = trip("2024-03-10 10:00:00")
+    queries.fct_trips(spark, write_source(tmp_path / "first", [march]), out)
+    dim_date(spark, write_source(tmp_path / "second", [trip(), march]), out)
+    refresh_reports(warehouse)
+    assert tuples(warehouse.read("monthly_revenue")) == [(2024, 3, 10.0, 0.0)]
+
+
 def test_the_key_audit_finds_orphans(spark, tmp_path, out, warehouse):
     queries.fct_trips(spark, write_source(tmp_path, [trip("2024-01-10 23:59:00")]), out)
     star = warehouse.read_together(STAR_TABLES)
@@ -64,26 +74,39 @@ def test_merging_the_files_again_inserts_nothing(spark, odd, out, warehouse):
     assert_same_rows(merged, specified("filtered_trips", odd))
 
 
-def test_a_long_history_is_split_by_month_once_and_leaves_no_scratch(spark):
-    months = [f"2023-{month:02d}" for month in range(1, 13)]
+@pytest.mark.parametrize("length", [4, 12])
+def test_each_load_reads_only_its_own_month_and_leaves_no_scratch(spark, length):
+    months = [f"2023-{month:02d}" for month in range(1, length + 1)]
     rows = staged(spark, [trip(f"{month}-01 00:00:00") for month in reversed(months)])
     seen = []
     for load in incremental.monthly_loads(rows):
         seen += tuples(load.rows, "file_month")
-        copy = load.rows.inputFiles()[0]
+        [copy] = load.rows.inputFiles()
+        assert f"file_month={load.file_month}/" in copy
     assert seen == [(month,) for month in months]
-    assert "file_month=" in copy and not Files(spark, copy).exists(copy)
+    assert not Files(spark, copy).exists(copy)
 
 
-@pytest.mark.parametrize("limit", [MAX_BROADCAST_ROWS, 2, 0])
+@pytest.mark.parametrize("limit", [FILTER_CAPACITY, 2, 0])
 def test_copies_are_found_on_whichever_shelf_the_first_one_lies(spark, warehouse, limit):
-    store = TripStore(warehouse, "trips", valid_rows, max_broadcast_rows=limit)
+    store = TripStore(warehouse, "trips", valid_rows, filter_capacity=limit)
     days = ("2019-05-05", "2023-12-31", "2024-01-10", "2024-03-10")
     first = [trip(f"{day} 10:00:00", file_month="2024-01") for day in days]
     stored = store.write_unseen(staged(spark, first), None)
     second = [row | {"file_month": "2024-03", "tip_amount": tip} for row in first for tip in (0, 1)]
     added = warehouse.load(store.write_unseen(staged(spark, second), stored))
-    assert tuples(added, "shelf", "tip_amount") == [("2024-03", 1), *[("strays", 1)] * 3]
+    shelves = ("2024-03", "strays-2019", "strays-2023", "strays-2024")
+    assert tuples(added, "shelf", "tip_amount") == [(shelf, 1) for shelf in shelves]
+
+
+@pytest.mark.parametrize("history", [200, 2000])
+def test_a_batch_meets_only_its_own_originals_however_long_the_history(spark, warehouse, history):
+    store, days = TripStore(warehouse, "trips", valid_rows), ("2009-01-01", "2024-01-10", "2002-02-02")
+    rows = [trip(day, 1 + at, file_month="2024-01") for at in range(history) for day in days]
+    stored = store.write_unseen(staged(spark, rows), None)
+    shuffled = store.possible_originals(staged(spark, rows[:2]), stored)
+    assert shuffled.count() == 2
+    assert not any("strays-2002" in path for path in shuffled.inputFiles())
 
 
 def test_appending_a_month_leaves_stored_rows_and_keys_alone(spark, warehouse):
@@ -126,8 +149,8 @@ def test_a_new_zone_admits_only_trips_whose_other_end_is_known(spark, tmp_path):
     ]
 
 
-def test_applying_a_zone_edition_again_changes_nothing(spark, odd, out, warehouse):
+def test_applying_a_zone_edition_again_changes_nothing(spark, odd, out, models):
     first = queries.upsert_zone_lookup(spark, odd, out)
-    again = zone_editions.apply_edition(warehouse, open_source(spark, odd).zone_lines())
+    again = zone_editions.apply_edition(models, open_source(spark, odd).zone_lines())
     assert set(tuples(again, "change_type")) == {("kept",), ("unchanged",)}
-    assert_same_rows(warehouse.read(LOCATION_TABLE), first.drop("change_type"))
+    assert_same_rows(models.read(LOCATION_TABLE), first.drop("change_type"))

@@ -13,9 +13,10 @@ from tests.rows import staged, trip, write_source
 from tripmart.analytics.queries import trips_wide_export
 from tripmart.catalog import all_queries
 from tripmart.models import dimensions, queries, trips
-from tripmart.models.fact import FACT_TABLE, build_fact
+from tripmart.models.fact import FACT_TABLE, build_fact, facts_of_month
+from tripmart.models.trips import VALID_TRIPS_TABLE
 from tripmart.plans.queries import fct_trips
-from tripmart.plans.star import STAR_TABLES, VALID_TRIPS_TABLE
+from tripmart.plans.star import STAR_TABLES
 
 
 def test_copies_are_one_trip_but_feeds_never_merge(spark, tmp_path):
@@ -63,7 +64,18 @@ def test_the_fact_is_the_same_when_the_times_are_too_many_to_broadcast(spark, od
     fct_trips(spark, odd, out)
     star = warehouse.read_together([VALID_TRIPS_TABLE, *STAR_TABLES])
     split = build_fact(star[VALID_TRIPS_TABLE], star, max_time_bytes=0, max_busy_times=10)
-    assert_same_rows(split, star[FACT_TABLE])
+    assert_same_rows(split.drop("shelf"), star[FACT_TABLE])
+
+
+def test_a_question_about_one_month_skips_the_files_of_the_others(spark, tmp_path, out, warehouse):
+    rows = [trip(f"2024-0{month}-10", total_amount=month) for month in (1, 2, 3)]
+    rows += [trip("2024-02-11", file_month="2024-04"), trip("2009-01-01", file_month="2024-02")]
+    fact = fct_trips(spark, write_source(tmp_path, rows), out)
+    assert tuples(fact, "trip_key") == [(key,) for key in range(1, 6)]
+    february = facts_of_month(warehouse, "2024-02")
+    assert tuples(february, "total_amount") == [(2,), (10,)]
+    folders = {path.split("/")[-2] for path in february.inputFiles() if FACT_TABLE in path}
+    assert folders == {"shelf=2024-02", "shelf=strays"}
 
 
 def test_zone_ties_go_to_the_first_name_and_null_comes_last(spark, tmp_path):
@@ -90,20 +102,20 @@ def test_lower_layers_are_views(spark, odd, name):
 
 
 @pytest.mark.parametrize(
-    "name, table",
+    "name, home, table",
     [
-        ("dim_vendors", "dim_vendors"),
-        ("dim_location", "dim_location"),
-        ("top_yellow_zones", "top_yellow_zones"),
-        ("rejected_trips", "rejected_trips"),
-        ("source_quality_tests", "source_test_results"),
+        ("dim_vendors", "models", "dim_vendors"),
+        ("dim_location", "models", "dim_location"),
+        ("top_yellow_zones", "models", "top_yellow_zones"),
+        ("rejected_trips", "warehouse", "rejected_trips"),
+        ("source_quality_tests", "warehouse", "source_test_results"),
     ],
 )
-def test_tables_are_fully_replaced(spark, odd, tmp_path, out, warehouse, name, table):
+def test_tables_are_fully_replaced(spark, odd, tmp_path, out, request, name, home, table):
     query, smaller = all_queries()[name], write_source(tmp_path, [trip(), trip(seconds=0)])
     query(spark, odd, out)
     query(spark, smaller, out)
-    assert_same_rows(warehouse.read(table), query(spark, smaller))
+    assert_same_rows(request.getfixturevalue(home).read(table), query(spark, smaller))
 
 
 def test_the_export_has_folders_only_for_its_current_months(spark, odd, tmp_path, out):

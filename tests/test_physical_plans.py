@@ -9,14 +9,17 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.compare import assert_same_rows, specified
 from tripmart.catalog import all_queries
 from tripmart.models import reports
 from tripmart.models.dimensions import TIME
 from tripmart.models.fact import build_fact
+from tripmart.models.trips import VALID_TRIPS_TABLE
 from tripmart.models.views import TripViews
-from tripmart.plans.star import STAR_TABLES, VALID_TRIPS_TABLE
+from tripmart.plans.star import STAR_TABLES
 from tripmart.session import MAX_SHUFFLE_PARTITIONS, shuffle_partitions, suggest
 from tripmart.sources import records
+from tripmart.storage.warehouse import Warehouse
 
 
 def plan_nodes(frame: DataFrame, kind: str = "") -> list[str]:
@@ -32,6 +35,14 @@ def trip_shuffles(frame: DataFrame) -> list[str]:
     return [node for node in plan_nodes(frame, "Exchange") if "mta_tax" in node]
 
 
+@pytest.fixture(scope="module")
+def published(spark, odd, tmp_path_factory) -> Warehouse:
+    """The star of the odd rows."""
+    out = str(tmp_path_factory.mktemp("mart"))
+    all_queries()["fct_trips"](spark, odd, out)
+    return Warehouse.below(spark, out)
+
+
 def test_rules_reach_the_scan_and_the_flag_is_never_read(spark, sample):
     scans = plan_nodes(TripViews(spark, sample).valid_trips, "Scan")
     assert len(scans) == 2
@@ -70,20 +81,36 @@ def test_times_are_numbered_without_removing_repeats_or_meeting_in_one_task(spar
     assert "member" not in gathered
 
 
-def test_the_fact_is_keyed_in_place_and_reports_read_little_of_it(spark, odd, out, warehouse):
-    all_queries()["fct_trips"](spark, odd, out)
-    star = warehouse.read_together([VALID_TRIPS_TABLE, *STAR_TABLES])
+def test_the_fact_is_keyed_in_place_and_reports_read_little_of_it(published):
+    star = published.read_together([VALID_TRIPS_TABLE, *STAR_TABLES])
     assert not trip_shuffles(build_fact(star[VALID_TRIPS_TABLE], star))
     for report in reports.star_reports(star).values():
         [scan] = [node for node in plan_nodes(report, "Scan") if "/fct_trips/" in node]
         columns_read = re.search(r"ReadSchema: struct<(.*)>", scan)[1].split(",")
-        assert len(columns_read) in (2, 3)
+        assert len(columns_read) in (1, 2)
+
+
+def test_a_large_time_dimension_costs_no_second_pass_over_any_trip(published):
+    star = published.read_together([VALID_TRIPS_TABLE, *STAR_TABLES])
+    fact = build_fact(star[VALID_TRIPS_TABLE], star, max_time_bytes=0)
+    wide_scans = [node for node in plan_nodes(fact, "Scan") if "mta_tax" in node]
+    picked = [re.search(r"PartitionFilters: .*, (NOT )?has_fraction", scan)[1] for scan in wide_scans]
+    assert picked == ["NOT ", None]
+
+
+@pytest.mark.parametrize(
+    "name", ["revenue_rollup", "trip_type_mix", "zone_counts", "total_amount_mismatch"]
+)
+def test_questions_to_a_published_star_remove_no_repeats(spark, odd, published, name):
+    result = all_queries()[name](spark, "no source is needed", warehouse=published.root)
+    assert not trip_shuffles(result)
+    assert_same_rows(result, specified(name, odd))
 
 
 @pytest.mark.parametrize("job", [records.type_records, records.failing_records])
 def test_payloads_are_parsed_once_and_not_shuffled(spark, sample, job):
     result = job(TripViews(spark, sample).source.records())
-    assert "".join(plan_nodes(result)).count("parseJson") == 1
+    assert "".join(plan_nodes(result)).count("regexp_extract_all(CASE") == 1
     assert not plan_nodes(result, "Exchange")
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, specified
 from tests.rows import trip, write_source
 from tripmart.models.fact import build_fact
-from tripmart.models.trips import flag_known_zones
+from tripmart.models.trips import VALID_TRIPS_TABLE, flag_known_zones
 from tripmart.models.views import TripViews
 from tripmart.plans.queries import fct_trips
-from tripmart.plans.star import STAR_TABLES, VALID_TRIPS_TABLE
+from tripmart.plans.star import STAR_TABLES
 from tripmart.storage.warehouse import Warehouse
 
 THIRD = 1000

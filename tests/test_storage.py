@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from tests.compare import tuples
 from tripmart.plans.steps import Run, RunStopped
+from tripmart.storage import named_tables
 from tripmart.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
@@ -50,6 +51,24 @@ def test_partitions_can_be_appended_replaced_and_picked(spark, warehouse):
     assert warehouse.load(written(0, 0)).dtypes == [("id", "bigint"), ("part", "string")]
 
 
+def test_named_tables_follow_each_release_and_never_mix_two(spark, warehouse, monkeypatch):
+    def publish(number: int) -> None:
+        rows = spark.range(number, number + 1).selectExpr("id", "'2024-01' AS part")
+        warehouse.publish([warehouse.write("plain", rows), warehouse.write("parted", rows, ["part"])])
+
+    def read_after_each(session, run, statements) -> None:
+        for statement in statements:
+            run(statement)
+            seen.extend(tuples(spark.sql("FROM fixed.plain FULL JOIN fixed.parted USING (id, part)")))
+
+    publish(1)
+    assert warehouse.register("fixed") == ["plain", "parted"]
+    seen = []
+    monkeypatch.setattr(named_tables, "in_parallel", read_after_each)
+    publish(2)
+    assert seen == [(1, "2024-01")] * 2 + [(2, "2024-01")] * 3
+
+
 def test_two_writers_cannot_create_the_same_release(warehouse, out):
     warehouse.files.create_text(f"{out}/release", "first")
     with pytest.raises(FileExistsError):

@@ -13,15 +13,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import tuples
-from tests.rows import feed_table, locations, raw, staged, trip
+from tests.compare import assert_same_rows, tuples
+from tests.rows import OLD_LAYOUT, archived, feed_table, locations, raw, staged, trip, write_source
 from tripmart.models.fact import FACT_TABLE
 from tripmart.models.staging import stage
 from tripmart.plans.deliveries import DELIVERY
-from tripmart.sources.feeds import GREEN
+from tripmart.plans.refresh import landed_rows
+from tripmart.sources.feeds import GREEN, YELLOW
+from tripmart.sources.landing import Delivery
+from tripmart.sources.queries import land_monthly_files
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.dedup import BoundedDedup, Dedup
-from tripmart.streaming.ingest import append_arrivals, appended_rows, arriving_rows
+from tripmart.streaming.ingest import Ingest, waves
+from tripmart.streaming.job import Arrivals
 from tripmart.streaming.queries import stream_ingest
 from tripmart.streaming.replacements import DailyTotalsInForce
 from tripmart.streaming.star import StarRefresh
@@ -45,15 +49,52 @@ def test_a_run_without_new_files_appends_nothing(spark, odd, out):
     assert stream_ingest(spark, odd, out).count() == stream_ingest(spark, odd, out).count()
 
 
+def test_landing_unchanged_months_again_adds_no_row(spark, tmp_path, out):
+    source = write_source(tmp_path, [JANUARY, JANUARY], [FEBRUARY])
+    assert stream_ingest(spark, source, out).count() == 3
+    land_monthly_files(spark, source, out)
+    assert stream_ingest(spark, source, out).count() == 3
+
+
+def test_a_replaced_month_that_arrives_file_by_file_stands_once(spark, landing, land, out):
+    job = Ingest.below(out, Arrivals(landing, bytes_per_batch=1))
+    land("2024-01", JANUARY, JANUARY)
+    land("2024-02", FEBRUARY)
+    job.catch_up()
+    corrected = [JANUARY | {"tip_amount": tip} for tip in (1.0, 2.0, 3.0)]
+    landing.land([(GREEN, raw(spark, GREEN, corrected).repartitionByRange(3, "tip_amount"))])
+    job.catch_up()
+    assert tuples(job.rows(), "tip_amount") == [(0,), (1,), (2,), (3,)]
+
+
+def test_double_counts_and_a_backfilled_archive_stream_like_a_scan(spark, landing, out):
+    job = Ingest.below(out, Arrivals(landing))
+    doubles = raw(spark, YELLOW, [FEBRUARY | {"passenger_count": 0.5}], passenger_count=pa.float64())
+    landing.land([(YELLOW, raw(spark, YELLOW, [JANUARY])), (YELLOW, doubles)])
+    job.catch_up()
+    old = [archived(JANUARY, passenger_count=2.5), archived(JANUARY, pickup="junk")]
+    landing.backfill(YELLOW, raw(spark, YELLOW, old, **OLD_LAYOUT))
+    job.catch_up()
+    assert_same_rows(job.rows(), landed_rows(landing))
+    assert tuples(job.rows(), "passenger_count") == [(1,), (1,), (1,), (3,)]
+
+
+def test_a_wave_of_several_months_always_fits_one_batch():
+    sizes = [3, 4, 5, 30, 1, 1, 1]
+    deliveries = [Delivery(GREEN, f"2024-0{n}", 0, "", size) for n, size in enumerate(sizes, 1)]
+    found = [[each.size for each in wave] for wave in waves(deliveries, max_bytes=10)]
+    assert found == [[3, 4], [5], [30], [1, 1], [1]]
+
+
 def test_an_old_file_with_wide_numbers_is_taken_in(landing, land, out):
-    arrivals, table = arriving_rows(landing), f"{out}/table"
+    job = Ingest.below(out, Arrivals(landing))
     land("2024-02", FEBRUARY)
-    append_arrivals(arrivals, table)
+    job.catch_up()
     copied_in = Path(landing.root, "raw/green_tripdata/2024/01")
     pq.write_table(feed_table(GREEN, [JANUARY], file_month=None, vendorid=pa.int64()), copied_in)
     os.utime(copied_in, (1e9, 1e9))
-    append_arrivals(arrivals, table)
-    rows = tuples(appended_rows(arrivals, table), "file_month", "vendor_id")
+    job.catch_up()
+    rows = tuples(job.rows(), "file_month", "vendor_id")
     assert rows == [("2024-01", 1), ("2024-02", 1)]
 
 
@@ -62,7 +103,7 @@ def test_copies_are_dropped_when_every_file_is_a_batch(landing, land, out):
     land("2024-03", MARCH, JANUARY, timeless)
     land("2024-01", JANUARY, MARCH)
     land("2024-02", timeless)
-    job = Dedup.below(out, arriving_rows(landing, files_per_batch=1))
+    job = Dedup.below(out, Arrivals(landing, bytes_per_batch=1))
     job.catch_up()
     assert job.warehouse.release().batches[job.name] >= 2
     assert job.trips().count() == 3
@@ -72,7 +113,7 @@ def test_copies_are_dropped_when_every_file_is_a_batch(landing, land, out):
 def test_a_crash_around_publishing_loses_and_doubles_nothing(
     spark, landing, land, out, monkeypatch, published
 ):
-    job = MonthlyRevenue.below(out, arriving_rows(landing), locations(spark))
+    job = MonthlyRevenue.below(out, Arrivals(landing), locations(spark))
     land("2024-01", JANUARY)
     job.catch_up()
 
@@ -92,14 +133,14 @@ def test_a_crash_around_publishing_loses_and_doubles_nothing(
 
 
 def test_a_checkpoint_that_went_back_stops_the_stream(spark, landing, out):
-    job = Dedup.below(out, arriving_rows(landing))
+    job = Dedup.below(out, Arrivals(landing))
     job.apply_batch(staged(spark, [JANUARY]), 5)
     with pytest.raises(RuntimeError, match="checkpoint"):
         job.apply_batch(staged(spark, [MARCH]), 0)
 
 
 def test_only_the_changed_months_of_the_demand_table_are_written(spark, landing, out):
-    job = ZoneHourlyDemand.below(out, arriving_rows(landing), locations(spark))
+    job = ZoneHourlyDemand.below(out, Arrivals(landing), locations(spark))
     job.apply_batch(staged(spark, [JANUARY, FEBRUARY]), 0)
     january, february = job.warehouse.release().tables[job.name].folders
     job.apply_batch(staged(spark, [MARCH, FEBRUARY | {"tip_amount": 1.0}]), 1)
@@ -109,7 +150,7 @@ def test_only_the_changed_months_of_the_demand_table_are_written(spark, landing,
 
 
 def test_an_earlier_date_shifts_the_keys_of_stored_trips(spark, landing, out):
-    job = StarRefresh.below(out, arriving_rows(landing), locations(spark))
+    job = StarRefresh.below(out, Arrivals(landing), locations(spark))
     columns = ("total_amount", "pickup_date_key", "payment_key")
     job.apply_batch(staged(spark, [MARCH | {"payment_type": 2, "total_amount": 30.0}]), 0)
     assert tuples(job.warehouse.read(FACT_TABLE), *columns) == [(30, 1, 1)]
@@ -117,8 +158,20 @@ def test_an_earlier_date_shifts_the_keys_of_stored_trips(spark, landing, out):
     assert tuples(job.warehouse.read(FACT_TABLE), *columns) == [(10, 1, 1), (30, 2, 2)]
 
 
+def test_a_batch_that_shifts_no_key_rewrites_no_fact_file(spark, landing, out):
+    job = StarRefresh.below(out, Arrivals(landing), locations(spark))
+    job.apply_batch(staged(spark, [JANUARY]), 0)
+    before = job.warehouse.release().tables
+    job.apply_batch(staged(spark, [MARCH | {"trip_type": 2}, JANUARY]), 1)
+    after = job.warehouse.release().tables
+    assert set(before[FACT_TABLE].folders) < set(after[FACT_TABLE].folders)
+    assert before["dim_time"] == after["dim_time"]
+    keys = tuples(job.warehouse.read(FACT_TABLE), "trip_key", "pickup_date_key", "trip_type_key")
+    assert keys == [(1, 1, None), (2, 2, 1)]
+
+
 def test_bounded_memory_holds_two_months_whatever_the_clocks_say(spark, landing, out):
-    job = BoundedDedup.below(out, arriving_rows(landing))
+    job = BoundedDedup.below(out, Arrivals(landing))
     future = trip("2098-01-01 00:00:00", file_month="2024-01")
     repeat = FEBRUARY | {"file_month": "2024-03"}
     batches = [[JANUARY, future, future], [FEBRUARY], [MARCH], [repeat]]
@@ -140,7 +193,7 @@ def test_the_highest_delivery_wins_in_any_order_and_in_pieces(spark, landing, ou
     withdrawn, kept_elsewhere = trip("2024-01-01 01:00:00"), trip("2024-01-31 23:00:00")
     first_files = [withdrawn, kept_elsewhere, kept_elsewhere | {"file_month": "2024-02"}]
     batches = [(0, first_files), (2, [JANUARY]), (2, [JANUARY, JANUARY | {"total_amount": 5.0}])]
-    job = DailyTotalsInForce.below(out, arriving_rows(landing), locations(spark))
+    job = DailyTotalsInForce.below(out, Arrivals(landing), locations(spark))
     for number, (delivery_no, rows) in enumerate(batches[place] for place in order):
         delivered = raw(spark, GREEN, [row | {"delivery_no": delivery_no} for row in rows])
         job.apply_batch(stage(delivered, GREEN, DELIVERY), number)

@@ -1,4 +1,4 @@
-"""Analyses of the fact trips of a source folder."""
+"""Analyses of the fact trips of a source folder, or of those that a `warehouse` has published."""
 
 from __future__ import annotations
 
@@ -10,100 +10,123 @@ from tripmart.storage.scratch import output_folder
 
 
 def trips_wide_export(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Write every fact trip with labels in place of keys, for tools that can't join.
 
     The export lies at a fixed path, in folders by feed and pick-up month, and is fully replaced.
     """
-    views, root = TripViews(spark, source_dir), f"{output_folder(spark, out_dir)}/export"
+    views = TripViews(spark, source_dir, warehouse=warehouse)
+    views, root = views, f"{output_folder(spark, out_dir)}/export"
     return export.write_export(views.fact_trips, views.locations, root)
 
 
-def role_playing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+def role_playing_dates(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Sum the fact trips per pair of start and end date, which shows those that pass midnight."""
-    views = TripViews(spark, source_dir)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
     return periods.date_pairs(views.valid_trips, views.locations)
 
 
-def role_playing_times(spark: SparkSession, source_dir: str) -> DataFrame:
+def role_playing_times(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Give trips and mean duration per feed, weekday and period of the day at each end."""
-    return periods.weekday_periods(TripViews(spark, source_dir).fact_trips)
+    return periods.weekday_periods(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
-def role_playing_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+def role_playing_locations(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Show where each borough's trips go: trips, riders and revenue per feed and borough pair."""
-    views = TripViews(spark, source_dir)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
     return places.borough_flows(views.fact_trips, views.locations)
 
 
-def trip_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def trip_type_mix(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Give trips and revenue per feed, month and way of booking; trips without one have no key."""
-    views = TripViews(spark, source_dir)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
     return periods.trip_types_by_month(views.valid_trips, views.locations)
 
 
-def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Precompute a drill-down of trips and revenue: total, feed, year, month, pick-up borough."""
-    views = TripViews(spark, source_dir)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
     return places.revenue_subtotals(views.fact_trips, views.locations)
 
 
-def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_revenue_trend(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Give each feed's revenue per day, with running sums that smooth out the weekdays.
 
     One sum covers the last seven calendar days, and one the month so far.
     """
-    return periods.revenue_trend(TripViews(spark, source_dir).fact_trips)
+    return periods.revenue_trend(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
-def payment_tip_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_tip_mix(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Give each payment type's share of a feed's month, and its tips as a share of its fares."""
-    return periods.payments_by_month(TripViews(spark, source_dir).fact_trips)
+    return periods.payments_by_month(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
-def zone_month_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def zone_month_ranking(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Show which zones rise and fall: their place by pick-ups this month and the month before."""
-    views = TripViews(spark, source_dir)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
     return places.monthly_zone_ranks(views.fact_trips, views.locations)
 
 
-def trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+def trips_in_progress(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Show how many cabs each feed needs: its most trips running at once in every clock hour."""
-    return periods.fleet_in_use(TripViews(spark, source_dir).fact_trips)
+    return periods.fleet_in_use(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
-def route_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_duration_stats(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Give each route's exact median and 90th percentile duration, and count its slow trips."""
-    return routes.route_durations(TripViews(spark, source_dir).fact_trips)
+    return routes.route_durations(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
-def approx_trip_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_trip_quantiles(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of duration, distance and total.
 
     There is a row per feed, hour of pick-up and measure. Unlike means, they withstand the meter
     errors that the rules let through. Each is a real value within 0.2% of its rank.
     """
-    return periods.hourly_quantiles(TripViews(spark, source_dir).fact_trips)
+    return periods.hourly_quantiles(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
-def approx_heavy_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_heavy_routes(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Find the routes that carry at least 0.2% of their feed's trips."""
-    return routes.heavy_routes(TripViews(spark, source_dir).fact_trips)
+    return routes.heavy_routes(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
-def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def zone_flow_rank(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Score each zone by how often a cab that takes any fare comes there in the long run.
 
     Unlike a count of arrivals, this favours the zones that are fed by other busy zones.
     """
-    views = TripViews(spark, source_dir)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
     return routes.flow_ranks(views.fact_trips, views.locations)
 
 
-def zone_fastest_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+def zone_fastest_paths(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Estimate the travel time between any two zones, also where hardly anyone rides directly.
 
     There is a row per connected pair, with the fastest chain of routes at their median times.
     """
-    return routes.fastest_paths(TripViews(spark, source_dir).fact_trips)
+    return routes.fastest_paths(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.catalog import all_queries
 from tripmart.models.views import TripViews, expose
+from tripmart.plans.refresh import rebuild_landed
 from tripmart.plans.star import refresh_reports
+from tripmart.plans.zone_editions import apply_edition
 from tripmart.session import build_session, shuffle_partitions, suggest
 from tripmart.sources.landing import LandingArea
+from tripmart.sources.published import open_source
+from tripmart.sources.zones import read_zone_file
 from tripmart.storage.files import Files
 from tripmart.storage.warehouse import Warehouse
-from tripmart.streaming.ingest import arriving_rows
+from tripmart.streaming.job import BYTES_PER_BATCH, Arrivals
 from tripmart.streaming.star import StarRefresh
 from tripmart.streaming.totals import MonthlyRevenue, PeakHours, ZoneHourlyDemand
 
@@ -26,6 +30,8 @@ STREAMS = {job.name: job for job in (StarRefresh, MonthlyRevenue, PeakHours, Zon
 # The parameters that only some queries have, and the options that set them.
 QUERY_OPTIONS = {
     "out_dir": ("--out", {"help": "folder that keeps the landing area and the tables"}),
+    "warehouse": ("--warehouse", {"help": "read the trips of this published star, not the source"}),
+    "database": ("--database", {"help": "database of the catalog that names the tables"}),
     "resume": ("--resume", {"action": "store_true", "help": "finish the run that stopped there"}),
     "years": ("--years", {"type": int, "nargs": "+", "help": "years in which files are expected"}),
     "months": ("--months", {"type": int, "nargs": "+", "help": "months of those years"}),
@@ -58,6 +64,19 @@ def _run(arguments: argparse.Namespace) -> None:
     _deliver(query(_session_for(arguments.source), arguments.source, **options), arguments)
 
 
+def _rebuild(arguments: argparse.Namespace) -> None:
+    """rebuild the star and the reports from the landing area as it is"""
+    spark = _session_for(f"{arguments.out}/landing/raw")
+    landing, warehouse = LandingArea.below(spark, arguments.out), Warehouse.below(spark, arguments.out)
+    rebuild_landed(landing, open_source(spark, arguments.source).zone_lookup(), warehouse)
+
+
+def _rezone(arguments: argparse.Namespace) -> None:
+    """carry a later edition of the zone lookup through the published star"""
+    spark = _session_for(arguments.warehouse)
+    apply_edition(Warehouse(spark, arguments.warehouse), read_zone_file(spark, arguments.edition))
+
+
 def _reports(arguments: argparse.Namespace) -> None:
     """rebuild the four reports from the published star"""
     refresh_reports(Warehouse(_session_for(arguments.warehouse), arguments.warehouse))
@@ -72,7 +91,7 @@ def _sql(arguments: argparse.Namespace) -> None:
 
 
 def _register(arguments: argparse.Namespace) -> None:
-    """name the published tables in a database of the catalog"""
+    """name the published tables in a database of the catalog, now and after every load"""
     for name in Warehouse(build_session(), arguments.warehouse).register(arguments.database):
         print(f"{arguments.database}.{name}")
 
@@ -85,8 +104,9 @@ def _retired(arguments: argparse.Namespace) -> None:
 
 def _follow(arguments: argparse.Namespace) -> None:
     """keep the star or a report current as files are landed"""
-    spark = build_session()
-    arrivals = arriving_rows(LandingArea.below(spark, arguments.out), arguments.files_per_batch)
+    spark = _sized(build_session(), arguments.batch_bytes)
+    landing = LandingArea.below(spark, arguments.out)
+    arrivals = Arrivals(landing, bytes_per_batch=arguments.batch_bytes)
     locations = TripViews(spark, arguments.source).locations
     job = STREAMS[arguments.stream].below(arguments.out, arrivals, locations)
     if arguments.every:
@@ -96,10 +116,14 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 
 def _session_for(folder: str) -> SparkSession:
-    """A session whose shuffles suit the size of the folder, unless the cluster has sized them."""
     spark = build_session()
-    size, cores = Files(spark, folder).size(folder), spark.sparkContext.defaultParallelism
-    suggest(spark, {"spark.sql.shuffle.partitions": shuffle_partitions(size, cores)})
+    return _sized(spark, Files(spark, folder).size(folder))
+
+
+def _sized(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """The session with shuffles that suit so much input, unless the cluster has sized them."""
+    partitions = shuffle_partitions(input_bytes, spark.sparkContext.defaultParallelism)
+    suggest(spark, {"spark.sql.shuffle.partitions": partitions})
     return spark
 
 
@@ -114,13 +138,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
     parsers = {}
-    for command in (_list, _run, _reports, _sql, _register, _retired, _follow):
+    for command in (_list, _run, _rebuild, _rezone, _reports, _sql, _register, _retired, _follow):
         parsers[command] = commands.add_parser(command.__name__[1:], help=command.__doc__)
         parsers[command].set_defaults(command=command)
 
-    for command in (_run, _follow):
+    for command in (_run, _rebuild, _follow):
         parsers[command].add_argument("--source", required=True, help="folder of published files")
-    for command in (_reports, _sql, _register, _retired):
+    for command in (_rebuild, _follow):
+        parsers[command].add_argument("--out", required=True, help="folder with the landing area")
+    for command in (_rezone, _reports, _sql, _register, _retired):
         parsers[command].add_argument("--warehouse", required=True, help="such as OUT/warehouse")
     for command in (_run, _sql):
         parsers[command].add_argument("--show", type=int, default=30, help="rows to print")
@@ -129,10 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     parsers[_run].add_argument("query", choices=all_queries(), metavar="QUERY")
     for name, (flag, settings) in QUERY_OPTIONS.items():
         parsers[_run].add_argument(flag, dest=name, **settings)
+    parsers[_rezone].add_argument("edition", help="CSV file of the lookup")
     parsers[_sql].add_argument("statement")
     parsers[_register].add_argument("database")
     parsers[_follow].add_argument("stream", choices=STREAMS)
-    parsers[_follow].add_argument("--out", required=True, help="folder with the landing area")
     parsers[_follow].add_argument("--every", help='such as "10 minutes"; else catch up and stop')
-    parsers[_follow].add_argument("--files-per-batch", type=int, help="limit per feed")
+    parsers[_follow].add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH)
     return parser

@@ -1,4 +1,4 @@
-"""Models that are learned from the trips of a source folder."""
+"""Models that are learned from the trips of a source folder, or of a published `warehouse`."""
 
 from __future__ import annotations
 
@@ -20,23 +20,28 @@ FIRST_PREDICTED_DAY = date(2024, 4, 1)
 FIRST_FORECAST_DAY = date(2024, 4, 24)
 
 
-def fare_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+def fare_regression(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Fit what each feed's meters really charge at the standard rate, to set beside the tariff.
 
     There is a row per feed: base fare, price per mile and per minute, and the error of the fit.
     """
-    return fit_tariffs(TripViews(spark, source_dir).fact_trips)
+    return fit_tariffs(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
 def trip_duration_model(
-    spark: SparkSession, source_dir: str, first_day: date = FIRST_PREDICTED_DAY
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = FIRST_PREDICTED_DAY,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Predict how long a ride will take from what is known when it starts.
 
     The rides before `first_day` train the model. There is a row for each later one, with its true
     duration beside the prediction.
     """
-    rides = TripViews(spark, source_dir).fact_trips.where(is_plausible_ride())
+    rides = TripViews(spark, source_dir, warehouse=warehouse).fact_trips.where(is_plausible_ride())
     is_earlier = F.col("pu_timestamp") < midnight(F.lit(first_day))
     model = DurationModel.fit(rides.where(is_earlier))
     return rides.where(~is_earlier).select(
@@ -50,26 +55,33 @@ def trip_duration_model(
 
 
 def zone_demand_forecast(
-    spark: SparkSession, source_dir: str, first_day: date = FIRST_FORECAST_DAY
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = FIRST_FORECAST_DAY,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Predict every zone's pick-ups in each hour of the week from `first_day`, to place cabs by.
 
     Each row also has the real count and that of a week before, the guess that has to be beaten.
     """
-    views = TripViews(spark, source_dir)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
     return forecast_week(views.fact_trips, views.locations, first_day)
 
 
-def zone_demand_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def zone_demand_clusters(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Sort the zones into four kinds by their busy hours, such as commuter or nightlife zones."""
-    return cluster_zones(TripViews(spark, source_dir).fact_trips)
+    return cluster_zones(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
-def trip_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def trip_anomaly_scores(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Find the meter errors that pass the rules, by comparing each trip with others like it.
 
     There is a row per valid trip with a score for each measure, in robust standard deviations from
     its route and hour. The largest is its `anomaly_score`, and `cause` names that measure.
     """
-    views = TripViews(spark, source_dir)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
     return score_trips(views.valid_trips, views.locations)

@@ -46,6 +46,23 @@ class Dimension(ABC):
         """Ranges in which members are numbered side by side; none if they are always few."""
         return None
 
+    def to_number(self, member: Column) -> Column:
+        """A member as a bigint of the same order, so that all dimensions can share one table."""
+        return member.cast("bigint")
+
+    def from_number(self, number: Column) -> Column:
+        """The inverse of `to_number`."""
+        return number
+
+    def listed(self, member: Column) -> Column:
+        """A member as a row of `all_members`."""
+        place = F.lit(TRIP_DIMENSIONS.index(self))
+        return F.struct(place.alias("dimension"), self.to_number(member).alias("number"))
+
+    def listed_members(self, stored: DataFrame) -> DataFrame:
+        """The members of the stored table as rows of `all_members`."""
+        return stored.select(self.listed(self.stored_member()).alias("listed")).select("listed.*")
+
     def occurrences(self, trips: DataFrame, *keep: Column | str) -> DataFrame:
         """The `member` of each trip in each role, from one pass over the trips."""
         members = F.array(*(self.member(F.col(column)) for column in self.roles.values()))
@@ -67,6 +84,11 @@ class Dimension(ABC):
         """The table for these trips, keyed from 1."""
         return self._rows(self.members(trips), keys_taken=0)
 
+    def build_from(self, members: DataFrame) -> DataFrame:
+        """The table for this dimension's part of the distinct rows of `all_members`."""
+        own = members.where(F.col("dimension") == TRIP_DIMENSIONS.index(self))
+        return self._rows(own.select(self.from_number(F.col("number")).alias("member")), 0)
+
     def additions(self, stored: DataFrame, trips: DataFrame) -> DataFrame:
         """Rows for the members that the stored table lacks, with the keys that come next."""
         known = stored.select(self.stored_member().alias("known"))
@@ -101,6 +123,12 @@ class DateDimension(Dimension):
     def stored_member(self) -> Column:
         return F.col("date")
 
+    def to_number(self, member: Column) -> Column:
+        return F.unix_date(member).cast("bigint")
+
+    def from_number(self, number: Column) -> Column:
+        return F.date_from_unix_date(number.cast("int"))
+
 
 class TimeDimension(Dimension):
     """Times of day with their fractions. The table grows with the trips, up to 86.4 billion."""
@@ -143,6 +171,9 @@ class CodeDimension(Dimension):
     def stored_member(self) -> Column:
         return F.col(self.code_column)
 
+    def from_number(self, number: Column) -> Column:
+        return number.cast("int")
+
 
 class UncheckedCodeDimension(CodeDimension):
     """A code that no rule checks, so any int may be a member, and null as well."""
@@ -198,6 +229,12 @@ TAXI_TYPE_TABLE = "dim_taxi_type"
 DIMENSION_TABLES = (*(each.table for each in TRIP_DIMENSIONS), LOCATION_TABLE, TAXI_TYPE_TABLE)
 
 
+def all_members(trips: DataFrame) -> DataFrame:
+    """The members of all `TRIP_DIMENSIONS` from one pass, with repeats: `dimension` and `number`."""
+    roles = ((each, F.col(column)) for each in TRIP_DIMENSIONS for column in each.roles.values())
+    return trips.select(F.inline(F.array(*(each.listed(each.member(own)) for each, own in roles))))
+
+
 def location_dimension(zone_lookup: DataFrame) -> DataFrame:
     """Every row of the lookup, keyed by its id, with the quotes stripped from its text."""
     texts = (strip_quotes(name).alias(name) for name in ZONE_TEXT_LENGTHS)

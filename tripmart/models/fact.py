@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import MICROS_PER_SECOND
+from tripmart.functions.clock import MICROS_PER_SECOND, month_text
 from tripmart.models.dimensions import (
     DATE,
     LOCATION_TABLE,
@@ -19,10 +19,12 @@ from tripmart.models.dimensions import (
     VENDOR,
     Dimension,
 )
-from tripmart.models.trips import KNOWN_ZONES
+from tripmart.models.shelves import SHELF, STRAYS, with_strays_gathered
+from tripmart.models.trips import KNOWN_ZONES, flag_known_zones
 from tripmart.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, is_small
 from tripmart.operators.numbering import number_stored_rows
 from tripmart.storage.scratch import materialize
+from tripmart.storage.warehouse import Warehouse
 
 FACT_TABLE = "fct_trips"
 
@@ -56,12 +58,24 @@ MEASURES = (
     "airport_fee",
 )
 
+FACT_COLUMNS = ("trip_key", *FOREIGN_KEYS, *MEASURES)
+FACT_PARTITIONS = ("taxi_type_key", SHELF)
+
+HAS_FRACTION = "has_fraction"
+TRIP_PARTITIONS = (KNOWN_ZONES, HAS_FRACTION)
+
 ROUTE_KEYS = {"pu_location_id": "pickup_location_key", "do_location_id": "dropoff_location_key"}
 
 # Pairs of longs: some 25 MB as a hash table.
 MAX_BUSY_TIMES = 500_000
 
 
+def flag_for_fact(valid_trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the `TRIP_PARTITIONS`: whether both zones are known, and whether a time has a fraction."""
+    pickup, dropoff = (TIME.member(F.col(end)) % MICROS_PER_SECOND for end in TIME.roles.values())
+    return flag_known_zones(valid_trips, locations).withColumn(HAS_FRACTION, pickup + dropoff > 0)
+
+
 def build_fact(
     stored_trips: DataFrame,
     dimensions: Mapping[str, DataFrame],
@@ -69,25 +83,27 @@ def build_fact(
     max_time_bytes: int = MAX_BROADCAST_BYTES,
     max_busy_times: int = MAX_BUSY_TIMES,
 ) -> DataFrame:
-    """The fact rows for valid trips that are stored as Parquet, partitioned by `known_zones`.
+    """The fact rows, with their `shelf`, for valid trips that are stored by `TRIP_PARTITIONS`.
 
     `dimensions` holds the tables by name and must cover the trips. The rows are keyed where they
     lie: small dimensions are broadcast, and trip keys come from positions in the files. A null
     trip type matches no member, not even the dimension's null, and gives a null key.
     """
     rows = number_stored_rows(stored_trips.where(KNOWN_ZONES), "trip_key", first_trip_key)
+    rows = _look_up_times(rows, dimensions[TIME.table], max_time_bytes, max_busy_times)
     rows = rows.join(broadcast_if_small(dimensions[TAXI_TYPE_TABLE]), "taxi_type", "left")
     for dimension in (VENDOR, RATECODE, PAYMENT, TRIP_TYPE, DATE):
         rows = look_up_keys(rows, dimension, broadcast_if_small(dimensions[dimension.table]))
+    shelf = with_strays_gathered(F.col(SHELF)).alias(SHELF)
+    return rows.withColumnsRenamed(ROUTE_KEYS).select(*FACT_COLUMNS, shelf)
 
-    # Only fractions of seconds make this table large, and few meters record them.
-    times = dimensions[TIME.table]
-    if is_small(times, max_time_bytes):
-        rows = look_up_keys(rows, TIME, F.broadcast(times))
-    else:
-        common = F.broadcast(_common_times(stored_trips, times, max_busy_times))
-        rows = _look_up_rare_times(look_up_keys(rows, TIME, common), times)
-    return rows.withColumnsRenamed(ROUTE_KEYS).select("trip_key", *FOREIGN_KEYS, *MEASURES)
+
+def facts_of_month(warehouse: Warehouse, month: str) -> DataFrame:
+    """The published facts that are picked up in a month ('YYYY-MM'); no other month's file is read."""
+    tables = warehouse.release().tables
+    shelves = tables[FACT_TABLE].only(lambda partition: partition[SHELF] in (month, STRAYS))
+    days = F.broadcast(warehouse.load(tables[DATE.table]).where(month_text("date") == month))
+    return warehouse.load(shelves).join(days, F.col("pickup_date_key") == F.col(DATE.key), "semi")
 
 
 def look_up_keys(rows: DataFrame, dimension: Dimension, table: DataFrame) -> DataFrame:
@@ -98,28 +114,33 @@ def look_up_keys(rows: DataFrame, dimension: Dimension, table: DataFrame) -> Dat
     return rows
 
 
-def _common_times(trips: DataFrame, times: DataFrame, max_busy_times: int) -> DataFrame:
-    """The rows of `times` that most trips need: the 86,400 whole seconds, and the busiest others.
+def _look_up_times(
+    rows: DataFrame, times: DataFrame, max_time_bytes: int, max_busy_times: int
+) -> DataFrame:
+    """Add both time keys. Each trip is read once, and only those with a fraction can be shuffled.
 
-    A time is busy if more than one in `max_busy_times` of all trip ends fall on it, so there can't
-    be more than that many.
+    Only fractions of seconds make the dimension large, and few meters record them. The 86,400 whole
+    seconds can always be broadcast.
     """
-    ends = len(TIME.roles) * trips.count()
-    fractions = TIME.occurrences(trips).where(F.col("member") % MICROS_PER_SECOND != 0)
-    busy = fractions.groupBy("member").count().where(F.col("count") > ends / max_busy_times)
-    busy_times = times.join(F.broadcast(busy), TIME.stored_member() == F.col("member"), "left_semi")
-    return materialize(times.where(F.col("time").endswith(".000000")).union(busy_times))
-
+    if is_small(times, max_time_bytes):
+        return look_up_keys(rows, TIME, F.broadcast(times))
+    whole_seconds = F.broadcast(times.where(F.col("time").endswith(".000000")))
+    whole = look_up_keys(rows.where(~F.col(HAS_FRACTION)), TIME, whole_seconds)
 
-def _look_up_rare_times(rows: DataFrame, times: DataFrame) -> DataFrame:
-    """Fill in the time keys that are still null. Only rows that lack one are shuffled."""
-    pickup_known, dropoff_known = map(F.isnotnull, TIME.roles)
-    complete = pickup_known & dropoff_known
+    rest = rows.where(HAS_FRACTION)
+    rest = look_up_keys(rest, TIME, F.broadcast(_busy_times(rest, times, max_busy_times)))
     keys = times.select(TIME.stored_member(), TIME.key).toDF("rare_time", "rare_key")
-    rest = rows.where(~complete)
     for role, column in TIME.roles.items():
         # An end that has its key may be hot. It is salted with a value that no time has.
         wanted = F.when(F.isnull(role), TIME.member(F.col(column))).otherwise(-F.col("trip_key"))
         found = rest.join(keys, wanted == F.col("rare_time"), "left")
         rest = found.withColumn(role, F.coalesce(role, "rare_key")).drop(*keys.columns)
-    return rows.where(complete).union(rest)
+    return whole.unionByName(rest)
+
+
+def _busy_times(trips: DataFrame, times: DataFrame, max_busy_times: int) -> DataFrame:
+    """The times on which over one in `max_busy_times` trip ends fall; there can't be more of them."""
+    ends = len(TIME.roles) * trips.count()
+    uses = TIME.occurrences(trips).groupBy("member").count()
+    busy = F.broadcast(uses.where(F.col("count") > ends / max_busy_times))
+    return materialize(times.join(busy, TIME.stored_member() == F.col("member"), "left_semi"))

@@ -1,7 +1,10 @@
 """Single models, each computed straight from a source folder.
 
 Staging and intermediate models become views of the session. Dimensions and reports are published
-as tables, fully replaced, and read back. The fact needs all dimensions: see `tripmart.plans`.
+as tables, fully replaced, and read back. They go to `<out_dir>/models`, never beside the fact of a
+star, whose keys may differ. The fact needs all dimensions: see `tripmart.plans`.
+
+Given a `warehouse`, a report reads the trips of its published star instead of the source.
 """
 
 from __future__ import annotations
@@ -12,9 +15,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import time_text
 from tripmart.models import dimensions, reports
 from tripmart.models.staging import STAGED_COLUMNS
-from tripmart.models.views import TripViews, expose
+from tripmart.models.views import TripViews, expose, single_models
 from tripmart.sources.feeds import GREEN, YELLOW, Feed
-from tripmart.storage.warehouse import Warehouse
 
 
 def stg_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,50 +89,64 @@ def dim_vendors(spark: SparkSession, source_dir: str, out_dir: str | None = None
 def dim_location(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every zone of the lookup, used or not, keyed by its id and freed of quotes."""
     locations = TripViews(spark, source_dir).locations
-    return Warehouse.below(spark, out_dir).replace(dimensions.LOCATION_TABLE, locations)
+    return single_models(spark, out_dir).replace(dimensions.LOCATION_TABLE, locations)
 
 
-def monthly_revenue(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_revenue(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Publish the dashboard's revenue table: a row per pick-up month, the feeds side by side.
 
     Late rows count in their own month, and a feed without fact trips in a month shows 0.
     """
-    report = reports.monthly_revenue(reports.trip_tallies(TripViews(spark, source_dir).fact_trips))
-    stored = Warehouse.below(spark, out_dir).replace("monthly_revenue", report)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
+    report = reports.monthly_revenue(reports.trip_tallies(views.fact_trips))
+    stored = single_models(spark, out_dir).replace("monthly_revenue", report)
     return stored.orderBy(*reports.REVENUE_MONTH)
 
 
-def peak_hours(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def peak_hours(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Publish the dashboard's demand table: fact trips per pick-up hour, the feeds side by side."""
-    report = reports.peak_hours(reports.trip_tallies(TripViews(spark, source_dir).fact_trips))
-    return Warehouse.below(spark, out_dir).replace("peak_hours", report).orderBy("hour_of_day")
+    views = TripViews(spark, source_dir, warehouse=warehouse)
+    report = reports.peak_hours(reports.trip_tallies(views.fact_trips))
+    return single_models(spark, out_dir).replace("peak_hours", report).orderBy("hour_of_day")
 
 
-def top_green_zones(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def top_green_zones(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Publish the ten zone names where most green fact trips start, the busiest first."""
-    return _publish_top_zones(spark, source_dir, out_dir, GREEN)
+    return _publish_top_zones(spark, source_dir, out_dir, warehouse, GREEN)
 
 
-def top_yellow_zones(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def top_yellow_zones(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Publish the ten zone names where most yellow fact trips start, the busiest first."""
-    return _publish_top_zones(spark, source_dir, out_dir, YELLOW)
+    return _publish_top_zones(spark, source_dir, out_dir, warehouse, YELLOW)
 
 
-def revenue_by_month_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_month_type(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Give trips and revenue per pick-up month and feed: the long form, for charting tools."""
-    tallies = reports.trip_tallies(TripViews(spark, source_dir).fact_trips)
+    tallies = reports.trip_tallies(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
     return reports.sum_tallies(tallies, *reports.REVENUE_MONTH, "taxi_type")
 
 
-def trips_by_hour_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def trips_by_hour_type(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Give trips and revenue per hour of pick-up and feed: the long form, for charting tools."""
-    tallies = reports.trip_tallies(TripViews(spark, source_dir).fact_trips)
+    tallies = reports.trip_tallies(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
     return reports.sum_tallies(tallies, "hour_of_day", "taxi_type")
 
 
-def zone_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def zone_counts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Give trips and revenue for every pick-up zone name and feed, not only the top ten."""
-    views = TripViews(spark, source_dir)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
     return reports.zone_tallies(reports.trip_tallies(views.fact_trips), views.locations)
 
 
@@ -138,14 +154,14 @@ def _publish_dimension(
     spark: SparkSession, source_dir: str, out_dir: str | None, dimension: dimensions.Dimension
 ) -> DataFrame:
     table = dimension.build(TripViews(spark, source_dir).valid_rows)
-    return Warehouse.below(spark, out_dir).replace(dimension.table, table)
+    return single_models(spark, out_dir).replace(dimension.table, table)
 
 
 def _publish_top_zones(
-    spark: SparkSession, source_dir: str, out_dir: str | None, feed: Feed
+    spark: SparkSession, source_dir: str, out_dir: str | None, warehouse: str | None, feed: Feed
 ) -> DataFrame:
-    views = TripViews(spark, source_dir, [feed])
+    views = TripViews(spark, source_dir, [feed], warehouse)
     tallies = reports.trip_tallies(views.fact_trips)
     report = reports.top_zones(tallies, views.locations, feed.taxi_type)
-    stored = Warehouse.below(spark, out_dir).replace(f"top_{feed.taxi_type}_zones", report)
+    stored = single_models(spark, out_dir).replace(f"top_{feed.taxi_type}_zones", report)
     return stored.orderBy(reports.busiest_first())

@@ -6,26 +6,46 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.models import trips
-from tripmart.models.dimensions import location_dimension
+from tripmart.models.dimensions import LOCATION_TABLE, location_dimension
 from tripmart.models.staging import stage_all
 from tripmart.sources.feeds import FEEDS, Feed
-from tripmart.sources.published import open_source
+from tripmart.sources.published import Publication, open_source
+from tripmart.storage.warehouse import Warehouse
 
 
 class TripViews:
     """Where most jobs start. Views named `_rows` keep repeats and `file_month`; `_trips` don't.
 
     A job that ignores repeats anyway, or groups by trip itself, takes rows and saves a shuffle.
+
+    Given the folder of a `warehouse` with a published star, `locations`, `valid_trips` and
+    `fact_trips` are its stored tables. A question then costs a scan of its own columns, not the
+    removal of all repeats.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, feeds: Sequence[Feed] = FEEDS):
-        self.source = open_source(spark, source_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        feeds: Sequence[Feed] = FEEDS,
+        warehouse: str | None = None,
+    ):
         self.feeds = feeds
+        self._spark, self._source_dir = spark, source_dir
+        names = [LOCATION_TABLE, trips.VALID_TRIPS_TABLE]
+        self._stored = Warehouse(spark, warehouse).read_together(names) if warehouse else None
+
+    @cached_property
+    def source(self) -> Publication:
+        return open_source(self._spark, self._source_dir)
 
     @cached_property
     def locations(self) -> DataFrame:
+        if self._stored:
+            return self._stored[LOCATION_TABLE]
         return location_dimension(self.source.zone_lookup())
 
     @cached_property
@@ -46,6 +66,8 @@ class TripViews:
 
     @cached_property
     def valid_trips(self) -> DataFrame:
+        if self._stored:
+            return self._stored_trips().select(*trips.TRIP_COLUMNS)
         return trips.distinct_trips(self.valid_rows)
 
     @cached_property
@@ -54,8 +76,19 @@ class TripViews:
 
     @cached_property
     def fact_trips(self) -> DataFrame:
+        if self._stored:
+            return self._stored_trips().where(trips.KNOWN_ZONES).select(*trips.TRIP_COLUMNS)
         return trips.distinct_trips(self.fact_rows)
 
+    def _stored_trips(self) -> DataFrame:
+        wanted = F.col("taxi_type").isin([feed.taxi_type for feed in self.feeds])
+        return self._stored[trips.VALID_TRIPS_TABLE].where(wanted)
+
+
+def single_models(spark: SparkSession, out_dir: str | None) -> Warehouse:
+    """The warehouse for models that are built alone. In the star's, their keys would be wrong."""
+    return Warehouse.below(spark, out_dir, "models")
+
 
 def expose(name: str, model: DataFrame) -> DataFrame:
     """Make a model available to the session's SQL as a view of that name."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,17 +11,13 @@ from pyspark.sql import functions as F
 
 from tripmart.models.dimensions import DATE, LOCATION_TABLE, TIME, TRIP_DIMENSIONS, Dimension
 from tripmart.models.fact import FACT_TABLE
-from tripmart.models.trips import valid_rows
-from tripmart.plans.star import VALID_TRIPS_TABLE, keep_fixed_dimensions, write_fact
+from tripmart.models.trips import VALID_TRIPS_TABLE, valid_rows
+from tripmart.plans.star import append_facts, keep_fixed_dimensions
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import in_parallel
-from tripmart.storage.scratch import materialize
+from tripmart.storage.scratch import scratch_folder
 from tripmart.storage.warehouse import Table, Warehouse
 
-# A month's filter skips other months' row groups only if the source keeps them apart. Where it
-# doesn't, writing the rows out by month once costs about as much as this many scans.
-MAX_SOURCE_SCANS = 6
-
 
 class MonthlyLoad(NamedTuple):
     """The staged rows of one month's files, and the feeds that have a file in it."""
@@ -33,15 +28,18 @@ class MonthlyLoad(NamedTuple):
 
 
 def monthly_loads(staged_rows: DataFrame) -> Iterator[MonthlyLoad]:
-    """The rows month by month, ascending. Without rows, one empty load creates the tables."""
-    files = staged_rows.select("file_month", "taxi_type").distinct()
-    months = files.groupBy("file_month").agg(F.collect_list("taxi_type")).collect()
+    """The rows month by month, ascending. Without rows, one empty load creates the tables.
+
+    The source is read once and split into a folder per feed and month. A load reads only its own.
+    """
+    spark = staged_rows.sparkSession
     with ExitStack() as scope:
-        if len(months) > MAX_SOURCE_SCANS:
-            staged_rows = materialize(staged_rows, ["file_month"], scope)
-        for file_month, taxi_types in sorted(months) or [(None, [])]:
-            rows = staged_rows.where(F.col("file_month") == file_month)
-            yield MonthlyLoad(file_month, taxi_types, rows)
+        scratch = Warehouse(spark, scratch_folder(spark, scope))
+        files = scratch.write("monthly_files", staged_rows, ["file_month", "taxi_type"])
+        for month in sorted({file["file_month"] for file in files.partitions()}) or [None]:
+            own = files.only(lambda file: file["file_month"] == month)
+            taxi_types = [file["taxi_type"] for file in own.partitions()]
+            yield MonthlyLoad(month, taxi_types, scratch.load(own))
 
 
 def append_to_star(warehouse: Warehouse, load: MonthlyLoad, locations: DataFrame) -> None:
@@ -70,10 +68,8 @@ def append_to_star(warehouse: Warehouse, load: MonthlyLoad, locations: DataFrame
         return warehouse.write(dimension.table, rows).appended_to(earlier)
 
     dimensions = fixed + in_parallel(warehouse.spark, extend, TRIP_DIMENSIONS)
-    first_key = _last_trip_key(warehouse, stored.get(FACT_TABLE)) + 1
-    new_facts = write_fact(warehouse, new_trips, dimensions, first_key)
-    grown = [table.appended_to(stored.get(table.name)) for table in (added, new_facts)]
-    warehouse.publish(dimensions + grown)
+    fact = append_facts(warehouse, new_trips, dimensions, stored.get(FACT_TABLE))
+    warehouse.publish([*dimensions, added.appended_to(stored.get(added.name)), fact])
 
 
 def member_usage(warehouse: Warehouse) -> DataFrame:
@@ -92,12 +88,3 @@ def member_usage(warehouse: Warehouse) -> DataFrame:
         )
 
     return usage("date", DATE).union(usage("time", TIME))
-
-
-def _last_trip_key(warehouse: Warehouse, fact: Table | None) -> int:
-    """The highest key so far, which lies in the newest load that had a fact trip."""
-    for folder in reversed(fact.folders if fact else []):
-        rows = warehouse.load(replace(fact, folders=[folder]))
-        if last := rows.select(F.max("trip_key")).first()[0]:
-            return last
-    return 0

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.models.fact import FACT_TABLE, FOREIGN_KEYS
-from tripmart.models.reports import REVENUE_MONTH, ZONE_REPORTS, busiest_first
+from tripmart.models.reports import REVENUE_MONTH, ZONE_REPORTS, busiest_first, star_day_tallies
 from tripmart.session import small_frame
 from tripmart.sources.feeds import TAXI_TYPES
 
@@ -45,6 +45,38 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [*zones, months, hours])
 
 
+def daily_account(star: Mapping[str, DataFrame]) -> DataFrame:
+    """The stored fact's trips and revenue per feed and pick-up date, with the date's key."""
+    return star_day_tallies(star).selectExpr(
+        "taxi_type", "date AS pickup_date", "date_key AS pickup_date_key", "trips", "revenue"
+    )
+
+
+def with_month_revenue(days: DataFrame, monthly_revenue: DataFrame) -> DataFrame:
+    """A daily account with what the stored report gives for each day's feed and month."""
+    feeds = [F.col(f"{feed}_taxi_revenue").alias(feed) for feed in TAXI_TYPES]
+    months = monthly_revenue.unpivot(list(REVENUE_MONTH), feeds, "taxi_type", "month_revenue")
+    own_month = dict(zip(REVENUE_MONTH, (F.year("pickup_date"), F.month("pickup_date"))))
+    joined = days.withColumns(own_month).join(months, ["taxi_type", *REVENUE_MONTH], "left")
+    return joined.select(*days.columns, "month_revenue")
+
+
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's rows and the sum of its amounts, by which to tell one refresh from another."""
+    amounts = {
+        FACT_TABLE: "total_amount",
+        "monthly_revenue": " + ".join(f"{feed}_taxi_revenue" for feed in TAXI_TYPES),
+        "peak_hours": " + ".join(f"{feed}_taxi_trips" for feed in TAXI_TYPES),
+        **dict.fromkeys(ZONE_REPORTS, "total_trips"),
+    }
+
+    def totals(name: str) -> DataFrame:
+        amount = _total(F.expr(amounts[name])) if name in amounts else F.lit(None)
+        return tables[name].select(F.lit(name), F.count("*"), amount.cast("double"))
+
+    return reduce(DataFrame.union, map(totals, tables)).toDF("table_name", "row_count", "amount")
+
+
 def _heading(report: str, order: list[Column] | list[str]) -> list[Column]:
     row_no = F.row_number().over(Window.orderBy(order))
     return [F.lit(report).alias("report"), row_no.alias("row_no")]

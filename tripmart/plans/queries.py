@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import zlib
 from contextlib import suppress
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.models.dimensions import LOCATION_TABLE
 from tripmart.models.fact import FACT_TABLE
-from tripmart.models.reports import REPORT_TABLES, star_day_tallies
+from tripmart.models.reports import REPORT_TABLES
 from tripmart.models.staging import stage
 from tripmart.models.trips import fact_rows
-from tripmart.models.views import TripViews
-from tripmart.plans import deliveries, incremental, merging, refresh, zone_editions
-from tripmart.plans.listings import audit_keys, stack_reports
+from tripmart.models.views import TripViews, single_models
+from tripmart.plans import deliveries, incremental, listings, merging, refresh, zone_editions
 from tripmart.plans.rekeying import key_remap
 from tripmart.plans.star import STAR_TABLES, build_star, refresh_reports
 from tripmart.plans.steps import Run, RunStopped
@@ -23,7 +24,7 @@ from tripmart.sources.feeds import GREEN, YELLOW
 from tripmart.sources.landing import LandingArea
 from tripmart.sources.published import open_source
 from tripmart.sources.records import as_feed_rows
-from tripmart.storage.scratch import output_folder
+from tripmart.storage.scratch import materialize, output_folder
 from tripmart.storage.warehouse import Warehouse
 
 # The names under which runs are recorded.
@@ -64,7 +65,7 @@ def build_star_schema(
     There is a row per key column of the stored fact: its range, its nulls, and the rows whose key
     the dimension lacks.
     """
-    return audit_keys(_publish_star(spark, source_dir, out_dir).read_together(STAR_TABLES))
+    return listings.audit_keys(_publish_star(spark, source_dir, out_dir).read_together(STAR_TABLES))
 
 
 def build_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def build_reports(spark: SparkSession, source_dir: str, out_dir: str | None = No
     """
     warehouse = _publish_star(spark, source_dir, out_dir)
     refresh_reports(warehouse)
-    return stack_reports(warehouse.read_together(REPORT_TABLES))
+    return listings.stack_reports(warehouse.read_together(REPORT_TABLES))
 
 
 def resume_stopped_run(
@@ -88,13 +89,50 @@ def resume_stopped_run(
     views, warehouse = TripViews(spark, source_dir), Warehouse.below(spark, out_dir)
     stopped = Run(warehouse, STAR_BUILD, stop_before="fact")
     with suppress(RunStopped):
-        build_star(stopped, views.valid_trips, views.locations)
+        build_star(stopped, views.staged_rows, views.locations)
     restarted = Run.resume(warehouse, STAR_BUILD)
-    restarted.publish(build_star(restarted, views.valid_trips, views.locations))
-    days = star_day_tallies(warehouse.read_together(STAR_TABLES))
-    return days.selectExpr(
-        "taxi_type", "date AS pickup_date", "date_key AS pickup_date_key", "trips", "revenue"
-    )
+    restarted.publish(build_star(restarted, views.staged_rows, views.locations))
+    return listings.daily_account(warehouse.read_together(STAR_TABLES))
+
+
+def rebuild_from_landing(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Land all that the source holds, then build the mart from the landing area alone.
+
+    JSON months, the archive, both feeds and the republished months land in that order, each
+    replacing the same month. There is a row per feed and day, with the reported revenue of its month.
+    """
+    out_dir, source = output_folder(spark, out_dir), open_source(spark, source_dir)
+    landing, warehouse = LandingArea.below(spark, out_dir), Warehouse.below(spark, out_dir)
+    landing.land(as_feed_rows(source.records()))
+    landing.land([(YELLOW, source.archive(YELLOW))])
+    landing.land(source.originals())
+    landing.redeliver(GREEN, source.redeliveries(GREEN))
+
+    refresh.rebuild_landed(landing, source.zone_lookup(), warehouse)
+    mart = warehouse.read_together([*STAR_TABLES, "monthly_revenue"])
+    return listings.with_month_revenue(listings.daily_account(mart), mart["monthly_revenue"])
+
+
+def publish_named_tables(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh the mart before and after its newest month, and read it by fixed names each time.
+
+    The names are views in `database`, by default one that is named after the warehouse's path. There
+    is a row per refresh and table, with the rows and the amount that a dashboard would have seen.
+    """
+    views, warehouse = TripViews(spark, source_dir), Warehouse.below(spark, out_dir)
+    database = database or f"tripmart_{zlib.crc32(warehouse.root.encode()):08x}"
+    warehouse.register(database)
+    readings = []
+    for rows in (views.staged_rows.where(_before_newest_month(views)), views.staged_rows):
+        refresh.rebuild(Run(warehouse, refresh.REBUILD), rows, views.source.zone_lookup())
+        named = {name: spark.table(f"`{database}`.{name}") for name in STAR_TABLES + REPORT_TABLES}
+        number = F.lit(len(readings) + 1).alias("refresh_no")
+        readings.append(materialize(listings.table_totals(named).select(number, "*")))
+    return reduce(DataFrame.union, readings)
 
 
 def replace_landed_months(
@@ -204,8 +242,7 @@ def surrogate_key_remap(spark: SparkSession, source_dir: str) -> DataFrame:
     can rekey them with this instead of loading them again.
     """
     views = TripViews(spark, source_dir)
-    newest = views.staged_rows.select("file_month").distinct().select(F.max("file_month")).scalar()
-    return key_remap(views.valid_rows, F.col("file_month") < newest)
+    return key_remap(views.valid_rows, _before_newest_month(views))
 
 
 def upsert_zone_lookup(
@@ -216,11 +253,25 @@ def upsert_zone_lookup(
     There is a row per location with what happened to it. One that the edition omits is kept, since
     stored facts may refer to it.
     """
-    views, warehouse = TripViews(spark, source_dir), Warehouse.below(spark, out_dir)
+    views, warehouse = TripViews(spark, source_dir), single_models(spark, out_dir)
     warehouse.replace(LOCATION_TABLE, views.locations)
     return zone_editions.apply_edition(warehouse, views.source.zone_lines())
 
 
+def apply_zone_edition(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build the mart, then carry a later edition of the lookup through its fact to the reports.
+
+    Trips whose zones have become known enter the fact, and new names apply to trips of any age. The
+    result stacks the four reports, as `build_reports` does.
+    """
+    views, warehouse = TripViews(spark, source_dir), Warehouse.below(spark, out_dir)
+    refresh.rebuild(Run(warehouse, refresh.REBUILD), views.staged_rows, views.source.zone_lookup())
+    zone_editions.apply_edition(warehouse, views.source.zone_lines())
+    return listings.stack_reports(warehouse.read_together(REPORT_TABLES))
+
+
 def zone_edition_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preview a later edition of the zone lookup: the trips that it would relabel or let in."""
     views = TripViews(spark, source_dir)
@@ -228,7 +279,12 @@ def zone_edition_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return zone_editions.edition_impact(views.valid_rows, views.locations, lines)
 
 
+def _before_newest_month(views: TripViews) -> Column:
+    newest = views.staged_rows.select("file_month").distinct().select(F.max("file_month"))
+    return F.col("file_month") < newest.scalar()
+
+
 def _publish_star(spark: SparkSession, source_dir: str, out_dir: str | None) -> Warehouse:
     views, run = TripViews(spark, source_dir), Run(Warehouse.below(spark, out_dir), STAR_BUILD)
-    run.publish(build_star(run, views.valid_trips, views.locations))
+    run.publish(build_star(run, views.staged_rows, views.locations))
     return run.warehouse

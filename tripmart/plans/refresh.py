@@ -12,8 +12,9 @@ from tripmart.models import trips
 from tripmart.models.dimensions import DATE, TIME, location_dimension
 from tripmart.models.reports import REPORT_TABLES, REVENUE_MONTH, star_day_tallies, sum_tallies
 from tripmart.models.staging import STAGED_COLUMNS, stage_all
+from tripmart.models.trips import VALID_TRIPS_TABLE
 from tripmart.models.views import expose
-from tripmart.plans.star import STAR_TABLES, VALID_TRIPS_TABLE, build_star, write_reports
+from tripmart.plans.star import STAR_TABLES, build_star, write_reports
 from tripmart.plans.steps import Run
 from tripmart.session import in_parallel
 from tripmart.sources.feeds import FEEDS, TAXI_TYPES
@@ -23,6 +24,9 @@ from tripmart.storage.warehouse import Warehouse
 
 Layers = dict[str, dict[str, DataFrame]]
 
+# The name under which a run that lands nothing is recorded.
+REBUILD = "rebuild"
+
 
 def land_feeds(run: Run, source: Publication, landing: LandingArea) -> None:
     """Land all feeds as a step of the run, replacing the months that are there already."""
@@ -37,12 +41,19 @@ def landed_rows(landing: LandingArea) -> DataFrame:
 def rebuild(run: Run, staged_rows: DataFrame, zone_lookup: DataFrame) -> None:
     """Replace dimensions, fact and reports. Readers see all of the old ones or all of the new."""
     warehouse = run.warehouse
-    valid_trips = trips.distinct_trips(trips.valid_rows(staged_rows))
-    star = build_star(run, valid_trips, location_dimension(zone_lookup))
+    star = build_star(run, staged_rows, location_dimension(zone_lookup))
     reports = run.step("reports", lambda: write_reports(warehouse, warehouse.load_all(star)))
     run.publish(star + reports)
 
 
+def rebuild_landed(landing: LandingArea, zone_lookup: DataFrame, warehouse: Warehouse) -> None:
+    """Rebuild the star and the reports from whatever is landed now. Nothing is landed or moved.
+
+    This is how republished, backfilled and JSON months reach the dashboard.
+    """
+    rebuild(Run(warehouse, REBUILD), landed_rows(landing), zone_lookup)
+
+
 def expose_models(warehouse: Warehouse, staged_rows: DataFrame) -> Layers:
     """Name all models of a refreshed warehouse in the session's SQL and return them by layer.
 

@@ -1,20 +1,9 @@
-WITH texts AS (
--- include: parse_timestamps
-),
-whole_feed AS (
+WITH whole_feed AS (
     SELECT * REPLACE ('current' AS file_month) FROM yellow_tripdata
     UNION ALL BY NAME
-    SELECT yellow_archive.* REPLACE (
-        pickup.parsed AS tpep_pickup_datetime,
-        dropoff.parsed AS tpep_dropoff_datetime,
-        try_cast(round(passenger_count) AS INT) AS passenger_count,
-        try_cast(round(ratecodeid) AS INT) AS ratecodeid,
-        try_cast(round(payment_type) AS INT) AS payment_type,
-        'archive' AS file_month
+    SELECT * REPLACE ('archive' AS file_month) FROM (
+-- include: converted_archive
     )
-    FROM yellow_archive
-    LEFT JOIN texts pickup ON pickup.raw_text = tpep_pickup_datetime
-    LEFT JOIN texts dropoff ON dropoff.raw_text = tpep_dropoff_datetime
 ),
 staged_rows AS (
     SELECT 'yellow' AS taxi_type, file_month,

@@ -6,22 +6,27 @@ therefore always built from the same stored trips and published together.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.models import dimensions
-from tripmart.models.fact import FACT_TABLE, build_fact
+from tripmart.models.fact import FACT_PARTITIONS, FACT_TABLE, build_fact
 from tripmart.models.reports import star_reports
-from tripmart.models.trips import KNOWN_ZONES, flag_known_zones
+from tripmart.models.shelves import SHELF
+from tripmart.models.trips import VALID_TRIPS_TABLE, valid_rows
 from tripmart.plans.steps import Run
-from tripmart.storage.warehouse import Table, Warehouse
+from tripmart.plans.trip_store import TripStore
+from tripmart.storage.scratch import materialize
+from tripmart.storage.warehouse import Table, Warehouse, version_of
 
-VALID_TRIPS_TABLE = "valid_trips"
 STAR_TABLES = (*dimensions.DIMENSION_TABLES, FACT_TABLE)
 
 
-def build_star(run: Run, valid_trips: DataFrame, locations: DataFrame) -> list[Table]:
+def build_star(run: Run, staged_rows: DataFrame, locations: DataFrame) -> list[Table]:
     """Write the valid trips, the dimensions and the fact as steps of a run; publish nothing.
 
     The trips are stored first, so the raw files are read and repeats removed only once, and a
@@ -29,10 +34,9 @@ def build_star(run: Run, valid_trips: DataFrame, locations: DataFrame) -> list[T
     """
     warehouse = run.warehouse
     fixed = run.step("fixed_dimensions", lambda: write_fixed_dimensions(warehouse, locations))
-    flagged = flag_known_zones(valid_trips, warehouse.load_all(fixed)[dimensions.LOCATION_TABLE])
-    [stored] = run.step(
-        "valid_trips", lambda: [warehouse.write(VALID_TRIPS_TABLE, flagged, [KNOWN_ZONES])]
-    )
+    stored_locations = warehouse.load_all(fixed)[dimensions.LOCATION_TABLE]
+    store = TripStore(warehouse, VALID_TRIPS_TABLE, valid_rows, stored_locations, strays_by_year=False)
+    [stored] = run.step("valid_trips", lambda: [store.write_unseen(staged_rows, None)])
     trips = warehouse.load(stored)
     drawn = run.step("trip_dimensions", lambda: write_trip_dimensions(warehouse, trips))
     fact = run.step("fact", lambda: [write_fact(warehouse, trips, fixed + drawn)])
@@ -57,18 +61,46 @@ def keep_fixed_dimensions(
 
 
 def write_trip_dimensions(warehouse: Warehouse, stored_trips: DataFrame) -> list[Table]:
-    """Write the six other dimensions. Each reads only its own columns of the stored trips."""
-    return warehouse.write_all(
-        {each.table: each.build(stored_trips) for each in dimensions.TRIP_DIMENSIONS}
-    )
+    """Write the six other dimensions, from one pass over the stored trips."""
+    with stored_members(dimensions.all_members(stored_trips).distinct()) as members:
+        return write_dimensions(warehouse, members, dimensions.TRIP_DIMENSIONS)
+
+
+@contextmanager
+def stored_members(members: DataFrame) -> Iterator[DataFrame]:
+    """Distinct members, computed once for all the dimensions that are written from them."""
+    with ExitStack() as scope:
+        yield materialize(members.sortWithinPartitions("dimension"), scope=scope)
+
+
+def write_dimensions(
+    warehouse: Warehouse, members: DataFrame, wanted: Iterable[dimensions.Dimension]
+) -> list[Table]:
+    """Write the wanted dimensions from the distinct rows of `all_members`."""
+    return warehouse.write_all({each.table: each.build_from(members) for each in wanted})
 
 
 def write_fact(
     warehouse: Warehouse, stored_trips: DataFrame, keyed_by: list[Table], first_trip_key: int = 1
 ) -> Table:
-    """Write the fact rows of the stored trips with the keys of the given dimension tables."""
+    """Write the fact rows of the stored trips with the keys of the given dimension tables.
+
+    A file holds one feed and one shelf, so Parquet's statistics also answer a filter on date keys.
+    """
     fact = build_fact(stored_trips, warehouse.load_all(keyed_by), first_trip_key)
-    return warehouse.write(FACT_TABLE, fact)
+    return warehouse.write(FACT_TABLE, fact, FACT_PARTITIONS).without(SHELF)
+
+
+def append_facts(
+    warehouse: Warehouse, new_trips: DataFrame, keyed_by: list[Table], fact: Table | None
+) -> Table:
+    """The fact with the rows of more stored trips, under the next trip keys; no file is rewritten."""
+    last_key = 0
+    if fact and fact.folders:
+        # The highest key lies in the newest version.
+        newest = [each for each in fact.folders if version_of(each) == version_of(fact.folders[-1])]
+        [last_key] = warehouse.load(replace(fact, folders=newest)).select(F.max("trip_key")).first()
+    return write_fact(warehouse, new_trips, keyed_by, last_key + 1).appended_to(fact)
 
 
 def write_reports(warehouse: Warehouse, star: Mapping[str, DataFrame]) -> list[Table]:

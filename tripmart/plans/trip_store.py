@@ -1,60 +1,45 @@
 """A stored table of distinct trips that only grows: the memory of incremental loads and streams.
 
-A copy of a trip has the same pick-up, so arriving rows are compared only with the stored trips of
-their own feeds and pick-up months. The other months are not read.
-
-Wrong clocks scatter a few trips over hundreds of months, which would make every task write
-hundreds of tiny files. So only trips that arrive in time lie on the *shelf* (partition) of their
-pick-up month. All others share one shelf of strays, which every comparison includes.
+A copy of a trip has the same timestamps. So only the shelves on which the arriving rows' pick-ups
+can lie are read, and of those only the trips that pass a filter of the arriving timestamps enter
+the shuffle. What a batch shuffles follows its own size, not that of the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import month_start, month_text, months_apart
-from tripmart.models.trips import KNOWN_ZONES, TRIP_IDENTITY, flag_known_zones, with_duration
-from tripmart.sources.feeds import TAXI_TYPES
-from tripmart.storage.scratch import materialize
+from tripmart.functions.clock import month_start, month_text
+from tripmart.models.fact import TRIP_PARTITIONS, flag_for_fact
+from tripmart.models.shelves import SHELF, shelf, strays_of_year
+from tripmart.models.trips import TRIP_IDENTITY, with_duration
+from tripmart.operators.sifting import FILTER_CAPACITY, sift
 from tripmart.storage.warehouse import Partition, Table, Warehouse
 
-SHELF = "shelf"
-STRAYS = "strays"
-
-# One long per row: some 130 MB as a hash table.
-MAX_BROADCAST_ROWS = 4_000_000
-
-Shelf = tuple[str, str]
-
-_TIMESTAMPS = ("pu_timestamp", "do_timestamp")
-
 
-def arrives_in_time(file_month: Column) -> Column:
-    """Whether the pick-up lies in the month of this date or in the month before; never null."""
-    return months_apart(F.col("pu_timestamp"), file_month).isin(0, 1).eqNullSafe(True)
-
-
-def shelf(file_month: Column) -> Column:
-    """The shelf of a trip that came in the file of this date's month."""
-    return F.when(arrives_in_time(file_month), month_text("pu_timestamp")).otherwise(STRAYS)
-
-
-def shelf_of(partition: Partition) -> Shelf:
+def shelf_of(partition: Partition) -> tuple[str, str]:
     """The feed and shelf of a stored partition."""
     return partition["taxi_type"], partition[SHELF]
 
 
-def rows_per_pickup_month(rows: DataFrame) -> dict[Shelf, int]:
-    """How many rows each feed has in each pick-up month. The calendar bounds the result."""
-    counts = rows.groupBy("taxi_type", month_start("pu_timestamp").alias("month")).count()
-    named = counts.select("taxi_type", month_text("month"), "count")
-    return {(taxi_type, month): count for taxi_type, month, count in named.collect()}
+def pickup_months(rows: DataFrame) -> list[Row]:
+    """Each `taxi_type` and pick-up `month`, with the shelf of its `strays`, by number of `rows`.
+
+    The calendar bounds the result.
+    """
+    counts = rows.groupBy("taxi_type", month_start("pu_timestamp").alias("first_day")).count()
+    named = counts.select(
+        F.col("count").alias("rows"),
+        "taxi_type",
+        month_text("first_day").alias("month"),
+        strays_of_year(F.col("first_day")).alias("strays"),
+    )
+    return sorted(named.collect(), key=lambda month: month.rows)
 
 
 @dataclass(frozen=True)
@@ -62,75 +47,62 @@ class TripStore:
     """Writes the table `name`: the trip columns, and `first_file_month` as a date.
 
     `admit` picks the staged rows that belong in the table. With `locations`, trips are also
-    partitioned by `known_zones`, as the fact needs them.
+    partitioned as the fact needs them. A table that will never be compared with later rows can do
+    without `strays_by_year`.
     """
 
     warehouse: Warehouse
     name: str
     admit: Callable[[DataFrame], DataFrame]
     locations: DataFrame | None = None
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    strays_by_year: bool = True
+    filter_capacity: int = FILTER_CAPACITY
 
     def write_unseen(self, rows: DataFrame, stored: Table | None) -> Table:
         """Write the admitted trips that `stored` lacks, each once. The caller publishes them."""
-        with self._compared(rows, stored) as trips:
-            return self._write(trips.where("NOT already_present").drop("already_present"))
+        trips = self._compared(rows, stored)
+        return self._write(trips.where("NOT already_present").drop("already_present"))
 
     def write_compared(self, rows: DataFrame, stored: Table | None) -> Table:
         """Write all admitted trips, each once, partitioned by being `already_present` or not."""
-        with self._compared(rows, stored) as trips:
-            return self._write(trips, "already_present")
+        return self._write(self._compared(rows, stored), "already_present")
+
+    def possible_originals(self, rows: DataFrame, stored: Table) -> DataFrame:
+        """The stored trips of which the rows have a copy, and few others.
 
-    @contextmanager
-    def _compared(self, rows: DataFrame, stored: Table | None) -> Iterator[DataFrame]:
+        The filter takes the months with the fewest rows first. A month that brings more than the
+        filter holds, as in the load of a whole month, is compared with all that is stored of it.
+        """
+        months = pickup_months(rows)
+        shelves = {(each.taxi_type, name) for each in months for name in (each.month, each.strays)}
+        nearby = self.warehouse.load(stored.only(lambda part: shelf_of(part) in shelves))
+
+        totals = accumulate(each.rows for each in months)
+        large = (each for each, total in zip(months, totals) if total > self.filter_capacity)
+        own_month = F.concat_ws("", "taxi_type", month_text("pu_timestamp"))
+        is_large = own_month.isin([each.taxi_type + (each.month or "") for each in large])
+        clock = F.xxhash64("pu_timestamp", "do_timestamp")
+        return sift(nearby, rows.where(~is_large), clock, unless=is_large)
+
+    def _compared(self, rows: DataFrame, stored: Table | None) -> DataFrame:
         # One aggregation both removes repeats and finds what is stored. Unlike a join it treats
         # nulls as equal and merges copies before the shuffle, however many there are.
         file_month = month_start("file_month").alias("file_month")
         sightings = self.admit(rows).select(*TRIP_IDENTITY, file_month)
-        with ExitStack() as scope:
-            for part in self._possible_originals(rows, stored, scope) if stored else ():
-                sightings = sightings.union(part.selectExpr(*TRIP_IDENTITY, "NULL"))
-            trips = sightings.groupBy(*TRIP_IDENTITY).agg(
-                F.min("file_month").alias("first_file_month"),
-                F.bool_or(F.col("file_month").isNull()).alias("already_present"),
-            )
-            yield trips.where(F.col("first_file_month").isNotNull())
-
-    def _possible_originals(
-        self, rows: DataFrame, stored: Table, scope: ExitStack
-    ) -> list[DataFrame]:
-        """Parts of the stored table that hold every trip of which the rows have a copy.
-
-        Mostly a few late rows fall into a whole month of stored trips. Their timestamps are
-        broadcast, for as many shelves as fit the limit, and of those shelves only the trips that
-        share them enter the shuffle.
-        """
-        months = {month for _, month in map(shelf_of, stored.partitions())} - {STRAYS}
-        is_late = month_start("pu_timestamp").isin([month_start(F.lit(m)) for m in sorted(months)])
-        late = materialize(rows.where(is_late).select("taxi_type", *_TIMESTAMPS), scope=scope)
-
-        counts = rows_per_pickup_month(late)
-        by_count = sorted(counts, key=counts.get)
-        totals = zip(by_count, accumulate(map(counts.get, by_count)))
-        sifted = {each for each, total in totals if total <= self.max_broadcast_rows}
-        whole = (counts.keys() - sifted) | {(taxi_type, STRAYS) for taxi_type in TAXI_TYPES}
-
-        def load(shelves: set[Shelf]) -> DataFrame:
-            return self.warehouse.load(stored.only(lambda part: shelf_of(part) in shelves))
-
-        return [_sharing_timestamps(load(sifted), late, sifted), load(whole)]
+        if stored:
+            originals = self.possible_originals(rows, stored)
+            sightings = sightings.union(originals.selectExpr(*TRIP_IDENTITY, "NULL"))
+        trips = sightings.groupBy(*TRIP_IDENTITY).agg(
+            F.min("file_month").alias("first_file_month"),
+            F.bool_or(F.col("file_month").isNull()).alias("already_present"),
+        )
+        return trips.where(F.col("first_file_month").isNotNull())
 
     def _write(self, trips: DataFrame, *partition_by: str) -> Table:
-        rows = with_duration(trips).withColumn(SHELF, shelf(F.col("first_file_month")))
         columns = ["taxi_type", SHELF, *partition_by]
+        rows = trips.withColumn(SHELF, shelf(F.col("first_file_month"), self.strays_by_year))
         if self.locations is not None:
-            rows, columns = flag_known_zones(rows, self.locations), [*columns, KNOWN_ZONES]
-        return self.warehouse.write(self.name, rows, columns)
-
-
-def _sharing_timestamps(trips: DataFrame, late: DataFrame, shelves: set[Shelf]) -> DataFrame:
-    """The trips that may have the timestamps of a late row of those shelves."""
-    own_shelf = F.concat_ws("/", "taxi_type", month_text("pu_timestamp"))
-    clock = F.xxhash64(*_TIMESTAMPS)
-    clocks = late.where(own_shelf.isin(sorted(map("/".join, shelves)))).select(clock.alias("clock"))
-    return trips.join(F.broadcast(clocks), clock == F.col("clock"), "left_semi")
+            rows, columns = flag_for_fact(rows, self.locations), [*columns, *TRIP_PARTITIONS]
+        # Without this every task would write a sliver of every partition. Large ones are split.
+        gathered = rows.hint("rebalance", *columns)
+        return self.warehouse.write(self.name, with_duration(gathered), columns)

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models import trips
-from tripmart.models.dimensions import LOCATION_TABLE, location_dimension
+from tripmart.models.dimensions import DIMENSION_TABLES, LOCATION_TABLE, location_dimension
+from tripmart.models.fact import FACT_TABLE, TRIP_PARTITIONS
+from tripmart.models.shelves import SHELF
 from tripmart.operators.upserts import upsert_rows
+from tripmart.plans.star import append_facts, write_reports
 from tripmart.sources.zones import zone_edition
 from tripmart.storage.scratch import materialize
-from tripmart.storage.warehouse import Warehouse
+from tripmart.storage.warehouse import Table, Warehouse
 
 
 def apply_edition(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Upsert an edition of the lookup into the stored location dimension; return what changed."""
+    """Upsert an edition of the lookup into the stored location dimension; return what changed.
+
+    If the warehouse holds a star, its fact and reports are brought up to date in the same release.
+    """
     log = warehouse.write("location_changes", _upserted(warehouse.read(LOCATION_TABLE), lines))
     changes = warehouse.load(log)
-    warehouse.publish([log, warehouse.write(LOCATION_TABLE, changes.drop("change_type"))])
+    locations = warehouse.write(LOCATION_TABLE, changes.drop("change_type"))
+    stored = warehouse.release().tables | {LOCATION_TABLE: locations}
+    dependents = _carried_through(warehouse, stored) if FACT_TABLE in stored else []
+    warehouse.publish([log, locations, *dependents])
     return changes
 
 
@@ -54,5 +65,23 @@ def edition_impact(valid_rows: DataFrame, locations: DataFrame, lines: DataFrame
     )
 
 
+def _carried_through(warehouse: Warehouse, stored: Mapping[str, Table]) -> list[Table]:
+    """The trips, fact and reports of a star whose locations have grown.
+
+    Only the trips that lacked a zone are read again, and those that now have one are appended to the
+    fact. The other dimensions cover all valid trips, so they stay as they are.
+    """
+    valid_trips = stored[trips.VALID_TRIPS_TABLE]
+    placed = valid_trips.only(lambda partition: partition[trips.KNOWN_ZONES] == "true")
+    lacking = valid_trips.only(lambda partition: partition[trips.KNOWN_ZONES] == "false")
+    flagged = trips.flag_known_zones(warehouse.load(lacking), warehouse.load(stored[LOCATION_TABLE]))
+    checked = warehouse.write(valid_trips.name, flagged, ["taxi_type", SHELF, *TRIP_PARTITIONS])
+
+    dimensions = [stored[name] for name in DIMENSION_TABLES]
+    fact = append_facts(warehouse, warehouse.load(checked), dimensions, stored[FACT_TABLE])
+    reports = write_reports(warehouse, warehouse.load_all([*dimensions, fact]))
+    return [checked.appended_to(placed), fact, *reports]
+
+
 def _upserted(locations: DataFrame, lines: DataFrame) -> DataFrame:
     return upsert_rows(locations, location_dimension(zone_edition(lines)), "location_key")

@@ -60,7 +60,7 @@ def out_of_month_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def file_day_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the days that a monthly file lacks, or holds too few or too many rows for."""
+    """Find the days that a monthly file lacks, or holds too few, too many or doubled rows for."""
     return files.day_coverage(TripViews(spark, source_dir).staged_rows)
 
 
@@ -76,12 +76,14 @@ def source_quality_tests(
     return Warehouse.below(spark, out_dir).replace("source_test_results", results)
 
 
-def total_amount_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+def total_amount_mismatch(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Find the meters whose totals don't add up to their charges.
 
     There is a row per feed, vendor and month, with the fact trips billed too high or too low.
     """
-    return billing.billing_gaps(TripViews(spark, source_dir).fact_trips)
+    return billing.billing_gaps(TripViews(spark, source_dir, warehouse=warehouse).fact_trips)
 
 
 def reversed_charges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,9 +96,12 @@ def reversed_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     return billing.reversed_revenue(views.fact_trips, views.staged_rows)
 
 
-def conflicting_trip_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+def conflicting_trip_versions(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Measure revenue that counts twice because a trip was sent again with other charges."""
-    return billing.twice_billed_revenue(TripViews(spark, source_dir).fact_trips)
+    views = TripViews(spark, source_dir, warehouse=warehouse)
+    return billing.twice_billed_revenue(views.fact_trips)
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

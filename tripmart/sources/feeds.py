@@ -40,23 +40,20 @@ class Feed:
     @property
     def file_schema(self) -> str:
         """The declared columns as files of the current layout store them: flags are text."""
-        return self._schema(boolean="string")
+        return ", ".join(
+            f"{field.column} {field.type.replace('boolean', 'string')}" for field in self.fields
+        )
 
-    @property
-    def widest_schema(self) -> str:
-        """Like `file_schema`, but able to read whole numbers of any width."""
-        return self._schema(boolean="string", int="bigint")
-
-    def read(self, spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-        """The rows of Parquet files or folders as they are stored: one scan per layout.
+    def read(self, spark: SparkSession, sets: Sequence[Sequence[str]]) -> list[DataFrame]:
+        """The rows of sets of Parquet files or folders as they are stored: one scan per layout.
 
         Column types drift over the years and Parquet can't be read with types other than its own.
-        So the paths are grouped by their schemas, at the cost of one footer each.
+        So the sets, each of one layout, are grouped by their schemas at the cost of one footer each.
         """
-        schemas = in_parallel(spark, lambda path: spark.read.parquet(path).schema, paths)
+        schemas = in_parallel(spark, lambda paths: spark.read.parquet(paths[0]).schema, sets)
         layouts = defaultdict(list)
-        for path, schema in zip(paths, schemas):
-            layouts[schema].append(path)
+        for paths, schema in zip(sets, schemas):
+            layouts[schema] += paths
         groups = layouts or {self.file_schema: []}
         return [spark.read.schema(schema).parquet(*group) for schema, group in groups.items()]
 
@@ -76,10 +73,6 @@ class Feed:
 
         return rows.select(*(declared(field).alias(field.column) for field in self.fields), *keep)
 
-    def _schema(self, **stored_as: str) -> str:
-        types = {field.column: stored_as.get(field.type, field.type) for field in self.fields}
-        return ", ".join(f"{column} {kind}" for column, kind in types.items())
-
 
 # Rows of a feed in any layout, with the `file_month` of each.
 FeedRows = tuple[Feed, DataFrame]

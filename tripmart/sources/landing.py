@@ -10,17 +10,20 @@ Objects that other tools put there, as one file `<YYYY>/<MM>` or a flat folder,
 from __future__ import annotations
 
 import posixpath
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.session import in_parallel, small_frame
-from tripmart.sources.feeds import Feed, FeedRows
+from tripmart.sources.feeds import FEEDS, Feed, FeedRows
 from tripmart.storage.files import Files
 from tripmart.storage.scratch import output_folder
 
@@ -30,6 +33,8 @@ FIRST_DELIVERY = 0
 
 _DELIVERY_PREFIX = "delivery_"
 _ANY_MONTH = "[0-9][0-9][0-9][0-9]/[0-9][0-9]"
+_FEEDS = {feed.name: feed for feed in FEEDS}
+_LANDED_PATH = re.compile(rf".*/raw/({'|'.join(_FEEDS)})/({_ANY_MONTH})(?:/(.*))?")
 
 
 @dataclass(frozen=True)
@@ -40,6 +45,25 @@ class Delivery:
     file_month: str
     number: int
     folder: str
+    size: int
+
+    @property
+    def key(self) -> str:
+        return object_key(self.feed, self.file_month)
+
+
+class LandedFile(NamedTuple):
+    """A file of an object; its `name` is its path within the object."""
+
+    feed: Feed
+    file_month: str
+    name: str
+
+    @classmethod
+    def at(cls, path: str) -> LandedFile | None:
+        """The file at a full path, or None if it belongs to no object."""
+        found = _LANDED_PATH.fullmatch(path)
+        return found and cls(_FEEDS[found[1]], found[2].replace("/", "-"), found[3] or "")
 
     @property
     def key(self) -> str:
@@ -51,6 +75,11 @@ def object_key(feed: Feed, file_month: str) -> str:
     return f"raw/{feed.name}/{file_month.replace('-', '/')}"
 
 
+def as_archive(rows: DataFrame) -> DataFrame:
+    """Rows as a delivery that lies beside the published ones of its month."""
+    return rows.withColumn("delivery_no", F.lit(ARCHIVE_DELIVERY))
+
+
 class LandingArea:
     """The landed objects below `root`."""
 
@@ -72,8 +101,8 @@ class LandingArea:
         with self.prepared(sources) as deliveries:
             if bare_names:
                 in_parallel(self.spark, self._drop_extensions, deliveries)
-            for delivery in deliveries:
-                self.replace(delivery)
+            for key in dict.fromkeys(delivery.key for delivery in deliveries):
+                self.replace(*(delivery for delivery in deliveries if delivery.key == key))
 
     def redeliver(self, feed: Feed, rows: DataFrame) -> None:
         """Apply republished files in order of `delivery_no`; outdated ones change nothing."""
@@ -84,8 +113,7 @@ class LandingArea:
 
     def backfill(self, feed: Feed, rows: DataFrame) -> None:
         """Land archived months, in their own column types, beside whatever is there."""
-        archive = rows.withColumn("delivery_no", F.lit(ARCHIVE_DELIVERY))
-        with self.prepared([(feed, archive)]) as deliveries:
+        with self.prepared([(feed, as_archive(rows))]) as deliveries:
             for delivery in deliveries:
                 self.add(delivery)
 
@@ -108,31 +136,39 @@ class LandingArea:
         if not self._files.exists(target):
             self._files.move(delivery.folder, target)
 
-    def replace(self, delivery: Delivery) -> None:
-        """Make a delivery the whole object of its month."""
-        key = delivery.key
+    def replace(self, *deliveries: Delivery) -> None:
+        """Make deliveries of one month its whole object."""
+        key = deliveries[0].key
         self._files.set_aside(f"{self.root}/{key}", f"{self.root}/superseded/{key}")
-        self.add(delivery)
+        for delivery in deliveries:
+            self.add(delivery)
 
     def scan(self, feed: Feed) -> DataFrame:
         """All files below the feed's folder: declared columns, `file_month` and `delivery_no`."""
-        layouts = feed.read(self.spark, self._delivery_paths(feed))
-        return reduce(DataFrame.union, (feed.conform(rows, _origin(feed)) for rows in layouts))
-
-    def follow(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """The columns of `scan` as a stream of arriving files.
-
-        A stream has one schema, so the files must have the current layout, though their whole
-        numbers may be of any width.
-        """
-        folder = f"{self.root}/raw/{feed.name}"
+        return self._conformed(feed, [[path] for path in self._delivery_paths(feed)])
+
+    def read(self, feed: Feed, paths: Iterable[str]) -> DataFrame:
+        """The columns of `scan` for those of the given files that belong to the feed."""
+        deliveries = defaultdict(list)
+        for path in paths:
+            if (file := LandedFile.at(path)) and file.feed == feed:
+                deliveries[file.file_month, posixpath.dirname(file.name)].append(path)
+        return self._conformed(feed, list(deliveries.values()))
+
+    def follow(self, bytes_per_batch: int) -> DataFrame:
+        """The `path` of every file, once, as a stream. A batch holds one file at least."""
+        folder = f"{self.root}/raw"
         self._files.make_folder(folder)
+        columns = "path string, modificationTime timestamp, length bigint, content binary"
         # By default Spark skips a file that is a week older than the newest one it has seen.
-        options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = str(files_per_batch)
-        reader = self.spark.readStream.schema(feed.widest_schema).options(**options)
-        return feed.conform(reader.parquet(folder), _origin(feed))
+        reader = self.spark.readStream.options(
+            recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch
+        )
+        return reader.load(folder, "binaryFile", columns).select("path")
+
+    def files_of(self, key: str) -> list[LandedFile]:
+        """The files that an object has now."""
+        return [LandedFile.at(path) for path in self._files.below(f"{self.root}/{key}")]
 
     def inventory(
         self, feeds: Sequence[Feed], years: Iterable[int], months: Iterable[int]
@@ -152,6 +188,10 @@ class LandingArea:
             F.max("expected").alias("expected"), F.sum("row_count").alias("row_count")
         )
 
+    def _conformed(self, feed: Feed, deliveries: Sequence[Sequence[str]]) -> DataFrame:
+        layouts = feed.read(self.spark, deliveries)
+        return reduce(DataFrame.union, (feed.conform(rows, _origin(feed)) for rows in layouts))
+
     def _write(self, feed: Feed, rows: DataFrame, folder: str) -> list[Delivery]:
         # No shuffle: every task writes the months that it reads, however large one of them is.
         if "delivery_no" not in rows.columns:
@@ -160,7 +200,7 @@ class LandingArea:
         deliveries = []
         for leaf in self._files.glob(f"{folder}/file_month=*/delivery_no=*"):
             file_month, number = (part.split("=")[1] for part in leaf.split("/")[-2:])
-            deliveries.append(Delivery(feed, file_month, int(number), leaf))
+            deliveries.append(Delivery(feed, file_month, int(number), leaf, self._files.size(leaf)))
         return deliveries
 
     def _drop_extensions(self, delivery: Delivery) -> None:

@@ -87,4 +87,5 @@ class Downloads(Publication):
     def _layouts(self, feed: Feed) -> list[DataFrame]:
         paths = Files(self.spark, self.folder).glob(f"{self.folder}/{feed.name}{_MONTHLY_FILE}")
         month = F.substring(F.substring_index("_metadata.file_path", f"/{feed.name}_", -1), 1, 7)
-        return [rows.withColumn("file_month", month) for rows in feed.read(self.spark, paths)]
+        layouts = feed.read(self.spark, [[path] for path in paths])
+        return [rows.withColumn("file_month", month) for rows in layouts]

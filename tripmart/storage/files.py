@@ -39,6 +39,12 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def below(self, path: str) -> Iterator[str]:
+        """The full paths of a file, or of all files below a folder."""
+        for status in self._system.listStatus(self._path(path)):
+            entry = status.getPath().toString()
+            yield from self.below(entry) if status.isDirectory() else [entry]
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

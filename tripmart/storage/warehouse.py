@@ -22,11 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.session import in_parallel
 from tripmart.storage.files import Files, unique_name
+from tripmart.storage.named_tables import SWITCH, switch_views
 from tripmart.storage.scratch import output_folder
 
 Partition = Mapping[str, str]
 
 
+def version_of(folder: str) -> str:
+    """The write that made a folder of a table."""
+    return folder.split("/")[1]
+
+
 @dataclass(frozen=True)
 class Table:
     """One state of a table: its columns, and the folders below the root that hold its rows."""
@@ -60,11 +66,15 @@ class Table:
 
 @dataclass(frozen=True)
 class Release:
-    """Tables that agree with each other, and the last batch of each stream that they include."""
+    """Tables that agree with each other, and the last batch of each stream that they include.
+
+    `databases` are those of the catalog in which the tables have names.
+    """
 
     number: int = 0
     tables: dict[str, Table] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    databases: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -107,14 +117,14 @@ class Warehouse:
 
     def publish(self, tables: Iterable[Table], batches: Mapping[str, int] | None = None) -> None:
         """Make all the given tables current at one stroke; other tables stay as they are."""
-        current = self.release()
-        following = Release(
-            current.number + 1,
-            {**current.tables, **{table.name: table for table in tables}},
-            {**current.batches, **(batches or {})},
-        )
-        path = f"{self.root}/_releases/{following.number:010d}.json"
-        self.files.create_text(path, json.dumps(asdict(following), indent=1))
+        current, changed = self.release(), {table.name: table for table in tables}
+        included = {**current.batches, **(batches or {})}
+        self._follow(current, tables=current.tables | changed, batches=included)
+        for database in current.databases:
+            if self.spark.catalog.tableExists(f"`{database}`.{SWITCH}"):
+                self._name(database, current.number + 1, current.tables, changed)
+            else:
+                self.register(database)
 
     def release(self) -> Release:
         """The current release; an empty one if nothing was published yet."""
@@ -123,7 +133,7 @@ class Warehouse:
             return Release()
         stored = json.loads(self.files.read_text(paths[-1]))
         tables = {name: Table(**table) for name, table in stored["tables"].items()}
-        return Release(stored["number"], tables, stored["batches"])
+        return Release(**stored | {"tables": tables})
 
     def read_together(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Published tables from one and the same release."""
@@ -144,24 +154,52 @@ class Warehouse:
         return self.load(table)
 
     def register(self, database: str) -> list[str]:
-        """Name the current tables in a database of the catalog, for dashboards; return the names.
+        """Give all tables fixed names in a database of the catalog, and return the names.
 
-        They become views over this release. Partitioned tables are left out.
+        From now on each release moves these views to its own rows, so a dashboard's queries never
+        change. Registering again also mends the views after a crash between a release and that move.
         """
-        plain = [
-            table
-            for table in self.release().tables.values()
-            if table.folders and not any(table.partitions())
-        ]
-        for table in plain:
-            path = self.files.full_path(self.root) + "/{" + ",".join(table.folders) + "}"
-            view = f"`{database}`.`{table.name}`"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
-        return [table.name for table in plain]
+        current = self.release()
+        if database not in current.databases:
+            self._follow(current, databases=[*current.databases, database])
+        self._name(database, current.number, {}, current.tables)
+        return list(current.tables)
 
     def retired_folders(self) -> list[str]:
         """Version folders that the current release doesn't use: superseded or never published."""
         tables = self.release().tables.values()
-        in_use = {folder.split("/")[1] for table in tables for folder in table.folders}
+        in_use = {version_of(folder) for table in tables for folder in table.folders}
         versions = self.files.glob(f"{self.root}/*/version=*")
         return [path for path in versions if posixpath.basename(path) not in in_use]
+
+    def _follow(self, current: Release, **changes: object) -> None:
+        following = replace(current, number=current.number + 1, **changes)
+        path = f"{self.root}/_releases/{following.number:010d}.json"
+        self.files.create_text(path, json.dumps(asdict(following), indent=1))
+
+    def _name(
+        self, database: str, release: int, before: Mapping[str, Table], after: Mapping[str, Table]
+    ) -> None:
+        home = _quoted(f"{self.files.full_path(self.root)}/_databases/{database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
+        new = {name: self._select(table) for name, table in after.items()}
+        alike = (name for name in before.keys() & after if before[name].columns == after[name].columns)
+        old = {name: self._select(before[name]) for name in alike}
+        switch_views(self.spark, database, release, old, new)
+
+    def _select(self, table: Table) -> str:
+        """What `load` reads, as SQL."""
+        values = (
+            f"CAST({f'`{name}`' if table.folders else 'NULL'} AS {kind}) AS `{name}`"
+            for name, kind in table.columns.items()
+        )
+        if not table.folders:
+            return f"SELECT {', '.join(values)} WHERE false"
+        root = self.files.full_path(self.root)
+        base = _quoted(f"{root}/{table.folders[0].split('/')[0]}")
+        folders = f"{root}/{{{','.join(table.folders)}}}"
+        return f"SELECT {', '.join(values)} FROM parquet.`{folders}` WITH (basePath = {base})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start, month_text
+from tripmart.models.shelves import SHELF, arrives_in_time
 from tripmart.models.trips import TRIP_COLUMNS
-from tripmart.plans.trip_store import SHELF, TripStore, arrives_in_time
+from tripmart.plans.trip_store import TripStore
 from tripmart.storage.warehouse import Table
 from tripmart.streaming.job import StreamJob, Tables
 

@@ -1,49 +1,83 @@
-"""Picking up landed files as they arrive."""
+"""Keeping a table of all landed rows, and feeding published history to a stream."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.models.staging import stage_all
-from tripmart.sources.feeds import FEEDS, FeedRows
-from tripmart.sources.landing import LandingArea
+from tripmart.sources.feeds import FeedRows
+from tripmart.sources.landing import Delivery, LandedFile
+from tripmart.storage.warehouse import Table
+from tripmart.streaming.job import Arrivals, StreamJob, Tables
 
+_OBJECT = ("taxi_type", "file_month")
+_WITNESS = "witness"
 
-def arriving_rows(landing: LandingArea, files_per_batch: int | None = None) -> DataFrame:
-    """The staged rows of all feeds as one stream, with at most so many files per feed and batch."""
-    return stage_all({feed: landing.follow(feed, files_per_batch) for feed in FEEDS})
 
+class Ingest(StreamJob):
+    """Keeps a table equal to a scan of the landing area, by appending the rows of new files.
 
-def append_arrivals(arrivals: DataFrame, folder: str) -> None:
-    """Append the rows of all new files to the table in `folder`, exactly once, then stop."""
-    writer = arrivals.writeStream.format("parquet").partitionBy("taxi_type", "file_month")
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start(f"{folder}/rows").awaitTermination()
+    An object is only ever replaced whole. So the rows that a batch takes from it are stored with a
+    hash of one of their files, their *witness*. When more files of that object arrive, the rows
+    whose witness is no longer landed are withdrawn, in the same release.
+    """
+
+    name = "landed_rows"
+
+    def update(self, rows: DataFrame, stored: Tables) -> list[Table]:
+        files = (LandedFile.at(unquote(address)) for address in rows.inputFiles())
+        witnesses = {(file.feed.taxi_type, file.file_month): file for file in files}
+        marks = chain(*(("/".join(month), _mark(file)) for month, file in witnesses.items()))
+        witness = F.create_map(*map(F.lit, marks)).cast("map<string, string>")
+        marked = rows.withColumn(_WITNESS, witness[F.concat_ws("/", *_OBJECT)])
+        added = self.warehouse.write(self.name, marked, [*_OBJECT, _WITNESS])
+        if self.name not in stored:
+            return [added]
 
+        landing = self.arrivals.landing
+        landed = {_mark(each) for file in witnesses.values() for each in landing.files_of(file.key)}
+        kept = stored[self.name].only(
+            lambda part: tuple(map(part.get, _OBJECT)) not in witnesses or part[_WITNESS] in landed
+        )
+        return [added.appended_to(kept)]
 
-def appended_rows(arrivals: DataFrame, folder: str) -> DataFrame:
-    """What `append_arrivals` has committed so far."""
-    reader = arrivals.sparkSession.read.schema(arrivals.schema)
-    return reader.parquet(f"{folder}/rows").select(*arrivals.columns)
+    def rows(self) -> DataFrame:
+        """The rows that are stored so far."""
+        return self.warehouse.read(self.name).drop(_WITNESS)
 
 
-def replay(
-    landing: LandingArea,
-    sources: Iterable[FeedRows],
-    catch_up: Callable[[], None],
-    waves: int = 2,
-) -> None:
+def replay(arrivals: Arrivals, sources: Iterable[FeedRows], catch_up: Callable[[], None]) -> None:
     """Feed published history to a stream: land its deliveries in waves, catching up after each.
 
     The stream is stopped between waves and resumes from its checkpoint, as it does when it is run
     on a schedule. A delivery that is landed already is not landed, or read, again.
     """
-    with landing.prepared(sources) as deliveries:
-        size = math.ceil(len(deliveries) / waves)
-        for wave in range(waves):
-            for delivery in deliveries[wave * size : (wave + 1) * size]:
-                landing.add(delivery)
+    with arrivals.landing.prepared(sources) as deliveries:
+        for wave in waves(deliveries, arrivals.bytes_per_batch):
+            for delivery in wave:
+                arrivals.landing.add(delivery)
             catch_up()
+
+
+def waves(deliveries: list[Delivery], max_bytes: int) -> Iterator[list[Delivery]]:
+    """Consecutive deliveries that fit one batch, or else those of one month; the newest come alone.
+
+    A wave that takes several batches thus holds a single month, and months never arrive out of order.
+    """
+    months = [list(same) for _, same in groupby(deliveries, lambda d: (d.number, d.file_month))]
+    wave: list[Delivery] = []
+    for month in months:
+        if wave and (month is months[-1] or sum(each.size for each in wave + month) > max_bytes):
+            yield wave
+            wave = []
+        wave += month
+    yield wave
+
+
+def _mark(file: LandedFile) -> str:
+    return hashlib.sha256(f"{file.key}/{file.name}".encode()).hexdigest()[:16]

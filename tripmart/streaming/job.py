@@ -3,25 +3,54 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.session import small_frame
+from tripmart.models.staging import stage
+from tripmart.session import in_parallel
+from tripmart.sources.feeds import FEEDS, Feed
+from tripmart.sources.landing import LandingArea
 from tripmart.storage.warehouse import Table, Warehouse
 
 Tables = Mapping[str, Table]
 Job = TypeVar("Job", bound="StreamJob")
 
+# Some 25 million trips, whose timestamps fit the filter of a `TripStore`.
+BYTES_PER_BATCH = 512 << 20
+
 _NO_BATCH = -1
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """The files that arrive in a landing area, in batches of bounded size.
+
+    The stream itself carries only paths. Each batch's files are then read by their own column types,
+    as a scan reads them, and `shape` turns the declared columns of each feed into a job's rows.
+    """
+
+    landing: LandingArea
+    feeds: Sequence[Feed] = FEEDS
+    shape: Callable[[DataFrame, Feed], DataFrame] = stage
+    bytes_per_batch: int = BYTES_PER_BATCH
+
+    def rows(self, paths: Sequence[str]) -> DataFrame:
+        """The shaped rows of some landed files."""
+
+        def of_feed(feed: Feed) -> DataFrame:
+            return self.shape(self.landing.read(feed, paths), feed)
+
+        return reduce(DataFrame.union, in_parallel(self.landing.spark, of_feed, self.feeds))
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A stream of staged rows, `arrivals`, that updates tables batch by batch.
+    """A stream that updates tables with the rows of its `arrivals`, batch by batch.
 
     A batch's tables are published together with its number. If Spark delivers the batch again
     after a crash it is skipped, and a batch that failed half-way has left nothing visible.
@@ -30,15 +59,15 @@ class StreamJob(ABC):
     may come years later, so the state would have to hold every trip there ever was.
     """
 
-    arrivals: DataFrame
+    arrivals: Arrivals
     warehouse: Warehouse
 
     name: ClassVar[str]
 
     @classmethod
-    def below(cls: type[Job], out_dir: str, arrivals: DataFrame, *inputs: DataFrame) -> Job:
+    def below(cls: type[Job], out_dir: str, arrivals: Arrivals, *inputs: DataFrame) -> Job:
         """The job with its own warehouse in an output folder."""
-        warehouse = Warehouse.below(arrivals.sparkSession, out_dir, f"streams/{cls.name}")
+        warehouse = Warehouse.below(arrivals.landing.spark, out_dir, f"streams/{cls.name}")
         return cls(arrivals, warehouse, *inputs)
 
     @abstractmethod
@@ -48,15 +77,15 @@ class StreamJob(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with a trigger, such as `processingTime="10 minutes"`."""
         checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
-        writer = self.arrivals.writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
+        files = self.arrivals.landing.follow(self.arrivals.bytes_per_batch)
+        writer = files.writeStream.foreachBatch(self._apply_files).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self) -> None:
         """Take in all files that have arrived, then stop. The tables exist even if none has."""
         self.start(availableNow=True).awaitTermination()
         if self.name not in self.warehouse.release().batches:
-            no_rows = small_frame(self.warehouse.spark, [], self.arrivals.schema.toDDL())
-            self.apply_batch(no_rows, _NO_BATCH)
+            self.apply_batch(self.arrivals.rows([]), _NO_BATCH)
 
     def apply_batch(self, rows: DataFrame, number: int) -> None:
         """Apply a batch unless the warehouse includes it already."""
@@ -67,3 +96,6 @@ class StreamJob(ABC):
         elif number < last:
             # Spark repeats only the last batch. Skipping this one would silently lose its rows.
             raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
+
+    def _apply_files(self, files: DataFrame, number: int) -> None:
+        self.apply_batch(self.arrivals.rows([file.path for file in files.collect()]), number)

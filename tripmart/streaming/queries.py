@@ -1,37 +1,60 @@
 """Bringing each stream up to date with a source folder.
 
-The folder's monthly files are landed in two waves, and the stream is run to the end of each and
+The folder's monthly files are landed in waves, and the stream is run to the end of each and
 restarted. With an `out_dir` that was used before, only the files that are new to it are read.
 Each stream has a warehouse of its own, `<out_dir>/streams/<name>`, so they can run side by side.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.models.fact import FACT_TABLE
 from tripmart.models.staging import stage
 from tripmart.models.views import TripViews
 from tripmart.plans.deliveries import DELIVERY
-from tripmart.sources.feeds import GREEN
-from tripmart.sources.landing import LandingArea
+from tripmart.sources.feeds import GREEN, YELLOW, Feed
+from tripmart.sources.landing import LandingArea, as_archive
 from tripmart.sources.published import open_source
 from tripmart.storage.scratch import output_folder
 from tripmart.streaming.dedup import BoundedDedup, Dedup
-from tripmart.streaming.ingest import append_arrivals, appended_rows, arriving_rows, replay
-from tripmart.streaming.job import Job
+from tripmart.streaming.ingest import Ingest, replay
+from tripmart.streaming.job import Arrivals, Job
 from tripmart.streaming.replacements import DailyTotalsInForce
 from tripmart.streaming.star import StarRefresh
 from tripmart.streaming.totals import MonthlyRevenue, PeakHours, ZoneHourlyDemand
 
 
 def stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the staged rows of each arriving file to a table, exactly once, and return it."""
-    out_dir = output_folder(spark, out_dir)
-    landing, table = LandingArea.below(spark, out_dir), f"{out_dir}/streams/staged_trips"
-    history, arrivals = open_source(spark, source_dir).originals(), arriving_rows(landing)
-    replay(landing, history, lambda: append_arrivals(arrivals, table))
-    return appended_rows(arrivals, table)
+    """Append the staged rows of each arriving file to a table, exactly once, and return it.
+
+    A month that is landed again takes the place of its earlier rows.
+    """
+    return _caught_up(spark, source_dir, out_dir, Ingest).rows()
+
+
+def stream_mixed_layouts(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep one typed table of the yellow feed, whatever column types its files come in.
+
+    The current months arrive first and the archive after a restart. Then the newest month is landed
+    once more, as a repeated load would, and still stands once.
+    """
+    folder, source = f"{output_folder(spark, out_dir)}/typed", open_source(spark, source_dir)
+    arrivals = Arrivals(LandingArea.below(spark, folder), [YELLOW], _declared_columns)
+    job = Ingest.below(folder, arrivals)
+    current, archive = source.originals([YELLOW]), [(YELLOW, as_archive(source.archive(YELLOW)))]
+    for files in (current, archive):
+        replay(arrivals, files, job.catch_up)
+
+    is_newest = F.col("file_month") == job.rows().select(F.max("file_month")).first()[0]
+    arrivals.landing.land((feed, rows.where(is_newest)) for feed, rows in current + archive)
+    job.catch_up()
+    return job.rows().drop("taxi_type")
 
 
 def stream_dedup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,10 +118,10 @@ def stream_replaced_months(
     out_dir, views = output_folder(spark, out_dir), TripViews(spark, source_dir)
     # All deliveries of a month lie side by side here, so this is not the landing area of the mart.
     inbox = LandingArea(spark, f"{out_dir}/inbox")
-    arrivals = stage(inbox.follow(GREEN), GREEN, DELIVERY)
+    arrivals = Arrivals(inbox, [GREEN], partial(stage, keep=DELIVERY))
     job = DailyTotalsInForce.below(out_dir, arrivals, views.locations)
     deliveries = [*views.source.originals([GREEN]), (GREEN, views.source.redeliveries(GREEN))]
-    replay(inbox, deliveries, job.catch_up)
+    replay(arrivals, deliveries, job.catch_up)
     return job.warehouse.read(job.name)
 
 
@@ -106,7 +129,10 @@ def _caught_up(
     spark: SparkSession, source_dir: str, out_dir: str | None, kind: type[Job], *inputs: DataFrame
 ) -> Job:
     out_dir = output_folder(spark, out_dir)
-    landing = LandingArea.below(spark, out_dir)
-    job = kind.below(out_dir, arriving_rows(landing), *inputs)
-    replay(landing, open_source(spark, source_dir).originals(), job.catch_up)
+    job = kind.below(out_dir, Arrivals(LandingArea.below(spark, out_dir)), *inputs)
+    replay(job.arrivals, open_source(spark, source_dir).originals(), job.catch_up)
     return job
+
+
+def _declared_columns(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.drop("delivery_no").withColumn("taxi_type", F.lit(feed.taxi_type))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start
+from tripmart.models.shelves import SHELF, STRAYS, shelf
 from tripmart.models.trips import distinct_trips, fact_rows
 from tripmart.plans.deliveries import DELIVERY
-from tripmart.plans.trip_store import SHELF, STRAYS, rows_per_pickup_month, shelf, shelf_of
+from tripmart.plans.trip_store import pickup_months, shelf_of
 from tripmart.storage.warehouse import Partition, Table
 from tripmart.streaming.job import StreamJob, Tables
 
@@ -59,7 +60,7 @@ class DailyTotalsInForce(StreamJob):
     def _recount(self, totals: DataFrame, changed_rows: DataFrame, current: Table) -> DataFrame:
         # The calendar bounds the days.
         days = F.broadcast(changed_rows.select(F.to_date("pu_timestamp").alias("day")).distinct())
-        months = rows_per_pickup_month(changed_rows)
+        months = {(each.taxi_type, each.month) for each in pickup_months(changed_rows)}
         nearby = self.warehouse.load(
             current.only(lambda part: shelf_of(part) in months or part[SHELF] == STRAYS)
         )

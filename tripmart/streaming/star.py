@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.models.dimensions import LOCATION_TABLE
+from tripmart.models.dimensions import LOCATION_TABLE, TRIP_DIMENSIONS, all_members
+from tripmart.models.fact import FACT_TABLE
 from tripmart.models.trips import valid_rows
 from tripmart.plans import star
 from tripmart.plans.trip_store import TripStore
@@ -18,9 +21,10 @@ from tripmart.streaming.job import StreamJob, Tables
 class StarRefresh(StreamJob):
     """After every batch, the published star equals a full build over all that has arrived.
 
-    Only the batch is cleaned and compared. But one earlier date or new time shifts the keys of
-    stored trips, so dimensions and fact are written again from the stored valid trips, which takes
-    a scan of them and no shuffle. Where keys need not be ranks, `append_to_star` is far cheaper.
+    The dimensions come from their stored members and those of the batch, and only the ones that
+    gain a member are written. If all new members sort after the stored ones, no key moves and the
+    batch's facts are appended. Otherwise the stored trips are keyed again, in one scan. Where keys
+    need not be ranks, `append_to_star` never has to do that.
     """
 
     locations: DataFrame
@@ -35,7 +39,33 @@ class StarRefresh(StreamJob):
         added = store.write_unseen(rows, earlier)
         if earlier and not added.folders:
             return []
-        valid_trips = added.appended_to(earlier)
-        trips = warehouse.load(valid_trips)
-        dimensions = fixed + star.write_trip_dimensions(warehouse, trips)
-        return [valid_trips, *dimensions, star.write_fact(warehouse, trips, dimensions)]
+
+        new_trips, valid_trips = warehouse.load(added), added.appended_to(earlier)
+        if earlier:
+            drawn, keys_moved = self._grown_dimensions(new_trips, stored)
+        else:
+            drawn, keys_moved = star.write_trip_dimensions(warehouse, new_trips), True
+        if keys_moved:
+            fact = star.write_fact(warehouse, warehouse.load(valid_trips), fixed + drawn)
+        else:
+            fact = star.append_facts(warehouse, new_trips, fixed + drawn, stored[FACT_TABLE])
+        return [valid_trips, *fixed, *drawn, fact]
+
+    def _grown_dimensions(self, new_trips: DataFrame, stored: Tables) -> tuple[list[Table], bool]:
+        """The dimensions with the members of the new trips, and whether a stored member moved."""
+        tables = self.warehouse.load_all(stored[each.table] for each in TRIP_DIMENSIONS)
+        known = (each.listed_members(tables[each.table]) for each in TRIP_DIMENSIONS)
+        sightings = all_members(new_trips).withColumn("is_new", F.lit(True))
+        sightings = sightings.union(reduce(DataFrame.union, known).select("*", F.lit(False)))
+        flagged = sightings.groupBy("dimension", "number").agg(F.min("is_new").alias("is_new"))
+        with star.stored_members(flagged) as members:
+            # Null is always the last member and never a key of the fact, so it may move.
+            changes = members.groupBy("dimension").agg(
+                F.max("is_new").alias("grows"),
+                F.expr("min(if(is_new, number, NULL)) < max(if(is_new, NULL, number)) AS moves"),
+            )
+            moves = dict(changes.where("grows").select("dimension", "moves").collect())
+            grown = [TRIP_DIMENSIONS[place] for place in moves]
+            written = star.write_dimensions(self.warehouse, members, grown)
+        kept = [stored[each.table] for each in TRIP_DIMENSIONS if each not in grown]
+        return written + kept, any(moves.values())

@@ -16,7 +16,7 @@ from tripmart.functions.clock import hour_start, month_text
 from tripmart.models import reports
 from tripmart.models.trips import fact_rows
 from tripmart.operators.upserts import add_totals
-from tripmart.plans.trip_store import TripStore, rows_per_pickup_month
+from tripmart.plans.trip_store import TripStore, pickup_months
 from tripmart.storage.warehouse import Table
 from tripmart.streaming.job import StreamJob, Tables
 
@@ -98,7 +98,7 @@ class ZoneHourlyDemand(RunningReport):
         """Write only the months in which the new trips start."""
         touched = None
         if report:
-            months = {month for _, month in rows_per_pickup_month(new_trips)}
+            months = {each.month for each in pickup_months(new_trips)}
             touched = report.only(lambda partition: partition["pickup_month"] in months)
         totals = self._added_to(touched, new_trips)
         return self.warehouse.write(self.name, totals, ["pickup_month"]).laid_over(report)
