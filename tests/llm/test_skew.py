@@ -13,7 +13,7 @@ from tests.compare import tuples
 from tests.llm.corpus import smallest_reachable
 from tripmart.llm.components import connected_roots
 from tripmart.llm.samples import hash_sample, labelled_sample
-from tripmart.llm.skew import compare_in_blocks, group_rows, lookup
+from tripmart.llm.skew import compare_in_blocks, lookup
 from tripmart.session import small_frame
 from tripmart.storage.scratch import materialize
 
@@ -26,12 +26,12 @@ def static_session(spark):
     return session
 
 
-def test_neither_a_hot_key_nor_null_gathers_in_one_task(spark, large_tables):
-    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+def test_no_hot_key_gathers_in_one_task_whether_found_missing_or_null(spark, large_tables):
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN id WHEN 2 THEN -1 END AS key"
     rows = static_session(spark).range(3000).selectExpr("id", key)
-    groups = materialize(rows.dropna().groupBy("key").agg(F.max("id").alias("last"), group_rows()))
-    found = tuples(lookup(rows, groups, "key", "id").select("id", "last", F.spark_partition_id()))
-    assert [row[:2] for row in found] == [(at, (2997, at, None)[at % 3]) for at in range(3000)]
+    table = materialize(rows.where("key >= 0").groupBy("key").agg(F.max("id").alias("last")))
+    found = tuples(lookup(rows, table, "key", "id").select("id", "last", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(at, (2996, at, None, None)[at % 4]) for at in range(3000)]
     assert max(Counter(row[2] for row in found).values()) < 500
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.skew import group_rows, lookup
+from tripmart.llm.skew import lookup
 from tripmart.storage.scratch import materialize
 
 
@@ -50,24 +50,22 @@ def connected_roots(edges: DataFrame) -> DataFrame:
 def label_components(rows: DataFrame, classes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Add to `rows` the columns of their class, its `root` and the `component_id`.
 
-    `rows` have an `id` and a `key`. `classes` has one row per key, with its `group_rows`, their
-    smallest id as `first_id`, and the `node` that stands for them in `edges`. A component's id is
-    the smallest id of all its rows.
+    `rows` have an `id` and a `key`. `classes` has one row per key, with the smallest of its ids as
+    `first_id` and the `node` that stands for it in `edges`. A component's id is the smallest id of all
+    its rows.
     """
     roots = connected_roots(edges)
     rooted = materialize(
         classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     )
     components = rooted.groupBy("root").agg(
-        F.min("first_id").alias("smallest_id"), F.sum("group_rows").alias("group_rows")
+        F.min("first_id").alias("smallest_id"), F.count("*").alias("classes")
     )
-    merged = materialize(components.where("group_rows > 1"))
-    classed = lookup(rows, rooted, key, "id").drop("group_rows")
-    return (
-        lookup(classed, merged, "root", "id")
-        .withColumn("component_id", F.coalesce("smallest_id", "first_id"))
-        .drop("group_rows", "smallest_id")
+    merged = materialize(components.where("classes > 1").drop("classes"))
+    labelled = lookup(rooted, merged, "root", "node").select(
+        *rooted.columns, F.coalesce("smallest_id", "first_id").alias("component_id")
     )
+    return lookup(rows, materialize(labelled.drop("first_id")), key, "id")
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +86,6 @@ def _unsettled(stars: DataFrame) -> DataFrame:
     return (
         stars.select(F.inline(F.array(upward, downward)))
         .groupBy("root")
-        .agg(F.min("next_root").alias("next_root"), group_rows())
-        .where("next_root IS NOT NULL AND group_rows > 1")
+        .agg(F.min("next_root").alias("next_root"), F.count("*").alias("edges"))
+        .where("next_root IS NOT NULL AND edges > 1")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.components import label_components, merge_roots
 from tripmart.llm.multi_index import MultiIndex
 from tripmart.llm.samples import hash_sample
-from tripmart.llm.skew import compare_in_blocks, group_rows
+from tripmart.llm.skew import compare_in_blocks
 from tripmart.llm.vectors import has_direction, unit_rows
 from tripmart.storage.scratch import materialize
 
@@ -70,21 +70,19 @@ def embedding_classes(
     distinct = materialize(
         keyed.where(F.isnotnull("key"))
         .groupBy("key", "label", "embedding")
-        .agg(F.min("id").alias("first_id"), group_rows())
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     cells = _cells(_fit_index(distinct, threshold, target_recall, cell_rows, seed))
-    indexed = materialize(
-        distinct.select("node", "label", "embedding", F.col("group_rows").alias("copies"), cells)
-    )
+    indexed = materialize(distinct.select("node", "label", "embedding", "copies", cells))
     links = materialize(_verified_links(indexed, threshold, block_rows))
 
     linked_rows = links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
-    n_links = F.coalesce("linked_rows", F.lit(0)) + F.col("group_rows") - 1
+    n_links = F.coalesce("linked_rows", F.lit(0)) + F.col("copies") - 1
     classes = distinct.join(linked_rows, "node", "left").select(
-        "key", "node", "first_id", "group_rows", n_links.alias("n_links")
+        "key", "node", "first_id", n_links.alias("n_links")
     )
-    return label_components(keyed.select("id", "key"), classes, links, "key").select(
+    return label_components(materialize(keyed.select("id", "key")), classes, links, "key").select(
         F.col("id").alias("vec_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
@@ -95,11 +93,11 @@ def _fit_index(
     distinct: DataFrame, threshold: float, target_recall: float, cell_rows: int, seed: int
 ) -> MultiIndex | None:
     """An index for the length of the vectors in the largest label, or None if there are none."""
-    sizes = distinct.groupBy("label", F.size("embedding").alias("dimensions")).agg(group_rows())
-    largest = sizes.orderBy(F.desc("group_rows"), "dimensions").first()
+    sizes = distinct.groupBy("label", F.size("embedding").alias("dimensions")).count()
+    largest = sizes.orderBy(F.desc("count"), "dimensions").first()
     if largest is None:
         return None
-    codewords = min(math.ceil(math.sqrt(largest.group_rows / cell_rows)), MAX_CODEWORDS)
+    codewords = min(math.ceil(math.sqrt(largest["count"] / cell_rows)), MAX_CODEWORDS)
     rows = min(codewords * SAMPLE_ROWS_PER_CODEWORD, MAX_SAMPLE_VALUES // largest.dimensions or 1)
     fitting = distinct.where(F.size("embedding") == largest.dimensions).select("key", "embedding")
     sample = unit_rows(hash_sample(fitting, "key", rows).toArrow()["embedding"])

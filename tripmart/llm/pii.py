@@ -23,8 +23,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.skew import group_rows, lookup
+from tripmart.llm.skew import lookup
 from tripmart.llm.spans import base_spans, in_order, matches, redacted, span, with_value
+from tripmart.operators.sifting import sift
 from tripmart.storage.scratch import materialize
 
 # Letters up to a digit, @ or underscore; then more such characters, signs between them, and the
@@ -37,7 +38,6 @@ MIN_MENTION_LENGTH = 6
 
 _WORD = r"\p{L}+"
 _CONTEXT_LENGTH = 64
-_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -93,19 +93,18 @@ def discover(docs: DataFrame, trust: Trust = Trust()) -> Discoveries:
     """Bootstrap from the seeds over all texts, until no trusted pattern finds anything new."""
     mentions = materialize(_mentions(docs))
     graph = materialize(_graph(docs, mentions, trust))
-    in_graph = graph.groupBy("instance").agg(group_rows())
     instances = materialize(
         mentions.groupBy("instance")
         .agg(F.max("is_seed").alias("is_seed"), F.count("*").alias("all_mentions"))
-        .join(in_graph, "instance")
+        .join(graph.select("instance").distinct(), "instance")
         .withColumn("confidence", F.when(F.col("is_seed"), 1.0))
     )
     while True:
-        scored = lookup(graph, instances, "instance", "pattern").drop("group_rows")
+        scored = lookup(graph, instances, "instance", "pattern")
         patterns = materialize(_trusted_patterns(scored, trust))
         new = materialize(_new_instances(scored, patterns, trust))
         if new.isEmpty():
-            return Discoveries(patterns.drop("group_rows"), _added_spans(mentions, instances))
+            return Discoveries(patterns, _added_spans(mentions, instances))
         instances = materialize(
             instances.join(new, "instance", "left")
             .withColumn("confidence", F.coalesce("confidence", "gained"))
@@ -154,10 +153,11 @@ def _graph(docs: DataFrame, mentions: DataFrame, trust: Trust) -> DataFrame:
         .groupBy("pattern", "instance", "is_seed")
         .agg(F.count("*").alias("mentions"))
     )
+    can_discover = (F.count("*") > trust.min_support) & ~F.bool_and("is_seed")
     candidates = materialize(
         edges.groupBy("pattern")
-        .agg(group_rows(), F.sum("mentions").alias("filled"), F.min("is_seed").alias("all_known"))
-        .where((F.col("group_rows") > trust.min_support) & ~F.col("all_known"))
+        .agg(F.sum("mentions").alias("filled"), can_discover.alias("can_discover"))
+        .where("can_discover")
         .withColumn("phrase", F.xxhash64(*(F.get(_words(F.col("pattern")), at) for at in (0, 1))))
     )
     if candidates.isEmpty():
@@ -165,36 +165,26 @@ def _graph(docs: DataFrame, mentions: DataFrame, trust: Trust) -> DataFrame:
     selective = materialize(
         candidates.join(_occurrences(docs, candidates), "phrase")
         .where(F.col("filled") >= trust.min_selectivity * F.col("occurrences"))
-        .select("pattern", "group_rows")
+        .select("pattern", "occurrences")
     )
-    kept = lookup(edges, selective, "pattern", "instance").where(F.isnotnull("group_rows"))
+    kept = lookup(edges, selective, "pattern", "instance").where(F.isnotnull("occurrences"))
     return kept.select("pattern", "instance", "mentions")
 
 
 def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often each wanted `phrase`, the hash of one word or of two, occurs in all texts.
-
-    A bitmap of the wanted hashes, of a fixed size, keeps nearly all others out of the shuffle.
-    """
-    position = F.pmod(F.shiftright("phrase", 6), F.lit(_FILTER_WORDS)).alias("position")
-    bit = F.expr("shiftleft(1L, int(phrase & 63))")
-    bitmap = wanted.groupBy(position).agg(F.bit_or(bit).alias("bits"))
-
+    """How often each wanted `phrase`, the hash of one word or of two, occurs in all texts."""
     pairs = with_value(
         _words(F.col("text")),
         lambda words: F.arrays_zip(words, F.slice(words, 2, F.size(words))),
     )
     phrases = F.array(F.xxhash64("word"), F.when(F.isnotnull("next"), F.xxhash64("word", "next")))
-    return (
+    everywhere = (
         docs.where(F.isnotnull("text"))
         .select(F.inline(pairs).alias("word", "next"))
         .select(F.explode(phrases).alias("phrase"))
-        .select("phrase", position)
-        .join(F.broadcast(bitmap), "position")
-        .where(F.col("bits").bitwiseAND(bit) != 0)
-        .groupBy("phrase")
-        .agg(F.count("*").alias("occurrences"))
     )
+    sifted = sift(everywhere, wanted, F.col("phrase"))
+    return sifted.groupBy("phrase").agg(F.count("*").alias("occurrences"))
 
 
 def _trusted_patterns(scored: DataFrame, trust: Trust) -> DataFrame:
@@ -202,7 +192,7 @@ def _trusted_patterns(scored: DataFrame, trust: Trust) -> DataFrame:
     reliability = F.sum("confidence") / (F.count("*") + 1)
     return (
         scored.groupBy("pattern")
-        .agg(reliability.alias("reliability"), F.count("confidence").alias("support"), group_rows())
+        .agg(reliability.alias("reliability"), F.count("confidence").alias("support"))
         .where(F.col("support") >= trust.min_support)
         .where(F.col("reliability") >= trust.min_confidence)
     )
@@ -219,13 +209,7 @@ def _new_instances(scored: DataFrame, patterns: DataFrame, trust: Trust) -> Data
 
 
 def _added_spans(mentions: DataFrame, instances: DataFrame) -> DataFrame:
-    discovered = instances.where("confidence IS NOT NULL AND NOT is_seed").selectExpr(
-        "instance", "all_mentions AS group_rows"
-    )
+    discovered = materialize(instances.where("confidence IS NOT NULL AND NOT is_seed"))
+    found = lookup(mentions, discovered, "instance", "id").where(F.isnotnull("confidence"))
     added = F.collect_set(span(F.col("start"), "identifier", F.col("end"))).alias("added")
-    return materialize(
-        lookup(mentions, discovered, "instance", "id")
-        .where(F.isnotnull("group_rows"))
-        .groupBy("text_key")
-        .agg(added, group_rows())
-    )
+    return materialize(found.groupBy("text_key").agg(added))

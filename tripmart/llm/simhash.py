@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import label_components, merge_roots
-from tripmart.llm.skew import compare_in_blocks, group_rows, lookup
+from tripmart.llm.skew import compare_in_blocks, lookup
 from tripmart.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -109,11 +109,11 @@ def tile_links(
             yield row + near // len(other), column + near % len(other)
 
 
-def link_fingerprints(distinct: DataFrame, radius: int, rows_per_group: int) -> DataFrame:
+def link_fingerprints(distinct: DataFrame, radius: int, group_rows: int) -> DataFrame:
     """Edges that connect all stored fingerprints (`node`) within the radius; few for each."""
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")
-    groups = max(1, math.ceil((radius + 1) * distinct.count() / rows_per_group))
+    groups = max(1, math.ceil((radius + 1) * distinct.count() / group_rows))
     borders = [64 * index // (radius + 1) for index in range(radius + 2)]
     segments = (
         F.xxhash64(F.lit(low), F.shiftleft(F.shiftrightunsigned("node", low), 64 - (high - low)))
@@ -124,11 +124,11 @@ def link_fingerprints(distinct: DataFrame, radius: int, rows_per_group: int) ->
         distinct.select("node", F.explode(joined).alias("group")),
         partial(_spanning_edges, radius),
         "node bigint, root bigint",
-        block_rows=2 * rows_per_group,
+        block_rows=2 * group_rows,
     )
 
 
-def _classes(docs: DataFrame, shingle_words: int, radius: int, rows_per_group: int) -> DataFrame:
+def _classes(docs: DataFrame, shingle_words: int, radius: int, group_rows: int) -> DataFrame:
     rows = materialize(
         docs.select(
             F.col("doc_id").alias("id"),
@@ -136,23 +136,22 @@ def _classes(docs: DataFrame, shingle_words: int, radius: int, rows_per_group: i
             fingerprint("text", shingle_words).alias("node"),
         )
     )
-    distinct = materialize(rows.groupBy("node").agg(F.min("id").alias("first_id"), group_rows()))
-    edges = link_fingerprints(distinct, radius, rows_per_group)
+    distinct = materialize(rows.groupBy("node").agg(F.min("id").alias("first_id")))
+    edges = link_fingerprints(distinct, radius, group_rows)
     return label_components(rows, distinct, edges, "node")
 
 
 def _verdicts(classes: DataFrame) -> DataFrame:
     """The rows that go, and those that stay but are repeated. All others stay as they are."""
-    rows = materialize(
-        classes.groupBy("root", F.struct("id", "text_hash").alias("row")).agg(group_rows())
-    )
+    alike = classes.groupBy("root", F.struct("id", "text_hash").alias("row"))
+    rows = materialize(alike.agg(F.count("*").alias("repeats")))
     first = F.min_by("row", F.struct(F.isnull("row.id"), "row")).alias("first")
-    firsts = materialize(rows.groupBy("root").agg(first, group_rows()).where("group_rows > 1"))
-    stays = F.col("row") == F.coalesce("first", "row")
+    firsts = rows.groupBy("root").agg(first, F.count("*").alias("rivals")).where("rivals > 1")
     return (
-        lookup(rows.withColumnRenamed("group_rows", "repeats"), firsts, "root", "row")
-        .select("row", stays.alias("stays"), F.col("repeats").alias("group_rows"))
-        .where("NOT stays OR group_rows > 1")
+        lookup(rows, materialize(firsts), "root", "row")
+        .withColumn("stays", F.col("row") == F.coalesce("first", "row"))
+        .where("NOT stays OR repeats > 1")
+        .select("row", "stays")
     )
 
 

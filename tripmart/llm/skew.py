@@ -17,30 +17,22 @@ MIN_HOT_ROWS = 256
 MAX_HOT_KEYS = 50_000
 
 
-def group_rows() -> Column:
-    """The aggregate from which `lookup` learns which keys are hot."""
-    return F.count("*").alias("group_rows")
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join `rows` with a stored table that has at most one row per `key`.
 
-
-def lookup(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join `rows` with a stored table that has one row per `key`, with its `group_rows`.
-
-    A small table is broadcast. Of a large one only the `MAX_HOT_KEYS` busiest keys are, and their
-    rows cross the shuffle by `spread_by`. So no key brings more than a 50,000th of the rows, or
-    `MIN_HOT_ROWS`, to one task. Keys that the table lacks are taken to be rare.
+    A small table is broadcast. For a large one the keys of the rows are counted first. What it holds
+    for the `MAX_HOT_KEYS` busiest is broadcast, and their rows cross the shuffle by `spread_by`. So no
+    key brings more than a 50,000th of the rows, or `MIN_HOT_ROWS`, to one task.
     """
-    if is_small(groups, MAX_BROADCAST_BYTES):
-        return rows.join(F.broadcast(groups), key, "left")
-
-    values = F.struct(*(name for name in groups.columns if name != key))
-    hot = (
-        groups.where(F.col("group_rows") >= MIN_HOT_ROWS)
-        .orderBy(F.desc("group_rows"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, values.alias("_hot"))
-    )
-    cold = groups.select(key, F.xxhash64(key).alias("_route"), values.alias("_cold"))
-    must_meet = F.col("_hot").isNull() & F.col(key).isNotNull()
+    if is_small(table, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(table), key, "left")
+
+    values = F.struct(*(name for name in table.columns if name != key))
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    busiest = counts.where(F.col("_rows") >= MIN_HOT_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
+    hot = materialize(busiest.join(table.select(key, values.alias("_hot")), key, "left"))
+    cold = table.select(key, F.xxhash64(key).alias("_route"), values.alias("_cold"))
+    must_meet = F.isnull("_rows") & F.isnotnull(key)
     return (
         rows.join(F.broadcast(hot), key, "left")
         .withColumn("_route", F.when(must_meet, F.xxhash64(key)).otherwise(F.xxhash64(spread_by)))
@@ -62,9 +54,8 @@ def compare_in_blocks(
     blocks of about that size. `compare` gets each block with None, to compare its rows with one
     another, and each two blocks of a group. `rows` is read twice, so it should be stored.
     """
-    sizes = rows.groupBy("group").agg(group_rows())
-    oversized = materialize(sizes.where(F.col("group_rows") > block_rows))
-    blocks = F.ceil(F.coalesce("group_rows", F.lit(1)) / block_rows)
+    oversized = materialize(rows.groupBy("group").count().where(F.col("count") > block_rows))
+    blocks = F.ceil(F.coalesce("count", F.lit(1)) / block_rows)
     dealt = lookup(rows, oversized, "group", "node").select(
         *rows.columns,
         F.pmod(F.xxhash64("node"), blocks).alias("own"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripmart.llm.skew import group_rows, lookup
+from tripmart.llm.skew import lookup
 from tripmart.llm.warc_records import Record, dictionary_frame, format_record, read_archive
 from tripmart.storage.files import Files
 from tripmart.storage.scratch import materialize
@@ -102,14 +102,14 @@ def write_warc(
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
     )
+    keyed = rows.withColumn("key", F.when(F.length("payload") >= min_revisit_bytes, F.col("digest")))
     originals = materialize(
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), group_rows())
-        .where("group_rows > 1")
+        keyed.groupBy("key")
+        .agg(F.min("page_id").alias("original"), F.count("key").alias("copies"))
+        .where("copies > 1")
     )
     refers_to = F.when(F.col("original") < F.col("page_id"), F.col("original")).alias("refers_to")
-    records = lookup(rows, originals, "digest", "page_id").select(*rows.columns, refers_to)
+    records = lookup(keyed, originals, "key", "page_id").select(*rows.columns, refers_to)
     dictionary = _train_dictionary(rows, date)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
