@@ -91,6 +91,6 @@ def test_work_groups_and_their_blocks_lose_no_link(spark, radius):
     prints = drifting_fingerprints(600)
     nodes = list(map(signed, prints))
     distinct = materialize(small_frame(spark, list(zip(nodes)), "node bigint"))
-    roots = connected_roots(simhash.link_fingerprints(distinct, radius, group_rows=12))
+    roots = connected_roots(simhash.link_fingerprints(distinct, radius, 12, block_rows=24))
     expected = zip(nodes, smallest_reachable(nodes, all_links(prints, radius)))
     assert tuples(roots) == sorted((node, root) for node, root in expected if node != root)

@@ -30,7 +30,10 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 HASH_SEED = 42
 
+# Groups are meant to be this large. Many fingerprints that share a segment make one larger, and
+# beyond a block it is compared block against block.
 GROUP_ROWS = 8192
+BLOCK_ROWS = 131_072
 TILE_ROWS = 256
 
 _WINDOW_BYTES = 1 << 16
@@ -109,7 +112,9 @@ def tile_links(
             yield row + near // len(other), column + near % len(other)
 
 
-def link_fingerprints(distinct: DataFrame, radius: int, group_rows: int) -> DataFrame:
+def link_fingerprints(
+    distinct: DataFrame, radius: int, group_rows: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Edges that connect all stored fingerprints (`node`) within the radius; few for each."""
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")
@@ -124,7 +129,7 @@ def link_fingerprints(distinct: DataFrame, radius: int, group_rows: int) -> Data
         distinct.select("node", F.explode(joined).alias("group")),
         partial(_spanning_edges, radius),
         "node bigint, root bigint",
-        block_rows=2 * group_rows,
+        block_rows,
     )
 
 
