@@ -28,11 +28,13 @@ from tripmart.storage.scratch import materialize
 THRESHOLD = 0.93
 TARGET_RECALL = 0.995
 
-# The grid has a cell for every so many distinct vectors of the largest label, up to 16 million
-# cells. Fuller cells are compared in blocks, so no link depends on these figures.
-CELL_ROWS = 64
+# The grid has a cell for every so many distinct vectors of the largest label, from 9 to 16 million
+# cells. Finer cells would need more visits, and shuffling one visit costs as much as a thousand
+# comparisons. Fuller cells are compared in blocks, so no link depends on these figures.
+CELL_ROWS = 1024
+MIN_CODEWORDS = 3
 MAX_CODEWORDS = 4096
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 8192
 
 SAMPLE_ROWS_PER_CODEWORD = 256
 MAX_SAMPLE_VALUES = 8 << 20
@@ -74,7 +76,7 @@ def embedding_classes(
         .withColumn("node", F.monotonically_increasing_id())
     )
     cells = _cells(_fit_index(distinct, threshold, target_recall, cell_rows, seed))
-    indexed = materialize(distinct.select("node", "label", "embedding", "copies", cells))
+    indexed = distinct.select("node", "label", "embedding", "copies", cells)
     links = materialize(_verified_links(indexed, threshold, block_rows))
 
     linked_rows = links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
@@ -97,7 +99,8 @@ def _fit_index(
     largest = sizes.orderBy(F.desc("count"), "dimensions").first()
     if largest is None:
         return None
-    codewords = min(math.ceil(math.sqrt(largest["count"] / cell_rows)), MAX_CODEWORDS)
+    codewords = math.ceil(math.sqrt(largest["count"] / cell_rows))
+    codewords = min(max(codewords, MIN_CODEWORDS), MAX_CODEWORDS)
     rows = min(codewords * SAMPLE_ROWS_PER_CODEWORD, MAX_SAMPLE_VALUES // largest.dimensions or 1)
     fitting = distinct.where(F.size("embedding") == largest.dimensions).select("key", "embedding")
     sample = unit_rows(hash_sample(fitting, "key", rows).toArrow()["embedding"])
@@ -121,11 +124,17 @@ def _cells(index: MultiIndex | None) -> Column:
 
 
 def _verified_links(indexed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    present = indexed.withColumn("cell", F.explode("cells")).withColumn(
+    # The outer form keeps Spark from computing the cells once more to test for an empty array.
+    present = indexed.withColumn("cell", F.explode_outer("cells")).withColumn(
         "group", F.struct("label", F.size("embedding").alias("dimensions"), "cell")
     )
-    schema = "node bigint, root bigint, linked_rows bigint"
-    return compare_in_blocks(present.drop("label"), partial(_verify, threshold), schema, block_rows)
+    return compare_in_blocks(
+        present.drop("label"),
+        partial(_verify, threshold),
+        "node bigint, root bigint, linked_rows bigint",
+        block_rows,
+        is_visitor=F.col("cell") != F.col("cells")[0],
+    )
 
 
 def _verify(threshold: float, left: pa.Table, right: pa.Table | None) -> pa.Table:

@@ -47,19 +47,30 @@ def compare_in_blocks(
     compare: Callable[[pa.Table, pa.Table | None], pa.Table],
     schema: str,
     block_rows: int,
+    is_visitor: Column | bool = False,
 ) -> DataFrame:
     """Let every two rows of a `group` meet in exactly one call of `compare`, in bounded memory.
 
     A group of up to `block_rows` rows is one block. A larger one is dealt by its `node` column into
     blocks of about that size. `compare` gets each block with None, to compare its rows with one
-    another, and each two blocks of a group. `rows` is read twice, so it should be stored.
+    another, and each two blocks of a group. `rows` is computed more than once.
+
+    Two visitors need not meet. In a large group they get blocks of their own, which are paired only
+    with those of the other rows, so many visitors don't multiply the shuffle.
     """
-    oversized = materialize(rows.groupBy("group").count().where(F.col("count") > block_rows))
-    blocks = F.ceil(F.coalesce("count", F.lit(1)) / block_rows)
-    dealt = lookup(rows, oversized, "group", "node").select(
+    is_visitor = F.lit(is_visitor)
+    sizes = rows.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.ceil(F.greatest(F.count_if(~is_visitor), F.lit(1)) / block_rows).alias("host_blocks"),
+        F.ceil(F.count_if(is_visitor) / block_rows).alias("visitor_blocks"),
+    )
+    sized = lookup(rows, materialize(sizes.where(F.col("size") > block_rows)), "group", "node")
+    hosts, visitors = F.coalesce("host_blocks", F.lit(1)), F.zeroifnull("visitor_blocks")
+    apart, draw = is_visitor & (visitors > 0), F.xxhash64("node")
+    dealt = sized.select(
         *rows.columns,
-        F.pmod(F.xxhash64("node"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        F.when(apart, hosts + F.pmod(draw, visitors)).otherwise(F.pmod(draw, hosts)).alias("own"),
+        F.explode(F.sequence(F.lit(0), hosts + F.when(apart, 0).otherwise(visitors) - 1)).alias("other"),
     )
 
     def meet(table: pa.Table) -> pa.Table:
