@@ -78,12 +78,10 @@ def test_merging_the_files_again_inserts_nothing(spark, odd, out, warehouse):
 def test_each_load_reads_only_its_own_month_and_leaves_no_scratch(spark, length):
     months = [f"2023-{month:02d}" for month in range(1, length + 1)]
     rows = staged(spark, [trip(f"{month}-01 00:00:00") for month in reversed(months)])
-    seen = []
-    for load in incremental.monthly_loads(rows):
-        seen += tuples(load.rows, "file_month")
-        [copy] = load.rows.inputFiles()
-        assert f"file_month={load.file_month}/" in copy
-    assert seen == [(month,) for month in months]
+    with incremental.monthly_loads(rows) as loads:
+        for load, month in zip(loads, months, strict=True):
+            [copy] = load.rows.inputFiles()
+            assert f"file_month={month}/" in copy and tuples(load.rows, "file_month") == [(month,)]
     assert not Files(spark, copy).exists(copy)
 
 
@@ -112,11 +110,15 @@ def test_a_batch_meets_only_its_own_originals_however_long_the_history(spark, wa
 def test_appending_a_month_leaves_stored_rows_and_keys_alone(spark, warehouse):
     rows = [trip(), trip(file_month="2024-02", dolocationid=77)]
     rows += [trip(file_month="2024-03"), trip("2024-01-05 09:00:00", file_month="2024-03")]
-    january, *later = incremental.monthly_loads(staged(spark, rows))
-    incremental.append_to_star(warehouse, january, locations(spark))
+
+    def append(some: list[dict]) -> None:
+        with incremental.monthly_loads(staged(spark, some)) as loads:
+            for load in loads:
+                incremental.append_to_star(warehouse, load, locations(spark))
+
+    append(rows[:1])
     before = warehouse.release()
-    for load in later:
-        incremental.append_to_star(warehouse, load, locations(spark))
+    append(rows[1:])
     after = warehouse.release()
 
     for name, table in before.tables.items():
@@ -125,7 +127,7 @@ def test_appending_a_month_leaves_stored_rows_and_keys_alone(spark, warehouse):
     keys = ("trip_key", "pickup_date_key", "pickup_time_key", "vendor_key")
     assert tuples(warehouse.read(FACT_TABLE), *keys) == [(1, 1, 1, 1), (2, 2, 3, 1)]
 
-    incremental.append_to_star(warehouse, january, locations(spark))
+    append(rows[:1])
     assert warehouse.release() == after
 
 

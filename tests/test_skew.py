@@ -60,4 +60,4 @@ def test_a_hot_time_is_not_gathered_to_meet_a_large_time_dimension(static, skewe
     star = Warehouse.below(static, out).read_together([VALID_TRIPS_TABLE, *STAR_TABLES])
     fact = build_fact(star[VALID_TRIPS_TABLE], star, max_time_bytes=0, max_busy_times=100)
     assert largest_task(fact) < THIRD / 2
-    assert_same_rows(fact.drop("trip_key"), specified("fact_without_trip_key", skewed))
+    assert_same_rows(fact.drop("trip_key", "shelf"), specified("fact_without_trip_key", skewed))

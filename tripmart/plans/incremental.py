@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,19 +27,25 @@ class MonthlyLoad(NamedTuple):
     rows: DataFrame
 
 
-def monthly_loads(staged_rows: DataFrame) -> Iterator[MonthlyLoad]:
+@contextmanager
+def monthly_loads(staged_rows: DataFrame) -> Iterator[list[MonthlyLoad]]:
     """The rows month by month, ascending. Without rows, one empty load creates the tables.
 
-    The source is read once and split into a folder per feed and month. A load reads only its own.
+    The source is read once and split into a folder per feed and month, which lasts as long as the
+    context. A load reads only its own folders.
     """
     spark = staged_rows.sparkSession
     with ExitStack() as scope:
         scratch = Warehouse(spark, scratch_folder(spark, scope))
         files = scratch.write("monthly_files", staged_rows, ["file_month", "taxi_type"])
-        for month in sorted({file["file_month"] for file in files.partitions()}) or [None]:
+
+        def load(month: str | None) -> MonthlyLoad:
             own = files.only(lambda file: file["file_month"] == month)
             taxi_types = [file["taxi_type"] for file in own.partitions()]
-            yield MonthlyLoad(month, taxi_types, scratch.load(own))
+            return MonthlyLoad(month, taxi_types, scratch.load(own))
+
+        months = sorted({file["file_month"] for file in files.partitions()})
+        yield list(map(load, months or [None]))
 
 
 def append_to_star(warehouse: Warehouse, load: MonthlyLoad, locations: DataFrame) -> None:

@@ -23,13 +23,14 @@ def merge_files(warehouse: Warehouse, staged_rows: DataFrame) -> DataFrame:
     """
     store = TripStore(warehouse, MERGED_TRIPS_TABLE, valid_rows)
     files, offered = [], None
-    for load in monthly_loads(staged_rows):
-        stored = warehouse.release().tables.get(store.name)
-        compared = store.write_compared(load.rows, stored)
-        unseen = compared.only(lambda partition: partition["already_present"] == "false")
-        warehouse.publish([unseen.without("already_present").appended_to(stored)])
-        files += [(taxi_type, load.file_month) for taxi_type in load.taxi_types]
-        offered = compared.appended_to(offered)
+    with monthly_loads(staged_rows) as loads:
+        for load in loads:
+            stored = warehouse.release().tables.get(store.name)
+            compared = store.write_compared(load.rows, stored)
+            unseen = compared.only(lambda partition: partition["already_present"] == "false")
+            warehouse.publish([unseen.without("already_present").appended_to(stored)])
+            files += [(taxi_type, load.file_month) for taxi_type in load.taxi_types]
+            offered = compared.appended_to(offered)
     merged_files = small_frame(warehouse.spark, files, "taxi_type string, file_month string")
     return _account(merged_files, warehouse.load(offered), warehouse.read(store.name))
 

@@ -230,8 +230,9 @@ def incremental_star_append(
     """
     views = TripViews(spark, source_dir)
     warehouse = Warehouse.below(spark, out_dir, "appended_star")
-    for load in incremental.monthly_loads(views.staged_rows):
-        incremental.append_to_star(warehouse, load, views.locations)
+    with incremental.monthly_loads(views.staged_rows) as loads:
+        for load in loads:
+            incremental.append_to_star(warehouse, load, views.locations)
     return incremental.member_usage(warehouse)
 
 
