@@ -38,7 +38,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (5, "Two WORDS"),
         (6, prose(6, 60_000)),
         (7, "x" * 100_000),
-        (8, "Größe 😀 naïve a b 漢字\x00 <|endoftext|>  end "),
+        (8, "Größe 😀 naïve\u00a0a\u2003b 漢字\x00 <|endoftext|>  end "),
         (9, prose(9)),
         (9, prose(9)),
         (9, prose(10)),

@@ -40,8 +40,8 @@ def graded(seed: int) -> tuple[str, int]:
 
 @pytest.fixture(scope="module")
 def chain(spark) -> toxicity.Chain:
-    rows = [(seed, *abusive(seed)) for seed in range(600)]
-    rows += [(600, None, 0, 0, 0), (601, "unlabelled", None, 1, 1), (None, "no id", 1, 1, 1), rows[0]]
+    rows = [(seed, *abusive(seed)) for seed in (0, *range(600))]
+    rows += [(600, None, 0, 0, 0), (601, "unlabelled", None, 1, 1), (None, "no id", 1, 1, 1)]
     both = table(spark, rows, "doc_id bigint, text string, insult int, threat int, severe int")
     return toxicity.train_chain(both, both, CATEGORIES)
 
@@ -77,7 +77,7 @@ def test_a_link_is_trained_on_predictions_that_never_saw_the_text(spark, monkeyp
     # With every term allowed, the first model learns its random labels by heart.
     monkeypatch.setattr(toxicity, "MIN_EVIDENCE", 0)
     fit, inputs = toxicity.fit_logistic, []
-    monkeypatch.setattr(toxicity, "fit_logistic", lambda *given: inputs.append(given) or fit(*given))
+    monkeypatch.setattr(toxicity, "fit_logistic", lambda *args: inputs.append(args) or fit(*args))
     coins = random.Random(5).choices([0, 1], k=300)
     rows = [(at, f"{prose(at, 30)} own{at}", coin, coin) for at, coin in enumerate(coins)]
     both = table(spark, rows, "doc_id bigint, text string, first int, second int")

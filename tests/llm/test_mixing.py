@@ -15,7 +15,8 @@ COLUMNS = "doc_id bigint, text string, source string"
 
 
 def corpus(spark, **sizes: int):
-    return table(spark, [(at, "text", s) for at, s in enumerate(Counter(sizes).elements())], COLUMNS)
+    sources = enumerate(Counter(sizes).elements())
+    return table(spark, [(doc_id, "text", source) for doc_id, source in sources], COLUMNS)
 
 
 def assert_fair(stream: list, weights: dict) -> None:

@@ -18,7 +18,8 @@ END, PAD, CAPACITY = 1, 7, 512
 
 @pytest.mark.parametrize("count", [0, 1, 2, 64, 65, 500])
 def test_the_tournament_tree_picks_the_bin_that_a_scan_picks(count):
-    lengths, filled, expected = random.Random(count).choices(range(1, 101), k=count), [0] * count, []
+    lengths = random.Random(count).choices(range(1, 101), k=count)
+    filled, expected = [0] * count, []
     for length in lengths:
         first = next(at for at, used in enumerate(filled) if used + length <= 100)
         expected.append((first, filled[first]))

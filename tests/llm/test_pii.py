@@ -32,7 +32,7 @@ SHAPES = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
 }
 FRAGMENTS = [
-    *" \n.-+@_()a0é😀﻿٣",
+    *" \n.-+@_()a0é😀\ufeff٣",
     *["ann@example.org", "b.c", "10.0.0.255", "256.", "007.", "4111 1111 1111 1111", "0000000"],
     *["+1 (555) 010-9999", "+49", "5555-5555-5555-4444", "000000000000000000000001.2.3.4"],
 ]
@@ -84,7 +84,8 @@ def test_trust_spreads_from_seeds_over_two_patterns_and_no_further(spark, large_
     lines += ["greetings to zq-77x1"]
 
     # Words that mostly stand elsewhere, one seed in many copies, and a date that is everywhere.
-    clean = [f"look at 10.0.0.{at}" for at in range(9)] + ["look at model-900"] + ["look at it"] * 90
+    clean = [f"look at 10.0.0.{at}" for at in range(9)]
+    clean += ["look at model-900"] + ["look at it"] * 90
     clean += ["sent by bot@example.org"] * 30 + ["sent by mailer-3000"]
     clean += ["reach me at 2024-05-01"] + ["2024-05-01"] * 9
     texts = [f"😀 {prose(at, 5)} {line} {prose(-at, 5)}" for at, line in enumerate(lines + clean)]

@@ -73,7 +73,8 @@ def test_one_unchanged_row_of_each_class_stays(spark, classed):
 def test_other_shingle_sizes_cross_the_windows_of_a_long_text(spark, size):
     texts = [prose(4, 12_000), "a b", "b " + " " * 70_000 + "c"]
     found = documents(spark, enumerate(texts)).select("doc_id", simhash.fingerprint("text", size))
-    assert [bits for _, bits in tuples(found)] == [signed(plain_fingerprint(t, size)) for t in texts]
+    expected = [signed(plain_fingerprint(text, size)) for text in texts]
+    assert tuples(found) == list(enumerate(expected))
 
 
 def test_tiles_lose_no_link_and_skip_distant_counts():

@@ -31,7 +31,7 @@ def test_no_hot_key_gathers_in_one_task_whether_found_missing_or_null(spark, lar
     rows = static_session(spark).range(3000).selectExpr("id", key)
     table = materialize(rows.where("key >= 0").groupBy("key").agg(F.max("id").alias("last")))
     found = tuples(lookup(rows, table, "key", "id").select("id", "last", F.spark_partition_id()))
-    assert [row[:2] for row in found] == [(at, (2996, at, None, None)[at % 4]) for at in range(3000)]
+    assert [row[1] for row in found] == [(2996, at, None, None)[at % 4] for at in range(3000)]
     assert max(Counter(row[2] for row in found).values()) < 500
 
 
@@ -40,7 +40,8 @@ def test_each_pair_of_a_hot_group_meets_once_in_a_small_block(spark):
         own = left["node"].to_pylist()
         met = combinations(own, 2) if right is None else product(own, right["node"].to_pylist())
         rows = [{"low": min(pair), "high": max(pair), "size": len(own)} for pair in met]
-        return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(["low", "high", "size"], "int64")))
+        schema = pa.schema(dict.fromkeys(["low", "high", "size"], "int64"))
+        return pa.Table.from_pylist(rows, schema)
 
     rows = spark.range(70).selectExpr("id AS node", "greatest(id div 5, 11) AS group")
     met = tuples(compare_in_blocks(rows, pairs, "low bigint, high bigint, size bigint", 10))

@@ -20,7 +20,7 @@ from tripmart.llm.tokens import BatchEncoder, count_tokens
 from tripmart.llm.vocabulary import FOLDER_VARIABLE, Vocabulary
 
 FRAGMENTS = [
-    *" \n\t\r.,'-|<>aZ09é😀漢▁\x00\x1f\x85\xa0   　́",
+    *" \n\t\r.,'-|<>aZ09é😀漢▁\x00\x1f\x85\xa0\u1680\u2003\u2028\u3000\u0301",
     *["  ", "\n\n", " \n", "'s", "'ll", "word", " the", "...", "1,000.5", "<|endoftext|>", "<s>"],
 ]
 
@@ -67,7 +67,7 @@ def test_every_odd_row_is_counted(spark, vocabulary):
 def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark, vocabulary):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    [ids] = whole_ids(vocabulary, ["a�b"])
+    [ids] = whole_ids(vocabulary, ["a\ufffdb"])
     assert tuples(count_tokens(docs, vocabulary)) == [(1, 3, len(ids))]
 
 

@@ -73,7 +73,7 @@ def test_links_at_the_threshold_reach_the_target_recall_and_none_is_below_it(spa
     labels = np.zeros(len(units), int)
     rows = numbered(spark, units, labels)
     classes = materialize(embedding_classes(rows, cell_rows=8))
-    found, exact = (np.array(each)[:, 1] for each in (tuples(classes), exact_classes(units, labels)))
+    found, exact = np.array([tuples(classes), exact_classes(units, labels)])[..., 1]
     assert (found <= exact).all() and found.sum() >= 0.98 * exact.sum() == 0.98 * 2000
     assert link_recall(classes, rows, THRESHOLD, 3000) == pytest.approx(found.sum() / 2000)
 

@@ -51,8 +51,8 @@ def label_components(rows: DataFrame, classes: DataFrame, edges: DataFrame, key:
     """Add to `rows` the columns of their class, its `root` and the `component_id`.
 
     `rows` have an `id` and a `key`. `classes` has one row per key, with the smallest of its ids as
-    `first_id` and the `node` that stands for it in `edges`. A component's id is the smallest id of all
-    its rows.
+    `first_id` and the `node` that stands for it in `edges`. A component's id is the smallest id of
+    all its rows.
     """
     roots = connected_roots(edges)
     rooted = materialize(

@@ -138,7 +138,7 @@ def _verified_links(indexed: DataFrame, threshold: float, block_rows: int) -> Da
 
 
 def _verify(threshold: float, left: pa.Table, right: pa.Table | None) -> pa.Table:
-    """For each vector with a link in this cell: a root, and the rows that it is linked with here."""
+    """For each vector with a link in this cell: a root, and how many rows it is linked with."""
     present = left if right is None else pa.concat_tables([left, right])
     nodes, copies = present["node"].to_numpy(), present["copies"].to_numpy()
     linked_rows, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))

@@ -53,7 +53,7 @@ def minimize(
     point: np.ndarray,
     tolerance: float = 1e-3,
 ) -> np.ndarray:
-    """L-BFGS on a positive, strictly convex function, until a step gains under `tolerance` of it."""
+    """L-BFGS on a positive, strictly convex function, down to a relative gain of `tolerance`."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
     value, gradient = function(point)
     while True:

@@ -146,7 +146,7 @@ def mix_sources(
     max_epochs: int = 1,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows that `schedule_sources` puts in the mix, unchanged and in the order of the stream."""
+    """The rows that `schedule_sources` puts in the mix, unchanged and in stream order."""
     scheduled = schedule_sources(docs, weights, block_docs, max_epochs, seed)
     return scheduled.where("in_mix").orderBy("position").select("doc.*")
 

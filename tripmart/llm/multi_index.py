@@ -46,7 +46,7 @@ class MultiIndex:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
     def visits(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cells within the margin of each vector, nearest first, end to end, and their counts."""
+        """Each vector's cells within the margin, nearest first and end to end, and their counts."""
         cells, counts = [], []
         for first in range(0, len(units), _BATCH_ROWS):
             steps = self._traverse(units[first : first + _BATCH_ROWS])

@@ -46,8 +46,8 @@ class Trust:
 
     A pattern needs `min_support` distinct known instances and `min_confidence`, and its words must
     stand beside a mention in `min_selectivity` of their occurrences. An instance needs
-    `min_coverage` of its mentions under one trusted pattern, which rules out a common date or amount
-    that once stood there.
+    `min_coverage` of its mentions under one trusted pattern, which rules out a common date or
+    amount that once stood there.
     """
 
     min_support: int = 3

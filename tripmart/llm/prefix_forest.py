@@ -1,8 +1,9 @@
 """A hash-prefix forest (Bawa, Condie and Ganesan, 2005) over the unit vectors of one shard.
 
 A tree is the sorted array of one long hash string per vector, each bit the side of a random
-hyperplane. The vectors that share a prefix with a query are a range of that array. A search descends
-to the longest prefix that matches in each tree, and then shortens the prefixes of all trees in step.
+hyperplane. The vectors that share a prefix with a query are a range of that array. A search
+descends to the longest prefix that matches in each tree, and then shortens the prefixes of all
+trees in step.
 
 It stops by the rule of Aumüller et al. (2019): as soon as a vector as near as the k-th found would
 have been met with the wanted probability. So recall holds for every query, on any data.

@@ -84,7 +84,7 @@ def token_counts(
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's probabilities of being toxic and spam, and whether it is rejected as toxic."""
+    """Every document's probabilities of being toxic and spam, and whether it is rejected."""
     docs = read_table(spark, source_dir, "documents")
     return score_toxicity(docs, moderation_chain(spark, source_dir), REJECTED_CATEGORIES)
 

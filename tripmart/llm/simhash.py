@@ -4,8 +4,8 @@ Fingerprints are sorted by their population count and cut into tiles. Two tiles
 exclusive-or and one bit count, unless their counts differ by more than the radius.
 
 Doing that for all pairs of a corpus would take quadratic time, so the tiles are formed within work
-groups. A fingerprint joins one group for each of its `radius + 1` segments. Two that link agree in a
-whole segment and therefore share a group: no link is lost.
+groups. A fingerprint joins one group for each of its `radius + 1` segments. Two that link agree in
+a whole segment and therefore share a group: no link is lost.
 """
 
 from __future__ import annotations

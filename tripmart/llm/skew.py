@@ -20,16 +20,16 @@ MAX_HOT_KEYS = 50_000
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join `rows` with a stored table that has at most one row per `key`.
 
-    A small table is broadcast. For a large one the keys of the rows are counted first. What it holds
-    for the `MAX_HOT_KEYS` busiest is broadcast, and their rows cross the shuffle by `spread_by`. So no
-    key brings more than a 50,000th of the rows, or `MIN_HOT_ROWS`, to one task.
+    A small table is broadcast. For a large one the keys of the rows are counted first. What it
+    holds for the `MAX_HOT_KEYS` busiest is broadcast, and their rows cross the shuffle by
+    `spread_by`. So no key brings more than a 50,000th of the rows, or `MIN_HOT_ROWS`, to one task.
     """
     if is_small(table, MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(table), key, "left")
 
     values = F.struct(*(name for name in table.columns if name != key))
-    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    busiest = counts.where(F.col("_rows") >= MIN_HOT_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(f"_rows >= {MIN_HOT_ROWS}")
+    busiest = counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
     hot = materialize(busiest.join(table.select(key, values.alias("_hot")), key, "left"))
     cold = table.select(key, F.xxhash64(key).alias("_route"), values.alias("_cold"))
     must_meet = F.isnull("_rows") & F.isnotnull(key)
@@ -67,10 +67,11 @@ def compare_in_blocks(
     sized = lookup(rows, materialize(sizes.where(F.col("size") > block_rows)), "group", "node")
     hosts, visitors = F.coalesce("host_blocks", F.lit(1)), F.zeroifnull("visitor_blocks")
     apart, draw = is_visitor & (visitors > 0), F.xxhash64("node")
+    partners = F.when(apart, hosts).otherwise(hosts + visitors)
     dealt = sized.select(
         *rows.columns,
         F.when(apart, hosts + F.pmod(draw, visitors)).otherwise(F.pmod(draw, hosts)).alias("own"),
-        F.explode(F.sequence(F.lit(0), hosts + F.when(apart, 0).otherwise(visitors) - 1)).alias("other"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )
 
     def meet(table: pa.Table) -> pa.Table:

@@ -28,7 +28,7 @@ _UTF32_MARK = "\ufeff".encode("utf-32-be")
 
 
 def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once. Within lambdas Spark would repeat it at each use."""
+    """`body(value)`, with `value` computed once. In lambdas Spark repeats it at each use."""
     return F.transform(F.array(value), body)[0]
 
 
@@ -48,12 +48,11 @@ def matches(text: Column, pattern: str) -> Column:
             ),
         )
 
-    return with_value(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda values: F.when(
-            F.size(values) > 0, with_value(F.split(text, pattern), lambda gaps: located(values, gaps))
-        ).otherwise(F.array()),
-    )
+    def if_any(values: Column) -> Column:
+        found = with_value(F.split(text, pattern), lambda gaps: located(values, gaps))
+        return F.when(F.size(values) > 0, found).otherwise(F.array())
+
+    return with_value(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
 def span(start: Column, kind: str, end: Column) -> Column:
@@ -77,15 +76,15 @@ def base_spans(text: Column) -> Column:
 
 def in_order(spans: Column) -> Column:
     """Spans by their start, then by kind."""
+    kinds = F.lit(list(KINDS))
     ranked = F.transform(
-        spans,
-        lambda one: F.struct(one.start, F.array_position(F.lit(list(KINDS)), one.kind), one.alias("span")),
+        spans, lambda one: F.struct(one.start, F.array_position(kinds, one.kind), one.alias("span"))
     )
     return F.sort_array(ranked)["span"]
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with `[KIND]` for each of its ordered spans. Those that overlap share the first's."""
+    """The text with `[KIND]` for each of its ordered spans. Overlapping ones share one."""
 
     def joined(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -101,10 +100,8 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     # UTF-32 can be cut at a code point without counting from the start each time.
-    replaced = with_value(
-        F.encode(F.make_valid_utf8(text), "UTF-32"),
-        lambda wide: with_value(_running(spans["end"], F.greatest), lambda reach: joined(wide, reach)),
-    )
+    utf32, ends = F.encode(F.make_valid_utf8(text), "UTF-32"), _running(spans["end"], F.greatest)
+    replaced = with_value(utf32, lambda wide: with_value(ends, lambda reach: joined(wide, reach)))
     return F.when(F.size(spans) > 0, replaced).otherwise(text)
 
 
@@ -112,10 +109,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """The running results over an array that isn't empty, by doubling (Hillis and Steele, 1986)."""
 
     def doubled(so_far: Column, step: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), step)
+        lag = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
-            so_far,
-            lambda value, at: F.when(at >= reach, combine(so_far[at - reach], value)).otherwise(value),
+            so_far, lambda own, at: F.when(at >= lag, combine(so_far[at - lag], own)).otherwise(own)
         )
 
     def scan(given: Column) -> Column:

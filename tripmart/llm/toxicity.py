@@ -51,7 +51,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Link:
-    """The model of one category. `earlier` weighs the earlier probabilities, and then a constant."""
+    """The model of one category. `earlier` weighs the earlier probabilities and a constant."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -86,8 +86,8 @@ def train_chain(
 ) -> Chain:
     """Fit a chain on at most `max_rows` and `max_bytes` of labelled texts (see `labelled_sample`).
 
-    `labels` has `doc_id` and a column from 0 to 1 per category. Exact copies are drawn once, so they
-    can't leak between folds. Without any label, every probability is one half.
+    `labels` has `doc_id` and a column from 0 to 1 per category. Exact copies are drawn once, so
+    they can't leak between folds. Without any label, every probability is one half.
     """
 
     @F.arrow_udf("array<int>")
@@ -181,7 +181,9 @@ class _Presence:
         logits = np.bincount(self.rows[used], weights[self.columns[used]], self.count)
         return sigmoid(logits + _with_constant(earlier) @ link.earlier)
 
-    def out_of_fold(self, earlier: np.ndarray, target: np.ndarray, fold_of: np.ndarray) -> np.ndarray:
+    def out_of_fold(
+        self, earlier: np.ndarray, target: np.ndarray, fold_of: np.ndarray
+    ) -> np.ndarray:
         """Each text's probability by a model that was fitted, terms included, without its fold."""
         predictions = np.empty(self.count)
         for fold in np.unique(fold_of):
@@ -190,7 +192,7 @@ class _Presence:
         return predictions
 
     def fit(self, earlier: np.ndarray, target: np.ndarray, training: np.ndarray) -> Link:
-        """Fit on the `training` rows. Terms are scaled by their log ratio (Wang and Manning, 2012)."""
+        """Fit on the `training` rows, with terms scaled by log ratio (Wang and Manning, 2012)."""
         chosen, ratios = self._telling_terms(training & (target >= 0.5), training & (target < 0.5))
         column_of = np.full(len(self.terms), -1, np.int32)
         column_of[chosen] = np.arange(len(chosen))
@@ -250,7 +252,8 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, bounds = text_bytes(pc.utf8_lower(texts))
     for cuts in byte_batches(data, bounds, _kind_changes, _BATCH_BYTES):
         is_term = _BYTE_KINDS[data[cuts[:-1]]] != _SPACE
-        rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts[:-1], bounds)))[is_term]
+        runs_per_text = np.diff(np.searchsorted(cuts[:-1], bounds))
+        rows = np.repeat(np.arange(len(texts)), runs_per_text)[is_term]
         starts, lengths = cuts[:-1][is_term] - cuts[0], np.diff(cuts)[is_term]
 
         # A run is known by its length and by the eight bytes at each of its ends.

@@ -97,7 +97,7 @@ def _encode_apart(tokenizer: Tokenizer, parts: pa.Array) -> pa.ListArray:
 
 
 def _encode_joined(tokenizer: Tokenizer, widths: np.ndarray, parts: pa.Array) -> pa.ListArray:
-    """Encode short parts a line at a time, which is twice as fast, and tell their ids apart by size.
+    """Encode short parts a line at a time, which is twice as fast, and split the ids by bytes.
 
     Two parts share a line only if the place where they meet is itself a safe cut.
     """

@@ -86,7 +86,8 @@ def write_warc(
     further columns are ignored.
 
     Each task writes one archive under a hidden name and renames it when it is whole. A task that is
-    run again replaces its own archive, so the loss of an executor neither loses nor repeats records.
+    run again replaces its own archive, so the loss of an executor neither loses nor repeats
+    records.
     """
     files = Files(pages.sparkSession, folder)
     if files.exists(folder):
@@ -102,7 +103,8 @@ def write_warc(
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
     )
-    keyed = rows.withColumn("key", F.when(F.length("payload") >= min_revisit_bytes, F.col("digest")))
+    is_large = F.length("payload") >= min_revisit_bytes
+    keyed = rows.withColumn("key", F.when(is_large, F.col("digest")))
     originals = materialize(
         keyed.groupBy("key")
         .agg(F.min("page_id").alias("original"), F.count("key").alias("copies"))

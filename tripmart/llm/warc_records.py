@@ -1,7 +1,7 @@
 """WARC 1.1 records (ISO 28500) and their Zstandard framing (RFC 8878).
 
-An archive may begin with a skippable frame that holds a dictionary, plain or compressed. Each record
-follows as a frame of its own. Other skippable frames are passed over.
+An archive may begin with a skippable frame that holds a dictionary, plain or compressed. Each
+record follows as a frame of its own. Other skippable frames are passed over.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def parse_record(raw: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """The records of a seekable stream, one at a time. After damage it goes on at the next frame."""
+    """The records of a seekable stream, one at a time. Damage is skipped to the next frame."""
     decompressor = zstandard.ZstdDecompressor()
     while True:
         offset, magic = stream.tell(), stream.read(4)
