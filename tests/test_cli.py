@@ -49,7 +49,8 @@ def test_a_zone_edition_admits_trips_once_and_rewrites_no_stored_fact(tmp_path,
     for _ in range(2):
         main(["rezone", "--warehouse", warehouse.root, str(edition)])
     assert tuples(warehouse.read("top_yellow_zones")) == [("Renamed", "yellow", 2)]
-    assert tuples(warehouse.read("fct_trips"), "trip_key", "dropoff_location_key") == [(1, 2), (2, 77)]
+    fact = warehouse.read("fct_trips")
+    assert tuples(fact, "trip_key", "dropoff_location_key") == [(1, 2), (2, 77)]
     after = warehouse.release().tables
     assert set(before["fct_trips"].folders) < set(after["fct_trips"].folders)
     assert before["dim_date"] == after["dim_date"]

@@ -99,7 +99,8 @@ def test_copies_are_found_on_whichever_shelf_the_first_one_lies(spark, warehouse
 
 @pytest.mark.parametrize("history", [200, 2000])
 def test_a_batch_meets_only_its_own_originals_however_long_the_history(spark, warehouse, history):
-    store, days = TripStore(warehouse, "trips", valid_rows), ("2009-01-01", "2024-01-10", "2002-02-02")
+    store = TripStore(warehouse, "trips", valid_rows)
+    days = ("2009-01-01", "2024-01-10", "2002-02-02")
     rows = [trip(day, 1 + at, file_month="2024-01") for at in range(history) for day in days]
     stored = store.write_unseen(staged(spark, rows), None)
     shuffled = store.possible_originals(staged(spark, rows[:2]), stored)

@@ -93,8 +93,8 @@ def test_the_fact_is_keyed_in_place_and_reports_read_little_of_it(published):
 def test_a_large_time_dimension_costs_no_second_pass_over_any_trip(published):
     star = published.read_together([VALID_TRIPS_TABLE, *STAR_TABLES])
     fact = build_fact(star[VALID_TRIPS_TABLE], star, max_time_bytes=0)
-    wide_scans = [node for node in plan_nodes(fact, "Scan") if "mta_tax" in node]
-    picked = [re.search(r"PartitionFilters: .*, (NOT )?has_fraction", scan)[1] for scan in wide_scans]
+    scans = [node for node in plan_nodes(fact, "Scan") if "mta_tax" in node]
+    picked = [re.search(r"PartitionFilters: .*, (NOT )?has_fraction", scan)[1] for scan in scans]
     assert picked == ["NOT ", None]
 
 

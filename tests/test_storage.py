@@ -54,12 +54,14 @@ def test_partitions_can_be_appended_replaced_and_picked(spark, warehouse):
 def test_named_tables_follow_each_release_and_never_mix_two(spark, warehouse, monkeypatch):
     def publish(number: int) -> None:
         rows = spark.range(number, number + 1).selectExpr("id", "'2024-01' AS part")
-        warehouse.publish([warehouse.write("plain", rows), warehouse.write("parted", rows, ["part"])])
+        parted = warehouse.write("parted", rows, ["part"])
+        warehouse.publish([warehouse.write("plain", rows), parted])
 
     def read_after_each(session, run, statements) -> None:
         for statement in statements:
             run(statement)
-            seen.extend(tuples(spark.sql("FROM fixed.plain FULL JOIN fixed.parted USING (id, part)")))
+            both = spark.sql("FROM fixed.plain FULL JOIN fixed.parted USING (id, part)")
+            seen.extend(tuples(both))
 
     publish(1)
     assert warehouse.register("fixed") == ["plain", "parted"]

@@ -69,7 +69,8 @@ def test_a_replaced_month_that_arrives_file_by_file_stands_once(spark, landing,
 
 def test_double_counts_and_a_backfilled_archive_stream_like_a_scan(spark, landing, out):
     job = Ingest.below(out, Arrivals(landing))
-    doubles = raw(spark, YELLOW, [FEBRUARY | {"passenger_count": 0.5}], passenger_count=pa.float64())
+    half = FEBRUARY | {"passenger_count": 0.5}
+    doubles = raw(spark, YELLOW, [half], passenger_count=pa.float64())
     landing.land([(YELLOW, raw(spark, YELLOW, [JANUARY])), (YELLOW, doubles)])
     job.catch_up()
     old = [archived(JANUARY, passenger_count=2.5), archived(JANUARY, pickup="junk")]

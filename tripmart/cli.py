@@ -67,7 +67,8 @@ def _run(arguments: argparse.Namespace) -> None:
 def _rebuild(arguments: argparse.Namespace) -> None:
     """rebuild the star and the reports from the landing area as it is"""
     spark = _session_for(f"{arguments.out}/landing/raw")
-    landing, warehouse = LandingArea.below(spark, arguments.out), Warehouse.below(spark, arguments.out)
+    landing = LandingArea.below(spark, arguments.out)
+    warehouse = Warehouse.below(spark, arguments.out)
     rebuild_landed(landing, open_source(spark, arguments.source).zone_lookup(), warehouse)
 
 

@@ -74,7 +74,7 @@ def kind_of(written: Column) -> Column:
 
 
 def _flattened(payload: Column) -> Column:
-    """An object with `[]` for its nested values, once they are checked token by token; else null."""
+    """An object with `[]` for its nested values, checked token by token; null if broken."""
     moves = F.create_map(*map(F.lit, chain(*_MOVES.items())))
 
     def step(state: Column, token: Column) -> Column:
@@ -86,7 +86,8 @@ def _flattened(payload: Column) -> Column:
         move = F.try_element_at(moves, F.concat(F.left(state.stack, F.lit(1)), kind))
         is_value = state.stack == "vE"
         kept = F.when(is_value & token.isin("{", "["), "[]").otherwise(token)
-        text = F.when(F.octet_length(state.stack) > 2, state.text).otherwise(F.concat(state.text, kept))
+        is_nested = F.octet_length(state.stack) > 2
+        text = F.when(is_nested, state.text).otherwise(F.concat(state.text, kept))
         stack = F.concat(move, F.substr(state.stack, F.lit(2)))
         return F.struct(stack.alias("stack"), text.alias("text"))
 

@@ -61,8 +61,8 @@ _QUARTILE_GAP_OF_A_NORMAL = 1.349
 def score_trips(valid_trips: DataFrame, locations: DataFrame) -> DataFrame:
     """Every trip with a signed score per measure, the largest as `anomaly_score`, and its cause.
 
-    The norms have a row per route or zone and tariff, which the lookup bounds, and one per hour. The
-    trips are stored once and only scanned after that.
+    The norms have a row per route or zone and tariff, which the lookup bounds, and one per hour.
+    The trips are stored once and only scanned after that.
     """
     known_zone = F.when(is_known("pu_location_id", locations), F.col("pu_location_id"))
     zone = F.struct(known_zone.alias("location_key"), "ratecode_id")

@@ -230,7 +230,7 @@ DIMENSION_TABLES = (*(each.table for each in TRIP_DIMENSIONS), LOCATION_TABLE, T
 
 
 def all_members(trips: DataFrame) -> DataFrame:
-    """The members of all `TRIP_DIMENSIONS` from one pass, with repeats: `dimension` and `number`."""
+    """The members of all `TRIP_DIMENSIONS` in one pass, with repeats: `dimension` and `number`."""
     roles = ((each, F.col(column)) for each in TRIP_DIMENSIONS for column in each.roles.values())
     return trips.select(F.inline(F.array(*(each.listed(each.member(own)) for each, own in roles))))
 

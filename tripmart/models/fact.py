@@ -71,7 +71,7 @@ MAX_BUSY_TIMES = 500_000
 
 
 def flag_for_fact(valid_trips: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the `TRIP_PARTITIONS`: whether both zones are known, and whether a time has a fraction."""
+    """Add the `TRIP_PARTITIONS`: whether both zones are known, and if a time has a fraction."""
     pickup, dropoff = (TIME.member(F.col(end)) % MICROS_PER_SECOND for end in TIME.roles.values())
     return flag_known_zones(valid_trips, locations).withColumn(HAS_FRACTION, pickup + dropoff > 0)
 
@@ -99,7 +99,7 @@ def build_fact(
 
 
 def facts_of_month(warehouse: Warehouse, month: str) -> DataFrame:
-    """The published facts that are picked up in a month ('YYYY-MM'); no other month's file is read."""
+    """The published facts picked up in a month ('YYYY-MM'); no other month's file is read."""
     tables = warehouse.release().tables
     shelves = tables[FACT_TABLE].only(lambda partition: partition[SHELF] in (month, STRAYS))
     days = F.broadcast(warehouse.load(tables[DATE.table]).where(month_text("date") == month))
@@ -139,7 +139,7 @@ def _look_up_times(
 
 
 def _busy_times(trips: DataFrame, times: DataFrame, max_busy_times: int) -> DataFrame:
-    """The times on which over one in `max_busy_times` trip ends fall; there can't be more of them."""
+    """The times on which over one in `max_busy_times` trip ends fall: that many at most."""
     ends = len(TIME.roles) * trips.count()
     uses = TIME.occurrences(trips).groupBy("member").count()
     busy = F.broadcast(uses.where(F.col("count") > ends / max_busy_times))

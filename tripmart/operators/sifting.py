@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +9,18 @@ from pyspark.sql import functions as F
 # 100 MB in memory at most.
 FILTER_WORDS = 1 << 21
 
-# With this many keys, one row in five passes by chance. With a tenth of them it is one in 500.
+# With this many keys, one row in seven passes by chance. With a tenth of them it is one in 800.
 FILTER_CAPACITY = 16 * FILTER_WORDS
 
 
 def sift(
     rows: DataFrame, wanted: DataFrame, hashed_key: Column, unless: Column | None = None
 ) -> DataFrame:
-    """The rows whose 64-bit `hashed_key` occurs in `wanted`, a few others, and those of `unless`."""
+    """The rows whose 64-bit `hashed_key` occurs in `wanted`, a few more, and those of `unless`."""
     word = F.pmod(F.shiftright(hashed_key, 18), F.lit(FILTER_WORDS))
     places = (F.shiftright(hashed_key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    one = F.lit(1).cast("bigint")
-    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = F.col("_bits").bitwiseAND(mask) == mask
     return (

@@ -101,7 +101,8 @@ def rebuild_from_landing(
     """Land all that the source holds, then build the mart from the landing area alone.
 
     JSON months, the archive, both feeds and the republished months land in that order, each
-    replacing the same month. There is a row per feed and day, with the reported revenue of its month.
+    replacing the same month. There is a row per feed and day, with the reported revenue of its
+    month.
     """
     out_dir, source = output_folder(spark, out_dir), open_source(spark, source_dir)
     landing, warehouse = LandingArea.below(spark, out_dir), Warehouse.below(spark, out_dir)
@@ -120,8 +121,9 @@ def publish_named_tables(
 ) -> DataFrame:
     """Refresh the mart before and after its newest month, and read it by fixed names each time.
 
-    The names are views in `database`, by default one that is named after the warehouse's path. There
-    is a row per refresh and table, with the rows and the amount that a dashboard would have seen.
+    The names are views in `database`, by default one that is named after the warehouse's path.
+    There is a row per refresh and table, with the rows and the amount that a dashboard would have
+    seen.
     """
     views, warehouse = TripViews(spark, source_dir), Warehouse.below(spark, out_dir)
     database = database or f"tripmart_{zlib.crc32(warehouse.root.encode()):08x}"

@@ -34,8 +34,8 @@ def build_star(run: Run, staged_rows: DataFrame, locations: DataFrame) -> list[T
     """
     warehouse = run.warehouse
     fixed = run.step("fixed_dimensions", lambda: write_fixed_dimensions(warehouse, locations))
-    stored_locations = warehouse.load_all(fixed)[dimensions.LOCATION_TABLE]
-    store = TripStore(warehouse, VALID_TRIPS_TABLE, valid_rows, stored_locations, strays_by_year=False)
+    zones = warehouse.load_all(fixed)[dimensions.LOCATION_TABLE]
+    store = TripStore(warehouse, VALID_TRIPS_TABLE, valid_rows, zones, strays_by_year=False)
     [stored] = run.step("valid_trips", lambda: [store.write_unseen(staged_rows, None)])
     trips = warehouse.load(stored)
     drawn = run.step("trip_dimensions", lambda: write_trip_dimensions(warehouse, trips))
@@ -94,7 +94,7 @@ def write_fact(
 def append_facts(
     warehouse: Warehouse, new_trips: DataFrame, keyed_by: list[Table], fact: Table | None
 ) -> Table:
-    """The fact with the rows of more stored trips, under the next trip keys; no file is rewritten."""
+    """The fact with more stored trips, under the next trip keys; no file is rewritten."""
     last_key = 0
     if fact and fact.folders:
         # The highest key lies in the newest version.

@@ -68,13 +68,14 @@ def edition_impact(valid_rows: DataFrame, locations: DataFrame, lines: DataFrame
 def _carried_through(warehouse: Warehouse, stored: Mapping[str, Table]) -> list[Table]:
     """The trips, fact and reports of a star whose locations have grown.
 
-    Only the trips that lacked a zone are read again, and those that now have one are appended to the
-    fact. The other dimensions cover all valid trips, so they stay as they are.
+    Only the trips that lacked a zone are read again, and those that now have one are appended to
+    the fact. The other dimensions cover all valid trips, so they stay as they are.
     """
     valid_trips = stored[trips.VALID_TRIPS_TABLE]
     placed = valid_trips.only(lambda partition: partition[trips.KNOWN_ZONES] == "true")
     lacking = valid_trips.only(lambda partition: partition[trips.KNOWN_ZONES] == "false")
-    flagged = trips.flag_known_zones(warehouse.load(lacking), warehouse.load(stored[LOCATION_TABLE]))
+    locations = warehouse.load(stored[LOCATION_TABLE])
+    flagged = trips.flag_known_zones(warehouse.load(lacking), locations)
     checked = warehouse.write(valid_trips.name, flagged, ["taxi_type", SHELF, *TRIP_PARTITIONS])
 
     dimensions = [stored[name] for name in DIMENSION_TABLES]

@@ -48,7 +48,8 @@ class Feed:
         """The rows of sets of Parquet files or folders as they are stored: one scan per layout.
 
         Column types drift over the years and Parquet can't be read with types other than its own.
-        So the sets, each of one layout, are grouped by their schemas at the cost of one footer each.
+        So the sets, each of one layout, are grouped by their schemas at the cost of one footer
+        each.
         """
         schemas = in_parallel(spark, lambda paths: spark.read.parquet(paths[0]).schema, sets)
         layouts = defaultdict(list)

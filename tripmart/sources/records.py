@@ -1,7 +1,8 @@
 """Trips that were landed as JSON text: typing them, and finding what doesn't fit.
 
 A record has a `record_id`, the `object_key` that tells its feed and month, and a `payload`. Field
-names match in exact case. Each job splits a payload once, in the JVM, and reads values by their text.
+names match in exact case. Each job splits a payload once, in the JVM, and reads values by their
+text.
 """
 
 from __future__ import annotations
@@ -74,8 +75,8 @@ def failing_records(records: DataFrame) -> DataFrame:
 
     def unreadable(kind: str, columns: Mapping[str, Declarations]) -> Column:
         spellings = F.array(*(_by_feed(fields, _spelling) for fields in columns.values()))
-        target = kind.removesuffix("_ntz")
-        entries = F.zip_with(spellings, _texts(columns), lambda name, text: _failure(name, target, text))
+        target, texts = kind.removesuffix("_ntz"), _texts(columns)
+        entries = F.zip_with(spellings, texts, lambda name, text: _failure(name, target, text))
         present = F.filter(entries, lambda each: each["raw_value"].isNotNull())
         return F.filter(present, lambda each: read_text(each["raw_value"], kind).isNull())
 
@@ -148,7 +149,8 @@ def _texts(columns: Mapping[str, Declarations]) -> Column:
 
 
 def _name_and_kind(name: Column, place: Column) -> Column:
-    return F.struct(name.alias("field_name"), kind_of(F.get("members", 2 * place + 1)).alias("kind"))
+    value = F.get("members", 2 * place + 1)
+    return F.struct(name.alias("field_name"), kind_of(value).alias("kind"))
 
 
 def _failure(field_name: Column, target: str, value: Column) -> Column:

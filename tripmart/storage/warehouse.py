@@ -157,7 +157,8 @@ class Warehouse:
         """Give all tables fixed names in a database of the catalog, and return the names.
 
         From now on each release moves these views to its own rows, so a dashboard's queries never
-        change. Registering again also mends the views after a crash between a release and that move.
+        change. Registering again also mends the views after a crash between a release and that
+        move.
         """
         current = self.release()
         if database not in current.databases:
@@ -183,8 +184,11 @@ class Warehouse:
         home = _quoted(f"{self.files.full_path(self.root)}/_databases/{database}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
         new = {name: self._select(table) for name, table in after.items()}
-        alike = (name for name in before.keys() & after if before[name].columns == after[name].columns)
-        old = {name: self._select(before[name]) for name in alike}
+        old = {
+            name: self._select(table)
+            for name, table in before.items()
+            if name in after and table.columns == after[name].columns
+        }
         switch_views(self.spark, database, release, old, new)
 
     def _select(self, table: Table) -> str:

@@ -67,7 +67,8 @@ def replay(arrivals: Arrivals, sources: Iterable[FeedRows], catch_up: Callable[[
 def waves(deliveries: list[Delivery], max_bytes: int) -> Iterator[list[Delivery]]:
     """Consecutive deliveries that fit one batch, or else those of one month; the newest come alone.
 
-    A wave that takes several batches thus holds a single month, and months never arrive out of order.
+    A wave that takes several batches thus holds a single month, and months never arrive out of
+    order.
     """
     months = [list(same) for _, same in groupby(deliveries, lambda d: (d.number, d.file_month))]
     wave: list[Delivery] = []

@@ -30,8 +30,9 @@ _NO_BATCH = -1
 class Arrivals:
     """The files that arrive in a landing area, in batches of bounded size.
 
-    The stream itself carries only paths. Each batch's files are then read by their own column types,
-    as a scan reads them, and `shape` turns the declared columns of each feed into a job's rows.
+    The stream itself carries only paths. Each batch's files are then read by their own column
+    types, as a scan reads them, and `shape` turns the declared columns of each feed into a job's
+    rows.
     """
 
     landing: LandingArea
