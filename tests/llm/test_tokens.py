@@ -14,13 +14,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.compare import tuples
-from tests.llm.corpus import documents, in_order, odd_documents, prose
+from tests.llm.corpus import documents, in_order, odd_documents
 from tripmart.llm import tokens
 from tripmart.llm.tokens import BatchEncoder, count_tokens
 from tripmart.llm.vocabulary import FOLDER_VARIABLE, Vocabulary
 
 FRAGMENTS = [
-    *" \n\t\r.,'-|<>aZ09é😀漢▁\x00\x1f\x85\xa0\u1680\u2003\u2028\u3000\u0301",
+    *" \n\t\r.,'-|<>aZ09é😀漢。”»▁\x00\x1f\x85\xa0\u1680\u2003\u2028\u3000\u0301",
     *["  ", "\n\n", " \n", "'s", "'ll", "word", " the", "...", "1,000.5", "<|endoftext|>", "<s>"],
 ]
 
@@ -46,14 +46,16 @@ def test_cut_texts_give_the_ids_of_whole_ones(file, batch_bytes, monkeypatch):
     assert encoder.lengths(pa.array(texts)).tolist() == list(map(len, expected))
 
 
-def test_the_tokenizer_sees_a_long_text_in_small_batches(vocabulary):
+@pytest.mark.parametrize("line", ["word{} ", "漢字{}。\n", "{},"])
+def test_the_tokenizer_sees_a_long_text_in_small_batches(vocabulary, line):
     loaded, sizes = vocabulary.load(), []
 
     def watched(parts: pa.Array) -> pa.Array:
         sizes.append(sum(map(len, parts.to_pylist())))
         return loaded.encode(parts)
 
-    BatchEncoder(replace(loaded, encode=watched), 500).lengths(pa.array([prose(1, 5000)]))
+    text = "".join(map(line.format, range(5000)))
+    BatchEncoder(replace(loaded, encode=watched), 500).lengths(pa.array([text]))
     assert len(sizes) > 10 and max(sizes) <= 500
 
 

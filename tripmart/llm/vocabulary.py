@@ -27,6 +27,10 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # `normalizer_spec { add_dummy_prefix: false }`. Appended to a protobuf, a field overrides its own.
 _NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 
+# White space beyond ASCII, and the mark that stands for a space in sentencepiece.
+_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁"]
+_ENCODED_SPACES = [int.from_bytes(space.encode(), "big") for space in _SPACES]
+
 _LINE_BYTES = 256
 _TEXTS_PER_CALL = 32
 _ID_LISTS = pa.list_(pa.int32())
@@ -163,12 +167,10 @@ def _nowhere(data: np.ndarray) -> np.ndarray:
 
 
 def _after_visible(data: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The wanted positions that follow a character which can't be white space.
-
-    Outside ASCII, all white space begins with the byte C2, E1, E2 or E3.
-    """
-    wanted[:1] = False
-    wanted[1:] &= data[:-1] > ord(" ")
-    wanted[2:] &= data[:-2] != 0xC2
-    wanted[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    return np.flatnonzero(wanted)
+    """The wanted positions that follow a character other than white space or a control."""
+    positions = np.flatnonzero(wanted[1:] & (data[:-1] > ord(" "))) + 1
+    beyond_ascii = np.flatnonzero(data[positions - 1] >= 0x80)
+    ends = positions[beyond_ascii]
+    first, second, third = (data.take(ends - back, mode="clip").astype(int) for back in (3, 2, 1))
+    encoded = np.where(second >= 0xC0, 0, first << 16) | second << 8 | third
+    return np.delete(positions, beyond_ascii[np.isin(encoded, _ENCODED_SPACES)])
