@@ -21,9 +21,9 @@ from tripmart.llm.vectors import has_direction, unit_rows
 TREES = 64
 TARGET_RECALL = 0.95
 
-# With 64 dimensions, a shard's vectors and trees take 80 MB.
-SHARD_ROWS = 65_536
-BLOCK_QUERIES = 16_384
+# With 64 dimensions, a shard's vectors and trees take 20 MB, and a block takes ten seconds.
+SHARD_ROWS = 16_384
+BLOCK_QUERIES = 4096
 
 _FOUND = "query_id bigint, query_hash bigint, vec_id bigint, score double"
 
