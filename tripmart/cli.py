@@ -8,18 +8,17 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tripmart.catalog import all_queries
 from tripmart.models.views import TripViews, expose
 from tripmart.plans.refresh import rebuild_landed
 from tripmart.plans.star import refresh_reports
 from tripmart.plans.zone_editions import apply_edition
-from tripmart.session import build_session, shuffle_partitions, suggest
+from tripmart.session import build_session, session_for, sized
 from tripmart.sources.landing import LandingArea
 from tripmart.sources.published import open_source
 from tripmart.sources.zones import read_zone_file
-from tripmart.storage.files import Files
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.job import BYTES_PER_BATCH, Arrivals
 from tripmart.streaming.star import StarRefresh
@@ -61,12 +60,12 @@ def _run(arguments: argparse.Namespace) -> None:
     refused = [QUERY_OPTIONS[name][0] for name in options if name not in accepted]
     if refused:
         raise SystemExit(f"{arguments.query} takes no {' or '.join(refused)}")
-    _deliver(query(_session_for(arguments.source), arguments.source, **options), arguments)
+    _deliver(query(session_for(arguments.source), arguments.source, **options), arguments)
 
 
 def _rebuild(arguments: argparse.Namespace) -> None:
     """rebuild the star and the reports from the landing area as it is"""
-    spark = _session_for(f"{arguments.out}/landing/raw")
+    spark = session_for(f"{arguments.out}/landing/raw")
     landing = LandingArea.below(spark, arguments.out)
     warehouse = Warehouse.below(spark, arguments.out)
     rebuild_landed(landing, open_source(spark, arguments.source).zone_lookup(), warehouse)
@@ -74,18 +73,18 @@ def _rebuild(arguments: argparse.Namespace) -> None:
 
 def _rezone(arguments: argparse.Namespace) -> None:
     """carry a later edition of the zone lookup through the published star"""
-    spark = _session_for(arguments.warehouse)
+    spark = session_for(arguments.warehouse)
     apply_edition(Warehouse(spark, arguments.warehouse), read_zone_file(spark, arguments.edition))
 
 
 def _reports(arguments: argparse.Namespace) -> None:
     """rebuild the four reports from the published star"""
-    refresh_reports(Warehouse(_session_for(arguments.warehouse), arguments.warehouse))
+    refresh_reports(Warehouse(session_for(arguments.warehouse), arguments.warehouse))
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     """run Spark SQL over the published tables"""
-    warehouse = Warehouse(_session_for(arguments.warehouse), arguments.warehouse)
+    warehouse = Warehouse(session_for(arguments.warehouse), arguments.warehouse)
     for name, table in warehouse.load_all(warehouse.release().tables.values()).items():
         expose(name, table)
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
@@ -105,7 +104,7 @@ def _retired(arguments: argparse.Namespace) -> None:
 
 def _follow(arguments: argparse.Namespace) -> None:
     """keep the star or a report current as files are landed"""
-    spark = _sized(build_session(), arguments.batch_bytes)
+    spark = sized(build_session(), arguments.batch_bytes)
     landing = LandingArea.below(spark, arguments.out)
     arrivals = Arrivals(landing, bytes_per_batch=arguments.batch_bytes)
     locations = TripViews(spark, arguments.source).locations
@@ -116,18 +115,6 @@ def _follow(arguments: argparse.Namespace) -> None:
         job.catch_up()
 
 
-def _session_for(folder: str) -> SparkSession:
-    spark = build_session()
-    return _sized(spark, Files(spark, folder).size(folder))
-
-
-def _sized(spark: SparkSession, input_bytes: int) -> SparkSession:
-    """The session with shuffles that suit so much input, unless the cluster has sized them."""
-    partitions = shuffle_partitions(input_bytes, spark.sparkContext.defaultParallelism)
-    suggest(spark, {"spark.sql.shuffle.partitions": partitions})
-    return spark
-
-
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -7,25 +7,21 @@ shuffle, in which adaptive execution splits the hot keys.
 
 from __future__ import annotations
 
-from itertools import accumulate
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.storage.files import Files
-
 # Of rows with unique keys, that is a few million at most.
 MAX_BROADCAST_BYTES = 16 << 20
 
 
 def is_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether a table is read from files that take at most `max_bytes`. Starts no Spark job."""
-    paths = [unquote(address) for address in table.inputFiles()]
-    if not paths:
-        return False
-    sizes = map(Files(table.sparkSession, paths[0]).size, paths)
-    return all(total <= max_bytes for total in accumulate(sizes))
+    """Whether all that a table is read from takes at most `max_bytes`.
+
+    Spark knows the sizes from listing the files, so this starts no job and fetches no path.
+    """
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (scans.apply(at).stats().sizeInBytes() for at in range(scans.size()))
+    return sum(int(str(size)) for size in sizes) <= max_bytes
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def number_stored_rows(
     )
     sizes = placed.groupBy("_file").count()
     offsets = sizes.select("_file", _total_before("_file", "count").alias("_before"))
-    if len(stored.inputFiles()) <= max_broadcast_files:
+    # Counted in the JVM, so that the paths aren't copied to Python one by one.
+    if len(stored._jdf.inputFiles()) <= max_broadcast_files:
         offsets = F.broadcast(offsets)
     number = F.col("_before") + F.col("_row") + start
     return placed.join(offsets, "_file").select(number.alias(name), *stored.columns)

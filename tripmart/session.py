@@ -12,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripmart.storage.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -48,6 +50,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def session_for(folder: str) -> SparkSession:
+    """A tuned session whose shuffles suit the size of a folder."""
+    spark = build_session()
+    return sized(spark, Files(spark, folder).size(folder))
+
+
+def sized(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """The session with shuffles that suit so much input, unless the cluster has sized them."""
+    partitions = shuffle_partitions(input_bytes, spark.sparkContext.defaultParallelism)
+    suggest(spark, {"spark.sql.shuffle.partitions": partitions})
+    return spark
+
+
 def suggest(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
     """Make those of the settings that Spark wasn't started with a value for."""
     given = spark.sparkContext.getConf()
