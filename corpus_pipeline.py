@@ -7,6 +7,8 @@ nulls, empty texts, ties and repeated rows; an empty table passes through every
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tripmart.llm.queries import (
 from tripmart.llm.simhash import drop_near_copies
 from tripmart.llm.toxicity import drop_toxic
 from tripmart.llm.vocabulary import Vocabulary
+from tripmart.session import session_for
 from tripmart.storage.scratch import materialize
 
 
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(session_for(arguments.source), arguments.source).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
