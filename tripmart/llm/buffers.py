@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,17 @@ def slices(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
     )
 
 
+def short_batches(
+    batches: Iterable[pa.RecordBatch], text: str, batch_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices that hold `batch_bytes` of a text column, plus at most one text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
+        firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // batch_bytes, prepend=-1))
+        for first, end in pairwise([*firsts, len(batch)]):
+            yield batch[first:end]
+
+
 def byte_batches(
     data: np.ndarray,
     bounds: np.ndarray,

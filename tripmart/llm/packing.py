@@ -10,14 +10,15 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.buffers import ranges, slices, text_bytes
-from tripmart.llm.tokens import BatchEncoder
+from tripmart.llm.buffers import ranges, short_batches, slices, text_bytes
+from tripmart.llm.tokens import BATCH_BYTES, BatchEncoder
 from tripmart.llm.vocabulary import Vocabulary
 
 SEQUENCE_TOKENS = 2048
@@ -49,17 +50,10 @@ def pack_documents(
     groups = math.ceil((docs.select(F.sum(row_bytes)).first()[0] or 1) / group_bytes)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = BatchEncoder(vocabulary.load()), Counter()
-        for batch in batches:
-            ids, lengths = encoder.ids(batch["text"])
-            ended = np.insert(ids, np.cumsum(lengths), end_id)
-            pieces = _pieces(batch["doc_id"], ended, lengths + 1, sequence_tokens)
-            yield pieces.append_column("copy", _copy_numbers(pieces, seen))
-
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _pack_group(key[0].as_py(), pieces.drop_columns(["copy", "group"]), sequence_tokens)
 
+    cut = partial(_cut, vocabulary, end_id, sequence_tokens)
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids", "copy")
     return (
         texts.mapInArrow(cut, f"{_PIECE}, copy bigint")
@@ -100,6 +94,18 @@ def first_fit(lengths: Sequence[int], capacity: int) -> Iterator[tuple[int, int]
             room[node] = max(room[2 * node], room[2 * node + 1])
 
 
+def _cut(
+    vocabulary: Vocabulary, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    # A slice runs a little over its size, and should still be encoded in one go.
+    encoder, seen = BatchEncoder(vocabulary.load(), BATCH_BYTES * 5 // 4), Counter()
+    for batch in short_batches(batches, "text", BATCH_BYTES):
+        ids, lengths = encoder.ids(batch["text"])
+        ended = np.insert(ids, np.cumsum(lengths), end_id)
+        pieces = _pieces(batch["doc_id"], ended, lengths + 1, capacity)
+        yield pieces.append_column("copy", _copy_numbers(pieces, seen))
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int
 ) -> pa.RecordBatch:

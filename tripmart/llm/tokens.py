@@ -111,6 +111,8 @@ class _Memory:
         known = len(self._parts)
         coded = pa.concat_arrays([self._parts, parts]).dictionary_encode()
         self._parts = coded.dictionary
+        # Arrow would keep the pages of the hash table, which is several times as large.
+        pa.default_memory_pool().release_unused()
         if len(self._parts) > known:
             self._results.append(self._encode(self._parts[known:]))
         return pa.concat_arrays(self._results).take(coded.indices[known:])
