@@ -59,23 +59,17 @@ def visit_shares(
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For all connected pairs of different nodes: the least `weight`, and the fewest `hops` for it.
 
-    Nodes and weights are bigints, the weights positive, with one edge per pair at most. A round
-    extends only the paths that the last pass of the round before has improved.
+    Nodes and weights are bigints, the weights positive, with one edge per pair at most. A pass
+    extends only the paths that the pass before has improved, which are those with the most hops.
     """
     best = edges.where("source != target").selectExpr("source", "target", "weight", "1 AS hops")
     stays = best.selectExpr("target AS source", "target", "0L", "0").distinct()
     steps = materialize(best.union(stays).toDF("target", "next", "next_weight", "next_hops"))
-    frontier, hops = best, 1
-    while not frontier.isEmpty():
+    hops = 1
+    while not best.where(F.col("hops") == hops).isEmpty():
         for _ in range(PASSES_PER_ROUND):
-            frontier = _best_per_pair(
-                frontier.join(broadcast_if_small(steps), "target")
-                .where("source != next")
-                .selectExpr("source", "next", "weight + next_weight", "hops + next_hops")
-                .toDF(*best.columns)
-            )
-        best, hops = materialize(_best_per_pair(best.union(frontier))), hops + PASSES_PER_ROUND
-        frontier = best.where(F.col("hops") == hops)
+            best, hops = _extended(best, broadcast_if_small(steps), hops), hops + 1
+        best = materialize(best)
     return best
 
 
@@ -88,6 +82,9 @@ def _walked(state: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
     )
 
 
-def _best_per_pair(paths: DataFrame) -> DataFrame:
-    shortest = F.min(F.struct("weight", "hops")).alias("path")
-    return paths.groupBy("source", "target").agg(shortest).select("source", "target", "path.*")
+def _extended(best: DataFrame, steps: DataFrame, hops: int) -> DataFrame:
+    """The best paths after those of so many hops have taken each step, and all have stayed."""
+    taken = best.join(steps, "target").where(f"source != next AND (next_hops = 0 OR hops = {hops})")
+    path = F.expr("min(struct(weight + next_weight AS weight, hops + next_hops AS hops)) AS path")
+    pairs = taken.groupBy("source", "next").agg(path)
+    return pairs.selectExpr("source", "next AS target", "path.*")
