@@ -84,7 +84,7 @@ def test_trust_spreads_from_seeds_over_two_patterns_and_no_further(spark, large_
     lines += ["greetings to zq-77x1"]
 
     # Words that mostly stand elsewhere, one seed in many copies, and a date that is everywhere.
-    clean = [f"look at 10.0.0.{at}" for at in range(9)]
+    clean = [f"look at 10.0.0.{at}" for at in (*range(9), *[0] * 100)]
     clean += ["look at model-900"] + ["look at it"] * 90
     clean += ["sent by bot@example.org"] * 30 + ["sent by mailer-3000"]
     clean += ["reach me at 2024-05-01"] + ["2024-05-01"] * 9

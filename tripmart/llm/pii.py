@@ -8,9 +8,9 @@ The method is that of Brin (1998) and of Agichtein and Gravano (2000):
    only if its words, wherever they occur in the corpus, mostly stand beside a mention.
 3. Patterns and instances form a graph. A pattern's confidence is the mean over its distinct
    instances, so copies of a document add nothing. A trusted pattern passes its confidence on to its
-   unknown instances, which in the next round support other patterns.
+   unknown instances, which in the next pass support other patterns.
 
-Confidence falls with every step away from the seeds, and the rounds end when nothing is new. Every
+Confidence falls with every step away from the seeds, and the passes end when nothing is new. Every
 mention of a discovered instance is a span of the kind `identifier`. Intermediate tables hold hashes
 of the instances, never their text.
 """
@@ -153,18 +153,24 @@ def _graph(docs: DataFrame, mentions: DataFrame, trust: Trust) -> DataFrame:
         .groupBy("pattern", "instance", "is_seed")
         .agg(F.count("*").alias("mentions"))
     )
-    can_discover = (F.count("*") > trust.min_support) & ~F.bool_and("is_seed")
     candidates = materialize(
         edges.groupBy("pattern")
-        .agg(F.sum("mentions").alias("filled"), can_discover.alias("can_discover"))
-        .where("can_discover")
+        .agg(
+            F.count("*").alias("instances"),
+            F.sum("mentions").alias("filled"),
+            F.bool_and("is_seed").alias("all_known"),
+        )
+        .where((F.col("instances") > trust.min_support) & ~F.col("all_known"))
         .withColumn("phrase", F.xxhash64(*(F.get(_words(F.col("pattern")), at) for at in (0, 1))))
     )
     if candidates.isEmpty():
         return edges.drop("is_seed").limit(0)
+
+    # An instance counts once, so that a much copied document can't make common words look telling.
+    selectivity = F.expr("instances / (instances + greatest(occurrences - filled, 0))")
     selective = materialize(
         candidates.join(_occurrences(docs, candidates), "phrase")
-        .where(F.col("filled") >= trust.min_selectivity * F.col("occurrences"))
+        .where(selectivity >= trust.min_selectivity)
         .select("pattern", "occurrences")
     )
     kept = lookup(edges, selective, "pattern", "instance").where(F.isnotnull("occurrences"))
