@@ -39,6 +39,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "1m",
     # A task writes a few months or shelves at most, so it need not sort its rows by folder first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A few dozen partitions are listed faster than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
