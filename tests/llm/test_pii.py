@@ -76,6 +76,20 @@ def test_odd_rows_and_endless_runs_are_redacted_in_good_time(spark):
     assert tuples(cleaned, "doc_id", "text") == in_order(expected)
 
 
+def test_numbers_that_run_into_each_other_are_still_found_once(spark):
+    phone, card, address = "+1 (555) 010-9999", "4111111111111111", "10.200.30.40"
+    texts = [f"{phone} {card}", f"{card} {address}", f"{address} {phone} {address}", "12 34 56 78"]
+    docs = documents(spark, enumerate(texts))
+    found = pii.find_personal_data(docs)
+    cleaned = found.select("doc_id", F.size("spans"), redacted(F.col("doc.text"), F.col("spans")))
+    assert tuples(cleaned) == [
+        (0, 2, "[IDENTIFIER] [IDENTIFIER]"),
+        (1, 2, "[IDENTIFIER] [IP]"),
+        (2, 3, "[IP] [IDENTIFIER] [IP]"),
+        (3, 0, "12 34 56 78"),
+    ]
+
+
 def test_trust_spreads_from_seeds_over_two_patterns_and_no_further(spark, large_tables):
     handles = [f"user_{name}" for name in "abcde"]
     lines = [f"Reach me at person{at}@example.org" for at in range(30)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -24,6 +25,7 @@ from tripmart.llm import queries
 from tripmart.llm.vectors import unit_rows
 from tripmart.storage.scratch import materialize
 
+ADDED = "[IDENTIFIER]"
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -91,9 +93,11 @@ def test_personal_data_equals_a_plain_reading_and_runs_no_python(spark, sample,
     result.explain()
     assert not any(map(capsys.readouterr().out.__contains__, ("Python", "Arrow", "Pandas")))
     for (_, *counts, digest, listed), text in zip(tuples(result), texts.values(), strict=True):
-        spans = plain_spans(text)
-        assert listed == ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
-        assert digest == hashlib.sha256(listed.encode()).hexdigest()
+        base = ["{kind}:{start}:{end}".format(**span) for span in plain_spans(text)]
+        added = [span for span in listed.split(",") if span.startswith("identifier")]
+        assert [span for span in listed.split(",") if span and span not in added] == base
+        assert all(plain_spans(text[slice(*map(int, span.split(":")[1:]))]) for span in added)
+        assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert counts == [listed.count(kind) for kind in ("email", "ip", "card", "phone")]
 
 
@@ -141,7 +145,11 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample, vocabulary):
     links = all_links([plain_fingerprint(text) for _, text in civil])
     firsts = smallest_reachable([at for at, _ in civil], links)
     assert distinct == list({row: 1 for row, first in zip(civil, firsts) if row[0] == first})
-    assert private == [(at, plain_redaction(text)) for at, text in distinct] != distinct
+    for (at, text), row in zip(distinct, private, strict=True):
+        if row != (at, plain := plain_redaction(text)):
+            # Numbers that run into each other are redacted beyond their fixed shapes.
+            assert re.fullmatch("[+0-9 ().-]+".join(map(re.escape, row[1].split(ADDED))), plain)
+    assert private != distinct
     assert states[3].where("NOT n_chars <=> length(text)").isEmpty()
     assert set(mixed) < set(private) and len(set(mixed)) == len(mixed) > 0.9 * len(private)
     tokens = sum(len(ids) + 1 for ids in whole_ids(vocabulary, [text for _, text in mixed]))

@@ -11,8 +11,9 @@ The method is that of Brin (1998) and of Agichtein and Gravano (2000):
    unknown instances, which in the next pass support other patterns.
 
 Confidence falls with every step away from the seeds, and the passes end when nothing is new. Every
-mention of a discovered instance is a span of the kind `identifier`. Intermediate tables hold hashes
-of the instances, never their text.
+mention of a discovered instance is a span of the kind `identifier`. So is a seed that its own shape
+misses because it runs into the next number, such as a card right after a phone number. Intermediate
+tables hold hashes of the instances, never their text.
 """
 
 from __future__ import annotations
@@ -28,15 +29,19 @@ from tripmart.llm.spans import base_spans, in_order, matches, redacted, span, wi
 from tripmart.operators.sifting import sift
 from tripmart.storage.scratch import materialize
 
-# Letters up to a digit, @ or underscore; then more such characters, signs between them, and the
-# spaces and brackets that group the digits of a number.
+# Spaces and brackets group the digits of one number, but not beside ten digits or a dotted quad.
+_WHOLE_NUMBER = r"[0-9]{10}|[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
+_DIGIT_GAP = rf"(?<=[0-9])(?<!{_WHOLE_NUMBER})[ ().-]{{1,2}}(?=[0-9])(?!{_WHOLE_NUMBER})"
+
+# Letters up to a digit, @ or underscore; then more such characters, and signs between them.
 MENTION = (
     r"(?<![\p{L}0-9_@])(?<!\p{L}[.%+/-])[+(]?(?:\p{L}++[.%+/-]?)*+[0-9_@]"
-    r"(?:[\p{L}0-9_@]++|[.%+/:-](?=[\p{L}0-9_@])|(?<=[0-9])[ ().-]{1,2}(?=[0-9]))*+"
+    rf"(?:[\p{{L}}0-9_@]++|[.%+/:-](?=[\p{{L}}0-9_@])|{_DIGIT_GAP})*+"
 )
 MIN_MENTION_LENGTH = 6
 
 _WORD = r"\p{L}+"
+_NARROW_GAP = r"\A[ ().-]+\z"
 _CONTEXT_LENGTH = 64
 
 
@@ -76,7 +81,8 @@ def find_personal_data(docs: DataFrame, trust: Trust = Trust()) -> DataFrame:
         F.col("doc_id").alias("id"),
     )
     found = lookup(rows, discover(docs, trust).spans, "text_key", "id")
-    spans = F.when(F.isnull("added"), F.col("base")).otherwise(in_order(F.concat("base", "added")))
+    merged = with_value(in_order(F.concat("base", "added")), _without_repeats)
+    spans = F.when(F.isnull("added"), F.col("base")).otherwise(merged)
     return found.select(F.col("id").alias("doc_id"), "doc", spans.alias("spans"))
 
 
@@ -112,6 +118,15 @@ def discover(docs: DataFrame, trust: Trust = Trust()) -> Discoveries:
         )
 
 
+def _without_repeats(spans: Column) -> Column:
+    """Ordered spans, without the added ones that the span before them covers."""
+
+    def is_repeat(one: Column, at: Column) -> Column:
+        return (one.kind == "identifier") & (F.zeroifnull(F.get(spans, at - 1).end) >= one.end)
+
+    return F.filter(spans, lambda one, at: ~is_repeat(one, at))
+
+
 def _text_key() -> Column:
     return F.struct(F.xxhash64("text").alias("hash"), F.hash("text").alias("check"))
 
@@ -132,6 +147,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("id"), _text_key().alias("text_key"), "text")
         .select("id", "text_key", F.inline(matches(F.col("text"), MENTION)))
         .where(F.length("value") >= MIN_MENTION_LENGTH)
+        .withColumn("abuts", F.col("before").rlike(_NARROW_GAP) | F.col("after").rlike(_NARROW_GAP))
         .withColumn("before", _words(F.right("before", F.lit(_CONTEXT_LENGTH))))
         .withColumn("after", _words(F.left("after", F.lit(_CONTEXT_LENGTH))))
         .select(
@@ -139,6 +155,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
             "text_key",
             "start",
             "end",
+            "abuts",
             F.xxhash64("value").alias("instance"),
             (F.size(base_spans(F.col("value"))) > 0).alias("is_seed"),
             F.array_compact(patterns).alias("patterns"),
@@ -215,7 +232,8 @@ def _new_instances(scored: DataFrame, patterns: DataFrame, trust: Trust) -> Data
 
 
 def _added_spans(mentions: DataFrame, instances: DataFrame) -> DataFrame:
-    discovered = materialize(instances.where("confidence IS NOT NULL AND NOT is_seed"))
-    found = lookup(mentions, discovered, "instance", "id").where(F.isnotnull("confidence"))
+    discovered = instances.where("NOT is_seed").select("instance", "confidence").dropna()
+    judged = lookup(mentions, materialize(discovered), "instance", "id")
+    found = judged.where("confidence IS NOT NULL OR (is_seed AND abuts)")
     added = F.collect_set(span(F.col("start"), "identifier", F.col("end"))).alias("added")
     return materialize(found.groupBy("text_key").agg(added))
