@@ -102,6 +102,9 @@ def train_chain(
     targets = pc.list_flatten(sample["targets"]).to_numpy().reshape(-1, len(categories))
     fold_of = sample["draw"].to_numpy() % folds
     presence = _Presence.of(sample["terms"].combine_chunks())
+    # Arrow would keep the pages of the sample and its copies through all the fits.
+    del sample
+    pa.default_memory_pool().release_unused()
 
     links, earlier = [], np.empty((len(targets), 0))
     for target in targets.T:
