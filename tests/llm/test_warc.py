@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import random
 import struct
 from pathlib import Path
 
@@ -35,6 +36,15 @@ def frame(raw: bytes, **settings) -> bytes:
     return zstandard.ZstdCompressor(write_checksum=True, **settings).compress(raw)
 
 
+def uncompressed_frame(raw: bytes) -> bytes:
+    size = zstandard.BLOCKSIZE_MAX
+    parts = [zstandard.FRAME_HEADER, b"\x00\x38"]
+    for at in range(0, len(raw), size):
+        block, is_last = raw[at : at + size], at + size >= len(raw)
+        parts += [(len(block) << 3 | is_last).to_bytes(3, "little"), block]
+    return b"".join(parts)
+
+
 def skippable(number: int, content: bytes) -> bytes:
     return struct.pack("<II", 0x184D2A50 + number, len(content)) + content
 
@@ -138,3 +148,45 @@ def test_no_flipped_or_missing_byte_crashes_the_reader_or_changes_a_payload():
         for damaged in (whole[:at], whole[:at] + bytes([whole[at] ^ 0xFF]) + whole[at + 1 :]):
             *before, last = read(damaged, frame(record(b"last")))
             assert last == b"last" and all(isinstance(x, str) or x == b"hello" for x in before)
+
+
+def awkward_archive() -> bytes:
+    """Records under a dictionary, among them damage, a large one and archives as payloads."""
+    pick = random.Random(0)
+    dictionary = zstandard.train_dictionary(4096, [record(prose(at).encode()) for at in range(200)])
+    inner = [frame(record(pick.randbytes(9000))) for _ in range(40)]
+    blocks = [pick.randbytes(pick.randrange(12_000)) for _ in range(400)]
+    blocks[120] = pick.randbytes(400_000)
+    frames = [frame(record(block), dict_data=dictionary) for block in blocks]
+    frames[50] = uncompressed_frame(record(b"".join(inner)))
+    frames[-1] = uncompressed_frame(record(b"".join(inner[:3])))
+    frames[200], frames[203] = frames[200][:-30], b"junk"
+    frames[300] = skippable(2, inner[1] + b"note")
+    return skippable(13, dictionary.as_bytes()) + b"".join(frames)
+
+
+@pytest.mark.parametrize("size", [7001, 100_000, 1 << 20])
+def test_adjoining_ranges_give_the_records_and_errors_of_the_whole_archive(size):
+    archive = awkward_archive()
+    stream, starts = io.BytesIO(archive), range(0, len(archive), size)
+    parts = [list(read_archive(stream, 1 << 20, start, start + size)) for start in starts]
+    assert sum(parts, []) == list(read_archive(stream, 1 << 20))
+    assert max(map(len, parts)) < 60 + size / 5000
+
+
+def test_a_range_that_begins_at_a_record_hidden_in_a_skippable_frame_is_reported():
+    first, hidden = frame(record(b"first")), skippable(2, frame(record(b"hidden")))
+    assert read(first, hidden, first) == [b"first", b"first"]
+    _, report = read_archive(io.BytesIO(first + hidden + first), 1 << 20, 0, len(first))
+    assert report.offset == len(first) + 8 and "inside another frame" in report.error
+
+
+def test_one_large_archive_is_shared_among_tasks(spark, tmp_path):
+    archive = awkward_archive()
+    (tmp_path / "large.warc.zst").write_bytes(archive)
+    (tmp_path / "empty.warc.zst").touch()
+    records = read_warc(spark, str(tmp_path), split_bytes=400_000)
+    found = tuples(records.selectExpr("offset", "payload", "error", "spark_partition_id() AS task"))
+    whole = read_archive(io.BytesIO(archive), 1 << 30)
+    assert [row[:3] for row in found] == [(each.offset, each.payload, each.error) for each in whole]
+    assert len({row[3] for row in found}) >= 6

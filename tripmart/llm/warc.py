@@ -1,12 +1,13 @@
 """Read and write Zstandard WARC archives (`.warc.zst`).
 
 Tasks stream the files through Arrow's file systems (local, HDFS, S3, GCS, Azure) and hold a few
-megabytes of records at a time, however large an archive is.
+megabytes of records at a time. A large archive is shared among tasks by byte ranges.
 """
 
 from __future__ import annotations
 
 import io
+import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -33,6 +34,9 @@ MIN_REVISIT_BYTES = 100
 MAX_RECORD_BYTES = 1 << 30
 COMPRESSION_LEVEL = 3
 
+# Pages compress about fivefold, so a task decodes some 150 MB.
+SPLIT_BYTES = 32 << 20
+
 # The dictionary is trained on a bounded sample. It changes the size of an archive and nothing else.
 DICTIONARY_BYTES = 32 << 10
 DICTIONARY_SAMPLE_PAGES = 512
@@ -48,28 +52,32 @@ _URI_CHARACTERS = "%!#$&'()*+,/:;=?@[]"
 
 
 def read_warc(
-    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """A row per record of the archives below `path`: `archive`, `offset`, `headers` and `payload`.
 
     Header names are lower-cased, and the payload of an HTTP message is its body. Nothing is skipped
     in silence: damaged bytes, an invalid record, or a frame that inflates beyond `max_record_bytes`
-    give a row that has an `error` instead, and the records after it are read.
+    give a row that has an `error` instead, and the records after it are read. A task reads about
+    `split_bytes` of an archive; `read_archive` says how those ranges meet.
     """
     schema = StructType.fromDDL(
         "archive string, offset bigint, headers map<string, string>, payload binary, error string"
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in (name for batch in batches for name in batch["path"].to_pylist()):
-            system, file = _locate(archive)
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            system, file = _locate(split["path"])
             with io.BufferedReader(system.open_input_file(file), _BUFFER_BYTES) as stream:
-                for records in _in_batches(read_archive(stream, max_record_bytes)):
-                    columns = [[archive] * len(records), *zip(*records)]
+                found = read_archive(stream, max_record_bytes, split["start"], split["end"])
+                for records in _in_batches(found):
+                    columns = [[split["path"]] * len(records), *zip(*records)]
                     yield pa.record_batch(columns, to_arrow_schema(schema))
 
-    listing = spark.read.options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    return listing.format("binaryFile").load(path).select("path").mapInArrow(read, schema)
+    return _splits(spark, path, split_bytes).mapInArrow(read, schema)
 
 
 def write_warc(
@@ -145,6 +153,21 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def _splits(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    """The byte ranges of all archives, dealt evenly to tasks. No archive is opened for this."""
+    listing = spark.read.options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
+    splits = (
+        listing.format("binaryFile")
+        .load(path)
+        .select("path", "length", F.explode(starts).alias("start"))
+        .select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
+    )
+    count, size = splits.selectExpr("count(*)", "zeroifnull(sum(end - start))").first()
+    tasks = max(math.ceil(size / split_bytes), min(count, spark.sparkContext.defaultParallelism), 1)
+    return splits.repartitionByRange(tasks, "path", "start")
+
+
 def _page_record(
     date: str,
     page_id: int | None,

@@ -2,15 +2,22 @@
 
 An archive may begin with a skippable frame that holds a dictionary, plain or compressed. Each
 record follows as a frame of its own. Other skippable frames are passed over.
+
+An archive can be read in byte ranges without an index. A frame's magic number may also occur inside
+a frame, even before a sound record if a payload is itself an archive. But a block header interrupts
+such content every 128 KB, so a longer run of sound records is no payload.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -80,22 +87,63 @@ def parse_record(raw: bytes) -> tuple[dict[str, str], bytes]:
     return headers, payload
 
 
-def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """The records of a seekable stream, one at a time. Damage is skipped to the next frame."""
-    decompressor = zstandard.ZstdDecompressor()
-    while True:
-        offset, magic = stream.tell(), stream.read(4)
-        if not magic:
-            return
+def read_archive(
+    stream: BinaryIO, max_record_bytes: int, start: int = 0, end: float = math.inf
+) -> Iterator[Record]:
+    """The records of a seekable stream, one at a time. Damage is skipped to the next frame.
+
+    `start` and `end` are each moved on to the next sure beginning of a record. So ranges that
+    adjoin give every record and every error of the whole archive exactly once. Records that are
+    hidden in a skippable frame can pass for such a beginning; the range before them reports that.
+    """
+    records = partial(_records, stream, _decompressor(stream), max_record_bytes)
+
+    def border(position: int, limit: float) -> float:
+        first, sound_bytes = math.inf, 0
+        for record in records(_next_frame(stream, position), math.inf):
+            if record.error:
+                first, sound_bytes = math.inf, 0
+            else:
+                first = min(first, record.offset)
+                sound_bytes += stream.tell() - record.offset
+            if sound_bytes > zstandard.BLOCKSIZE_MAX or min(first, record.offset) >= limit:
+                break
+        return first
+
+    if (first := start and border(start, end)) < end:
+        last = end if end == math.inf else border(end, math.inf)
+        yield from records(first, last)
+        if stream.tell() > last:
+            yield Record(last, error=f"the records up to {stream.tell()} lie inside another frame")
+
+
+def _decompressor(stream: BinaryIO) -> zstandard.ZstdDecompressor:
+    """A decompressor with the archive's dictionary. The first range reports damage to that."""
+    stream.seek(0)
+    with suppress(DamagedArchive, zstandard.ZstdError):
+        if dictionary := _read_skippable(stream, stream.read(4), leads=True):
+            return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+    return zstandard.ZstdDecompressor()
+
+
+def _records(
+    stream: BinaryIO,
+    decompressor: zstandard.ZstdDecompressor,
+    max_bytes: int,
+    start: int,
+    end: float,
+) -> Iterator[Record]:
+    stream.seek(start)
+    while (offset := stream.tell()) < end and (magic := stream.read(4)):
         try:
             if magic == zstandard.FRAME_HEADER:
-                frame = _read_frame(stream, max_record_bytes)
-                yield Record(offset, *parse_record(_inflate(decompressor, frame, max_record_bytes)))
-            elif dictionary := _read_skippable(stream, magic, leads=offset == 0):
-                decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+                frame = _read_frame(stream, max_bytes)
+                yield Record(offset, *parse_record(_inflate(decompressor, frame, max_bytes)))
+            else:
+                _read_skippable(stream, magic, leads=offset == 0)
         except (DamagedArchive, zstandard.ZstdError) as error:
             yield Record(offset, error=str(error))
-            _seek_frame(stream, offset + 1)
+            stream.seek(_next_frame(stream, offset + 1))
 
 
 def _parse_headers(head: str) -> dict[str, str]:
@@ -185,15 +233,14 @@ def _check_size(size: int, max_bytes: int) -> None:
         raise DamagedArchive(f"the frame holds over {max_bytes} bytes")
 
 
-def _seek_frame(stream: BinaryIO, position: int) -> None:
-    """Move to the next magic number of a frame, or to the end."""
+def _next_frame(stream: BinaryIO, position: int) -> int:
+    """The offset of the next magic number of a frame, or of the end."""
     overlap = len(zstandard.FRAME_HEADER) - 1
     while True:
         stream.seek(position)
         window = stream.read(_SCAN_BYTES + overlap)
         if (found := window.find(zstandard.FRAME_HEADER)) >= 0:
-            stream.seek(position + found)
-            return
+            return position + found
         if len(window) < _SCAN_BYTES + overlap:
-            return
+            return position + len(window)
         position += _SCAN_BYTES
