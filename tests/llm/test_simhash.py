@@ -87,8 +87,18 @@ def test_tiles_lose_no_link_and_skip_distant_counts():
         assert len(tiles) < 0.6 * (len(prints) / 16) ** 2
 
 
-@pytest.mark.parametrize("radius", [3, 6])
-def test_work_groups_and_their_blocks_lose_no_link(spark, radius):
+@pytest.mark.parametrize("fingerprints, keys", [(0, 4), (10**8, 4), (10**10, 10), (10**12, 20)])
+def test_keys_grow_with_the_corpus_and_one_escapes_any_three_flipped_bits(fingerprints, keys):
+    masks = np.array(simhash.key_masks(3, fingerprints)).view(np.uint64)
+    flips = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)], "u8")
+    assert len(masks) == keys and (flips[:, None] & masks == 0).any(1).all()
+    assert fingerprints >> int(np.bitwise_count(masks).min()) < simhash.GROUP_ROWS
+
+
+@pytest.mark.parametrize("radius, keyed_as", [(3, 600), (6, 600), (3, 10**10)])
+def test_work_groups_and_their_blocks_lose_no_link(spark, monkeypatch, radius, keyed_as):
+    masks = simhash.key_masks(radius, keyed_as)
+    monkeypatch.setattr(simhash, "key_masks", lambda *_: masks)
     prints = drifting_fingerprints(600)
     nodes = list(map(signed, prints))
     distinct = materialize(small_frame(spark, list(zip(nodes)), "node bigint"))

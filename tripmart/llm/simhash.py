@@ -4,8 +4,9 @@ Fingerprints are sorted by their population count and cut into tiles. Two tiles
 exclusive-or and one bit count, unless their counts differ by more than the radius.
 
 Doing that for all pairs of a corpus would take quadratic time, so the tiles are formed within work
-groups. A fingerprint joins one group for each of its `radius + 1` segments. Two that link agree in
-a whole segment and therefore share a group: no link is lost.
+groups. Cut into `radius + k` segments, two fingerprints that link agree in k whole segments. Each
+joins a group for every choice of k segments, so they share one: no link is lost. A larger corpus
+gets a larger k, which keeps its groups small (Manku, Jain and Das Sarma, 2007).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 HASH_SEED = 42
 
-# Groups are meant to be this large. Many fingerprints that share a segment make one larger, and
+# Groups are meant to be this large. Many fingerprints that share a key make one larger, and
 # beyond a block it is compared block against block.
 GROUP_ROWS = 8192
 BLOCK_ROWS = 131_072
@@ -112,19 +113,34 @@ def tile_links(
             yield row + near // len(other), column + near % len(other)
 
 
+def key_masks(radius: int, fingerprints: int, group_rows: int = GROUP_ROWS) -> list[int]:
+    """Sets of bits, as bigints, such that two fingerprints within the radius agree in all of one.
+
+    Longer keys are shared by fewer fingerprints, but more of them are needed. These take the fewest
+    comparisons: at radius 3, four keys of 16 bits up to 800 million fingerprints, then ten of 25.
+    """
+    if not 0 <= radius < 64:
+        raise ValueError("the radius must be from 0 to 63 bits")
+
+    def comparisons(count: int) -> float:
+        sharing_a_key = fingerprints / 2 ** (64 * (count - radius) / count)
+        return math.comb(count, radius) * (group_rows + sharing_a_key)
+
+    count = min(range(radius + 1, 65), key=comparisons)
+    borders = [64 * index // count for index in range(count + 1)]
+    segments = [(1 << high) - (1 << low) for low, high in pairwise(borders)]
+    return [mask - (mask >> 63 << 64) for mask in map(sum, combinations(segments, count - radius))]
+
+
 def link_fingerprints(
     distinct: DataFrame, radius: int, group_rows: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Edges that connect all stored fingerprints (`node`) within the radius; few for each."""
-    if not 0 <= radius < 64:
-        raise ValueError("the radius must be from 0 to 63 bits")
-    groups = max(1, math.ceil((radius + 1) * distinct.count() / group_rows))
-    borders = [64 * index // (radius + 1) for index in range(radius + 2)]
-    segments = (
-        F.xxhash64(F.lit(low), F.shiftleft(F.shiftrightunsigned("node", low), 64 - (high - low)))
-        for low, high in pairwise(borders)
-    )
-    joined = F.array_distinct(F.array(*(F.pmod(segment, F.lit(groups)) for segment in segments)))
+    fingerprints = distinct.count()
+    masks = key_masks(radius, fingerprints, group_rows)
+    groups = max(1, math.ceil(len(masks) * fingerprints / group_rows))
+    keys = (F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
+    joined = F.array_distinct(F.array(*(F.pmod(key, F.lit(groups)) for key in keys)))
     return compare_in_blocks(
         distinct.select("node", F.explode(joined).alias("group")),
         partial(_spanning_edges, radius),
