@@ -117,6 +117,28 @@ def test_other_tools_records_are_read():
     ) == [b"hello", long_run, b"", b"\r\n\r\n"]
 
 
+CHUNKS = b"3;note=1\r\nhel\r\nA\r\nlo\r\n0\r\n\r\n!\r\n0\r\nTrailer: 1\r\n\r\n"
+JOINED = b"hello\r\n0\r\n\r\n!"
+
+
+@pytest.mark.parametrize(
+    "body, digested, payload",
+    [
+        (CHUNKS, JOINED, JOINED),
+        (CHUNKS, CHUNKS, JOINED),
+        (CHUNKS, b"other", "warc-payload-digest doesn't match"),
+        (JOINED, JOINED, JOINED),
+        (CHUNKS[:20], CHUNKS[:20], CHUNKS[:20]),
+        (b"f" * 40 + b"\r\n", b"f" * 40 + b"\r\n", b"f" * 40 + b"\r\n"),
+    ],
+)
+def test_a_chunked_body_is_joined_and_may_be_digested_either_way(body, digested, payload):
+    digest = hashlib.sha1(digested).hexdigest().encode()
+    more = b"Content-Type: application/http\r\nWARC-Payload-Digest: sha1:%b\r\n" % digest
+    message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body
+    assert read(frame(record(message, more))) == [payload]
+
+
 DAMAGE = {
     "Content-Length is 4, not 5": frame(record().replace(b"length: 5", b"length: 4")),
     "Content-Length is 5, not": frame(record() * 2),

@@ -59,10 +59,12 @@ def read_warc(
 ) -> DataFrame:
     """A row per record of the archives below `path`: `archive`, `offset`, `headers` and `payload`.
 
-    Header names are lower-cased, and the payload of an HTTP message is its body. Nothing is skipped
-    in silence: damaged bytes, an invalid record, or a frame that inflates beyond `max_record_bytes`
-    give a row that has an `error` instead, and the records after it are read. A task reads about
-    `split_bytes` of an archive; `read_archive` says how those ranges meet.
+    Header names are lower-cased. The payload of an HTTP message is its body, without chunk framing
+    but in its `Content-Encoding`. Nothing is skipped in silence: damaged bytes, an invalid record,
+    or a frame that inflates beyond `max_record_bytes` give a row that has an `error` instead, and
+    the records after it are read.
+
+    A task reads about `split_bytes` of an archive; `read_archive` says how those ranges meet.
     """
     schema = StructType.fromDDL(
         "archive string, offset bigint, headers map<string, string>, payload binary, error string"

@@ -41,6 +41,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _FOLD = re.compile(r"\r\n[ \t]+")
 _NAME = re.compile(r"[!#-'*+.0-9A-Z^-z|~-]+")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
+_CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _RUN_LENGTH_BLOCK = 1
 _SCAN_BYTES = 1 << 16
 
@@ -80,10 +82,12 @@ def parse_record(raw: bytes) -> tuple[dict[str, str], bytes]:
     if headers["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
         raise DamagedArchive(f"Content-Length is {headers['content-length']}, not {len(block)}")
     is_http = headers.get("content-type", "").lower().startswith("application/http")
-    payload = block.partition(_BLANK_LINE)[2] if is_http else block
+    http_head, _, body = block.partition(_BLANK_LINE) if is_http else (b"", b"", block)
+    payload = _unchunked(body) if _CHUNKED.search(http_head) else body
     _check_digest(headers, "warc-block-digest", block)
     if headers["warc-type"] != "revisit" and "warc-truncated" not in headers:
-        _check_digest(headers, "warc-payload-digest", payload)
+        # The standard digests a body without its chunk framing, but many crawlers leave that in.
+        _check_digest(headers, "warc-payload-digest", payload, body)
     return headers, payload
 
 
@@ -167,11 +171,24 @@ def _parse_headers(head: str) -> dict[str, str]:
     return headers
 
 
-def _check_digest(headers: Mapping[str, str], name: str, content: bytes) -> None:
+def _unchunked(body: bytes) -> bytes:
+    """An HTTP body without its chunk framing. One that isn't whole chunks stays as it is."""
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        at = line.end() + size + 2
+        if body[at - 2 : at] != b"\r\n":
+            break
+        chunks.append(body[line.end() : at - 2])
+    return body
+
+
+def _check_digest(headers: Mapping[str, str], name: str, *contents: bytes) -> None:
     algorithm, _, stated = headers.get(name, "").lower().partition(":")
     if algorithm in DIGEST_ALGORITHMS:
-        digest = hashlib.new(algorithm, content).digest()
-        if stated != digest.hex() and stated.rstrip("=") != _base32(digest):
+        digests = (hashlib.new(algorithm, content).digest() for content in contents)
+        if not any(stated == each.hex() or stated.rstrip("=") == _base32(each) for each in digests):
             raise DamagedArchive(f"{name} doesn't match")
 
 
