@@ -13,7 +13,7 @@ import pytest
 
 from tests.compare import tuples
 from tests.llm.corpus import documents, in_order, odd_documents, prose, table
-from tripmart.llm import quality, toxicity
+from tripmart.llm import model_files, quality, toxicity
 from tripmart.llm.logistic import minimize
 
 CATEGORIES = ("insult", "threat", "severe")
@@ -136,3 +136,18 @@ def test_without_labels_nothing_is_rejected(spark):
     assert tuples(quality.score_quality(docs, quality.train_network(docs, labels))) == [(1, 0.5)]
     untaught = toxicity.train_chain(docs, labels, ["quality"])
     assert tuples(toxicity.score_toxicity(docs, untaught, ["quality"])) == [(1, False, 0.5)]
+
+
+def test_saved_models_score_exactly_as_before(spark, chain, network, out):
+    texts = pa.array([abusive(seed)[0] for seed in range(20)] + ["", None])
+    model_files.save_chain(spark, chain, f"{out}/chain.json")
+    model_files.save_network(spark, network, f"{out}/network.json")
+    same_chain = model_files.load_chain(spark, f"{out}/chain.json")
+    same_network = model_files.load_network(spark, f"{out}/network.json")
+    assert same_chain.categories == CATEGORIES
+    assert np.array_equal(same_chain.predict(texts), chain.predict(texts))
+    assert np.array_equal(same_network.predict(texts), network.predict(texts))
+    with pytest.raises(FileExistsError):
+        model_files.save_network(spark, network, f"{out}/chain.json")
+    with pytest.raises(ValueError, match="holds no quality_network"):
+        model_files.load_network(spark, f"{out}/chain.json")
