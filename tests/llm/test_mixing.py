@@ -81,6 +81,16 @@ def test_every_odd_row_gets_a_position_of_its_own(spark):
     assert len({row[3] for row in found}) == len(rows)
 
 
+def test_rows_without_an_id_are_spread_over_the_tasks(spark):
+    rows = [(None, f"text {at}", "web") for at in range(400)]
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    scheduled = mixing.schedule_sources(table(uncoalesced, rows, COLUMNS))
+    placed = scheduled.selectExpr("position", "spark_partition_id() AS task")
+    positions, tasks = zip(*tuples(placed))
+    assert positions == tuple(range(400)) and max(Counter(tasks).values()) < 100
+
+
 def test_too_many_sources_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
     with pytest.raises(ValueError, match="sources"):

@@ -84,8 +84,9 @@ def schedule_sources(
 
     The default is `tempered_weights`. Weights that need a period of over `MAX_PERIOD` slots are
     rounded down to whole slots of that. A source below one slot gets one and can't end the mix.
-    A source's last block may be short. Texts aren't looked at except to break ties between repeated
-    ids; repeated rows and null ids are documents like any other.
+    A source's last block may be short. Rows are shuffled by their id and, if they have one, their
+    `text`, so many rows without an id don't meet in one task. Repeated rows are documents like any
+    other.
     """
     sizes = source_sizes(docs)
     weights = tempered_weights(sizes) if weights is None else weights
@@ -162,12 +163,13 @@ def _whole_weights(weights: Sequence[float]) -> list[int]:
 
 def _ranked(docs: DataFrame, plan: DataFrame, total: int, seed: int) -> DataFrame:
     """Shuffle each source, as `rank` from 0. A source has a bucket for each share of the corpus."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) / float(1 << 52)
+    identity = F.xxhash64("doc_id", *{"text"}.intersection(docs.columns))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 12) / float(1 << 52)
     rows = docs.select(
         F.struct("*").alias("doc"),
         F.col("source").cast("string").alias("name"),
         draw.alias("draw"),
-        F.xxhash64("doc_id", *{"text"}.intersection(docs.columns)).alias("tie"),
+        identity.alias("tie"),
     )
     planned = rows.join(F.broadcast(plan), F.expr("name <=> source")).drop("name", "source")
     buckets = F.ceil(F.col("docs") / (total // _ORDER_BUCKETS + 1))
