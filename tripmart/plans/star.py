@@ -20,6 +20,7 @@ from tripmart.models.shelves import SHELF
 from tripmart.models.trips import VALID_TRIPS_TABLE, valid_rows
 from tripmart.plans.steps import Run
 from tripmart.plans.trip_store import TripStore
+from tripmart.session import in_parallel
 from tripmart.storage.scratch import materialize
 from tripmart.storage.warehouse import Table, Warehouse, version_of
 
@@ -77,7 +78,12 @@ def write_dimensions(
     warehouse: Warehouse, members: DataFrame, wanted: Iterable[dimensions.Dimension]
 ) -> list[Table]:
     """Write the wanted dimensions from the distinct rows of `all_members`."""
-    return warehouse.write_all({each.table: each.build_from(members) for each in wanted})
+
+    def write(dimension: dimensions.Dimension) -> Table:
+        return warehouse.write(dimension.table, dimension.build_from(members))
+
+    # Each is planned in its own thread, so none waits for the plans of the others.
+    return in_parallel(warehouse.spark, write, wanted)
 
 
 def write_fact(

@@ -112,8 +112,8 @@ class Warehouse:
         return rows.selectExpr(*columns)
 
     def load_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
-        """The rows of several table states, by name."""
-        return {table.name: self.load(table) for table in tables}
+        """The rows of several table states, by name. Their files are listed side by side."""
+        return dict(in_parallel(self.spark, lambda table: (table.name, self.load(table)), tables))
 
     def publish(self, tables: Iterable[Table], batches: Mapping[str, int] | None = None) -> None:
         """Make all the given tables current at one stroke; other tables stay as they are."""
