@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import tuples
 from tests.llm.corpus import in_order, odd_documents, table
-from tripmart.llm import mixing
+from tripmart.llm import mixing, pfair
 
 COLUMNS = "doc_id bigint, text string, source string"
 
@@ -30,18 +30,35 @@ def assert_fair(stream: list, weights: dict) -> None:
 def test_any_weights_deviate_by_less_than_one_block(seed):
     pick = random.Random(seed)
     weights = [pick.choice([1, 1, 2, 3, 7, 40, 173]) for _ in range(1 + seed)]
-    slots = mixing.pfair_slots(weights)
-    stream = sorted((slot, source) for source, own in enumerate(slots) for slot in own)
+    turns = pfair.serve(weights, [0] * len(weights), 0, sum(weights))
+    stream = [(slot, source) for source, *_, slot in turns]
     assert [slot for slot, _ in stream] == list(range(sum(weights)))
     assert_fair([source for _, source in stream], dict(enumerate(weights)))
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_spans_give_the_schedule_of_a_single_run(spark, seed):
+    pick = random.Random(seed)
+    weights = [pick.choice([1, 1, 2, 5, 37, 400, 1733]) for _ in range(1 + 5 * seed)]
+    period, had, expected = sum(weights), [0] * len(weights), []
+    for slot in range(period + 7):
+        deadline, source, release = min(
+            (-(-(block + 1) * period // weight), source, block * period // weight)
+            for source, (block, weight) in enumerate(zip(had, weights))
+            if block * period // weight <= slot
+        )
+        expected.append((source, had[source], release, deadline, slot))
+        had[source] += 1
+    assert tuples(pfair.timetable(spark, weights, len(expected))) == sorted(expected)
+
+
 def test_blocks_fill_the_slots_in_their_windows_until_a_source_runs_out(spark):
     docs = corpus(spark, web=2000, books=400, code=300, unwanted=50)
     scheduled = mixing.schedule_sources(docs, {"web": 0.5, "books": 0.3, "code": 0.2}, block_docs=4)
     rows = tuples(scheduled.select("slot", "doc.source", "release", "deadline", "in_mix"))
     assert len(rows) == 2700
-    assert all(release <= slot < deadline for slot, _, release, deadline, _ in rows)
+    for slot, _, release, deadline, in_mix in rows:
+        assert release <= slot < deadline if in_mix else {slot, release, deadline} == {None}
     blocks = Counter(row[:2] for row in rows if row[-1])
     assert set(blocks.values()) == {4} and [slot for slot, _ in blocks] == list(range(len(blocks)))
     stream = [source for _, source in blocks]
@@ -67,12 +84,29 @@ def test_the_default_weights_hold_back_a_hot_source_and_keep_the_others_whole(sp
     )
 
 
-def test_a_source_below_one_slot_neither_ends_the_mix_nor_is_lost(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 21)
+def test_a_tiny_source_neither_ends_the_mix_nor_is_lost(spark):
     mixed = mixing.mix_sources(corpus(spark, a=300, b=300, tiny=1), {"a": 300, "b": 300, "tiny": 1})
     assert mixed.count() == 601
 
 
+def test_small_sources_stay_whole_in_a_large_corpus(spark):
+    source = "if(id < 300, concat('small ', id div 3), concat('large ', id % 7 div 3)) AS source"
+    docs = spark.range(160_001).selectExpr("id AS doc_id", source)
+    scheduled = mixing.schedule_sources(docs, mixing.source_sizes(docs))
+    summary = scheduled.selectExpr("count_if(in_mix)", "count(DISTINCT slot)", "max(slot)")
+    assert tuple(summary.first()) == (160_001, 160_001, 160_000)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_weights_with_a_vast_period_are_met_exactly(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    weights = {"a": 2**0.5, "b": 1 / 3, "c": 1e-30}
+    mixed = mixing.mix_sources(corpus(spark, a=500, b=500, c=500), weights).toArrow()
+    stream = mixed["source"].to_pylist()
+    assert_fair(stream, weights)
+    assert stream.count("a") == 500
+
+
 def test_every_odd_row_gets_a_position_of_its_own(spark):
     rows = [(*row, [None, "", "web"][at % 3]) for at, row in enumerate(odd_documents() * 2)]
     scheduled = mixing.schedule_sources(table(spark, rows, COLUMNS))

@@ -5,29 +5,31 @@ that take one block each. Block k of a source with the weight w is released at f
 by ceil((k + 1) / w). Every slot goes to the released block with the earliest deadline. After any
 number t of slots, each source has then had t * w blocks, give or take less than one.
 
-With whole weights the schedule repeats. So only one period is worked out ahead, and the executors
-find every document's slot from it by arithmetic.
+Weights are never rounded. The schedule repeats, so `pfair` works out one period of it, or the whole
+mix if that is shorter. Round weights have a short period, which is joined without a shuffle.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm import pfair
+from tripmart.llm.skew import MAX_BROADCAST_BYTES
+from tripmart.operators.joins import is_small
 from tripmart.operators.numbering import running_totals
 from tripmart.session import small_frame
+from tripmart.storage.scratch import materialize
 
 Source = str | None
 
-# These bound the two tables that are broadcast. A mix of more sources is refused, not cut.
+# This bounds the table of sources, which is broadcast. A mix of more is refused, not cut.
 MAX_SOURCES = 100_000
-MAX_PERIOD = 100_000
 
 _ORDER_BUCKETS = 1 << 16
 
@@ -52,22 +54,6 @@ def tempered_weights(sizes: Mapping[Source, int], exponent: float = 0.5) -> dict
     }
 
 
-def pfair_slots(weights: Sequence[int]) -> list[list[int]]:
-    """The slots of each source in one period, which has as many slots as the weights add up to."""
-    period = sum(weights)
-    slots: list[list[int]] = [[] for _ in weights]
-    waiting, released = [(0, source) for source in range(len(weights))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // weights[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // weights[source], source))
-    return slots
-
-
 def schedule_sources(
     docs: DataFrame,
     weights: Mapping[Source, float] | None = None,
@@ -80,61 +66,69 @@ def schedule_sources(
     Returns the input row as the struct `doc`, its source's `weight` (a share), its `epoch`, its
     `block` within the source, that block's `release`, `deadline` and `slot`, its `position` in the
     stream, and whether it is `in_mix`. The mix is the gapless run of slots before the first source
-    has used up `max_epochs` passes. What other sources have left then is returned once, outside it.
+    has used up `max_epochs` passes. What other sources have left then is returned once, outside it,
+    with null for its times and position.
 
-    The default is `tempered_weights`. Weights that need a period of over `MAX_PERIOD` slots are
-    rounded down to whole slots of that. A source below one slot gets one and can't end the mix.
-    A source's last block may be short. Rows are shuffled by their id and, if they have one, their
-    `text`, so many rows without an id don't meet in one task. Repeated rows are documents like any
-    other.
+    The default is `tempered_weights`. A source's last block may be short. Rows are shuffled by
+    their id and, if they have one, their `text`, so many rows without an id don't meet in one task.
+    Repeated rows are documents like any other, and an empty table gives no rows.
     """
-    sizes = source_sizes(docs)
+    spark, sizes = docs.sparkSession, source_sizes(docs)
     weights = tempered_weights(sizes) if weights is None else weights
     sources = [source for source in sizes if weights.get(source, 0) > 0]
     counts = [sizes[source] for source in sources]
     blocks = [-(-count // block_docs) for count in counts]
     whole = _whole_weights([weights[source] for source in sources])
-    slots = pfair_slots([max(weight, 1) for weight in whole])
-    period = sum(map(len, slots))
-    ends = (
-        count * max_epochs // weight * period + own[count * max_epochs % weight]
-        for count, weight, own in zip(blocks, whole, slots)
-        if weight
-    )
-    in_mix = F.col("slot") < min(ends, default=0)
+    period = sum(whole)
 
-    spark = docs.sparkSession
-    plan = small_frame(
-        spark,
-        list(zip(sources, accumulate(counts, initial=0), counts, blocks, map(len, slots))),
-        "source string, first_rank bigint, docs bigint, blocks bigint, turns bigint",
+    # The mix has ended by the time that the first block which doesn't exist is due.
+    horizon = min(
+        (pfair.deadline_of(own * max_epochs, weight, period) for own, weight in zip(blocks, whole)),
+        default=0,
     )
-    timetable = small_frame(
-        spark,
-        [
-            (first_rank, turn, slot)
-            for first_rank, own in zip(accumulate(counts, initial=0), slots)
-            for turn, slot in enumerate(own)
-        ],
-        "first_rank bigint, turn bigint, period_slot bigint",
+    length = min(period, horizon)
+    timetable = materialize(
+        pfair.timetable(spark, whole, length).selectExpr(
+            f"source * {length} + block AS turn", "release", "deadline", "slot"
+        )
     )
+    columns = {
+        "source string": sources,
+        "weight double": [weight / period for weight in whole],
+        "docs bigint": counts,
+        "first_rank bigint": accumulate(counts, initial=0),
+        "blocks bigint": blocks,
+        "released bigint": pfair.released_before(horizon, whole),
+        "first_turn bigint": [index * length for index in range(len(sources))],
+        "turns bigint": [min(weight, length) for weight in whole],
+    }
+    plan = small_frame(spark, list(zip(*columns.values())), ", ".join(columns))
+    turn = F.expr("first_turn + block % turns")
+
+    def in_stream(time: str) -> Column:
+        return F.expr(f"if(block < released, block div turns, NULL) * {length} + {time}")
+
+    lacking = plan.withColumn("block", F.col("blocks") * max_epochs).withColumn("turn", turn)
+    end = timetable.join(F.broadcast(lacking), "turn").select(F.min(in_stream("slot"))).first()[0]
+    in_mix = F.coalesce(in_stream("slot") < (end or 0), F.lit(False))
+    times = {name: F.when(in_mix, in_stream(name)) for name in ("release", "deadline", "slot")}
+    join = "broadcast" if is_small(timetable, MAX_BROADCAST_BYTES) else "merge"
     return (
         _ranked(docs, plan, sum(counts), seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", F.expr(f"epoch * blocks + rank div {block_docs}"))
-        .withColumn("turn", F.col("block") % F.col("turns"))
-        .join(F.broadcast(timetable), ["first_rank", "turn"])
-        .withColumn("slot", F.expr(f"(block div turns) * {period} + period_slot"))
+        .where("block < released OR epoch = 0")
+        # A large surplus would crowd its source's few turns, so it gets keys that match nothing.
+        .withColumn("turn", F.when(F.expr("block < released"), turn).otherwise(-F.col("number")))
+        .join(timetable.hint(join), "turn", "left")
         .where(in_mix | (F.col("epoch") == 0))
         .select(
             "doc",
-            (F.col("turns") / period).alias("weight"),
+            "weight",
             "epoch",
             "block",
-            F.expr(f"block * {period} div turns").alias("release"),
-            F.expr(f"((block + 1) * {period} + turns - 1) div turns").alias("deadline"),
-            "slot",
-            (F.col("slot") * block_docs + F.col("rank") % block_docs).alias("position"),
+            *(time.alias(name) for name, time in times.items()),
+            (times["slot"] * block_docs + F.col("rank") % block_docs).alias("position"),
             in_mix.alias("in_mix"),
         )
     )
@@ -153,12 +147,12 @@ def mix_sources(
 
 
 def _whole_weights(weights: Sequence[float]) -> list[int]:
-    """Slots per period in the given proportions: exactly, if `MAX_PERIOD` allows it."""
+    """The smallest whole numbers in the proportions of the weights, as these are written."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [math.floor(share * period) for share in shares]
+    period = math.lcm(*(share.denominator for share in shares))
+    return [int(share * period) for share in shares]
 
 
 def _ranked(docs: DataFrame, plan: DataFrame, total: int, seed: int) -> DataFrame:
