@@ -115,6 +115,13 @@ def test_every_odd_row_gets_a_position_of_its_own(spark):
     assert len({row[3] for row in found}) == len(rows)
 
 
+def test_columns_named_like_those_of_the_schedule_are_kept(spark):
+    names = ("doc", "turn", "slot", "block", "released", "number", "weight")
+    clashing = (f"'{name}' AS {name}" for name in names)
+    docs = corpus(spark, a=4, b=4).selectExpr("doc_id", "source", *clashing)
+    assert tuples(mixing.mix_sources(docs), "doc_id", *names) == [(at, *names) for at in range(8)]
+
+
 def test_rows_without_an_id_are_spread_over_the_tasks(spark):
     rows = [(None, f"text {at}", "web") for at in range(400)]
     uncoalesced = spark.newSession()
