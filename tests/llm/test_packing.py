@@ -11,6 +11,7 @@ import pytest
 from tests.compare import tuples
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.llm.test_tokens import whole_ids
+from tripmart.llm import packing
 from tripmart.llm.packing import first_fit, pack_documents, padded_sequences
 
 END, PAD, CAPACITY = 1, 7, 512
@@ -64,3 +65,21 @@ def test_the_packing_does_not_depend_on_the_partitioning(spark, vocabulary):
         for rows in (docs, docs.repartition(5))
     )
     assert one == other
+
+
+def test_a_worker_gets_the_texts_of_a_task_a_few_megabytes_at_a_time(
+    spark, vocabulary, monkeypatch
+):
+    def checked_cut(vocabulary, end_id, capacity, batches):
+        batches = list(batches)
+        if max(batch.nbytes for batch in batches) > 4 << 20:
+            raise MemoryError("a batch is too large")
+        # The worker imports the module anew, without the patch.
+        return packing._cut(vocabulary, end_id, capacity, batches)
+
+    monkeypatch.setattr(packing, "_cut", checked_cut)
+    rows = spark.newSession().range(400, numPartitions=1)
+    docs = rows.selectExpr("id AS doc_id", "repeat('some words ', 2000) AS text")
+    [ids] = whole_ids(vocabulary, ["some words " * 2000])
+    pieces = pack_documents(docs, vocabulary, END)
+    assert tuples(pieces.selectExpr("sum(length) AS tokens")) == [(400 * (len(ids) + 1),)]

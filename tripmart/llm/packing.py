@@ -18,14 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.buffers import ranges, short_batches, slices, text_bytes
-from tripmart.llm.tokens import BATCH_BYTES, BatchEncoder
+from tripmart.llm.tokens import BatchEncoder
 from tripmart.llm.vocabulary import Vocabulary
+from tripmart.session import limit_arrow_batches
 
 SEQUENCE_TOKENS = 2048
 
 # Some 1,500 sequences of prose: the one that a group leaves half empty costs under 0.1%.
 GROUP_BYTES = 8 << 20
 
+# While it is encoded, a text takes many times its size.
+_SLICE_BYTES = 1 << 20
+
 _PIECE_OVERHEAD_BYTES = 64
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -46,6 +50,7 @@ def pack_documents(
     A null or empty text is `end_id` alone. Every row is packed, also if its id is null or repeated.
     Pieces of equal length go in the order of their ids, and further columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _PIECE_OVERHEAD_BYTES
     groups = math.ceil((docs.select(F.sum(row_bytes)).first()[0] or 1) / group_bytes)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
@@ -98,8 +103,8 @@ def _cut(
     vocabulary: Vocabulary, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # A slice runs a little over its size, and should still be encoded in one go.
-    encoder, seen = BatchEncoder(vocabulary.load(), BATCH_BYTES * 5 // 4), Counter()
-    for batch in short_batches(batches, "text", BATCH_BYTES):
+    encoder, seen = BatchEncoder(vocabulary.load(), _SLICE_BYTES * 5 // 4), Counter()
+    for batch in short_batches(batches, "text", _SLICE_BYTES):
         ids, lengths = encoder.ids(batch["text"])
         ended = np.insert(ids, np.cumsum(lengths), end_id)
         pieces = _pieces(batch["doc_id"], ended, lengths + 1, capacity)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import label_components, merge_roots
 from tripmart.llm.skew import compare_in_blocks, lookup
+from tripmart.session import limit_arrow_batches
 from tripmart.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -68,6 +69,7 @@ def near_copy_classes(
     one class. Ids play no part in linking: a row whose id is null or repeated is classed by its
     text. A class without any id has a null one. Further columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     return _classes(docs, shingle_words, radius, group_rows).select(
         F.col("id").alias("doc_id"), F.col("node").alias("fingerprint"), "component_id"
     )
@@ -83,6 +85,7 @@ def drop_near_copies(
 
     Ties go to the smallest hash of the text, and among rows equal in id and text to any one.
     """
+    limit_arrow_batches(docs.sparkSession)
     verdicts = materialize(_verdicts(_classes(docs, shingle_words, radius, group_rows)))
     keyed = docs.select(
         F.struct("*").alias("doc"),

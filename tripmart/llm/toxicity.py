@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.buffers import byte_batches, text_bytes
 from tripmart.llm.logistic import SparseRows, fit_logistic, sigmoid
 from tripmart.llm.samples import labelled_sample
+from tripmart.session import limit_arrow_batches
 
 MAX_SAMPLE_ROWS = 16_000
 MAX_SAMPLE_BYTES = 48 << 20
@@ -133,6 +134,7 @@ def score_toxicity(
     A row is rejected if a category in `reject` is likelier than `threshold`. Every row is scored,
     also if its id is null or repeated. Further columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     scored = docs.select("doc_id", category_probabilities("text", chain).alias("probabilities"))
     probabilities = F.col("probabilities")
     return scored.select(
@@ -149,6 +151,7 @@ def drop_toxic(
     docs: DataFrame, chain: Chain, reject: Sequence[str], threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that `score_toxicity` doesn't reject, unchanged and without a shuffle."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.where(
         ~_is_rejected(category_probabilities("text", chain), chain, reject, threshold)
     )

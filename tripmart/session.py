@@ -23,6 +23,9 @@ CONCURRENT_JOBS = 8
 INPUT_BYTES_PER_PARTITION = 64 << 20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+# Spark's own bound is 64 MB, and every task holds a batch several times over outside the heap.
+ARROW_BATCH_BYTES = 2 << 20
+
 # Settings that can only be made before Spark starts. No result depends on them or on `TUNING`.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -73,6 +76,11 @@ def suggest(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
             spark.conf.set(name, value)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to the session's Python workers a few megabytes at a time."""
+    _lower_to(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def shuffle_partitions(input_bytes: int, cores: int) -> int:
     """Enough partitions for every core, and for each to hold its trips in under a gigabyte.
 
@@ -99,3 +107,10 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(schema.names)})
     return spark.createDataFrame(table, schema)
+
+
+def _lower_to(spark: SparkSession, name: str, max_bytes: int) -> None:
+    """Lower a size setting of the session, unless it is that small already."""
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    if sizes.byteStringAsBytes(spark.conf.get(name)) > max_bytes:
+        spark.conf.set(name, max_bytes)
