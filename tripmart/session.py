@@ -36,12 +36,13 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 TUNING = {
     # Trips compress tenfold, so splits are kept small and even small files are shared out.
     "spark.sql.files.maxPartitionBytes": str(INPUT_BYTES_PER_PARTITION),
     "spark.sql.files.openCostInBytes": "1m",
     # A task writes a few months or shelves at most, so it need not sort its rows by folder first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    _OPEN_WRITERS: "16",
     # A few dozen partitions are listed faster than a job to list them is started.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
@@ -81,6 +82,18 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     _lower_to(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
 
 
+def write_in_folders(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write Parquet with a folder per partition, passing each row straight on to its file.
+
+    By default Spark first sorts all rows of a task by folder, in memory. So a session that has no
+    setting of its own is told to keep several files open instead.
+    """
+    spark = frame.sparkSession
+    if partition_by and spark.conf.get(_OPEN_WRITERS, None) is None:
+        spark.conf.set(_OPEN_WRITERS, TUNING[_OPEN_WRITERS])
+    frame.write.partitionBy(*partition_by).parquet(path)
+
+
 def shuffle_partitions(input_bytes: int, cores: int) -> int:
     """Enough partitions for every core, and for each to hold its trips in under a gigabyte.
 

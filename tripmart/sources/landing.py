@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.session import in_parallel, small_frame
+from tripmart.session import in_parallel, small_frame, write_in_folders
 from tripmart.sources.feeds import FEEDS, Feed, FeedRows
 from tripmart.storage.files import Files
 from tripmart.storage.scratch import output_folder
@@ -196,7 +196,7 @@ class LandingArea:
         # No shuffle: every task writes the months that it reads, however large one of them is.
         if "delivery_no" not in rows.columns:
             rows = rows.withColumn("delivery_no", F.lit(FIRST_DELIVERY))
-        rows.write.partitionBy("file_month", "delivery_no").parquet(folder)
+        write_in_folders(rows, folder, ["file_month", "delivery_no"])
         deliveries = []
         for leaf in self._files.glob(f"{folder}/file_month=*/delivery_no=*"):
             file_month, number = (part.split("=")[1] for part in leaf.split("/")[-2:])

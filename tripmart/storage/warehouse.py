@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.session import in_parallel
+from tripmart.session import in_parallel, write_in_folders
 from tripmart.storage.files import Files, unique_name
 from tripmart.storage.named_tables import SWITCH, switch_views
 from tripmart.storage.scratch import output_folder
@@ -94,7 +94,7 @@ class Warehouse:
         """Write rows to a new folder. Nobody sees them until the result is published."""
         version = f"{name}/version={unique_name()}"
         path = f"{self.root}/{version}"
-        frame.write.partitionBy(*partition_by).parquet(path)
+        write_in_folders(frame, path, partition_by)
         leaves = self.files.glob(path + "".join(f"/{column}=*" for column in partition_by))
         return Table(name, dict(frame.dtypes), [leaf[leaf.index(version) :] for leaf in leaves])
 
