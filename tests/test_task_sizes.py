@@ -39,3 +39,7 @@ def memory_of_writers(spark: SparkSession, name: str, source: str) -> int:
 
 def test_arriving_rows_are_stored_without_being_held(plain, odd):
     assert memory_of_writers(plain, "stream_ingest", odd) == 0
+
+
+def test_rows_of_mixed_layouts_are_stored_without_being_held(plain, odd):
+    assert memory_of_writers(plain, "stream_mixed_layouts", odd) == 0
