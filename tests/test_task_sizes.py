@@ -43,3 +43,7 @@ def test_arriving_rows_are_stored_without_being_held(plain, odd):
 
 def test_rows_of_mixed_layouts_are_stored_without_being_held(plain, odd):
     assert memory_of_writers(plain, "stream_mixed_layouts", odd) == 0
+
+
+def test_months_are_landed_without_being_held(plain, odd):
+    assert memory_of_writers(plain, "land_monthly_files", odd) == 0
