@@ -47,3 +47,7 @@ def test_rows_of_mixed_layouts_are_stored_without_being_held(plain, odd):
 
 def test_months_are_landed_without_being_held(plain, odd):
     assert memory_of_writers(plain, "land_monthly_files", odd) == 0
+
+
+def test_files_without_extension_are_landed_without_being_held(plain, odd):
+    assert memory_of_writers(plain, "scan_yellow", odd) == 0
