@@ -5,17 +5,42 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from itertools import takewhile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.rows import trip, write_source
+from tripmart import session
 from tripmart.catalog import all_queries
 
+TRIPS = 20_000
+
 
 @pytest.fixture
 def plain(spark: SparkSession) -> SparkSession:
     return spark.newSession()
 
 
+@pytest.fixture
+def narrow(plain: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
+    """A session that would give all of `many` to one task, which has room for a fraction of it."""
+    monkeypatch.setattr(session, "TRIP_BYTES_PER_TASK", 32 << 10, raising=False)
+    plain.conf.set("spark.sql.files.minPartitionNum", 1)
+    plain.conf.set("spark.sql.shuffle.partitions", 1)
+    plain.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return plain
+
+
+@pytest.fixture(scope="module")
+def many(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Distinct yellow trips in one file of small row groups."""
+    rows = [trip(seconds=1 + at) for at in range(TRIPS)]
+    folder = write_source(tmp_path_factory.mktemp("many"), rows)
+    path = f"{folder}/yellow_tripdata.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=500)
+    return folder
+
+
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     """Spark's figures for the stages that an action runs, in whichever thread."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
@@ -37,6 +62,16 @@ def memory_of_writers(spark: SparkSession, name: str, source: str) -> int:
     return max(stage.peakExecutionMemory() for stage in stages if stage.outputRecords())
 
 
+def rows_per_merging_task(spark: SparkSession, name: str, source: str) -> float:
+    """The most rows that the tasks of any stage which holds rows read on average."""
+    stages = stages_of(spark, lambda: all_queries()[name](spark, source).toArrow())
+    return max(
+        (stage.inputRecords() + stage.shuffleReadRecords()) / stage.numTasks()
+        for stage in stages
+        if stage.peakExecutionMemory()
+    )
+
+
 def test_arriving_rows_are_stored_without_being_held(plain, odd):
     assert memory_of_writers(plain, "stream_ingest", odd) == 0
 
@@ -51,3 +86,7 @@ def test_months_are_landed_without_being_held(plain, odd):
 
 def test_files_without_extension_are_landed_without_being_held(plain, odd):
     assert memory_of_writers(plain, "scan_yellow", odd) == 0
+
+
+def test_files_are_reconciled_in_tasks_of_bounded_size(narrow, many):
+    assert rows_per_merging_task(narrow, "load_reconciliation", many) < TRIPS / 4

@@ -23,6 +23,9 @@ CONCURRENT_JOBS = 8
 INPUT_BYTES_PER_PARTITION = 64 << 20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+# Some 800,000 trips, which a task can merge in a few hundred megabytes.
+TRIP_BYTES_PER_TASK = 16 << 20
+
 # Spark's own bound is 64 MB, and every task holds a batch several times over outside the heap.
 ARROW_BATCH_BYTES = 2 << 20
 
@@ -77,6 +80,21 @@ def suggest(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
             spark.conf.set(name, value)
 
 
+def fit_tasks_to_trips(spark: SparkSession, input_bytes: int) -> None:
+    """Make the session meet more bytes of trip files with more tasks, not with larger ones.
+
+    A task that removes repeats holds all its trips, before the shuffle and after it. Results are
+    lazy, so the settings stay with the session. Those that give smaller tasks already are kept.
+    """
+    task_bytes = max(TRIP_BYTES_PER_TASK, math.ceil(input_bytes / MAX_SHUFFLE_PARTITIONS))
+    _lower_to(spark, "spark.sql.files.maxPartitionBytes", task_bytes)
+    # Otherwise a handful of tiny files would fill a task.
+    _lower_to(spark, "spark.sql.files.openCostInBytes", task_bytes // 16)
+    partitions = math.ceil(input_bytes / task_bytes)
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """From now on, hand rows to the session's Python workers a few megabytes at a time."""
     _lower_to(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.session import fit_tasks_to_trips
 from tripmart.sources.feeds import FEEDS, Feed, FeedRows
 from tripmart.sources.zones import read_zone_file, zone_edition
 from tripmart.storage.files import Files
@@ -22,8 +23,11 @@ _MONTHLY_FILE = "_[0-9][0-9][0-9][0-9]-[0-9][0-9].parquet"
 
 
 def open_source(spark: SparkSession, folder: str) -> Publication:
-    """The source in a folder, in whichever form it lies there."""
-    monthly_files = Files(spark, folder).glob(f"{folder}/*_tripdata{_MONTHLY_FILE}")
+    """The source in a folder, in whichever form it lies there. Tasks are fitted to its trips."""
+    files = Files(spark, folder)
+    trip_files = (path for feed in FEEDS for path in files.glob(f"{folder}/{feed.taxi_type}_*"))
+    fit_tasks_to_trips(spark, sum(map(files.size, trip_files)))
+    monthly_files = files.glob(f"{folder}/*_tripdata{_MONTHLY_FILE}")
     return Downloads(spark, folder) if monthly_files else Publication(spark, folder)
 
 
