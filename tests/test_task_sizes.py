@@ -90,3 +90,7 @@ def test_files_without_extension_are_landed_without_being_held(plain, odd):
 
 def test_files_are_reconciled_in_tasks_of_bounded_size(narrow, many):
     assert rows_per_merging_task(narrow, "load_reconciliation", many) < TRIPS / 4
+
+
+def test_an_archive_is_backfilled_in_tasks_of_bounded_size(narrow, many):
+    assert rows_per_merging_task(narrow, "backfill_archive_months", many) < TRIPS / 4
