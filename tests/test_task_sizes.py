@@ -94,3 +94,7 @@ def test_files_are_reconciled_in_tasks_of_bounded_size(narrow, many):
 
 def test_an_archive_is_backfilled_in_tasks_of_bounded_size(narrow, many):
     assert rows_per_merging_task(narrow, "backfill_archive_months", many) < TRIPS / 4
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(narrow, many):
+    assert rows_per_merging_task(narrow, "duplicate_trips", many) < TRIPS / 4
