@@ -98,3 +98,7 @@ def test_an_archive_is_backfilled_in_tasks_of_bounded_size(narrow, many):
 
 def test_copies_are_counted_in_tasks_of_bounded_size(narrow, many):
     assert rows_per_merging_task(narrow, "duplicate_trips", many) < TRIPS / 4
+
+
+def test_repeats_are_removed_in_tasks_of_bounded_size(narrow, many):
+    assert rows_per_merging_task(narrow, "all_trips", many) < TRIPS / 4
