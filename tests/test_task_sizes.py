@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.rows import trip, write_source
+from tests.rows import staged, trip, write_source
 from tripmart import session
 from tripmart.catalog import all_queries
+from tripmart.models.trips import valid_rows
+from tripmart.models.views import TripViews
+from tripmart.plans.trip_store import TripStore
 
 TRIPS = 20_000
 
@@ -102,3 +105,30 @@ def test_copies_are_counted_in_tasks_of_bounded_size(narrow, many):
 
 def test_repeats_are_removed_in_tasks_of_bounded_size(narrow, many):
     assert rows_per_merging_task(narrow, "all_trips", many) < TRIPS / 4
+
+
+def test_storing_trips_shuffles_each_of_them_once(plain, many, warehouse):
+    store, rows = TripStore(warehouse, "trips", valid_rows), TripViews(plain, many).staged_rows
+    stages = stages_of(plain, lambda: store.write_unseen(rows, None))
+    assert TRIPS <= sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * TRIPS
+
+
+def test_months_are_stored_in_few_files_and_a_hot_trip_fills_no_task(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tripmart.plans.dealing.ROWS_PER_TASK", 500)
+    months = [f"2024-0{month}-11 00:00:00" for month in range(1, 7)]
+    trips = [trip(start, 1 + at) for start in months for at in range(200)]
+    store, rows = TripStore(warehouse, "trips", valid_rows), staged(spark, trips + [trip()] * 2800)
+    stages = stages_of(spark, lambda: warehouse.publish([store.write_unseen(rows, None)]))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2800
+    stored, tasks = warehouse.read("trips"), 8
+    assert stored.count() == len(trips) + 1
+    assert tasks <= len(stored.inputFiles()) < tasks + len(months)
+
+
+def test_copies_with_nulls_and_either_zero_meet_in_one_task(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tripmart.plans.dealing.ROWS_PER_TASK", 10)
+    trips = [trip(seconds=1 + at, fare_amount=float("nan")) for at in range(20)]
+    trips += [row | {"pickup": None} for row in trips]
+    rows = staged(spark, [row | {"tip_amount": zero} for row in trips for zero in (0.0, -0.0)])
+    stored = TripStore(warehouse, "trips", lambda every_row: every_row).write_unseen(rows, None)
+    assert warehouse.load(stored).count() == len(trips)

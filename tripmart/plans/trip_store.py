@@ -19,6 +19,7 @@ from tripmart.models.fact import TRIP_PARTITIONS, flag_for_fact
 from tripmart.models.shelves import SHELF, shelf, strays_of_year
 from tripmart.models.trips import TRIP_IDENTITY, with_duration
 from tripmart.operators.sifting import FILTER_CAPACITY, sift
+from tripmart.plans.dealing import TASK, deal_by_month
 from tripmart.storage.warehouse import Partition, Table, Warehouse
 
 
@@ -86,23 +87,21 @@ class TripStore:
 
     def _compared(self, rows: DataFrame, stored: Table | None) -> DataFrame:
         # One aggregation both removes repeats and finds what is stored. Unlike a join it treats
-        # nulls as equal and merges copies before the shuffle, however many there are.
+        # nulls as equal and holds a trip once, however many copies there are.
         file_month = month_start("file_month").alias("file_month")
         sightings = self.admit(rows).select(*TRIP_IDENTITY, file_month)
         if stored:
             originals = self.possible_originals(rows, stored)
             sightings = sightings.union(originals.selectExpr(*TRIP_IDENTITY, "NULL"))
-        trips = sightings.groupBy(*TRIP_IDENTITY).agg(
+        trips = deal_by_month(sightings, rows).groupBy(*TRIP_IDENTITY, TASK).agg(
             F.min("file_month").alias("first_file_month"),
             F.bool_or(F.col("file_month").isNull()).alias("already_present"),
         )
-        return trips.where(F.col("first_file_month").isNotNull())
+        return trips.where(F.col("first_file_month").isNotNull()).drop(TASK)
 
     def _write(self, trips: DataFrame, *partition_by: str) -> Table:
         columns = ["taxi_type", SHELF, *partition_by]
         rows = trips.withColumn(SHELF, shelf(F.col("first_file_month"), self.strays_by_year))
         if self.locations is not None:
             rows, columns = flag_for_fact(rows, self.locations), [*columns, *TRIP_PARTITIONS]
-        # Without this every task would write a sliver of every partition. Large ones are split.
-        gathered = rows.hint("rebalance", *columns)
-        return self.warehouse.write(self.name, with_duration(gathered), columns)
+        return self.warehouse.write(self.name, with_duration(rows), columns)
