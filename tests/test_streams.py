@@ -26,7 +26,7 @@ from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.dedup import BoundedDedup, Dedup
 from tripmart.streaming.ingest import Ingest, waves
 from tripmart.streaming.job import Arrivals
-from tripmart.streaming.queries import stream_ingest
+from tripmart.streaming.queries import stream_ingest, stream_star_refresh
 from tripmart.streaming.replacements import DailyTotalsInForce
 from tripmart.streaming.star import StarRefresh
 from tripmart.streaming.totals import MonthlyRevenue, ZoneHourlyDemand
@@ -200,3 +200,16 @@ def test_the_highest_delivery_wins_in_any_order_and_in_pieces(spark, landing, ou
         job.apply_batch(stage(delivered, GREEN, DELIVERY), number)
     totals = tuples(job.warehouse.read(job.name))
     assert totals == [(date(2024, 1, 10), 2, 15.0), (date(2024, 1, 31), 1, 10.0)]
+
+
+def test_a_backlog_of_any_size_keys_the_stored_trips_again_only_once(
+    spark, tmp_path, out, monkeypatch
+):
+    monkeypatch.setattr(
+        "tripmart.sources.landing.Delivery", lambda *fields: Delivery(*fields[:-1], size=1 << 30)
+    )
+    ever_earlier = [trip(f"2024-0{month}-10 0{9 - month}:00:00") for month in range(1, 6)]
+    fact = stream_star_refresh(spark, write_source(tmp_path, ever_earlier), out)
+    keys = tuples(fact, "pickup_date_key", "pickup_time_key")
+    assert keys == [(1, 9), (2, 7), (3, 5), (4, 3), (5, 1)]
+    assert len(list(Path(out, "streams/star", FACT_TABLE).glob("version=*"))) == 2

@@ -104,7 +104,7 @@ def _retired(arguments: argparse.Namespace) -> None:
 
 def _follow(arguments: argparse.Namespace) -> None:
     """keep the star or a report current as files are landed"""
-    spark = sized(build_session(), arguments.batch_bytes)
+    spark = sized(build_session(), arguments.batch_bytes or BYTES_PER_BATCH)
     landing = LandingArea.below(spark, arguments.out)
     arrivals = Arrivals(landing, bytes_per_batch=arguments.batch_bytes)
     locations = TripViews(spark, arguments.source).locations
@@ -148,5 +148,5 @@ def _parser() -> argparse.ArgumentParser:
     parsers[_register].add_argument("database")
     parsers[_follow].add_argument("stream", choices=STREAMS)
     parsers[_follow].add_argument("--every", help='such as "10 minutes"; else catch up and stop')
-    parsers[_follow].add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH)
+    parsers[_follow].add_argument("--batch-bytes", type=int, help="default: what suits the stream")
     return parser

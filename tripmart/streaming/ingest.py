@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from urllib.parse import unquote
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.sources.feeds import FeedRows
 from tripmart.sources.landing import Delivery, LandedFile
 from tripmart.storage.warehouse import Table
-from tripmart.streaming.job import Arrivals, StreamJob, Tables
+from tripmart.streaming.job import StreamJob, Tables
 
 _OBJECT = ("taxi_type", "file_month")
 _WITNESS = "witness"
@@ -51,17 +51,18 @@ class Ingest(StreamJob):
         return self.warehouse.read(self.name).drop(_WITNESS)
 
 
-def replay(arrivals: Arrivals, sources: Iterable[FeedRows], catch_up: Callable[[], None]) -> None:
+def replay(job: StreamJob, sources: Iterable[FeedRows]) -> None:
     """Feed published history to a stream: land its deliveries in waves, catching up after each.
 
     The stream is stopped between waves and resumes from its checkpoint, as it does when it is run
     on a schedule. A delivery that is landed already is not landed, or read, again.
     """
-    with arrivals.landing.prepared(sources) as deliveries:
-        for wave in waves(deliveries, arrivals.bytes_per_batch):
+    landing = job.arrivals.landing
+    with landing.prepared(sources) as deliveries:
+        for wave in waves(deliveries, job.bytes_per_batch):
             for delivery in wave:
-                arrivals.landing.add(delivery)
-            catch_up()
+                landing.add(delivery)
+            job.catch_up()
 
 
 def waves(deliveries: list[Delivery], max_bytes: int) -> Iterator[list[Delivery]]:

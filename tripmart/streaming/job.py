@@ -23,22 +23,24 @@ Job = TypeVar("Job", bound="StreamJob")
 # Some 25 million trips, whose timestamps fit the filter of a `TripStore`.
 BYTES_PER_BATCH = 512 << 20
 
+WHOLE_BACKLOG = 1 << 62
+
 _NO_BATCH = -1
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The files that arrive in a landing area, in batches of bounded size.
+    """The files that arrive in a landing area, in batches.
 
     The stream itself carries only paths. Each batch's files are then read by their own column
     types, as a scan reads them, and `shape` turns the declared columns of each feed into a job's
-    rows.
+    rows. Without `bytes_per_batch`, batches have the size that suits the job.
     """
 
     landing: LandingArea
     feeds: Sequence[Feed] = FEEDS
     shape: Callable[[DataFrame, Feed], DataFrame] = stage
-    bytes_per_batch: int = BYTES_PER_BATCH
+    bytes_per_batch: int | None = None
 
     def rows(self, paths: Sequence[str]) -> DataFrame:
         """The shaped rows of some landed files."""
@@ -64,6 +66,7 @@ class StreamJob(ABC):
     warehouse: Warehouse
 
     name: ClassVar[str]
+    suitable_batch_bytes: ClassVar[int] = BYTES_PER_BATCH
 
     @classmethod
     def below(cls: type[Job], out_dir: str, arrivals: Arrivals, *inputs: DataFrame) -> Job:
@@ -71,6 +74,10 @@ class StreamJob(ABC):
         warehouse = Warehouse.below(arrivals.landing.spark, out_dir, f"streams/{cls.name}")
         return cls(arrivals, warehouse, *inputs)
 
+    @property
+    def bytes_per_batch(self) -> int:
+        return self.arrivals.bytes_per_batch or self.suitable_batch_bytes
+
     @abstractmethod
     def update(self, rows: DataFrame, stored: Tables) -> list[Table]:
         """Write the next state of the tables that a batch of rows changes."""
@@ -78,7 +85,7 @@ class StreamJob(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with a trigger, such as `processingTime="10 minutes"`."""
         checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
-        files = self.arrivals.landing.follow(self.arrivals.bytes_per_batch)
+        files = self.arrivals.landing.follow(self.bytes_per_batch)
         writer = files.writeStream.foreachBatch(self._apply_files).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()
 

@@ -49,7 +49,7 @@ def stream_mixed_layouts(
     job = Ingest.below(folder, arrivals)
     current, archive = source.originals([YELLOW]), [(YELLOW, as_archive(source.archive(YELLOW)))]
     for files in (current, archive):
-        replay(arrivals, files, job.catch_up)
+        replay(job, files)
 
     is_newest = F.col("file_month") == job.rows().select(F.max("file_month")).first()[0]
     arrivals.landing.land((feed, rows.where(is_newest)) for feed, rows in current + archive)
@@ -121,7 +121,7 @@ def stream_replaced_months(
     arrivals = Arrivals(inbox, [GREEN], partial(stage, keep=DELIVERY))
     job = DailyTotalsInForce.below(out_dir, arrivals, views.locations)
     deliveries = [*views.source.originals([GREEN]), (GREEN, views.source.redeliveries(GREEN))]
-    replay(arrivals, deliveries, job.catch_up)
+    replay(job, deliveries)
     return job.warehouse.read(job.name)
 
 
@@ -130,7 +130,7 @@ def _caught_up(
 ) -> Job:
     out_dir = output_folder(spark, out_dir)
     job = kind.below(out_dir, Arrivals(LandingArea.below(spark, out_dir)), *inputs)
-    replay(job.arrivals, open_source(spark, source_dir).originals(), job.catch_up)
+    replay(job, open_source(spark, source_dir).originals())
     return job
 
 

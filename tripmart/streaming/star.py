@@ -14,7 +14,7 @@ from tripmart.models.trips import valid_rows
 from tripmart.plans import star
 from tripmart.plans.trip_store import TripStore
 from tripmart.storage.warehouse import Table
-from tripmart.streaming.job import StreamJob, Tables
+from tripmart.streaming.job import WHOLE_BACKLOG, StreamJob, Tables
 
 
 @dataclass(frozen=True)
@@ -25,11 +25,15 @@ class StarRefresh(StreamJob):
     gain a member are written. If all new members sort after the stored ones, no key moves and the
     batch's facts are appended. Otherwise the stored trips are keyed again, in one scan. Where keys
     need not be ranks, `append_to_star` never has to do that.
+
+    Since any batch can cost a pass over the history, a backlog in batches of fixed size would take
+    quadratic time. So a batch takes all files that are waiting; its tasks stay small all the same.
     """
 
     locations: DataFrame
 
     name = "star"
+    suitable_batch_bytes = WHOLE_BACKLOG
 
     def update(self, rows: DataFrame, stored: Tables) -> list[Table]:
         warehouse, earlier = self.warehouse, stored.get(star.VALID_TRIPS_TABLE)
