@@ -70,12 +70,13 @@ def test_the_packing_does_not_depend_on_the_partitioning(spark, vocabulary):
 def test_a_worker_gets_the_texts_of_a_task_a_few_megabytes_at_a_time(
     spark, vocabulary, monkeypatch
 ):
+    cut = packing._cut
+
     def checked_cut(vocabulary, end_id, capacity, batches):
         batches = list(batches)
         if max(batch.nbytes for batch in batches) > 4 << 20:
             raise MemoryError("a batch is too large")
-        # The worker imports the module anew, without the patch.
-        return packing._cut(vocabulary, end_id, capacity, batches)
+        return cut(vocabulary, end_id, capacity, batches)
 
     monkeypatch.setattr(packing, "_cut", checked_cut)
     rows = spark.newSession().range(400, numPartitions=1)
