@@ -14,6 +14,7 @@ from tripmart import session
 from tripmart.catalog import all_queries
 from tripmart.models.trips import valid_rows
 from tripmart.models.views import TripViews
+from tripmart.plans import dealing, incremental
 from tripmart.plans.trip_store import TripStore
 
 TRIPS = 20_000
@@ -132,3 +133,41 @@ def test_copies_with_nulls_and_either_zero_meet_in_one_task(spark, warehouse, mo
     rows = staged(spark, [row | {"tip_amount": zero} for row in trips for zero in (0.0, -0.0)])
     stored = TripStore(warehouse, "trips", lambda every_row: every_row).write_unseen(rows, None)
     assert warehouse.load(stored).count() == len(trips)
+
+
+@pytest.mark.parametrize(
+    ("months", "files", "in_place"), [(4, 4, True), (4, 2, True), (4, 1, False), (25, 25, False)]
+)
+def test_months_are_copied_only_from_mixed_or_long_sources(spark, out, months, files, in_place):
+    names = [f"{2020 + at // 12}-{1 + at % 12:02d}" for at in range(months)]
+    rows = staged(spark, [trip(f"{name}-11 00:00:00") for name in names])
+    rows.coalesce(1).write.option("maxRecordsPerFile", months // files).parquet(out)
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    with incremental.monthly_loads(reader.read.parquet(out)) as loads:
+        assert [load[:2] for load in loads] == [(name, ["green"]) for name in names]
+        assert [row.file_month for row in loads[1].rows.collect()] == [names[1]]
+        assert {out in path for path in loads[1].rows.inputFiles()} == {in_place}
+
+
+def test_a_new_month_is_shuffled_once_and_still_meets_its_strays(plain, many, warehouse):
+    store, rows = TripStore(warehouse, "trips", valid_rows), TripViews(plain, many).staged_rows
+    early = store.write_unseen(rows.limit(1).replace("2024-01", "2020-01"), None)
+    stages = stages_of(plain, lambda: warehouse.publish([store.write_unseen(rows, early)]))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * TRIPS
+    assert warehouse.read("trips").count() == TRIPS - 1
+
+
+def test_trips_are_dealt_so_that_no_core_waits_for_a_last_task(plain, many, monkeypatch):
+    cores, rows = plain.sparkContext.defaultParallelism, TripViews(plain, many).staged_rows
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", TRIPS // cores - 1)
+    monkeypatch.setattr(dealing, "_MIN_ROWS_PER_TASK", 10)
+    assert dealing.deal_by_month(rows, rows).rdd.getNumPartitions() == 2 * cores
+
+
+def test_dates_and_codes_of_a_load_come_from_one_pass(plain, many, warehouse):
+    views = TripViews(plain, many)
+    load = incremental.MonthlyLoad("2024-01", ["yellow"], views.staged_rows)
+    stages = stages_of(plain, lambda: incremental.append_to_star(warehouse, load, views.locations))
+    # Three passes store the trips, two find their members, and two write the fact.
+    assert sum(stage.inputRecords() == TRIPS for stage in stages) <= 7

@@ -235,6 +235,13 @@ def all_members(trips: DataFrame) -> DataFrame:
     return trips.select(F.inline(F.array(*(each.listed(each.member(own)) for each, own in roles))))
 
 
+def dates_and_codes(trips: DataFrame) -> DataFrame:
+    """The trips' distinct combinations of dates and codes: their members in all but `TIME`."""
+    others = (each for each in TRIP_DIMENSIONS if each is not TIME)
+    roles = ((each, column) for each in others for column in each.roles.values())
+    return trips.select(*(each.member(F.col(own)).alias(own) for each, own in roles)).distinct()
+
+
 def location_dimension(zone_lookup: DataFrame) -> DataFrame:
     """Every row of the lookup, keyed by its id, with the quotes stripped from its text."""
     texts = (strip_quotes(name).alias(name) for name in ZONE_TEXT_LENGTHS)

@@ -64,4 +64,6 @@ def deal_by_month(sightings: DataFrame, arriving: DataFrame) -> DataFrame:
 
 def _task_count(rows: int, cores: int) -> int:
     needed = min(math.ceil(rows / ROWS_PER_TASK), MAX_SHUFFLE_PARTITIONS)
-    return max(needed, min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))
+    # The tasks are equal, so one more than there are cores would take as long as twice as many.
+    for_all_cores = math.ceil(needed / cores) * cores
+    return max(needed, min(for_all_cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))

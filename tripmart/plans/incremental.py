@@ -6,18 +6,31 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripmart.models.dimensions import DATE, LOCATION_TABLE, TIME, TRIP_DIMENSIONS, Dimension
+from tripmart.models.dimensions import (
+    DATE,
+    LOCATION_TABLE,
+    TIME,
+    TRIP_DIMENSIONS,
+    Dimension,
+    dates_and_codes,
+)
 from tripmart.models.fact import FACT_TABLE
 from tripmart.models.trips import VALID_TRIPS_TABLE, valid_rows
 from tripmart.plans.star import append_facts, keep_fixed_dimensions
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import in_parallel
-from tripmart.storage.scratch import scratch_folder
+from tripmart.storage.scratch import materialize, scratch_folder
 from tripmart.storage.warehouse import Table, Warehouse
 
+# Copying a row costs more than reading it this many times.
+MAX_READS_PER_ROW = 3
+
+# A load opens every file that it skips, so a long history is better split once.
+MAX_MONTHS_IN_PLACE = 24
+
 
 class MonthlyLoad(NamedTuple):
     """The staged rows of one month's files, and the feeds that have a file in it."""
@@ -31,9 +44,12 @@ class MonthlyLoad(NamedTuple):
 def monthly_loads(staged_rows: DataFrame) -> Iterator[list[MonthlyLoad]]:
     """The rows month by month, ascending. Without rows, one empty load creates the tables.
 
-    The source is read once and split into a folder per feed and month, which lasts as long as the
-    context. A load reads only its own folders.
+    Files that hold few months each are read where they lie. Any other source is split into a folder
+    per feed and month, which lasts as long as the context. A load then reads only its own folders.
     """
+    if loads := _loads_in_place(staged_rows):
+        yield loads
+        return
     spark = staged_rows.sparkSession
     with ExitStack() as scope:
         scratch = Warehouse(spark, scratch_folder(spark, scope))
@@ -66,14 +82,17 @@ def append_to_star(warehouse: Warehouse, load: MonthlyLoad, locations: DataFrame
 
     def extend(dimension: Dimension) -> Table:
         earlier = stored.get(dimension.table)
+        trips = new_trips if dimension is TIME else combinations
         if earlier:
-            rows = dimension.additions(warehouse.load(earlier), new_trips)
+            rows = dimension.additions(warehouse.load(earlier), trips)
         else:
-            rows = dimension.build(new_trips)
+            rows = dimension.build(trips)
         rows = rows.withColumn("first_file_month", F.lit(load.file_month).cast("string"))
         return warehouse.write(dimension.table, rows).appended_to(earlier)
 
-    dimensions = fixed + in_parallel(warehouse.spark, extend, TRIP_DIMENSIONS)
+    with ExitStack() as scope:
+        combinations = materialize(dates_and_codes(new_trips), scope=scope)
+        dimensions = fixed + in_parallel(warehouse.spark, extend, TRIP_DIMENSIONS)
     fact = append_facts(warehouse, new_trips, dimensions, stored.get(FACT_TABLE))
     warehouse.publish([*dimensions, added.appended_to(stored.get(added.name)), fact])
 
@@ -94,3 +113,45 @@ def member_usage(warehouse: Warehouse) -> DataFrame:
         )
 
     return usage("date", DATE).union(usage("time", TIME))
+
+
+def _loads_in_place(staged_rows: DataFrame) -> list[MonthlyLoad]:
+    """Each month as a filter that skips the files of others; none if a copy would cost less."""
+    feeds = _feed_months(staged_rows)
+    months = sorted({each.file_month for each in feeds if each.skippable})
+    if (
+        not all(each.skippable for each in feeds)
+        or len(months) > MAX_MONTHS_IN_PLACE
+        or sum(each.reads for each in feeds) > MAX_READS_PER_ROW * sum(each.rows for each in feeds)
+    ):
+        return []
+
+    def load(month: str) -> MonthlyLoad:
+        taxi_types = sorted(each.taxi_type for each in feeds if each.file_month == month)
+        own = staged_rows.where(F.col("file_month") == month)
+        # As a constant, the month is parsed once and not for every row.
+        return MonthlyLoad(month, taxi_types, own.withColumn("file_month", F.lit(month)))
+
+    return list(map(load, months))
+
+
+def _feed_months(staged_rows: DataFrame) -> list[Row]:
+    """Per feed and month: its `rows`, their `reads` by all loads, and if they are `skippable`.
+
+    A row is read once for each month in its split. One that lies in no file can't be skipped.
+    """
+    # These numbers tell splits apart well enough, and are much cheaper to group by than paths.
+    split = {
+        "task": F.spark_partition_id(),
+        "start": F.input_file_block_start(),
+        "length": F.input_file_block_length(),
+    }
+    origins = staged_rows.select("file_month", "taxi_type")
+    parts = origins.withColumns(split).groupBy(*split, *origins.columns).count()
+    reads = F.col("count") * F.count("*").over(Window.partitionBy(*split))
+    feeds = parts.withColumn("reads", reads).groupBy(*origins.columns)
+    return feeds.agg(
+        F.sum("count").alias("rows"),
+        F.sum("reads").alias("reads"),
+        F.expr("bool_and(start >= 0 AND file_month IS NOT NULL) AS skippable"),
+    ).collect()

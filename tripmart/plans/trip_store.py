@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start, month_text
 from tripmart.models.fact import TRIP_PARTITIONS, flag_for_fact
-from tripmart.models.shelves import SHELF, shelf, strays_of_year
+from tripmart.models.shelves import SHELF, STRAYS, shelf, strays_of_year
 from tripmart.models.trips import TRIP_IDENTITY, with_duration
 from tripmart.operators.sifting import FILTER_CAPACITY, sift
 from tripmart.plans.dealing import TASK, deal_by_month
@@ -31,7 +31,7 @@ def shelf_of(partition: Partition) -> tuple[str, str]:
 def pickup_months(rows: DataFrame) -> list[Row]:
     """Each `taxi_type` and pick-up `month`, with the shelf of its `strays`, by number of `rows`.
 
-    The calendar bounds the result.
+    `hashed` stands for the feed and the month together. The calendar bounds the result.
     """
     counts = rows.groupBy("taxi_type", month_start("pu_timestamp").alias("first_day")).count()
     named = counts.select(
@@ -39,6 +39,7 @@ def pickup_months(rows: DataFrame) -> list[Row]:
         "taxi_type",
         month_text("first_day").alias("month"),
         strays_of_year(F.col("first_day")).alias("strays"),
+        F.xxhash64("taxi_type", "first_day").alias("hashed"),
     )
     return sorted(named.collect(), key=lambda month: month.rows)
 
@@ -72,18 +73,29 @@ class TripStore:
         """The stored trips of which the rows have a copy, and few others.
 
         The filter takes the months with the fewest rows first. A month that brings more than the
-        filter holds, as in the load of a whole month, is compared with all that is stored of it.
+        filter holds is compared with all that is stored of it. So is a month of which only strays
+        are stored, if it outnumbers them: filtering it would cost more than it could save.
         """
         months = pickup_months(rows)
         shelves = {(each.taxi_type, name) for each in months for name in (each.month, each.strays)}
-        nearby = self.warehouse.load(stored.only(lambda part: shelf_of(part) in shelves))
-
-        totals = accumulate(each.rows for each in months)
-        large = (each for each, total in zip(months, totals) if total > self.filter_capacity)
-        own_month = F.concat_ws("", "taxi_type", month_text("pu_timestamp"))
-        is_large = own_month.isin([each.taxi_type + (each.month or "") for each in large])
+        nearby = stored.only(lambda part: shelf_of(part) in shelves)
+
+        new = self._new_months(months, nearby)
+        known = [each for each in months if each not in new]
+        totals = accumulate(each.rows for each in known)
+        large = [each for each, total in zip(known, totals) if total > self.filter_capacity]
+        own_month = F.xxhash64("taxi_type", month_start("pu_timestamp"))
+        unfiltered = own_month.isin([each.hashed for each in (*new, *large)])
         clock = F.xxhash64("pu_timestamp", "do_timestamp")
-        return sift(nearby, rows.where(~is_large), clock, unless=is_large)
+        return sift(self.warehouse.load(nearby), rows.where(~unfiltered), clock, unless=unfiltered)
+
+    def _new_months(self, months: list[Row], stored: Table) -> set[Row]:
+        """The months that have no shelf yet and bring more rows than there are stored strays."""
+        shelves = set(map(shelf_of, stored.partitions()))
+        strays = stored.only(lambda part: part[SHELF].startswith(STRAYS))
+        stray_rows = self.warehouse.load(strays).count() if strays.folders else 0
+        unshelved = (each for each in months if (each.taxi_type, each.month) not in shelves)
+        return {each for each in unshelved if each.rows > stray_rows}
 
     def _compared(self, rows: DataFrame, stored: Table | None) -> DataFrame:
         # One aggregation both removes repeats and finds what is stored. Unlike a join it treats
