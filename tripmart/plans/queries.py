refresh_after_redelivery: clean only the republished feed again

Symptom: After green months were republished, the second refresh read, shuffled and stored the untouched yellow feed all over again.
Evidence: On 4.0 million rows, its trip store scanned the 3.5 million yellow rows three times and shuffled 190 MB, where green alone needs 29 MB.
Fix: A rebuild can be told which feeds are unchanged and takes over their stored valid trips, unless the lookup has gained or lost an id; dimensions, fact and reports are still rebuilt whole and published together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1941 -> 1722 s, shuffle 3.96 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 6.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 9250 -> 7381 s, shuffle 24.32 -> 14.38 GB, spill 0.00 -> 0.00 GB, read 48.21 -> 37.84 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1991 -> 1687 s, shuffle 3.96 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 6.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 from contextlib import suppress
 from functools import reduce
 
@@ -20,7 +21,7 @@ from tripmart.plans.rekeying import key_remap
 from tripmart.plans.star import STAR_TABLES, build_star, refresh_reports
 from tripmart.plans.steps import Run, RunStopped
 from tripmart.quality.losses import reconcile_files
-from tripmart.sources.feeds import GREEN, YELLOW
+from tripmart.sources.feeds import GREEN, YELLOW, Feed
 from tripmart.sources.landing import LandingArea
 from tripmart.sources.published import open_source
 from tripmart.sources.records import as_feed_rows
@@ -161,15 +162,15 @@ def refresh_after_redelivery(
     out_dir, source = output_folder(spark, out_dir), open_source(spark, source_dir)
     landing, warehouse = LandingArea.below(spark, out_dir), Warehouse.below(spark, out_dir)
 
-    def refreshed_star(run: Run) -> dict[str, DataFrame]:
-        refresh.rebuild(run, refresh.landed_rows(landing), source.zone_lookup())
+    def refreshed_star(run: Run, unchanged: Sequence[Feed] = ()) -> dict[str, DataFrame]:
+        refresh.rebuild(run, refresh.landed_rows(landing), source.zone_lookup(), unchanged)
         return warehouse.read_together(STAR_TABLES)
 
     first, second = Run(warehouse, FULL_RUN), Run(warehouse, "redelivery")
     refresh.land_feeds(first, source, landing)
     before = refreshed_star(first)
     second.step("redeliver", lambda: landing.redeliver(GREEN, source.redeliveries(GREEN)))
-    return refresh.restatement(before, refreshed_star(second))
+    return refresh.restatement(before, refreshed_star(second, unchanged=[YELLOW]))
 
 
 def redelivery_diff(spark: SparkSession, source_dir: str) -> DataFrame:

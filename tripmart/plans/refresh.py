@@ -17,7 +17,7 @@ from tripmart.models.views import expose
 from tripmart.plans.star import STAR_TABLES, build_star, write_reports
 from tripmart.plans.steps import Run
 from tripmart.session import in_parallel
-from tripmart.sources.feeds import FEEDS, TAXI_TYPES
+from tripmart.sources.feeds import FEEDS, TAXI_TYPES, Feed
 from tripmart.sources.landing import LandingArea
 from tripmart.sources.published import Publication
 from tripmart.storage.warehouse import Warehouse
@@ -38,10 +38,15 @@ def landed_rows(landing: LandingArea) -> DataFrame:
     return stage_all(dict(zip(FEEDS, in_parallel(landing.spark, landing.scan, FEEDS))))
 
 
-def rebuild(run: Run, staged_rows: DataFrame, zone_lookup: DataFrame) -> None:
-    """Replace dimensions, fact and reports. Readers see all of the old ones or all of the new."""
+def rebuild(
+    run: Run, staged_rows: DataFrame, zone_lookup: DataFrame, unchanged: Sequence[Feed] = ()
+) -> None:
+    """Replace dimensions, fact and reports. Readers see all of the old ones or all of the new.
+
+    Feeds whose rows are `unchanged` since the published star was built are not cleaned again.
+    """
     warehouse = run.warehouse
-    star = build_star(run, staged_rows, location_dimension(zone_lookup))
+    star = build_star(run, staged_rows, location_dimension(zone_lookup), unchanged)
     reports = run.step("reports", lambda: write_reports(warehouse, warehouse.load_all(star)))
     run.publish(star + reports)
 

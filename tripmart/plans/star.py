@@ -6,7 +6,7 @@ therefore always built from the same stored trips and published together.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 
@@ -21,13 +21,16 @@ from tripmart.models.trips import VALID_TRIPS_TABLE, valid_rows
 from tripmart.plans.steps import Run
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import in_parallel
+from tripmart.sources.feeds import Feed
 from tripmart.storage.scratch import materialize
 from tripmart.storage.warehouse import Table, Warehouse, version_of
 
 STAR_TABLES = (*dimensions.DIMENSION_TABLES, FACT_TABLE)
 
 
-def build_star(run: Run, staged_rows: DataFrame, locations: DataFrame) -> list[Table]:
+def build_star(
+    run: Run, staged_rows: DataFrame, locations: DataFrame, unchanged: Sequence[Feed] = ()
+) -> list[Table]:
     """Write the valid trips, the dimensions and the fact as steps of a run; publish nothing.
 
     The trips are stored first, so the raw files are read and repeats removed only once, and a
@@ -36,14 +39,34 @@ def build_star(run: Run, staged_rows: DataFrame, locations: DataFrame) -> list[T
     warehouse = run.warehouse
     fixed = run.step("fixed_dimensions", lambda: write_fixed_dimensions(warehouse, locations))
     zones = warehouse.load_all(fixed)[dimensions.LOCATION_TABLE]
-    store = TripStore(warehouse, VALID_TRIPS_TABLE, valid_rows, zones, strays_by_year=False)
-    [stored] = run.step("valid_trips", lambda: [store.write_unseen(staged_rows, None)])
+    [stored] = run.step(
+        "valid_trips", lambda: [write_valid_trips(warehouse, staged_rows, zones, unchanged)]
+    )
     trips = warehouse.load(stored)
     drawn = run.step("trip_dimensions", lambda: write_trip_dimensions(warehouse, trips))
     fact = run.step("fact", lambda: [write_fact(warehouse, trips, fixed + drawn)])
     return [stored, *fixed, *drawn, *fact]
 
 
+def write_valid_trips(
+    warehouse: Warehouse, staged_rows: DataFrame, zones: DataFrame, unchanged: Sequence[Feed] = ()
+) -> Table:
+    """Store the valid trips of the rows, each once.
+
+    The `unchanged` feeds must have the very rows that the published star was built from. Repeats
+    never span feeds, so their published trips are taken over unread. Those are partitioned by
+    having known zones, and are therefore made anew if the lookup has gained or lost an id.
+    """
+    store = TripStore(warehouse, VALID_TRIPS_TABLE, valid_rows, zones, strays_by_year=False)
+    published = _published_trips(warehouse, zones) if unchanged else None
+    if published is None:
+        return store.write_unseen(staged_rows, None)
+    taxi_types = [feed.taxi_type for feed in unchanged]
+    kept = published.only(lambda partition: partition["taxi_type"] in taxi_types)
+    changed_rows = staged_rows.where(~F.col("taxi_type").isin(taxi_types))
+    return store.write_unseen(changed_rows, None).appended_to(kept)
+
+
 def write_fixed_dimensions(warehouse: Warehouse, locations: DataFrame) -> list[Table]:
     """Write the two dimensions that don't depend on the trips."""
     taxi_types = dimensions.taxi_type_dimension(warehouse.spark)
@@ -117,3 +140,14 @@ def write_reports(warehouse: Warehouse, star: Mapping[str, DataFrame]) -> list[T
 def refresh_reports(warehouse: Warehouse) -> None:
     """The reporting stage on its own: replace all reports from the published star."""
     warehouse.publish(write_reports(warehouse, warehouse.read_together(STAR_TABLES)))
+
+
+def _published_trips(warehouse: Warehouse, zones: DataFrame) -> Table | None:
+    """The published valid trips, if the published locations have the same keys as `zones`."""
+    tables = warehouse.release().tables
+    if VALID_TRIPS_TABLE not in tables:
+        return None
+    old = warehouse.load(tables[dimensions.LOCATION_TABLE]).selectExpr("location_key", "-1 AS side")
+    both = old.union(zones.selectExpr("location_key", "1"))
+    balances = both.groupBy("location_key").agg(F.sum("side").alias("balance"))
+    return tables[VALID_TRIPS_TABLE] if balances.where("balance != 0").isEmpty() else None
