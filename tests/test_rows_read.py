@@ -8,7 +8,8 @@ from tests.compare import assert_same_rows
 from tests.rows import locations, staged, trip, write_source
 from tests.test_task_sizes import stages_of
 from tripmart.models.dimensions import LOCATION_TABLE
-from tripmart.plans import queries, star
+from tripmart.models.views import TripViews
+from tripmart.plans import dealing, queries, star
 from tripmart.sources.feeds import YELLOW
 
 TRIPS = 5000
@@ -43,3 +44,20 @@ def test_trips_that_are_taken_over_equal_those_of_a_first_build(spark, warehouse
     anew = star.write_valid_trips(warehouse, after, zones)
     assert_same_rows(warehouse.load(second), warehouse.load(anew))
     assert set(first.folders).isdisjoint(second.folders) == (old_ids != new_ids)
+
+
+def test_tasks_are_laid_out_from_one_pass_over_the_arriving_rows(spark, busy):
+    rows = TripViews(spark, busy).staged_rows
+    stages = stages_of(spark, lambda: dealing.deal_by_month(rows, rows))
+    assert sum(stage.inputRecords() for stage in stages) == rows.count()
+
+
+@pytest.mark.parametrize("hot", [trip(), trip(pickup=None, dropoff=None)])
+def test_dealing_merges_a_hot_trip_and_leaves_all_other_rows(spark, monkeypatch, hot):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1000)
+    others = [trip("2024-02-01 00:00:00", 1 + at) for at in range(300)] + [trip(pickup=None)]
+    rows = staged(spark, others * 2 + [hot] * 1000)
+    dealt = dealing.deal_by_month(rows, rows)
+    assert_same_rows(dealt.drop(dealing.TASK), staged(spark, others * 2 + [hot]))
+    assert dealt.distinct().count() == len(others) + 1
+    assert dealing.deal_by_month(rows.limit(0), rows.limit(0)).isEmpty()

@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start
 from tripmart.models.trips import TRIP_IDENTITY
-from tripmart.session import MAX_SHUFFLE_PARTITIONS, in_parallel, small_frame
+from tripmart.session import MAX_SHUFFLE_PARTITIONS, small_frame
 
 TASK = "_task"
 
@@ -37,16 +37,11 @@ def deal_by_month(sightings: DataFrame, arriving: DataFrame) -> DataFrame:
     spark = sightings.sparkSession
     month = F.xxhash64("taxi_type", month_start("pu_timestamp"))
     clock = F.xxhash64("pu_timestamp", "do_timestamp")
-    sizes = arriving.groupBy(month).count()
-    rate = min(1.0, 5 * _HOT_DRAWS / ROWS_PER_TASK)
-    drawn = arriving.select(clock.alias("clock")).sample(fraction=rate, seed=0)
-    frequent = drawn.groupBy("clock").count().where(F.col("count") >= _HOT_DRAWS)
-    # The calendar bounds the months, and there are a few hot trips per task at most.
-    months, hot = map(dict, in_parallel(spark, lambda rows: rows.collect(), [sizes, frequent]))
+    months, hot = _months_and_hot_clocks(arriving, month, clock)
 
     if hot:
         # These merge on the map side first, so that no task gets all copies of a trip.
-        is_hot = clock.isin(list(hot))
+        is_hot = clock.isin(hot)
         sightings = sightings.where(~is_hot).union(sightings.where(is_hot).distinct())
 
     total = sum(months.values()) or 1
@@ -62,6 +57,21 @@ def deal_by_month(sightings: DataFrame, arriving: DataFrame) -> DataFrame:
     return placed.select(*sightings.columns, task).repartitionById(tasks, TASK)
 
 
+def _months_and_hot_clocks(
+    rows: DataFrame, month: Column, clock: Column
+) -> tuple[dict[int, int], list[int]]:
+    """The exact number of rows in each month, and the clocks of hot trips, from one pass."""
+    is_drawn = F.rand(seed=0) < 5 * _HOT_DRAWS / ROWS_PER_TASK
+    # Every row counts for its month, and a drawn one also for its clock.
+    keys = F.when(is_drawn, F.array(month, clock)).otherwise(F.array(month))
+    listed = rows.select(keys.alias("keys")).select(F.posexplode("keys").alias("is_clock", "key"))
+    counts = listed.groupBy("is_clock", "key").count()
+    # The calendar bounds the months, and there are a few hot trips per task at most.
+    found = counts.where((F.col("is_clock") == 0) | (F.col("count") >= _HOT_DRAWS)).collect()
+    months = {key: count for is_clock, key, count in found if not is_clock}
+    return months, [key for is_clock, key, _ in found if is_clock]
+
+
 def _task_count(rows: int, cores: int) -> int:
     needed = min(math.ceil(rows / ROWS_PER_TASK), MAX_SHUFFLE_PARTITIONS)
     # The tasks are equal, so one more than there are cores would take as long as twice as many.
