@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import locations, staged, trip, write_source
 from tests.test_task_sizes import stages_of
+from tripmart.models import reports
 from tripmart.models.dimensions import LOCATION_TABLE
+from tripmart.models.fact import FACT_TABLE
 from tripmart.models.views import TripViews
 from tripmart.plans import dealing, queries, star
 from tripmart.sources.feeds import YELLOW
+from tripmart.storage.warehouse import Warehouse
 
 TRIPS = 5000
 
@@ -23,6 +28,13 @@ def busy(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_source(tmp_path_factory.mktemp("busy"), yellow, [trip()], again)
 
 
+@pytest.fixture(scope="module")
+def busy_star(spark, busy, tmp_path_factory) -> dict[str, DataFrame]:
+    out = str(tmp_path_factory.mktemp("mart"))
+    queries.fct_trips(spark, busy, out)
+    return Warehouse.below(spark, out).read_together(star.STAR_TABLES)
+
+
 def test_a_green_redelivery_does_not_clean_the_yellow_feed_again(spark, busy, out, warehouse):
     stages = stages_of(spark, lambda: queries.refresh_after_redelivery(spark, busy, out))
     assert sum(stage.shuffleWriteRecords() >= TRIPS for stage in stages) == 1
@@ -61,3 +73,27 @@ def test_dealing_merges_a_hot_trip_and_leaves_all_other_rows(spark, monkeypatch,
     assert_same_rows(dealt.drop(dealing.TASK), staged(spark, others * 2 + [hot]))
     assert dealt.distinct().count() == len(others) + 1
     assert dealing.deal_by_month(rows.limit(0), rows.limit(0)).isEmpty()
+
+
+def test_the_reports_by_hour_and_zone_share_one_pass_over_the_fact(spark, busy_star, warehouse):
+    stages = stages_of(spark, lambda: star.write_reports(warehouse, busy_star))
+    # The other pass sums the revenue.
+    assert 2 * TRIPS < sum(stage.inputRecords() for stage in stages) < 2.1 * TRIPS
+
+
+@pytest.mark.parametrize("facts", [300, 0])
+def test_reports_from_one_pass_equal_those_made_singly(busy_star, warehouse, facts):
+    null_every = zip(("pickup_date_key", "pickup_time_key", "pickup_location_key"), (2, 3, 5))
+    gaps = {name: F.when(F.col("trip_key") % nth > 0, F.col(name)) for name, nth in null_every}
+    fact = busy_star[FACT_TABLE].where(F.col("trip_key") <= facts).withColumns(gaps)
+    tables = busy_star | {FACT_TABLE: fact.union(fact)}
+    written = warehouse.load_all(star.write_reports(warehouse, tables))
+    for name, report in reports.star_reports(tables).items():
+        assert_same_rows(written[name], report)
+
+
+def test_reports_do_not_broadcast_a_large_time_dimension(busy_star, warehouse, monkeypatch):
+    monkeypatch.setattr(star, "is_small", lambda table: False)
+    monkeypatch.setattr(star, "pickup_counts", lambda tables: pytest.fail("times were broadcast"))
+    written = warehouse.load_all(star.write_reports(warehouse, busy_star))
+    assert written["peak_hours"].collect() == [(10, TRIPS, 1)]

@@ -85,10 +85,30 @@ def star_day_tallies(star: Mapping[str, DataFrame]) -> DataFrame:
     return days.withColumnsRenamed(dict(zip(("year", "month"), REVENUE_MONTH)))
 
 
-def star_reports(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All reports by name, from nothing but the stored fact and dimensions."""
-    hours = _fact_tallies(star, "pickup_time_key", TIME.key).join(star[TIME.table], TIME.key)
-    pickups = _fact_tallies(star, "pickup_location_key", "location_key")
+def pickup_counts(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Tallies per feed, hour of the day and pick-up location, from one pass over the fact.
+
+    The lookup bounds the result. The time dimension is broadcast, so it must be small. No report by
+    hour or zone shows `revenue`, which is left null rather than read.
+    """
+    hours = star[TIME.table].select(TIME.key, "hour").toDF("pickup_time_key", "hour_of_day")
+    timed = {FACT_TABLE: star[FACT_TABLE].join(F.broadcast(hours), "pickup_time_key", "left")}
+    tallies = _fact_tallies({**star, **timed}, "pickup_location_key", "location_key", "hour_of_day")
+    return tallies.withColumn("revenue", F.lit(None).cast("double"))
+
+
+def star_reports(
+    star: Mapping[str, DataFrame], pickups: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """All reports by name, from nothing but the stored fact and dimensions.
+
+    Given the star's stored `pickup_counts`, the reports by hour and zone sum those, not the fact.
+    """
+    if pickups is None:
+        hours = _fact_tallies(star, "pickup_time_key", TIME.key).join(star[TIME.table], TIME.key)
+        pickups = _fact_tallies(star, "pickup_location_key", "location_key")
+    else:
+        hours = pickups.where(F.col("hour_of_day").isNotNull())
     return {
         "monthly_revenue": monthly_revenue(star_day_tallies(star)),
         "peak_hours": peak_hours(hours.withColumnRenamed("hour", "hour_of_day")),
@@ -99,11 +119,11 @@ def star_reports(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _fact_tallies(star: Mapping[str, DataFrame], role: str, key: str) -> DataFrame:
-    """The fact summed by feed and one key, so that a dimension meets each key once per feed."""
+def _fact_tallies(star: Mapping[str, DataFrame], role: str, key: str, *keep: str) -> DataFrame:
+    """The fact summed by feed, one key and `keep`, so that a dimension meets sums, not trips."""
     sums = (
         star[FACT_TABLE]
-        .groupBy("taxi_type_key", F.col(role).alias(key))
+        .groupBy("taxi_type_key", F.col(role).alias(key), *keep)
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
     return sums.join(F.broadcast(star[TAXI_TYPE_TABLE]), "taxi_type_key")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tripmart.models import dimensions
 from tripmart.models.fact import FACT_PARTITIONS, FACT_TABLE, build_fact
-from tripmart.models.reports import star_reports
+from tripmart.models.reports import pickup_counts, star_reports
 from tripmart.models.shelves import SHELF
 from tripmart.models.trips import VALID_TRIPS_TABLE, valid_rows
+from tripmart.operators.joins import is_small
 from tripmart.plans.steps import Run
 from tripmart.plans.trip_store import TripStore
 from tripmart.session import in_parallel
@@ -133,8 +134,15 @@ def append_facts(
 
 
 def write_reports(warehouse: Warehouse, star: Mapping[str, DataFrame]) -> list[Table]:
-    """Write the four reports of a stored star."""
-    return warehouse.write_all(star_reports(star))
+    """Write the four reports of a stored star. Those by hour and zone share a pass over the fact.
+
+    If the times of day are too many to broadcast, each report sums the fact by its own key instead.
+    """
+    if not is_small(star[dimensions.TIME.table]):
+        return warehouse.write_all(star_reports(star))
+    with ExitStack() as scope:
+        pickups = materialize(pickup_counts(star), scope=scope)
+        return warehouse.write_all(star_reports(star, pickups))
 
 
 def refresh_reports(warehouse: Warehouse) -> None:
